@@ -1,0 +1,87 @@
+"""A semantic encoder that is learned from the knowledge base itself, for use without a hosted model.
+
+Latent semantic analysis: words that occur in the same chunks get similar vectors, so a question can be near a
+chunk with which it shares few words.
+"""
+
+import hashlib
+import re
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ticketloom.functions.matrices import BLOCK_ROWS, matrix_to_lists
+from ticketloom.functions.text import lower
+from ticketloom.operators.encoders import ModelEncoder
+from ticketloom.retries import Retries
+from ticketloom.sources.workspace import materialize
+
+# Runs of letters, in a form that Java and Python read alike.
+TERM = r"(?U)[^\W\d_]+"
+
+
+def fit_latent_encoder(chunks: DataFrame, dim: int = 128, vocabulary_size: int = 1000) -> ModelEncoder:
+    """Learn word vectors from ``chunk_text``: the leading eigenvectors of the terms' weighted co-occurrence.
+
+    Spark counts the terms and sums their co-occurrence over all chunks. The matrix that is then decomposed has
+    ``vocabulary_size`` rows and columns, whatever the size of the knowledge base.
+    """
+    found = F.array_distinct(F.regexp_extract_all(lower("chunk_text"), F.lit(TERM), 0))
+    terms = materialize(chunks.select(found.alias("terms")), "terms")
+    counts = terms.select(F.explode("terms").alias("term")).groupBy("term").count()
+    chunk_counts = dict(counts.orderBy(F.desc("count"), "term").take(vocabulary_size))
+    vocabulary = list(chunk_counts)
+    rarity = np.log((terms.count() + 1) / np.array(list(chunk_counts.values()), float))
+    directions = np.linalg.eigh(_cooccurrence(terms, vocabulary, rarity))[1][:, ::-1][:, :dim]
+    vectors = np.zeros((len(vocabulary), dim), np.float32)
+    vectors[:, : directions.shape[1]] = rarity[:, None] * directions
+    return word_vector_encoder(vocabulary, vectors)
+
+
+def word_vector_encoder(vocabulary: list[str], vectors: np.ndarray) -> ModelEncoder:
+    """An encoder that sums the vectors of a text's known terms and scales the sum to length 1."""
+
+    def connect() -> Callable[[list[str]], np.ndarray]:
+        rows = {term: at for at, term in enumerate(vocabulary)}
+        find_terms = re.compile(TERM.removeprefix("(?U)")).findall
+
+        def encode(texts: list[str]) -> np.ndarray:
+            known = (sorted(rows[term] for term in rows.keys() & find_terms(text.lower())) for text in texts)
+            return _unit_rows(np.array([vectors[found].sum(axis=0) for found in known]))
+
+        return encode
+
+    digest = hashlib.sha256("\n".join(vocabulary).encode() + vectors.tobytes()).hexdigest()[:8]
+    return ModelEncoder(f"latent-terms-{digest}", vectors.shape[1], connect, BLOCK_ROWS, retries=Retries(attempts=1))
+
+
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
+
+
+def _cooccurrence(terms: DataFrame, vocabulary: list[str], rarity: np.ndarray) -> np.ndarray:
+    size = len(vocabulary)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, known = np.zeros((size, size)), pa.array(vocabulary, pa.string())
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                block = batch["terms"][start : start + BLOCK_ROWS]
+                rows = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
+                present = np.zeros((len(block), size + 1))
+                present[rows, pc.index_in(block.flatten(), known).fill_null(size).to_numpy()] = 1
+                weighted = _unit_rows(present[:, :size] * rarity)
+                total += weighted.T @ weighted
+        yield pa.record_batch({"row": np.arange(size), "sums": matrix_to_lists(total)})
+
+    sums = terms.mapInArrow(partial_sums, "row bigint, sums array<double>").groupBy("row")
+    matrix = np.zeros((size, size))
+    for row, total in sums.agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect():
+        matrix[row] = total.toArray()
+    return matrix
