@@ -26,22 +26,24 @@ from ticketloom.sources.workspace import materialize
 TERM = r"(?U)[^\W\d_]+"
 
 
-def fit_latent_encoder(chunks: DataFrame, dim: int = 128, vocabulary_size: int = 1000) -> ModelEncoder:
+def fit_latent_encoder(chunks: DataFrame, kept_share: float = 0.9, vocabulary_size: int = 1000) -> ModelEncoder:
     """Learn word vectors from ``chunk_text``: the leading eigenvectors of the terms' weighted co-occurrence.
 
-    Spark counts the terms and sums their co-occurrence over all chunks. The matrix that is then decomposed has
-    ``vocabulary_size`` rows and columns, whatever the size of the knowledge base.
+    The vectors are as wide as it takes to keep ``kept_share`` of the eigenvalues' sum. Spark counts the terms and
+    sums their co-occurrence over all chunks. The matrix that is then decomposed has ``vocabulary_size`` rows and
+    columns, whatever the size of the knowledge base.
     """
     found = F.array_distinct(F.regexp_extract_all(lower("chunk_text"), F.lit(TERM), 0))
     terms = materialize(chunks.select(found.alias("terms")), "terms")
     counts = terms.select(F.explode("terms").alias("term")).groupBy("term").count()
     chunk_counts = dict(counts.orderBy(F.desc("count"), "term").take(vocabulary_size))
     vocabulary = list(chunk_counts)
+    if not vocabulary:
+        return word_vector_encoder(vocabulary, np.zeros((0, 1)))
     rarity = np.log((terms.count() + 1) / np.array(list(chunk_counts.values()), float))
-    directions = np.linalg.eigh(_cooccurrence(terms, vocabulary, rarity))[1][:, ::-1][:, :dim]
-    vectors = np.zeros((len(vocabulary), dim), np.float32)
-    vectors[:, : directions.shape[1]] = rarity[:, None] * directions
-    return word_vector_encoder(vocabulary, vectors)
+    directions, strengths, _ = np.linalg.svd(_cooccurrence(terms, vocabulary, rarity), hermitian=True)
+    dim = np.searchsorted(strengths.cumsum(), kept_share * strengths.sum()) + 1
+    return word_vector_encoder(vocabulary, (rarity[:, None] * directions[:, :dim]).astype(np.float32))
 
 
 def word_vector_encoder(vocabulary: list[str], vectors: np.ndarray) -> ModelEncoder:

@@ -69,13 +69,15 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFra
 
 
 def distinct_counts(values: DataFrame, overall: str) -> DataFrame:
-    """Exact ``occurrences`` and a ``distinct_estimate`` of ``value`` per ``period`` and ``feature``.
+    """Exact ``occurrences`` and a ``distinct_estimate`` of non-null ``value`` per ``period`` and ``feature``.
 
     The sketches of the periods are merged into one more period, named ``overall``. A sketch keeps the smallest
     hashes of its values, so neither the order nor repeats of rows change an estimate.
     """
+    # A sketch would skip empty text, so it is given a hash of the value.
+    hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
     sketches = values.groupBy("period", "feature").agg(
-        F.count("*").alias("occurrences"), F.theta_sketch_agg(F.xxhash64("value"), SKETCH_SIZE_BITS).alias("sketch")
+        F.count("value").alias("occurrences"), F.theta_sketch_agg(hashed, SKETCH_SIZE_BITS).alias("sketch")
     )
     return (
         sketches.withColumn("period", F.explode(F.array("period", F.lit(overall))))

@@ -134,7 +134,8 @@ class _StoredVectors:
         rows, hits = self._shortlist(matrix, norms, k)
         blocks = [slice(start, start + TILE_ROWS) for start in range(0, len(rows), TILE_ROWS)]
         exact = np.concatenate([self._measure(matrix, norms, rows[block], hits[block]) for block in blocks])
-        distances = np.round(np.maximum(exact, 0), DISTANCE_DECIMALS)
+        # Halves go up, as in Spark SQL. NumPy's own rounding would send them to the even digit.
+        distances = np.floor(exact * 10**DISTANCE_DECIMALS + 0.5) / 10**DISTANCE_DECIMALS
         best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         return rows[best], hits[best], distances[best]
 

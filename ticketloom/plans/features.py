@@ -124,7 +124,8 @@ def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.struct(F.lit(feature).alias("feature"), value.alias("value"))
 
     cells = F.array(*(entry(name, F.col(name)) for name in ("number", TEXT_FEATURE, *CATEGORY_FEATURES)))
-    terms = F.transform(tokens(F.col(TEXT_FEATURE)), lambda token: entry("token", token))
+    # The null is not counted. It gives a month its row even if none of its descriptions has a token.
+    terms = F.transform(F.array_append(tokens(F.col(TEXT_FEATURE)), None), lambda token: entry("token", token))
     month = F.substring_index(F.to_date("exported_at").cast("string"), "-", 2)
     values = _tickets(spark, data_dir).withColumn("period", month).select("period", F.inline(F.concat(cells, terms)))
     return distinct_counts(values, overall="all").withColumnRenamed("period", "export_period")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.concurrency import task_count
+from ticketloom.sources.tables import small_table
 
 # Hadoop's names for file systems that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -38,11 +39,15 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``name`` and ``content`` of every file below ``folder`` whose name ends in ``suffix``.
 
-    Names are relative to the folder. Files and folders whose name starts with a dot are hidden.
+    Names are relative to the folder. Files and folders whose name starts with a dot are hidden. A single file
+    may stand in for the folder.
     """
-    root = qualified_uri(spark, folder)
+    root, start = qualified_uri(spark, folder), ("", True)
+    file_system, path = open_location(root)
+    if file_system.get_file_info(path).is_file:
+        root, start = posixpath.dirname(root), (posixpath.basename(path), False)
     tasks = task_count(spark)
-    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("name"), F.lit(True).alias("is_folder"))
+    entries = small_table(spark, [start], {"name": "string", "is_folder": "boolean"})
     for level in range(SHARED_LEVELS + 1):
         entries = _open_folders(entries, root, recursive=level == SHARED_LEVELS).repartition(tasks, "name")
     wanted = ~F.col("is_folder") & F.col("name").endswith(suffix)
@@ -78,4 +83,4 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
                 ]
                 yield pd.DataFrame(rows, columns=batch.columns)
 
-    return entries.mapInPandas(expand, "name string, is_folder boolean").where(~F.col("name").rlike(HIDDEN_PATH))
+    return entries.mapInPandas(expand, entries.schema).where(~F.col("name").rlike(HIDDEN_PATH))
