@@ -26,7 +26,8 @@ def workbook(rows: list[list], cut_sheet: int = 0) -> bytes:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets))
+        numbered = enumerate(targets)
+        items = (f'<Relationship Id="r{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in numbered)
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     body = "".join(

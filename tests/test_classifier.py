@@ -10,11 +10,11 @@ from tests.support.tables import assert_matches_sql, assert_rows, query_duckdb,
 from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES
 from ticketloom.operators.tickets import is_training
-from ticketloom.operators.triage import MODEL_FOLDER
 from ticketloom.plans import models
 from ticketloom.plans.features_sql import PRIORITY_LABELS
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.plans.tickets_sql import CURRENT_TICKETS, SPLIT_SIDES
+from ticketloom.sources.layout import MODEL_FOLDER
 from ticketloom.sources.tables import read_table
 
 SMALL = ForestSettings(num_trees=5, max_depth=2, features_per_node="all")
@@ -27,7 +27,8 @@ def beats_majority(scores: dict) -> bool:
 def made_tickets(spark, rows: int, **expressions: str):
     """Clean tickets whose columns are constant unless an expression over ``id`` is given."""
     columns = dict.fromkeys(("short_description", *CATEGORY_FEATURES), "'x'") | dict.fromkeys(NUMERIC_FEATURES, "0d")
-    return spark.range(rows).selectExpr("id row_id", *(f"{sql} {name}" for name, sql in (columns | expressions).items()))
+    columns |= {"row_id": "id", **expressions}
+    return spark.range(rows).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
 
 
 @pytest.fixture(scope="module")
@@ -103,7 +104,8 @@ def test_parameter_search_saves_the_best_trial(spark, data_dir, buckets, tmp_pat
     trials = records(models.forest_param_search(spark, data_dir, str(tmp_path)))
     (best,) = (trial for trial in trials if trial["chosen"])
     assert len(trials) == 4 and best["f1_score"] == max(trial["f1_score"] for trial in trials) and beats_majority(best)
-    assert best["fit_rows"] == (buckets < 64).sum() and best["fit_rows"] + best["validation_rows"] <= (buckets < 80).sum()
+    assert best["fit_rows"] == (buckets < 64).sum()
+    assert best["fit_rows"] + best["validation_rows"] <= (buckets < 80).sum()
     saved = PriorityModel.load(spark, f"{tmp_path}/{MODEL_FOLDER}").settings
     assert (saved.num_trees, saved.max_depth) == (best["num_trees"], best["max_depth"])
 
@@ -122,7 +124,8 @@ def test_impact_and_urgency_matter_more_than_channel_and_category(spark, data_di
 
 
 def test_model_without_resolution_time_ignores_it(spark, data_dir, trained, tickets, tmp_path):
-    variants = {row["variant"]: row for row in records(models.resolution_time_leak_check(spark, data_dir, str(tmp_path)))}
+    report = models.resolution_time_leak_check(spark, data_dir, str(tmp_path))
+    variants = {row["variant"]: row for row in records(report)}
     assert variants["as_trained"]["accuracy"] == trained[0]["accuracy"] != variants["as_served"]["accuracy"]
     assert beats_majority(variants["without_time"])
     timeless = tickets.where(~is_training()).drop("resolution_time_hours")

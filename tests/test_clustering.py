@@ -31,7 +31,9 @@ def test_topics_are_settled_and_tight(spark, data_dir):
     assert checked_spread(rows, brute_force.word_vectors([texts[row[0]] for row in rows]), 20) <= 0.8
 
 
-@pytest.mark.parametrize("tables, limit, value", [("data_dir", "MIN_SAMPLE_ROWS", 1), ("awkward_dir", "MAX_CENTRE_VALUES", 1100)])
+@pytest.mark.parametrize(
+    "tables, limit, value", [("data_dir", "MIN_SAMPLE_ROWS", 1), ("awkward_dir", "MAX_CENTRE_VALUES", 1100)]
+)
 def test_cells_are_settled_within_every_encoder(spark, request, tmp_path, monkeypatch, tables, limit, value):
     """Once from a start that is too small to be settled, and once with the spaces in several batches."""
     monkeypatch.setattr(clustering, "SAMPLE_ROWS_PER_CLUSTER", 3)

@@ -107,7 +107,7 @@ def test_month_without_tokens_still_has_its_row(spark, awkward_dir, tmp_path):
 
 def test_large_distinct_count_is_close_and_unmoved_by_repeats(spark):
     def estimate(rows: int, partitions: int) -> int:
-        values = spark.range(rows, numPartitions=partitions).selectExpr("'p' period", "'f' feature", "id % 200000 value")
+        values = spark.range(0, rows, 1, partitions).selectExpr("'p' period", "'f' feature", "id % 200000 value")
         return distinct_counts(values, "all").first().distinct_estimate
 
     assert estimate(200_000, 1) == estimate(700_000, 7) == pytest.approx(200_000, rel=0.05)

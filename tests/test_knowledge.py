@@ -5,7 +5,7 @@ from tests.support import brute_force
 from tests.support.awkward_rows import FILES, GAP
 from tests.support.tables import assert_matches_sql, assert_rows, read_rows, records, tuples, write_table
 from ticketloom.operators.chunking import Chunking
-from ticketloom.operators.encoders import HashedWords, ModelEncoder
+from ticketloom.operators.encoders import HashedWords, ModelEncoder, embed
 from ticketloom.operators.knowledge import EncoderMismatchError, KnowledgeIndex
 from ticketloom.operators.latent_encoder import fit_latent_encoder
 from ticketloom.operators.retrieval import contexts
@@ -32,7 +32,8 @@ def letter_encoder(log: str) -> ModelEncoder:
 
 
 def documents(spark, **texts: str):
-    return small_table(spark, [(f"{name}.md", text) for name, text in texts.items()], {"source": "string", "text": "string"})
+    rows = [(f"{name}.md", text) for name, text in texts.items()]
+    return small_table(spark, rows, {"source": "string", "text": "string"})
 
 
 @pytest.fixture
@@ -85,13 +86,14 @@ def test_callers_encoder_decides_what_is_near(spark, tmp_path):
     write_table(tmp_path, "triage_requests", [{"request_id": at, "short_description": t} for at, t in enumerate(texts)])
     encoder = letter_encoder(f"{tmp_path}/sent")
     hits = kb_index_hosted_encoder(spark, str(tmp_path), encoder=encoder).where("hit_rank = 1")
-    assert_rows(hits.select("request_id", "source", "distance"), [(0, "ab.md", 0.0), (1, "ab.md", 0.0), (2, "ab.md", 2.0)])
+    expected = [(0, "ab.md", 0.0), (1, "ab.md", 0.0), (2, "ab.md", 2.0)]
+    assert_rows(hits.select("request_id", "source", "distance"), expected)
     vectors = request_text_embedding(spark, str(tmp_path), encoder)
     assert_rows(vectors, [(request, slot, 1.0) for request in (0, 1) for slot in (0, 1)])
 
 
 def test_offline_encoder_has_any_width(spark):
-    vectors = HashedWords(5).embed(documents(spark, one="The the THE card vault atm"), "text", "source")
+    vectors = embed(documents(spark, one="The the THE card vault atm"), "text", HashedWords(5), "source")
     (expected,) = brute_force.word_vectors(["the the the card vault atm"], 5)
     assert_rows(vectors.select("vector.*"), [(5, np.flatnonzero(expected).tolist(), expected[expected > 0].tolist())])
 

@@ -11,30 +11,32 @@ from tests.support.tables import assert_matches_sql, assert_rows, query_duckdb,
 from ticketloom.operators import joins
 from ticketloom.operators.knowledge import EncoderMismatchError
 from ticketloom.operators.passages import VectorStore, near_passages
-from ticketloom.operators.search import cell_index, neighbours, slot_index, tiles
+from ticketloom.operators.search import cell_index, kernel, neighbours, slot_index, tiles
 from ticketloom.plans import passages, retrieval
 from ticketloom.plans.knowledge_sql import CHUNKS
 from ticketloom.plans.passages_sql import NEAREST_PASSAGES
-from ticketloom.plans.retrieval_sql import REQUEST_HITS, SIMILAR_TICKETS
+from ticketloom.plans.retrieval_sql import CHANGED_CONTEXTS, REQUEST_HITS, SIMILAR_TICKETS
+from ticketloom.plans.tickets_sql import CLEAN_TICKETS
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_table
 
 
 def vectors(matrix: np.ndarray, sparse: bool) -> pa.Array:
     kind = pa.struct({"dim": pa.int32(), "slots": pa.list_(pa.int32()), "weights": pa.list_(pa.float64())})
-    rows = [(len(row), np.flatnonzero(row).tolist(), row[row != 0]) if sparse else (len(row), None, row) for row in matrix]
-    return pa.array(rows, kind)
+    if sparse:
+        return pa.array([(len(row), np.flatnonzero(row).tolist(), row[row != 0]) for row in matrix], kind)
+    return pa.array([(len(row), None, row) for row in matrix], kind)
 
 
 def assert_tile_is_exact(queries: np.ndarray, items: np.ndarray, k: int, sparse: bool) -> None:
     stored = pa.table({"item": [{"id": row} for row in range(len(items))], "vector": vectors(items, sparse)})
     asked = pa.table({"query": range(len(queries)), "vector": vectors(queries, sparse)})
-    hits = tiles.search_tile(asked, stored[::-1], k).flatten()
+    hits = kernel.search_tile(asked, stored[::-1], k).flatten()
     assert_rows(hits, [(at, *hit) for at, query in enumerate(queries) for hit in brute_force.nearest(query, items, k)])
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.integers(0, 10**6), st.integers(1, 60), st.sampled_from([0, 2**20]), st.sampled_from([2.0**-20, 1, 2.0**80]))
+@given(st.integers(0, 10**6), st.integers(1, 3000), st.sampled_from([0, 2**20]), st.sampled_from([2**-20, 1, 2**80]))
 def test_dense_tile_is_exact_despite_ties_offsets_and_extreme_scales(seed, items, offset, scale):
     random = np.random.default_rng(seed)
     queries, stored = ((random.integers(-2, 3, (rows, 3)) + offset) * float(scale) for rows in (70, items))
@@ -56,7 +58,7 @@ def large_scale(monkeypatch):
     monkeypatch.setattr(slot_index, "FIRST_EXACT_DEPTH", 0)
     monkeypatch.setattr(slot_index, "MAX_LIST_SHARE", 0.2)
     monkeypatch.setattr(tiles, "TILE_ROWS", 40)
-    monkeypatch.setattr(tiles, "MAX_BROADCAST_CELLS", 0)
+    monkeypatch.setattr(tiles, "MAX_PLANNED_CELLS", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
 
@@ -66,9 +68,10 @@ def large_scale(monkeypatch):
     [
         (passages.vector_knn_join, NEAREST_PASSAGES),
         (retrieval.request_passage_search, REQUEST_HITS),
+        (retrieval.stale_context_requests, CHANGED_CONTEXTS),
         (retrieval.similar_resolved_tickets, SIMILAR_TICKETS),
     ],
-    ids=["cells", "lists", "lists-per-category"],
+    ids=["cells", "lists", "lists-per-version", "lists-per-category"],
 )
 def test_pruned_search_is_still_exact(spark, awkward_dir, large_scale, job, sql):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
@@ -100,7 +103,7 @@ def test_approximate_passages_cover_every_usable_question(spark, awkward_dir, mo
 def test_approximate_chunks_are_mostly_within_five_percent(spark, data_dir):
     chunks = tuples(query_duckdb(data_dir, f"FROM ({CHUNKS}) ORDER BY source, chunk_no"))
     places = {chunk[:2]: at for at, chunk in enumerate(chunks)}
-    texts = dict(tuples(query_duckdb(data_dir, "SELECT row_id, coalesce(short_description, 'Unknown') FROM raw_tickets")))
+    texts = dict(tuples(query_duckdb(data_dir, f"SELECT row_id, short_description FROM ({CLEAN_TICKETS})")))
     distinct = {text: at for at, text in enumerate(set(texts.values()))}
     queries = brute_force.word_vectors(list(distinct))
     distances = queries.any(axis=1)[:, None] + 1 - 2 * queries @ brute_force.word_vectors([c[2] for c in chunks]).T

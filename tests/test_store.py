@@ -1,12 +1,14 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_rows
+from ticketloom.concurrency import side_by_side
 from ticketloom.sources.store import KeyedTable, Table
 from ticketloom.sources.tables import small_table
-from ticketloom.sources.workspace import materialize, shared_root
+from ticketloom.sources.workspace import discarding_intermediates, materialize, shared_root
 
 
 @pytest.fixture
@@ -62,6 +64,15 @@ def test_intermediate_tables_go_to_the_configured_shared_folder(spark, rows):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_block_discards_only_the_intermediates_made_inside_it(spark, rows, tmp_path):
+    before = materialize(rows(("a", 1)), "test")
+    with discarding_intermediates(spark):
+        inside = side_by_side(spark, lambda: materialize(before, "test"))[0]
+        stored = Table(spark, str(tmp_path)).replace(inside)
+    assert not any(Path(name.removeprefix("file:")).exists() for name in inside.inputFiles())
+    assert_rows(stored.union(before), [("a", 1)] * 2)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

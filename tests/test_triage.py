@@ -1,5 +1,6 @@
 """The end-to-end jobs and the command line."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,13 +10,21 @@ from tests.support import brute_force
 from tests.support.tables import assert_matches_sql, assert_rows, query_duckdb, read_rows, records, tuples, write_table
 from tests.support.workbooks import workbook
 from ticketloom import cli
+from ticketloom.operators.classifier import ForestSettings
 from ticketloom.operators.generation import LanguageModel
-from ticketloom.operators.triage import Triage, TriageResults
+from ticketloom.operators.triage import QUOTING_MODEL, Triage, TriageResults
 from ticketloom.plans import knowledge_sql, requests_sql, tickets_sql
 from ticketloom.plans.requests import request_completion
 from ticketloom.plans.streams import request_triage_stream
-from ticketloom.plans.triage import support_run_end_to_end, ticket_triage_batch, triage_hosted_answers
-from ticketloom.schemas import TICKET_COLUMNS
+from ticketloom.plans.triage import (
+    RunSettings,
+    frequent_issue_answers,
+    sample_ticket_triage,
+    support_run_end_to_end,
+    ticket_triage_batch,
+    triage_hosted_answers,
+)
+from ticketloom.schemas import PRIORITIES, TICKET_COLUMNS
 from ticketloom.sources.store import Table
 
 FIELDS = "contact_type, category, short_description, regulatory_risk"
@@ -23,9 +32,14 @@ FIELDS = "contact_type, category, short_description, regulatory_risk"
 
 @pytest.fixture(scope="module")
 def context_of(awkward_dir):
-    chunks = query_duckdb(awkward_dir, f"FROM ({knowledge_sql.CHUNKS}) ORDER BY source, chunk_no")["chunk_text"].to_pylist()
+    ordered = query_duckdb(awkward_dir, f"FROM ({knowledge_sql.CHUNKS}) ORDER BY source, chunk_no")
+    chunks = ordered["chunk_text"].to_pylist()
     items = brute_force.word_vectors(chunks)
-    return lambda text: "\n".join(chunks[at] for at, _ in brute_force.nearest(brute_force.word_vectors([text]), items, 2))
+
+    def context(text: str) -> str:
+        return "\n".join(chunks[at] for at, _ in brute_force.nearest(brute_force.word_vectors([text]), items, 2))
+
+    return context
 
 
 def test_every_ticket_is_triaged_even_if_its_generation_fails(spark, awkward_dir, context_of, tmp_path):
@@ -72,9 +86,10 @@ def test_served_requests_equal_the_batch_after_a_stop(spark, awkward_dir, contex
 
     accepted = f"SELECT request_id, sys_created_on AS submitted_at, {FIELDS} FROM ({requests_sql.COMPLETED_REQUESTS})"
     assert_matches_sql(served.drop("predicted_priority", "answer"), awkward_dir, accepted)
-    in_batch = Triage.open(spark, f"{out_dir}/runs/{run['run_id']}").classifier.score(request_completion(spark, awkward_dir))
-    expected = tuples(in_batch.select("request_id", "predicted_priority", "short_description"))
-    assert_rows(served.select("request_id", "predicted_priority", "answer"), [(*row[:2], context_of(row[2])) for row in expected])
+    classifier = Triage.open(spark, f"{out_dir}/runs/{run['run_id']}").classifier
+    batch = records(classifier.score(request_completion(spark, awkward_dir)))
+    expected = [(row["request_id"], row["predicted_priority"], context_of(row["short_description"])) for row in batch]
+    assert_rows(served.select("request_id", "predicted_priority", "answer"), expected)
     refused = Table(spark, f"{out_dir}/refused_requests").read().select("request_id", "failed_fields")
     rejected = f"SELECT request_id, failed_fields FROM ({requests_sql.REQUEST_VERDICTS}) WHERE NOT accepted"
     assert_matches_sql(refused, awkward_dir, rejected)
@@ -89,6 +104,22 @@ def test_callers_model_gets_instructions_context_and_issue(spark, awkward_dir, c
         assert answer.endswith(f"\n\nContext:\n{context_of(issue)}\n\nIssue:\n{issue}")
 
 
+def test_sample_ticket_is_the_channels_first_with_its_answer(spark, awkward_dir, context_of):
+    sample = sample_ticket_triage(spark, awkward_dir, settings=RunSettings(ForestSettings(num_trees=2)))
+    ((*ticket, priority, answer, _),) = tuples(sample)
+    assert [tuple(ticket)] == tuples(query_duckdb(awkward_dir, tickets_sql.FIRST_ALERT_TICKET))
+    assert priority in PRIORITIES and answer == context_of(ticket[4])
+
+
+def test_prepared_answers_are_served_while_the_model_is_down(spark, awkward_dir, context_of, tmp_path):
+    prepared = frequent_issue_answers(spark, awkward_dir, str(tmp_path))
+    answers = dict(tuples(prepared.select("short_description", "answer")))
+    assert answers and all(answer == context_of(issue) for issue, answer in answers.items())
+    down = replace(QUOTING_MODEL, connect=lambda temperature: lambda question: None)
+    served = tuples(triage_hosted_answers(spark, awkward_dir, str(tmp_path), model=down))
+    assert any(row[2] for row in served) and all(answer == answers.get(issue) for _, issue, answer, *_ in served)
+
+
 def test_command_line_goes_from_one_workbook_to_an_answer(spark, tmp_path, capsys):
     tickets = [{"number": f"T{at}", "priority": "High", "short_description": "card stuck"} for at in range(20)]
     sheet = [list(TICKET_COLUMNS), *([ticket.get(name) for name in TICKET_COLUMNS] for ticket in tickets)]

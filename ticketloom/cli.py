@@ -25,7 +25,7 @@ from ticketloom.schemas import TABLE_TYPES, conform
 from ticketloom.sources.markdown import read_documents
 from ticketloom.sources.tables import small_table, spread
 from ticketloom.sources.workbooks import read_workbook_folder
-from ticketloom.sources.workspace import materialize
+from ticketloom.sources.workspace import discarding_intermediates, materialize
 from ticketloom.streaming.runtime import read_stream
 from ticketloom.streaming.triage import RequestDesk
 
@@ -37,7 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("ticketloom").setLevel(logging.INFO)
-    options.command(SparkSession.builder.appName("ticketloom").getOrCreate(), options)
+    spark = SparkSession.builder.appName("ticketloom").getOrCreate()
+    with discarding_intermediates(spark):
+        options.command(spark, options)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

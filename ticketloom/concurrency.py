@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,8 +16,8 @@ def task_count(spark: SparkSession) -> int:
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object], limit: int = 3) -> list:
     """Call every job, at most ``limit`` at a time, and return their results in order.
 
-    The jobs keep the caller's job group and scheduler pool.
+    The jobs keep the caller's job group, scheduler pool and context variables.
     """
     with ThreadPoolExecutor(limit) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

@@ -9,6 +9,11 @@ import pyarrow.compute as pc
 BLOCK_ROWS = 1024
 
 
+def blocks(rows: int, size: int = BLOCK_ROWS) -> list[slice]:
+    """Consecutive slices of at most ``size`` that cover ``rows`` rows."""
+    return [slice(start, min(start + size, rows)) for start in range(0, rows, size)]
+
+
 def is_dense(vectors: pa.StructArray) -> bool:
     """Whether the vectors, which come from one space, list a weight for every slot."""
     return vectors.field("slots").null_count > 0
@@ -65,5 +70,5 @@ def space_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.Re
     for batch in batches:
         for space in pc.unique(batch["space"]):
             rows = batch.filter(pc.equal(batch["space"], space))
-            for start in range(0, len(rows), BLOCK_ROWS):
-                yield space.as_py(), rows.slice(start, BLOCK_ROWS)
+            for block in blocks(len(rows)):
+                yield space.as_py(), rows[block]

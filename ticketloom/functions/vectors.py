@@ -48,13 +48,9 @@ def hashed_word_vector(text: Column | str, dim: int) -> Column:
     )
 
 
-def dense_vector(embedding: Column) -> Column:
-    """Wrap an array of numbers as a vector."""
-    return F.struct(
-        F.array_size(embedding).alias("dim"),
-        F.lit(None).cast("array<int>").alias("slots"),
-        embedding.alias("weights"),
-    )
+def dense_vector(embedding: Column, dim: Column) -> Column:
+    """Wrap an array of ``dim`` numbers as a vector."""
+    return F.struct(dim.alias("dim"), F.lit(None).cast("array<int>").alias("slots"), embedding.alias("weights"))
 
 
 def vector_key(space: Column | str, vector: Column | str) -> Column:
@@ -75,13 +71,19 @@ def embedding_fault(embedder: str = "embedder", dim: str = "dim", embedding: str
     )
 
 
-def nonzero_entries(features: Column | str) -> Column:
-    """The non-zero entries of an MLlib vector as an array of ``(slot, value)``, without making it dense."""
+def nonzero_weights(vector: Column, slots: str = "slots", weights: str = "weights") -> Column:
+    """The non-zero entries of a sparse or dense vector as an array of ``(slot, weight)``."""
 
     def entries(stored: Column) -> Column:
-        def entry(value: Column, at: Column) -> Column:
-            return F.struct(F.coalesce(F.get(stored["indices"], at), at).alias("slot"), value.alias("value"))
+        def entry(weight: Column, at: Column) -> Column:
+            slot = F.coalesce(F.get(stored[slots], at), at)
+            return F.struct(slot.alias("slot"), weight.cast("double").alias("weight"))
+
+        return F.transform(stored[weights], entry)
+
+    return F.filter(_let(vector, entries), lambda entry: entry["weight"] != 0)
 
-        return F.transform(stored["values"], entry)
 
-    return F.filter(_let(F.unwrap_udt(features), entries), lambda entry: entry["value"] != 0)
+def nonzero_features(features: Column | str) -> Column:
+    """``nonzero_weights`` of an MLlib vector, which is never made dense for this."""
+    return nonzero_weights(F.unwrap_udt(features), "indices", "values")

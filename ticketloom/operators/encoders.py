@@ -1,15 +1,20 @@
-"""Encoders turn texts into vectors. One encoder must embed both the knowledge base and the questions."""
+"""Encoders turn texts into vectors. One encoder must embed both the knowledge base and the questions.
+
+An encoder's ``name`` and ``dim`` are stored with the vectors that it makes. Null text and text without words
+always have the zero vector.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from itertools import batched
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, FloatType
 
+from ticketloom.concurrency import task_count
+from ticketloom.functions.matrices import matrix_to_lists
 from ticketloom.functions.text import or_empty, text_key
 from ticketloom.functions.vectors import dense_vector, hashed_word_vector
 from ticketloom.operators.joins import lookup
@@ -17,34 +22,25 @@ from ticketloom.retries import Retries
 from ticketloom.sources.workspace import materialize
 
 
-class Encoder(Protocol):
-    """What the jobs need of an encoder. Its ``name`` and ``dim`` are stored with the vectors that it makes."""
-
-    name: str
-    dim: int
-
-    def embed(self, rows: DataFrame, text: str, row_key: Column | str) -> DataFrame:
-        """Add the ``vector`` of the column ``text``. Null text and text without words have the zero vector."""
-
-
 @dataclass(frozen=True)
 class HashedWords:
     """The offline encoder: word counts in hash slots, at length 1. It matches words, not meaning."""
 
     dim: int = 768
     name: str = "hashed-words"
+    max_tasks: int | None = None
 
-    def embed(self, rows: DataFrame, text: str, row_key: Column | str) -> DataFrame:
-        return rows.withColumn("vector", hashed_word_vector(text, self.dim))
+    def vector(self, text: Column | str) -> Column:
+        """The text's sparse vector, computed in the JVM."""
+        return hashed_word_vector(text, self.dim)
 
 
 @dataclass(frozen=True)
 class ModelEncoder:
     """An embedding model of the caller's, hosted or local.
 
-    ``connect`` is called once per task. It returns a function from a list of at most ``batch_size`` texts to their
-    vectors, so clients and credentials are made on the executors. Every distinct text is sent once, by at most
-    ``max_tasks`` tasks at a time.
+    ``connect`` is called once per task, so clients and credentials are made on the executors. It returns a function
+    from a list of at most ``batch_size`` texts to their vectors. At most ``max_tasks`` tasks call it at a time.
     """
 
     name: str
@@ -54,28 +50,41 @@ class ModelEncoder:
     max_tasks: int | None = None
     retries: Retries = Retries()
 
-    def embed(self, rows: DataFrame, text: str, row_key: Column | str) -> DataFrame:
-        @F.pandas_udf(ArrayType(FloatType()))
-        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def vector(self, text: Column | str) -> Column:
+        """The text's dense vector. Every evaluation calls the model, so store the result before using it twice."""
+
+        @F.arrow_udf("array<float>")
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             client = self.connect()
             for texts in batches:
-                yield pd.Series(list(self._encode(client, texts.tolist())), dtype=object)
+                yield matrix_to_lists(self._encode(client, texts.to_pylist()))
 
-        keyed = materialize(rows.withColumn("_text_key", text_key(or_empty(text))), "texts")
-        texts = keyed.select("_text_key", or_empty(text).alias("text")).dropDuplicates(["_text_key"])
-        if self.max_tasks:
-            texts = texts.repartition(self.max_tasks)
-        embeddings = materialize(texts.select("_text_key", encode("text").alias("_embedding")), "embeddings")
-        embedded = lookup(keyed, embeddings, ["_text_key"], row_key)
-        return embedded.select(*rows.columns, dense_vector(F.col("_embedding")).alias("vector"))
+        return dense_vector(encode(or_empty(text)), F.lit(self.dim))
 
     def _encode(self, client: Callable, texts: list[str]) -> np.ndarray:
         vectors = np.zeros((len(texts), self.dim), np.float32)
-        worded = [at for at, text in enumerate(texts) if text.strip()]
-        for start in range(0, len(worded), self.batch_size):
-            batch = worded[start : start + self.batch_size]
-            reply = np.asarray(self.retries.call(client, [texts[at] for at in batch]), np.float32)
-            if reply.shape != (len(batch), self.dim) or not np.isfinite(reply).all():
-                raise ValueError(f"{self.name} must give {len(batch)} finite vectors of width {self.dim}")
-            vectors[batch] = reply
+        for rows in batched((at for at, text in enumerate(texts) if text.strip()), self.batch_size):
+            reply = np.asarray(self.retries.call(client, [texts[at] for at in rows]), np.float32)
+            if reply.shape != (len(rows), self.dim) or not np.isfinite(reply).all():
+                raise ValueError(f"{self.name} must give {len(rows)} finite vectors of width {self.dim}")
+            vectors[list(rows)] = reply
         return vectors
+
+
+Encoder = HashedWords | ModelEncoder
+
+
+def embed(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
+    """Add the ``vector`` of the column ``text``. A model is sent every distinct text only once."""
+    if isinstance(encoder, HashedWords):
+        return embed_each(rows, text, encoder, row_key)
+    keyed = materialize(rows.withColumn("_text_key", text_key(or_empty(text))), "texts")
+    texts = keyed.select("_text_key", text).dropDuplicates(["_text_key"])
+    vectors = materialize(embed_each(texts, text, encoder, "_text_key").drop(text), "vectors")
+    return lookup(keyed, vectors, ["_text_key"], row_key).drop("_text_key")
+
+
+def embed_each(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
+    """Add the ``vector`` of every row. Rows are dealt out anew first, so that one huge file is no straggler."""
+    dealt = rows.repartition(encoder.max_tasks or task_count(rows.sparkSession), row_key)
+    return dealt.withColumn("vector", encoder.vector(text))

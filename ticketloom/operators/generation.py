@@ -103,21 +103,24 @@ class AnswerStore:
     def __init__(self, spark: SparkSession, folder: str, model: LanguageModel, instructions: str = INSTRUCTIONS):
         self.model, self.instructions = model, instructions
         setup = hashlib.sha256(f"{model.name}\n{instructions}".encode()).hexdigest()[:16]
-        self.table = KeyedTable(spark, f"{folder}/{setup}", ["prompt_key"], {"model": model.name})
+        self.table = KeyedTable(spark, f"{folder}/{setup}", ["prompt_key"], properties={"model": model.name})
 
     def answer(self, rows: DataFrame, row_key: Column | str) -> DataFrame:
         """Add ``answer`` and ``error_message`` to stored rows that have an ``issue`` and a ``context``."""
         keyed = rows.withColumn("prompt_key", prompt_key("issue", "context"))
-        self._ask_missing(keyed)
-        return lookup(keyed, self.table.read(), ["prompt_key"], row_key).drop("prompt_key")
-
-    def _ask_missing(self, keyed: DataFrame) -> None:
-        """Ask in waves and store each, so that a stop loses the answers of one wave at most."""
-        spark, model = self.table.spark, self.model
         texts = (or_empty(name).alias(name) for name in ("issue", "context"))
-        missing = keyed.select("prompt_key", *texts).dropDuplicates(["prompt_key"])
+        prompts = keyed.select("prompt_key", *texts).dropDuplicates(["prompt_key"])
         if self.table.exists():
-            missing = missing.join(self.table.read().where(F.isnotnull("answer")), "prompt_key", "anti")
+            self._ask(prompts.join(self.table.matching(keyed).where(F.isnotnull("answer")), "prompt_key", "anti"))
+            replies = materialize(self.table.matching(keyed), "replies")
+        else:
+            self._ask(prompts)
+            replies = self.table.read()
+        return lookup(keyed, replies, ["prompt_key"], row_key).drop("prompt_key")
+
+    def _ask(self, missing: DataFrame) -> None:
+        """Ask in waves and store each, so that a stop loses the answers of one wave at most."""
+        spark, model = self.table.spark, self.model
         missing = materialize(missing, "prompts", rows_per_file=model.prompts_per_task)
         count, files = missing.count(), sorted(missing.inputFiles())
         if not count and self.table.exists():

@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-BROADCAST_BYTES = 64 * 2**20
-# A key with more rows than this is split into parts of about this size.
-ROWS_PER_PART = 100_000
+from ticketloom.sources.tables import small_table
+
+BROADCAST_BYTES = 32 * 2**20
+# A key with more rows than this is split into parts of about this size, or into MAX_PARTS larger ones.
+ROWS_PER_PART = 5_000
+MAX_PARTS = 100_000
 # Keys beyond this many hold under 1/10,000 of the rows each, and are joined unsplit.
 MAX_SPLIT_KEYS = 10_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether ``table`` is small enough to send to every executor. This scans it."""
-    row_bytes = sum((_bytes(F.col(field.name), field.dataType) for field in table.schema), F.lit(32))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+    return table.selectExpr(f"coalesce(sum(32L + {row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
 
 
 def lookup(
@@ -34,20 +37,19 @@ def salted_join(
     """A left or inner join in which the rows of a hot key, null included, are split by ``spread_by``.
 
     Only the table rows of hot keys are repeated, once per part. Finding those keys takes one more pass over the
-    key columns of ``rows``.
+    key columns of ``rows``, which runs at once.
     """
     digest = F.xxhash64(*keys)
-    hot = (
-        rows.groupBy(digest.alias("_digest"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_PART).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), "_digest")
-        .limit(MAX_SPLIT_KEYS)
-    )
+    needed = F.least(F.ceil(F.count("*") / ROWS_PER_PART), F.lit(MAX_PARTS))
+    sizes = rows.groupBy(digest.alias("_digest")).agg(needed.alias("_parts"))
+    hot = sizes.where("_parts > 1").orderBy(F.desc("_parts")).take(MAX_SPLIT_KEYS)
+    if not hot:
+        return rows.join(table, list(keys), how)
+    hot_keys = F.broadcast(small_table(rows.sparkSession, hot, {"_digest": "bigint", "_parts": "bigint"}))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_part(side: DataFrame, part: Column) -> DataFrame:
-        marked = side.withColumn("_digest", digest).join(F.broadcast(hot), "_digest", "left")
+        marked = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
         return marked.withColumn("_part", part).drop("_digest", "_parts")
 
     split = with_part(rows, F.pmod(F.xxhash64(spread_by), parts))
@@ -55,14 +57,14 @@ def salted_join(
     return split.join(repeated, [*keys, "_part"], how).drop("_part")
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
-    """Roughly the room that a value takes in an uncompressed row."""
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for roughly the room that a value takes in an uncompressed row."""
     if isinstance(kind, StructType):
-        content = sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(8))
+        content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * 8
+        content = f"8L * array_size({value})"
     elif isinstance(kind, (ArrayType, BinaryType, StringType)):
-        content = F.octet_length(value.cast("string"))
+        content = f"octet_length(string({value}))"
     else:
-        return F.lit(8)
-    return F.coalesce(content.cast("bigint"), F.lit(0)) + 16
+        return "8"
+    return f"16L + coalesce({content}, 0)"

@@ -5,10 +5,9 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.concurrency import task_count
 from ticketloom.functions.text import text_key
 from ticketloom.operators.chunking import Chunking, chunk_documents
-from ticketloom.operators.encoders import Encoder, HashedWords
+from ticketloom.operators.encoders import Encoder, HashedWords, embed
 from ticketloom.operators.ranking import latest, newer_than
 from ticketloom.sources.markdown import select_documents
 from ticketloom.sources.store import KeyedTable, Table
@@ -32,7 +31,7 @@ class KnowledgeIndex:
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder, chunking: Chunking):
         self.encoder, self.chunking = encoder, chunking
         properties = {"embedder": encoder.name, "dim": encoder.dim, "chunking": asdict(chunking)}
-        self.table = KeyedTable(spark, path, ["source"], properties)
+        self.table = KeyedTable(spark, path, ["source"], properties=properties)
 
     @classmethod
     def build(
@@ -47,15 +46,13 @@ class KnowledgeIndex:
     @classmethod
     def open(cls, spark: SparkSession, path: str, encoder: Encoder = HashedWords()) -> "KnowledgeIndex":
         """Open a stored index. Raises unless it exists and was made by an encoder of the same name and width."""
-        stored = Table(spark, path).stored_properties()
-        if (stored["embedder"], stored["dim"]) != (encoder.name, encoder.dim):
-            raise EncoderMismatchError(
-                f"{path} was made by {stored['embedder']} at width {stored['dim']}, not {encoder.name} at {encoder.dim}"
-            )
-        return cls(spark, path, encoder, Chunking(**stored["chunking"]))
+        index = cls(spark, path, encoder, Chunking(**Table(spark, path).stored_properties()["chunking"]))
+        index._check_encoder()
+        return index
 
     def chunks(self) -> DataFrame:
         """``source``, ``chunk_no``, ``chunk_text``, ``embedder``, ``vector`` and the file's deciding edit."""
+        self._check_encoder()
         return self.table.read().where(F.isnotnull("chunk_no"))
 
     def copy_to(self, path: str) -> None:
@@ -64,21 +61,28 @@ class KnowledgeIndex:
 
     def apply_edits(self, edits: DataFrame) -> None:
         """Merge puts and deletes in one write. Only files with an edit newer than their last one are embedded."""
-        applied = self.table.read().where(F.isnull("chunk_no"))
+        self._check_encoder()
+        applied = self.table.matching(edits).where(F.isnull("chunk_no"))
         fresh = materialize(newer_than(deciding_edits(edits), applied, ["source"], EDIT_VERSION), "edits")
         if not fresh.isEmpty():
             chunks = self._embedded(select_documents(fresh))
             self.table.upsert(chunks.unionByName(fresh.drop("text"), allowMissingColumns=True))
 
+    def _check_encoder(self) -> None:
+        """Run before every use, because another job may rebuild the index under a running stream."""
+        stored = self.table.stored_properties()
+        made_by, used = (stored["embedder"], stored["dim"]), (self.encoder.name, self.encoder.dim)
+        if made_by != used:
+            raise EncoderMismatchError(f"{self.table.log.path} has the encoder and width {made_by}, not {used}")
+
     def _embedded(self, documents: DataFrame) -> DataFrame:
         chunks = embed_chunks(chunk_documents(documents, self.chunking), self.encoder)
         return chunks.withColumn("embedder", F.lit(self.encoder.name))
 
 
 def embed_chunks(chunks: DataFrame, encoder: Encoder) -> DataFrame:
-    """Add every chunk's ``vector``. Chunks are dealt out anew first, so that a huge file is no straggler."""
-    dealt = chunks.repartition(task_count(chunks.sparkSession), *CHUNK_KEY)
-    return encoder.embed(dealt, "chunk_text", F.struct(*CHUNK_KEY))
+    """Add every chunk's ``vector``."""
+    return embed(chunks, "chunk_text", encoder, F.struct(*CHUNK_KEY))
 
 
 def deciding_edits(edits: DataFrame) -> DataFrame:

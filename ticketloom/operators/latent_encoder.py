@@ -16,7 +16,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.matrices import BLOCK_ROWS, matrix_to_lists
+from ticketloom.concurrency import task_count
+from ticketloom.functions.matrices import BLOCK_ROWS, blocks, matrix_to_lists
 from ticketloom.functions.text import lower
 from ticketloom.operators.encoders import ModelEncoder
 from ticketloom.retries import Retries
@@ -73,8 +74,8 @@ def _cooccurrence(terms: DataFrame, vocabulary: list[str], rarity: np.ndarray) -
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, known = np.zeros((size, size)), pa.array(vocabulary, pa.string())
         for batch in batches:
-            for start in range(0, len(batch), BLOCK_ROWS):
-                block = batch["terms"][start : start + BLOCK_ROWS]
+            for part in blocks(len(batch)):
+                block = batch["terms"][part]
                 rows = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
                 present = np.zeros((len(block), size + 1))
                 present[rows, pc.index_in(block.flatten(), known).fill_null(size).to_numpy()] = 1
@@ -82,7 +83,9 @@ def _cooccurrence(terms: DataFrame, vocabulary: list[str], rarity: np.ndarray) -
                 total += weighted.T @ weighted
         yield pa.record_batch({"row": np.arange(size), "sums": matrix_to_lists(total)})
 
-    sums = terms.mapInArrow(partial_sums, "row bigint, sums array<double>").groupBy("row")
+    # Every task emits a whole matrix, so their number must not grow with the data.
+    tasks = terms.coalesce(task_count(terms.sparkSession))
+    sums = tasks.mapInArrow(partial_sums, "row bigint, sums array<double>").groupBy("row")
     matrix = np.zeros((size, size))
     for row, total in sums.agg(Summarizer.sum(array_to_vector(F.col("sums")))).collect():
         matrix[row] = total.toArray()

@@ -7,7 +7,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.vectors import nonzero_entries
+from ticketloom.concurrency import task_count
+from ticketloom.functions.vectors import nonzero_features
 from ticketloom.operators.features import TERM_BUCKETS, with_term_counts
 from ticketloom.operators.ranking import running_totals
 from ticketloom.sources.tables import small_table
@@ -63,7 +64,8 @@ def quantile_cuts(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFra
     """Approximate cuts that divide each column into ``bins`` equally filled bins, from one pass of sketches."""
     shares = F.lit([cut / bins for cut in range(1, bins)])
     sketches = (F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY) for name in columns)
-    cuts = rows.agg(F.count("*"), *sketches).toDF("rows", *columns).unpivot("rows", list(columns), "feature", "cuts")
+    summary = _few_sketches(rows).agg(F.count("*"), *sketches).toDF("rows", *columns)
+    cuts = summary.unpivot("rows", list(columns), "feature", "cuts")
     numbered = cuts.select("feature", "rows", F.posexplode("cuts").alias("cut_no", "cut_value"))
     return numbered.withColumn("cut_no", F.col("cut_no") + 1)
 
@@ -76,7 +78,8 @@ def distinct_counts(values: DataFrame, overall: str) -> DataFrame:
     """
     # A sketch would skip empty text, so it is given a hash of the value.
     hashed = F.when(F.isnotnull("value"), F.xxhash64("value"))
-    sketches = values.groupBy("period", "feature").agg(
+    groups = _few_sketches(values).groupBy("period", "feature")
+    sketches = groups.agg(
         F.count("value").alias("occurrences"), F.theta_sketch_agg(hashed, SKETCH_SIZE_BITS).alias("sketch")
     )
     return (
@@ -94,7 +97,7 @@ def bucket_collisions(rows: DataFrame, terms: Column, buckets: int = TERM_BUCKET
     counts = rows.select(F.explode(terms).alias("token")).groupBy("token").agg(F.count("*").alias("uses"))
     used = (
         with_term_counts(counts, F.array("token"), buckets)
-        .groupBy(nonzero_entries("term_counts")[0]["slot"].alias("bucket"))
+        .groupBy(nonzero_features("term_counts")[0]["slot"].alias("bucket"))
         .agg(
             F.count("*").alias("distinct_tokens"),
             F.sum("uses").alias("occurrences"),
@@ -129,3 +132,8 @@ def frequent_texts(rows: DataFrame, column: str, support: float) -> DataFrame:
         .where(F.col("estimate") > 0.55 * support * total)
         .withColumn("total", F.lit(total).cast("bigint"))
     )
+
+
+def _few_sketches(rows: DataFrame) -> DataFrame:
+    """Merge input splits without a shuffle, so that the number of sketches to combine does not grow with the data."""
+    return rows.coalesce(task_count(rows.sparkSession))

@@ -6,8 +6,8 @@ Every distinct text is embedded and searched once, however many rows repeat it,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.text import or_empty, text_key
-from ticketloom.operators.encoders import Encoder, HashedWords
+from ticketloom.functions.text import text_key
+from ticketloom.operators.encoders import Encoder, HashedWords, embed, embed_each
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import CHUNK_KEY
 from ticketloom.operators.ranking import top_rows
@@ -27,7 +27,13 @@ def nearest_chunks(
 
 
 def near_chunks(
-    rows: DataFrame, text: str, row_key: str, chunks: DataFrame, encoder: HashedWords, tolerance: float, k: int = NEIGHBOURS
+    rows: DataFrame,
+    text: str,
+    row_key: str,
+    chunks: DataFrame,
+    encoder: HashedWords,
+    tolerance: float,
+    k: int = NEIGHBOURS,
 ) -> DataFrame:
     """Like ``nearest_chunks``, but reads only as much as keeps most hits within ``tolerance`` of the exact ones."""
     index = SlotIndex(searchable(_items(chunks), k), k)
@@ -46,7 +52,7 @@ def contexts(rows: DataFrame, text: str, chunks: DataFrame, encoder: Encoder, k:
     hits = _with_chunk_text(nearest(queries, _items(chunks), k), chunks, CHUNK_KEY)
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
     found = hits.groupBy("query").agg(joined_context(ranked).alias("context"))
-    return queries.join(found, "query", "left").select(F.col("text").alias("issue"), or_empty("context").alias("context"))
+    return queries.join(found, "query", "left").select(F.col("text").alias("issue"), "context").fillna("")
 
 
 def changed_contexts(
@@ -81,7 +87,7 @@ def similar_tickets(requests: DataFrame, tickets: DataFrame, encoder: Encoder, k
     # Of the tickets that share a category and a description, only the last k can be hits.
     candidates = top_rows(tickets, ["category", text], [F.desc("row_id")], k, "_copy").drop("_copy")
     candidates = candidates.withColumn("item", F.struct(F.bitwise_not("row_id").alias("recency")))
-    candidates = materialize(encoder.embed(candidates, text, "row_id").drop(text), "candidates")
+    candidates = materialize(embed(candidates, text, encoder, "row_id").drop(text), "candidates")
     items = candidates.select(F.col("category").alias("space"), "item", "vector")
     hits = nearest(_queries(requests, text, encoder, "category"), items, k)
     found = materialize(lookup(hits, candidates.drop("category", "vector"), ["item"], "query").drop("item"), "similar")
@@ -98,7 +104,7 @@ def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None = N
     texts = rows.select((F.col(space) if space else F.lit("")).alias("space"), F.col(text).alias("text")).dropna()
     counted = texts.groupBy("space", "text").agg(F.count("*").alias("copies"))
     keyed = counted.withColumn("query", _query_key("text", "space" if space else None))
-    return materialize(encoder.embed(keyed, "text", "query"), "queries")
+    return materialize(embed_each(keyed, "text", encoder, "query"), "queries")
 
 
 def _items(chunks: DataFrame) -> DataFrame:

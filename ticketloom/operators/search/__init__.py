@@ -4,6 +4,6 @@
 ``item`` and ``vector``, where ``item`` is a struct that identifies the row and whose order breaks ties. Only
 vectors of the same space are compared. *Hits* are rows of ``query``, ``item``, ``distance`` and ``hit_rank``.
 
-``tiles`` compares queries and items that were sent to the same cell. ``cell_index`` (dense vectors) and
-``slot_index`` (sparse vectors) decide what goes to which cell, and ``neighbours`` holds the two joins.
+``neighbours`` holds the two joins. ``cell_index`` (dense vectors) and ``slot_index`` (sparse vectors) decide which
+queries and items meet in a cell, ``tiles`` cuts cells into bounded pieces, and ``kernel`` searches one piece.
 """

@@ -16,7 +16,7 @@ from ticketloom.sources.workspace import materialize, new_folder
 log = logging.getLogger(__name__)
 
 # Up to this many distinct items per space, a scan costs less per query than building and using an index.
-SCAN_LIMIT = 100_000
+SCAN_LIMIT = 200_000
 EXACT_CELL_ROWS = 2048
 CALIBRATION_QUERIES = 200
 CALIBRATION_NEIGHBOURS = 32

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import lookup
-from ticketloom.operators.search.tiles import CELL, DISTANCE_DECIMALS, nearest_in_cells, rank_hits, scan
+from ticketloom.operators.search.kernel import TIE_MARGIN
+from ticketloom.operators.search.tiles import CELL, nearest_in_cells, rank_hits, scan
 from ticketloom.sources.workspace import materialize
 
 # Reading a list to depth d means reading at most HEAD_ROWS * 2**d of its entries.
@@ -84,7 +85,7 @@ class SlotIndex:
         terms = queries.join(hits.where(F.col("hit_rank") == k), "query").select(
             "space",
             "query",
-            (1 - F.col("distance") / 2 - 2 * 10.0**-DISTANCE_DECIMALS).alias("needed"),
+            (1 - F.col("distance") / 2 - TIE_MARGIN).alias("needed"),
             F.inline(F.arrays_zip("vector.slots", "vector.weights")).alias("cell", "weight"),
         )
         needed, weight, top = F.col("needed"), F.col("weight"), F.coalesce("top", F.lit(0.0))

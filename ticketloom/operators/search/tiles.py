@@ -1,33 +1,31 @@
 """Find each query's nearest items within the cells that it was sent to.
 
-A cell of any size is cut into tiles of bounded size. A task compares one tile by matrix products and emits only
+A cell of any size is cut into tiles of bounded size. A task searches a tile with matrix products and emits only
 ``k`` rows per query, so pairs never become rows and neither side has to fit in memory or be broadcast.
 """
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.functions.matrices import is_dense, row_norms, sparse_entries, to_matrix, vector_norms
-from ticketloom.operators.joins import salted_join
-from ticketloom.sources.workspace import materialize
+from ticketloom.operators.search.kernel import search_tile
+from ticketloom.sources.tables import small_table
 
-DISTANCE_DECIMALS = 9
 CELL = ["space", "cell"]
 # Either side of a tile has at most about this many rows, and this many values once it is made dense.
 TILE_ROWS = 2**15
 TILE_VALUES = 2**24
-# Cells are also split to keep all cores busy, but not into tiles of fewer pairs than this.
-MIN_TILE_PAIRS = 2**23
-PAIRS_PER_TASK = 2**28
-# The grid has one short row per cell, and is broadcast only up to this many.
-MAX_BROADCAST_CELLS = 500_000
-# Queries per matrix product. Sparse queries use few slots between them, and only those are multiplied.
-BATCH_ROWS = 64
+# Work is counted in pairs, and handling a query costs as much as comparing it with this many items.
+QUERY_OVERHEAD = 2000
+# Cells are also cut to keep all cores busy, but not into less work than this.
+MIN_TILE_WORK = 2**24
+TASK_WORK = 2**29
+MAX_PLANNED_CELLS = 100_000
+PLAN_TYPES = {"space": "string", "cell": "int", "query_parts": "bigint", "item_parts": "bigint", "first_tile": "bigint"}
 
 
 def scan(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -47,120 +45,74 @@ def nearest_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame
 
     ``probes`` are queries and ``members`` are items, each with a ``cell``. Both are read twice.
     """
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    grid = materialize(_grid(probes, members, cores), "tile-grid")
-    cells, pairs = grid.agg(F.count("*"), F.sum("pairs")).first()
-    tasks = max(min(2 * cores, math.ceil((pairs or 1) / MIN_TILE_PAIRS) + cells), (pairs or 0) // PAIRS_PER_TASK)
-    grid = grid.drop("pairs")
-
-    def tiles(side: DataFrame, own: str, other: str):
-        side = side.select(*CELL, own, "vector")
-        if cells <= MAX_BROADCAST_CELLS:
-            side = side.join(F.broadcast(grid), CELL)
-        else:
-            side = salted_join(side, grid, CELL, own, "inner")
-        own_part = F.pmod(F.xxhash64(own), f"{own}_parts").alias(f"{own}_part")
-        other_parts = F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)).alias(f"{other}_part")
-        tile = [*CELL, "query_part", "item_part"]
-        return side.select(*CELL, own, "vector", own_part, other_parts).repartition(int(tasks), *tile).groupBy(*tile)
 
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
         return search_tile(queries, items, k)
 
+    tiling = _Tiling.measure(probes, members)
     schema = StructType([probes.schema["query"], members.schema["item"]]).add("distance", "double")
-    return tiles(probes, "query", "item").cogroup(tiles(members, "item", "query")).applyInArrow(search, schema)
+    tiles = tiling.cut(probes, "query", "item").cogroup(tiling.cut(members, "item", "query"))
+    return tiles.applyInArrow(search, schema)
 
 
-def _grid(probes: DataFrame, members: DataFrame, cores: int) -> DataFrame:
-    """Into how many parts each cell's queries and items are cut. Cells that lack either side drop out."""
-    queries = probes.groupBy(*CELL).agg(F.count("*").alias("queries"))
-    items = members.groupBy(*CELL).agg(F.count("*").alias("items"), F.max("vector.dim").alias("dim"))
-    pairs = F.col("queries").cast("double") * F.col("items")
+@dataclass(frozen=True)
+class _Tiling:
+    """Into how many parts each cell's queries and items are cut, and which task gets which tile.
 
-    def parts(rows: str) -> Column:
-        return F.ceil(F.col(rows) / F.least(F.lit(TILE_ROWS), TILE_VALUES / F.col("dim")))
+    The ``plan`` lists the cells that have both sides, or the ``MAX_PLANNED_CELLS`` largest of them. In that case
+    every other cell is cut into ``unplanned_parts``, which is enough for the smallest listed one.
+    """
 
-    for_cores = F.ceil(F.least(F.lit(cores), pairs / MIN_TILE_PAIRS) / parts("items"))
-    return queries.join(items, CELL).select(
+    plan: DataFrame
+    unplanned_parts: int | None
+    tasks: int
+
+    @classmethod
+    def measure(cls, probes: DataFrame, members: DataFrame) -> "_Tiling":
+        spark = probes.sparkSession
+        largest = _cell_sizes(probes, members).orderBy(F.desc("parts"), *CELL).limit(MAX_PLANNED_CELLS)
+        cells = largest.toArrow().to_pandas()
+        unplanned_parts = int(cells["parts"].min()) if len(cells) == MAX_PLANNED_CELLS else None
+        work, slots = cells["work"].sum(), 2 * spark.sparkContext.defaultParallelism
+        for_cores = cells["work"] / max(work / slots, MIN_TILE_WORK) // cells["item_parts"]
+        cells["query_parts"] = np.maximum(cells["query_parts"], for_cores.astype(int))
+        # Tiles are numbered from the largest down and dealt out in turn, which evens out the tasks.
+        cells["tiles"] = cells["query_parts"] * cells["item_parts"]
+        cells = cells.iloc[np.argsort(-cells["work"] / cells["tiles"], kind="stable")]
+        cells = cells.assign(first_tile=cells["tiles"].cumsum() - cells["tiles"])
+        tasks = max(1, min(cells["tiles"].sum(), max(slots, work // TASK_WORK)))
+        plan = small_table(spark, cells[list(PLAN_TYPES)].itertuples(index=False), PLAN_TYPES)
+        return cls(plan, unplanned_parts, int(tasks))
+
+    def cut(self, side: DataFrame, own: str, other: str) -> GroupedData:
+        """Group the queries or the items by tile. A row is in one part of its own side, and meets all of the other."""
+        side = side.select(*CELL, own, "vector")
+        if self.unplanned_parts is None:
+            side = side.join(F.broadcast(self.plan), CELL)
+        else:
+            side = side.join(F.broadcast(self.plan), CELL, "left")
+            side = side.withColumn("first_tile", F.coalesce("first_tile", F.hash(*CELL)))
+            side = side.fillna(self.unplanned_parts, ["query_parts", "item_parts"])
+        parts = side.selectExpr(
+            "*",
+            f"pmod(xxhash64({own}), {own}_parts) AS {own}_part",
+            f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
+        )
+        tiles = parts.selectExpr(*CELL, own, "vector", "first_tile + query_part * item_parts + item_part AS tile")
+        dealt = tiles.withColumn("task", F.pmod("tile", self.tasks).cast("int"))
+        return dealt.repartitionById(self.tasks, "task").groupBy("task", "tile", *CELL)
+
+
+def _cell_sizes(probes: DataFrame, members: DataFrame) -> DataFrame:
+    """The work in every cell that has both sides, and the fewest parts that keep its tiles within bounds."""
+    cell = [*CELL, "vector.dim"]
+    sides = probes.selectExpr(*cell, "true AS asks").union(members.selectExpr(*cell, "false"))
+    counts = sides.groupBy(*CELL, "dim").agg(F.expr("count_if(asks) AS queries"), F.expr("count_if(NOT asks) AS items"))
+    tile_rows = f"least({TILE_ROWS}, {TILE_VALUES} / dim)"
+    return counts.where("queries > 0 AND items > 0").selectExpr(
         *CELL,
-        F.greatest(parts("queries"), for_cores).alias("query_parts"),
-        parts("items").alias("item_parts"),
-        pairs.alias("pairs"),
+        f"ceil(queries / {tile_rows}) AS query_parts",
+        f"ceil(items / {tile_rows}) AS item_parts",
+        f"ceil(greatest(queries, items) / {tile_rows}) AS parts",
+        f"double(queries) * (items + {QUERY_OVERHEAD}) AS work",
     )
-
-
-def search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """The exact ``k`` nearest items of a tile for each of its queries.
-
-    A fast single-precision product shortlists every item that could be among them, given its worst-case error.
-    Only the shortlist is then measured in double precision.
-    """
-    if not len(queries) or not len(items):
-        return pa.table({})
-    items = items.sort_by([(f".item.{field.name}", "ascending") for field in items["item"].type])
-    queries = queries.take(_similar_together(queries["vector"].combine_chunks()))
-    stored, asked = _StoredVectors(items["vector"].combine_chunks()), queries["vector"].combine_chunks()
-    found = []
-    for start in range(0, len(asked), BATCH_ROWS):
-        rows, hits, distances = stored.nearest(asked[start : start + BATCH_ROWS], min(k, len(items)))
-        found.append((rows + start, hits, distances))
-    rows, hits, distances = map(np.concatenate, zip(*found))
-    return pa.table({"query": queries["query"].take(rows), "item": items["item"].take(hits), "distance": distances})
-
-
-def _similar_together(vectors: pa.StructArray) -> np.ndarray:
-    """An order in which sparse vectors that share their most common slots follow each other."""
-    if is_dense(vectors):
-        return np.arange(len(vectors))
-    rows, slots, _ = sparse_entries(vectors)
-    rarity = np.argsort(np.argsort(-np.bincount(slots)))
-    return np.argsort(np.bincount(rows, 0.8 ** rarity[slots], len(vectors)))
-
-
-class _StoredVectors:
-    """The item vectors of a tile, laid out for matrix products."""
-
-    # Squared lengths from which on single precision could overflow.
-    TOO_LARGE = 1e30
-
-    def __init__(self, vectors: pa.StructArray):
-        self.vectors = vectors
-        self.norms = vector_norms(vectors)
-        self.by_slot = to_matrix(vectors, self._precision(self.norms), order="F").T
-
-    def nearest(self, queries: pa.StructArray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query row, item row and distance of every hit. Ties go to the earlier item."""
-        matrix, norms = to_matrix(queries), vector_norms(queries)
-        rows, hits = self._shortlist(matrix, norms, k)
-        blocks = [slice(start, start + TILE_ROWS) for start in range(0, len(rows), TILE_ROWS)]
-        exact = np.concatenate([self._measure(matrix, norms, rows[block], hits[block]) for block in blocks])
-        # Halves go up, as in Spark SQL. NumPy's own rounding would send them to the even digit.
-        distances = np.floor(exact * 10**DISTANCE_DECIMALS + 0.5) / 10**DISTANCE_DECIMALS
-        best = np.lexsort((distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        return rows[best], hits[best], distances[best]
-
-    def _precision(self, norms: np.ndarray) -> type:
-        return np.float32 if norms.max() < self.TOO_LARGE else np.float64
-
-    def _shortlist(self, matrix: np.ndarray, norms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        used = matrix.any(axis=0)
-        error = (used.sum() + 8) * 2.0**-23
-        by_slot = self.by_slot if used.all() else self.by_slot[used]
-        # Each entry is at most the true distance, less a term that is the same for the whole row.
-        lower = (-2 * matrix[:, used]).astype(self._precision(norms)) @ by_slot
-        lower += (self.norms * (1 - error)).astype(lower.dtype)
-        every_row, limit, picks = np.arange(len(matrix)), -np.inf, []
-        for _ in range(k):
-            picks.append(lower.argmin(axis=1))
-            limit = np.maximum(limit, lower[every_row, picks[-1]] + 2 * error * (self.norms[picks[-1]] + norms))
-            lower[every_row, picks[-1]] = np.inf
-        possible = lower <= (limit + 2 * 10.0**-DISTANCE_DECIMALS).astype(lower.dtype)[:, None]
-        possible[every_row, picks] = True
-        return np.divmod(np.flatnonzero(possible), possible.shape[1])
-
-    def _measure(self, matrix: np.ndarray, norms: np.ndarray, rows: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        chosen = self.vectors.take(hits)
-        if is_dense(chosen):
-            return row_norms(matrix[rows] - to_matrix(chosen))
-        pairs, slots, weights = sparse_entries(chosen)
-        return norms[rows] + self.norms[hits] - 2 * np.bincount(pairs, weights * matrix[rows[pairs], slots], len(rows))

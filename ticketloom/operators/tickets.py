@@ -40,6 +40,16 @@ def clean_tickets(raw: DataFrame) -> DataFrame:
     return raw.select(*others, *(clean(name).alias(name) for name in TICKET_COLUMNS))
 
 
+def in_channel(tickets: DataFrame, channel: str | None) -> DataFrame:
+    """The tickets that came in through exactly this channel, or all of them for None."""
+    return tickets if channel is None else tickets.where(F.col("contact_type") == channel)
+
+
+def first_ticket(tickets: DataFrame) -> DataFrame:
+    """The row with the lowest ticket number and then the lowest ``row_id``, if there is any."""
+    return tickets.orderBy("number", "row_id").limit(1)
+
+
 def with_split(tickets: DataFrame, seed: int = SPLIT_SEED, train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Add ``bucket``, 0 to 99, and ``side``, ``train`` or ``test``, from a hash of the ticket number.
 
@@ -75,13 +85,21 @@ class TicketStore:
     """The current version of every ticket, and the exported rows that could not be merged."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.tickets = KeyedTable(spark, f"{folder}/current_tickets", ["number"])
+        self.tickets = KeyedTable(spark, f"{folder}/current_tickets", ["number"], sort_by=["exported_at"])
         self.quarantine = KeyedTable(spark, f"{folder}/unnumbered_rows", ["row_id"])
 
     def merge(self, load: DataFrame) -> None:
         """Merge raw export rows. An older version never replaces a newer one, so loads may repeat or be late."""
+        self.set_aside(load)
+        self.tickets.upsert(self.changes(load))
+
+    def set_aside(self, load: DataFrame) -> None:
+        """Quarantine the rows of a load that have no number."""
         self.quarantine.upsert(load.where(~has_number()))
-        changes = current_versions(load)
+
+    def changes(self, load: DataFrame) -> DataFrame:
+        """The clean rows of a load that add a ticket or replace its stored version."""
+        versions = current_versions(load)
         if self.tickets.exists():
-            changes = newer_than(changes, self.tickets.read(), ["number"], TICKET_VERSION)
-        self.tickets.upsert(clean_tickets(changes))
+            versions = newer_than(versions, self.tickets.matching(load), ["number"], TICKET_VERSION)
+        return clean_tickets(versions)

@@ -13,15 +13,10 @@ from ticketloom.operators.generation import AnswerStore, LanguageModel, quote_co
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.retrieval import NEIGHBOURS, contexts
+from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER, REPLY_FOLDER
 from ticketloom.sources.store import Table
 from ticketloom.sources.workspace import materialize
 
-# Where a deployment's folder keeps what triage needs.
-MODEL_FOLDER = "priority_model"
-INDEX_FOLDER = "knowledge_index"
-ANSWER_FOLDER = "model_replies"
-# The ticket fields that are shown next to a triage result.
-REPORTED_FIELDS = ("contact_type", "category", "short_description", "regulatory_risk")
 QUOTING_MODEL = LanguageModel.local(quote_context)
 
 
@@ -61,13 +56,15 @@ class Triage:
         model: LanguageModel = QUOTING_MODEL,
         k: int = NEIGHBOURS,
     ) -> "Triage":
-        """Load a deployment. Raises unless it has a trained classifier and an index that matches the encoder."""
+        """Load a deployment. Raises unless it has a saved classifier and an index that matches the encoder."""
         index = KnowledgeIndex.open(spark, f"{folder}/{INDEX_FOLDER}", encoder)
         classifier = PriorityModel.load(spark, f"{folder}/{MODEL_FOLDER}")
-        return cls(classifier, index, AnswerStore(spark, f"{folder}/{ANSWER_FOLDER}", model), k)
+        return cls(classifier, index, AnswerStore(spark, f"{folder}/{REPLY_FOLDER}", model), k)
 
     def run(self, tickets: DataFrame, row_key: str) -> DataFrame:
         """Add the columns of ``draft_answers`` and of ``PriorityModel.score``. Neither affects the other."""
+        if not self.classifier.classes and not tickets.isEmpty():
+            raise ValueError("the classifier had no training rows, so it cannot give tickets a priority")
         return self.classifier.score(draft_answers(tickets, row_key, self.index, self.answers, self.k))
 
 

@@ -10,7 +10,7 @@ from ticketloom.operators.generation import AnswerStore, LanguageModel, quote_co
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.tickets import has_number, with_ticket_fields
-from ticketloom.operators.triage import ANSWER_FOLDER
+from ticketloom.sources.layout import REPLY_FOLDER
 from ticketloom.sources.store import KeyedTable
 from ticketloom.sources.tables import read_feed, read_table, spread
 from ticketloom.sources.workspace import materialize, output_folder
@@ -21,7 +21,9 @@ REPLAY_MODEL = LanguageModel.local(quote_context_or_fail)
 def prompt_render(spark: SparkSession, data_dir: str, instructions: str = INSTRUCTIONS) -> DataFrame:
     """Put every logged issue and its context into the support-agent prompt."""
     return read_feed(spark, data_dir, "answer_log").select(
-        "call_id", prompt_body("issue", "context").alias("body"), prompt("issue", "context", instructions).alias("prompt")
+        "call_id",
+        prompt_body("issue", "context").alias("body"),
+        prompt("issue", "context", instructions).alias("prompt"),
     )
 
 
@@ -34,7 +36,7 @@ def answer_generation(
         .groupBy(or_empty("issue").alias("issue"), or_empty("context").alias("context"))
         .agg(F.min("call_id").alias("first_call_id"), F.count("*").alias("calls"))
     )
-    store = AnswerStore(spark, f"{output_folder(spark, out_dir)}/{ANSWER_FOLDER}", model)
+    store = AnswerStore(spark, f"{output_folder(spark, out_dir)}/{REPLY_FOLDER}", model)
     return store.answer(materialize(prompts, "logged-prompts"), "first_call_id").select(
         "first_call_id", "calls", "issue", "answer", F.isnull("answer").alias("failed"), "error_message"
     )
@@ -46,7 +48,7 @@ def answer_retry_backfill(
     """Ask again for the tickets whose calls all failed, and merge the outcome into the stored answer table."""
     out_dir = output_folder(spark, out_dir)
     calls = read_feed(spark, data_dir, "answer_log").where(has_number())
-    answers = backfill_answers(calls, AnswerStore(spark, f"{out_dir}/{ANSWER_FOLDER}", model))
+    answers = backfill_answers(calls, AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model))
     table = KeyedTable(spark, f"{out_dir}/ticket_answers", ["run_id", "number"])
     table.upsert(answers.subtract(table.read()) if table.exists() else answers)
     return table.read()

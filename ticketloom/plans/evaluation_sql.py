@@ -34,7 +34,8 @@ LEFT JOIN ({metrics_by("run_id", JUDGED_SCORES)}) USING (run_id)"""
 
 CONFUSION_MATRIX = f"""
 WITH named AS ({_NAMED}),
-classes AS (SELECT list(name) AS names FROM (SELECT priority FROM named UNION SELECT predicted_priority FROM named) t(name))
+classes AS (
+    SELECT list(name) AS names FROM (SELECT priority FROM named UNION SELECT predicted_priority FROM named) t(name))
 SELECT priority, predicted_priority, count(score_id) AS scores,
     scores / nullif(sum(scores) OVER (PARTITION BY priority), 0) AS share_of_actual
 FROM (SELECT priority, unnest(names) AS predicted_priority FROM (SELECT unnest(names) AS priority, names FROM classes))

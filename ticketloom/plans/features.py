@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import tokens
-from ticketloom.functions.vectors import nonzero_entries
+from ticketloom.functions.vectors import nonzero_features
 from ticketloom.operators.classifier import NUMERIC_BINS
 from ticketloom.operators.features import (
     CATEGORY_FEATURES,
@@ -77,8 +77,8 @@ def description_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every ticket's tokens in the classifier's hash buckets."""
     counted = with_term_counts(_tokenized(spark, data_dir), F.col("tokens"))
-    entries = counted.select("row_id", F.inline(nonzero_entries("term_counts")))
-    return entries.select("row_id", F.col("slot").alias("bucket"), F.col("value").cast("int").alias("term_count"))
+    entries = counted.select("row_id", F.inline(nonzero_features("term_counts")))
+    return entries.select("row_id", F.col("slot").alias("bucket"), F.col("weight").cast("int").alias("term_count"))
 
 
 def ticket_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,14 +88,14 @@ def ticket_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | No
     vocabulary = Vocabulary.fit(tickets.where(is_training()), [LABEL, *CATEGORY_FEATURES])
     Table(spark, f"{out_dir}/feature_indices").replace(vocabulary.table)
     label = F.col(index_column(LABEL))
-    vectors = with_features(vocabulary.apply(tickets, "row_id")).withColumn("entries", nonzero_entries("features"))
+    vectors = with_features(vocabulary.apply(tickets, "row_id")).withColumn("entries", nonzero_features("features"))
     return Table(spark, f"{out_dir}/ticket_features").replace(
         vectors.select(
             "row_id",
             "side",
             F.when(label < vocabulary.sizes[LABEL], label).alias("label"),
             F.col("entries.slot").alias("slots"),
-            F.col("entries.value").alias("slot_values"),
+            F.col("entries.weight").alias("slot_values"),
         )
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticketloom.operators.chunking import Chunking, chunk_documents
 from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.knowledge import KnowledgeIndex, chunk_changes, chunking_costs
-from ticketloom.operators.triage import INDEX_FOLDER
+from ticketloom.sources.layout import INDEX_FOLDER
 from ticketloom.sources.markdown import read_documents, select_documents
 from ticketloom.sources.tables import read_table, spread
 from ticketloom.sources.workspace import output_folder
@@ -22,6 +22,12 @@ def listed_documents(files: DataFrame) -> DataFrame:
     return select_documents(spread(files.select("source", "text")))
 
 
+def index_listed(spark: SparkSession, folder: str, out_dir: str, encoder: Encoder) -> KnowledgeIndex:
+    """Index the documents that a data folder's ``kb_files`` lists, replacing any earlier index."""
+    documents = listed_documents(read_table(spark, folder, "kb_files"))
+    return KnowledgeIndex.build(documents, f"{out_dir}/{INDEX_FOLDER}", encoder)
+
+
 def index_folder(
     spark: SparkSession, folder: str, out_dir: str, encoder: Encoder = HashedWords(), chunking: Chunking = Chunking()
 ) -> DataFrame:
@@ -46,8 +52,7 @@ def kb_index_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = HashedWords()
 ) -> DataFrame:
     """Index the knowledge base, merge the file edits into that index, and report what became of every chunk."""
-    documents = listed_documents(read_table(spark, data_dir, "kb_files"))
-    index = KnowledgeIndex.build(documents, f"{output_folder(spark, out_dir)}/{INDEX_FOLDER}", encoder)
+    index = index_listed(spark, data_dir, output_folder(spark, out_dir), encoder)
     before = index.chunks()
     edits = read_table(spark, data_dir, "kb_edits")
     index.apply_edits(edits)

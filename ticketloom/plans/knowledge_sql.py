@@ -25,7 +25,8 @@ def chunks_of(files: str, size: int = 500, overlap: int = 50) -> str:
             SELECT source, path, present, unnest(parts) AS part, generate_subscripts(parts, 1) AS place
             FROM (
                 SELECT *, string_split(text, present[1]) AS parts
-                FROM (SELECT *, list_filter(separators, lambda s: contains(text, s)) AS present FROM pieces WHERE is_long)))
+                FROM (SELECT *, list_filter(separators, lambda s: contains(text, s)) AS present FROM pieces)
+                WHERE is_long))
     ), runs AS (
         SELECT source, min(path) AS path, string_agg(text, '' ORDER BY path) AS text, list(cut) AS cuts
         FROM (
@@ -41,7 +42,8 @@ def chunks_of(files: str, size: int = 500, overlap: int = 50) -> str:
         UNION ALL
         SELECT source, path, next_start, list_max(list_filter(cuts, lambda c: c <= next_start + {size}))
         FROM (
-            SELECT *, list_min(list_filter(cuts, lambda c: c >= greatest(stop - {overlap}, reach - {size}))) AS next_start
+            SELECT *,
+                list_min(list_filter(cuts, lambda c: c >= greatest(stop - {overlap}, reach - {size}))) AS next_start
             FROM (
                 SELECT *, list_min(list_filter(cuts, lambda c: c > stop)) AS reach
                 FROM windows JOIN runs USING (source, path) WHERE stop < length(text)))

@@ -7,22 +7,22 @@ from itertools import product
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.concurrency import side_by_side, task_count
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.form import CHOICES
 from ticketloom.functions.parsing import month_of
 from ticketloom.functions.text import is_blank, text_key
 from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.clustering import kmeans
-from ticketloom.operators.encoders import Encoder, HashedWords
+from ticketloom.operators.encoders import Encoder, HashedWords, embed_each
 from ticketloom.operators.features import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURE
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.metrics import class_counts, confusion_counts
 from ticketloom.operators.requests import complete_requests
 from ticketloom.operators.text_classifier import TextClassifier
 from ticketloom.operators.tickets import clean_tickets, current_versions, is_training, with_split
-from ticketloom.operators.triage import MODEL_FOLDER
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.schemas import PRIORITIES, UNKNOWN
+from ticketloom.sources.layout import MODEL_FOLDER
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_feed, read_table, small_table, spread
 from ticketloom.sources.workspace import materialize, output_folder
@@ -180,7 +180,7 @@ def ticket_topic_clusters(
     tickets = read_table(spark, data_dir, "raw_tickets").where(~is_blank(TEXT_FEATURE))
     texts = tickets.groupBy(TEXT_FEATURE).agg(F.min("row_id").alias("point"), F.count("*").alias("weight"))
     key = text_key(TEXT_FEATURE).alias("text_key")
-    embedded = encoder.embed(texts.repartition(task_count(spark)), TEXT_FEATURE, "point")
+    embedded = embed_each(texts, TEXT_FEATURE, encoder, "point")
     points = materialize(embedded.select(F.lit("").alias("space"), "point", "weight", "vector", key), "points")
     members = materialize(kmeans(points, topics)[0].drop("space", "point", "weight"), "topics")
     return lookup(tickets.select("row_id", key), members, ["text_key"], "row_id").select(

@@ -1,4 +1,4 @@
-"""The results of the passage jobs in DuckDB SQL. These statements rank every candidate, so they suit test data only."""
+"""The results of the passage jobs in DuckDB SQL. It ranks every candidate, so it suits small tables only."""
 
 _VERDICT = """CASE WHEN embedder IS NULL THEN 'no_embedder'
     WHEN embedding IS NULL OR len(embedding) = 0 THEN 'no_vector'
@@ -16,7 +16,8 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY distance, chu
     chunk_id, distance
 FROM (
     SELECT query_id, chunk_id, round(
-        list_sum(list_transform(list_zip(q.embedding, p.embedding), lambda x: (x[1]::DOUBLE - x[2]) ^ 2)), 9) AS distance
+        list_sum(list_transform(list_zip(q.embedding, p.embedding), lambda x: (x[1]::DOUBLE - x[2]) ^ 2)), 9
+    ) AS distance
     FROM (FROM query_vectors WHERE {_VERDICT} = 'stored') q
     JOIN (FROM passage_vectors WHERE {_VERDICT} = 'stored') p USING (embedder, dim))
 QUALIFY hit_rank <= 2"""

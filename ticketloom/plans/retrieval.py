@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import is_blank
+from ticketloom.functions.vectors import nonzero_weights
 from ticketloom.operators.chunking import chunk_documents
-from ticketloom.operators.encoders import Encoder, HashedWords
-from ticketloom.operators.knowledge import KnowledgeIndex, deciding_edits, embed_chunks
+from ticketloom.operators.encoders import Encoder, HashedWords, embed
+from ticketloom.operators.knowledge import deciding_edits, embed_chunks
 from ticketloom.operators.latent_encoder import fit_latent_encoder
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.requests import accepted_requests
 from ticketloom.operators.retrieval import changed_contexts, near_chunks, nearest_chunks, similar_tickets
 from ticketloom.operators.tickets import TICKET_VERSION, current_versions
-from ticketloom.operators.triage import INDEX_FOLDER
-from ticketloom.plans.knowledge import kb_chunking, listed_documents
+from ticketloom.plans.knowledge import index_listed, kb_chunking, listed_documents
 from ticketloom.schemas import UNKNOWN
 from ticketloom.sources.markdown import select_documents
-from ticketloom.sources.tables import read_feed, read_table, spread
+from ticketloom.sources.tables import read_feed, read_table
 from ticketloom.sources.workspace import materialize, output_folder
 
 TEXT = "short_description"
@@ -30,12 +30,8 @@ def _described_requests(spark: SparkSession, data_dir: str, *columns: str) -> Da
 
 def request_text_embedding(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:
     """Embed every request's text, and list the non-zero slots of its vector."""
-    requests = spread(_described_requests(spark, data_dir))
-    entries = F.posexplode(F.arrays_zip(F.coalesce("vector.slots", F.array()).alias("slots"), "vector.weights"))
-    embedded = encoder.embed(requests, TEXT, "request_id").select("request_id", entries.alias("at", "entry"))
-    return embedded.select(
-        "request_id", F.coalesce("entry.slots", "at").alias("slot"), F.col("entry.weights").cast("double").alias("weight")
-    ).where(F.col("weight") != 0)
+    vectors = embed(_described_requests(spark, data_dir), TEXT, encoder, "request_id")
+    return vectors.select("request_id", F.inline(nonzero_weights(F.col("vector"))))
 
 
 def request_passage_search(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:
@@ -52,8 +48,7 @@ def kb_index_hosted_encoder(
     Pass your embedding model as a ``ModelEncoder``. Without one, an encoder is learned from the knowledge base.
     """
     encoder = encoder or fit_latent_encoder(kb_chunking(spark, data_dir))
-    documents = listed_documents(read_table(spark, data_dir, "kb_files"))
-    index = KnowledgeIndex.build(documents, f"{output_folder(spark, out_dir)}/{INDEX_FOLDER}", encoder)
+    index = index_listed(spark, data_dir, output_folder(spark, out_dir), encoder)
     hits = nearest_chunks(_described_requests(spark, data_dir), TEXT, "request_id", index.chunks(), encoder)
     return hits.withColumns({"embedder": F.lit(encoder.name), "dim": F.lit(encoder.dim)}).drop(TEXT)
 

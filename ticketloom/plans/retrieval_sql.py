@@ -1,4 +1,4 @@
-"""The results of the retrieval jobs in DuckDB SQL. These statements rank every candidate, so they suit test data only."""
+"""The results of the retrieval jobs in DuckDB SQL. It ranks every candidate, so it suits small tables only."""
 
 from ticketloom.functions.text_sql import is_blank, word_weights
 from ticketloom.plans.knowledge_sql import CHUNKS, EDITED_FILES, chunks_of

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.knowledge import KnowledgeIndex
-from ticketloom.operators.triage import INDEX_FOLDER, QUOTING_MODEL, Triage
-from ticketloom.plans.knowledge import listed_documents
+from ticketloom.operators.triage import QUOTING_MODEL, Triage
+from ticketloom.plans.knowledge import index_listed
 from ticketloom.plans.triage import RunSettings, deploy, desk_inputs
+from ticketloom.sources.layout import INDEX_FOLDER
 from ticketloom.sources.tables import read_table, table_path
 from ticketloom.sources.workspace import output_folder
 from ticketloom.streaming.exports import ExportFollower
@@ -54,11 +55,10 @@ def kb_edit_stream(
 ) -> DataFrame:
     """Keep the knowledge index current as file edits arrive, after building it if there is none."""
     out_dir = output_folder(spark, out_dir)
-    path = f"{out_dir}/{INDEX_FOLDER}"
     try:
-        index = KnowledgeIndex.open(spark, path, encoder)
+        index = KnowledgeIndex.open(spark, f"{out_dir}/{INDEX_FOLDER}", encoder)
     except FileNotFoundError:
-        index = KnowledgeIndex.build(listed_documents(read_table(spark, data_dir, "kb_files")), path, encoder)
+        index = index_listed(spark, data_dir, out_dir, encoder)
     follow_edits(_arrivals(spark, data_dir, "kb_edits"), index, f"{out_dir}/checkpoints/edits").awaitTermination()
     return index.chunks().select("source", "chunk_no", "chunk_text", "vector.slots", "vector.weights", "edit_id")
 

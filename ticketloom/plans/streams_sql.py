@@ -3,7 +3,7 @@
 from ticketloom.plans.answers_sql import SCORED_CALLS
 from ticketloom.plans.evaluation_sql import DECODED_SCORES, JUDGED_SCORES, SCORES, metrics_by
 from ticketloom.plans.knowledge_sql import DECIDING_EDITS, EDITED_FILES, embedded_chunks_of
-from ticketloom.plans.requests_sql import REQUEST_VERDICTS, REQUESTS
+from ticketloom.plans.requests_sql import REQUESTS, REQUEST_VERDICTS
 from ticketloom.plans.tickets_sql import CURRENT_TICKETS
 
 TICKET_TOTALS = f"""

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.audits import cell_quality, values_outside_form, with_drop_reason
-from ticketloom.operators.tickets import TicketStore, clean_tickets, with_split
-from ticketloom.operators.triage import REPORTED_FIELDS
-from ticketloom.schemas import UNKNOWN
+from ticketloom.operators.tickets import TicketStore, clean_tickets, first_ticket, in_channel, with_split
+from ticketloom.schemas import REPORTED_FIELDS, UNKNOWN
 from ticketloom.sources.csv_exports import read_csv_exports
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_table, spread
@@ -80,8 +79,8 @@ def ticket_upsert(
 
 def channel_sample_ticket(spark: SparkSession, data_dir: str, channel: str = ALERT_CHANNEL) -> DataFrame:
     """Pick a channel's ticket with the lowest number, as a demonstration case that is the same on every run."""
-    tickets = read_table(spark, data_dir, "raw_tickets").where(F.col("contact_type") == channel)
-    return clean_tickets(tickets).select("row_id", "number", *REPORTED_FIELDS).orderBy("number", "row_id").limit(1)
+    tickets = clean_tickets(in_channel(read_table(spark, data_dir, "raw_tickets"), channel))
+    return first_ticket(tickets.select("row_id", "number", *REPORTED_FIELDS))
 
 
 def ticket_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:

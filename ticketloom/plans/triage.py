@@ -14,23 +14,17 @@ from ticketloom.operators.generation import AnswerStore, LanguageModel, outline_
 from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.requests import accepted_requests
 from ticketloom.operators.retrieval import NEIGHBOURS
-from ticketloom.operators.tickets import clean_tickets, is_training, with_split
-from ticketloom.operators.triage import (
-    ANSWER_FOLDER,
-    INDEX_FOLDER,
-    MODEL_FOLDER,
-    QUOTING_MODEL,
-    REPORTED_FIELDS,
-    Triage,
-    TriageResults,
-    draft_answers,
-)
-from ticketloom.plans.knowledge import listed_documents
+from ticketloom.operators.tickets import clean_tickets, first_ticket, in_channel, is_training, with_split
+from ticketloom.operators.triage import QUOTING_MODEL, Triage, TriageResults, draft_answers
+from ticketloom.plans.features import frequent_issues_approx
+from ticketloom.plans.knowledge import index_listed, listed_documents
 from ticketloom.plans.models import model_inputs
 from ticketloom.plans.tickets import ALERT_CHANNEL
+from ticketloom.schemas import REPORTED_FIELDS
+from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER, REPLY_FOLDER
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_feed, read_table, small_table, spread
-from ticketloom.sources.workspace import output_folder
+from ticketloom.sources.workspace import materialize, output_folder
 
 RESULT_FOLDER = "triage_results"
 OUTLINING_MODEL = LanguageModel.local(outline_reply)
@@ -94,8 +88,8 @@ def run_support(
         return triage.classifier.evaluate(with_split(tickets).where(~is_training())).first()
 
     def answer() -> Row:
-        chosen = tickets.where(F.col("contact_type") == settings.channel) if settings.channel else tickets
-        return triage_tickets(chosen, triage, artifacts).agg(F.count("*"), F.avg("overlap_score")).first()
+        results = triage_tickets(in_channel(tickets, settings.channel), triage, artifacts)
+        return results.agg(F.count("*"), F.avg("overlap_score")).first()
 
     (answered, overlap), scores, *sizes = side_by_side(
         spark, answer, evaluate, tickets.count, documents.count, triage.index.chunks().count
@@ -137,6 +131,29 @@ def ticket_triage_batch(
     return triage_tickets(tickets, triage, out_dir)
 
 
+def sample_ticket_triage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = RunSettings()
+) -> DataFrame:
+    """Train and index on all the data, then triage the channel's first ticket as a check that a person can read."""
+    out_dir = output_folder(spark, out_dir)
+    tickets, documents = desk_inputs(spark, data_dir)
+    sample = materialize(first_ticket(in_channel(tickets, settings.channel)), "sample")
+    return triage_tickets(sample, deploy(tickets, documents, out_dir, settings), out_dir)
+
+
+def frequent_issue_answers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    encoder: Encoder = HashedWords(),
+    model: LanguageModel = QUOTING_MODEL,
+) -> DataFrame:
+    """Draft answers to the recurring descriptions in advance. Serving from ``out_dir`` then finds them stored."""
+    issues = materialize(frequent_issues_approx(spark, data_dir), "frequent-issues")
+    index, answers = _answer_sources(spark, data_dir, output_folder(spark, out_dir), encoder, model)
+    return draft_answers(issues, "short_description", index, answers)
+
+
 def triage_hosted_answers(
     spark: SparkSession,
     data_dir: str,
@@ -149,13 +166,13 @@ def triage_hosted_answers(
     Pass your model as a ``LanguageModel``. Without one, the reply is put together from the context's sentences.
     """
     out_dir = output_folder(spark, out_dir)
-    documents = listed_documents(read_table(spark, data_dir, "kb_files"))
-    index = KnowledgeIndex.build(documents, f"{out_dir}/{INDEX_FOLDER}", encoder)
+    index, answers = _answer_sources(spark, data_dir, out_dir, encoder, model)
     requests = accepted_requests(read_feed(spark, data_dir, "triage_requests"))
-    replies = draft_answers(
-        requests.select("request_id", "short_description"),
-        "request_id",
-        index,
-        AnswerStore(spark, f"{out_dir}/{ANSWER_FOLDER}", model),
-    )
+    replies = draft_answers(requests.select("request_id", "short_description"), "request_id", index, answers)
     return Table(spark, f"{out_dir}/request_replies").replace(replies.withColumn("model", F.lit(model.name)))
+
+
+def _answer_sources(
+    spark: SparkSession, data_dir: str, out_dir: str, encoder: Encoder, model: LanguageModel
+) -> tuple[KnowledgeIndex, AnswerStore]:
+    return index_listed(spark, data_dir, out_dir, encoder), AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model)

@@ -7,13 +7,17 @@ writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from ticketloom.sources.workspace import hadoop_location
+
 COMMIT_COLUMN = "commit"
+MARKER = re.compile(r"/_commits/(\d+)_(\d+)_([0-9a-f]+)_(\w*)")
 
 
 class Commit(NamedTuple):
@@ -28,26 +32,24 @@ class Commit(NamedTuple):
     def name(self) -> str:
         return f"{self.number:010d}_{self.since}_{self.attempt}_{self.tag}"
 
-    @classmethod
-    def parse(cls, name: str) -> "Commit":
-        number, since, attempt, tag = name.split("_", 3)
-        return cls(int(number), int(since), attempt, tag)
-
 
 class CommitLog:
     """The commits of one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._files, _ = hadoop_location(spark, self.path)
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._array_text = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
         markers = self._hadoop_path(f"{self.path}/_commits")
         if not self._files.exists(markers):
             return []
-        return sorted(Commit.parse(marker.getPath().getName()) for marker in self._files.listStatus(markers))
+        # A stream makes thousands of commits, so the listing leaves the JVM as one text, not entry by entry.
+        found = MARKER.findall(self._array_text(self._files.listStatus(markers)))
+        return sorted(Commit(int(number), int(since), attempt, tag) for number, since, attempt, tag in found)
 
     def live(self) -> list[Commit]:
         """The commits that make up the current contents, oldest first. Raises if there are none."""
@@ -77,6 +79,8 @@ class CommitLog:
 
         ``since`` is the first commit that the new one replaces: 0 for all of them, None for none.
         """
+        if not re.fullmatch(r"\w*", tag):
+            raise ValueError(f"a tag has only letters, digits and underscores, unlike {tag!r}")
         number = max((commit.number for commit in self.commits()), default=-1) + 1
         commit = Commit(number, number if since is None else since, uuid.uuid4().hex[:8], tag)
         write(self.folder(commit))

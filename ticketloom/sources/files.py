@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.concurrency import task_count
 from ticketloom.sources.tables import small_table
+from ticketloom.sources.workspace import hadoop_location
 
 # Hadoop's names for file systems that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -31,9 +32,7 @@ def open_location(uri: str) -> tuple[fs.FileSystem, str]:
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """The full URI that Spark would take ``path`` to mean."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return files.makeQualified(location).toUri().toASCIIString()
+    return hadoop_location(spark, path)[1].toUri().toASCIIString()
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:

@@ -17,11 +17,17 @@ class Table:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), properties: dict | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        *,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+        properties: dict | None = None,
     ):
         self.spark = spark
         self.log = CommitLog(spark, path)
-        self.partition_by = list(partition_by)
+        self.partition_by, self.sort_by = list(partition_by), list(sort_by)
         self.properties = properties or {}
 
     def exists(self) -> bool:
@@ -47,6 +53,7 @@ class Table:
             self._write(rows, since=None, tag=tag)
 
     def _write(self, rows: DataFrame, since: int | None, tag: str = "") -> None:
+        rows = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
         self.log.publish(writer.parquet, {"schema": rows.schema.jsonValue(), "properties": self.properties}, since, tag)
 
@@ -67,8 +74,8 @@ class KeyedTable(Table):
     MAX_CHANGES = 16
     REWRITE_SHARE = 0.25
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], properties: dict | None = None):
-        super().__init__(spark, path, properties=properties)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options):
+        super().__init__(spark, path, **options)
         self.keys = list(keys)
 
     def read(self) -> DataFrame:
@@ -80,6 +87,13 @@ class KeyedTable(Table):
         untouched = rows.join(self._scan(changes).select(*self.keys), self.keys, "anti")
         return untouched.unionByName(self._newest(changes)).select(*rows.columns)
 
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the keys that ``rows`` has.
+
+        An outer join to ``read`` would shuffle the whole table. This only scans it, if the keys are few.
+        """
+        return self.read().join(rows.select(*self.keys).distinct(), self.keys, "semi")
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert the keys of ``rows`` that are new, and replace all rows of those that are known."""
         self.append(rows)

@@ -26,9 +26,13 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few files for that. Large inputs are not shuffled."""
+    """Give every core a share of a small scan, whose few files may be one row group each.
+
+    A scan with a file per core, or with more than one split per core, is never shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 0 < len(scan.inputFiles()) < cores else scan
+    is_small = 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    return scan.repartition(cores) if is_small else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables that were written inside the innermost ``discarding_intermediates`` block.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may do without one."""
@@ -30,11 +37,37 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, purpose: str, rows_per_file: int = 0) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and the full Hadoop path that Spark takes ``path`` to mean."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    files = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files, files.makeQualified(location)
+
+
+def materialize(rows: DataFrame, purpose: str, rows_per_file: int = 0, reader: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder as an intermediate table, and read them back, by default in their session.
 
     This cuts the lineage: neither a second use nor a lost executor computes the rows again.
     """
     path = new_folder(rows.sparkSession, purpose)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the intermediate tables that were made inside it, and nothing else.
+
+    Results must be stored or consumed inside the block, because they may still read those tables.
+    """
+    written: list[str] = []
+    outer = _written.set(written)
+    try:
+        yield
+    finally:
+        _written.reset(outer)
+        for path in written:
+            files, folder = hadoop_location(spark, path)
+            files.delete(folder, True)

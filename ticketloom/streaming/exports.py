@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketloom.operators.tickets import TICKET_VERSION, TicketStore, clean_tickets, has_number
+from ticketloom.operators.tickets import TicketStore
 from ticketloom.sources.store import KeyedTable, Table
+from ticketloom.sources.workspace import materialize
 from ticketloom.streaming.runtime import start
 
 GROUPS = ("priority", "state")
@@ -14,9 +15,10 @@ GROUPS = ("priority", "state")
 class ExportFollower:
     """Keeps each ticket's current version, and totals of those versions by priority and state.
 
-    A new version takes the old one out of the totals, but neither a latest time nor a sum of doubles can be
-    undone exactly. Subtotals are therefore kept per export day, and a micro-batch recomputes only the days on
-    which its tickets have ever been exported.
+    The ticket table is the stream's only memory, because Spark state would be a second copy of all of it. A new
+    version takes the old one out of the totals, but neither a latest time nor a sum of doubles can be undone
+    exactly. Subtotals are therefore kept per export day, and a micro-batch recomputes only the days that gain or
+    lose a ticket.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,30 +28,28 @@ class ExportFollower:
         self.totals = Table(spark, f"{folder}/ticket_totals")
 
     def start(self, exports: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Keep ``store`` and ``totals`` current. A row without a number is a group of its own until it is set aside."""
-        tickets = exports.groupBy("number", F.when(~has_number(), F.col("row_id")).alias("unnumbered")).agg(
-            F.max_by(F.struct(*exports.columns), F.struct(*TICKET_VERSION)).alias("current"),
-            F.collect_set(F.to_date("exported_at")).alias("export_days"),
-        )
-        changes = tickets.select("current.*", "export_days")
-        return start(changes, lambda changed, _: self._update(changed), self.checkpoint, interval)
-
-    def _update(self, changed: DataFrame) -> None:
-        rows = changed.drop("export_days")
-        self.store.quarantine.upsert(rows.where(~has_number()))
-        self.store.tickets.upsert(clean_tickets(rows.where(has_number())).sortWithinPartitions("exported_at"))
-
-        # There are no more days than the calendar has, so they can be broadcast.
-        days = changed.select(F.explode("export_days").alias("export_day")).distinct()
-        first_day = F.lit(days.agg(F.min("export_day").cast("string")).first()[0]).cast("timestamp_ntz")
-        tickets = self.store.tickets.read().where(F.col("exported_at") >= first_day)
-        facts = tickets.withColumns(
-            {"export_day": F.to_date("exported_at"), "tickets": F.lit(1), "last_exported_at": F.col("exported_at")}
-        )
-        subtotals = _add_up(facts.join(F.broadcast(days), "export_day", "semi"), "export_day", *GROUPS)
-        # A day that has lost its last ticket is replaced by one row of nulls.
-        self.daily.upsert(days.join(subtotals, "export_day", "left"))
+        """Keep ``store`` and ``totals`` current."""
+        return start(exports, lambda load, _: self._merge(load), self.checkpoint, interval)
+
+    def _merge(self, load: DataFrame) -> None:
+        self.store.set_aside(load)
+        changes = materialize(self.store.changes(load), "ticket-changes")
+        self.daily.upsert(self._subtotals_after(changes))
         self.totals.replace(_add_up(self.daily.read().where(F.isnotnull("tickets")), *GROUPS))
+        # The tickets go last. Until they are stored, a replay of the batch finds the same changes again.
+        self.store.tickets.upsert(changes)
+
+    def _subtotals_after(self, changes: DataFrame) -> DataFrame:
+        """The new subtotals of the days that the changes touch. A day without tickets has one row of nulls."""
+        stored = self.store.tickets.read() if self.store.tickets.exists() else changes.where(F.lit(False))
+        day = F.to_date("exported_at")
+        touched = changes.unionByName(stored.join(changes, "number", "semi")).select(day.alias("export_day"))
+        days = materialize(touched.distinct(), "export-days")
+        # A plain bound on the time lets the scan skip the older parts of the table.
+        since = F.lit(days.agg(F.min("export_day").cast("string")).first()[0]).cast("timestamp_ntz")
+        current = stored.where(F.col("exported_at") >= since).join(changes, "number", "anti").unionByName(changes)
+        facts = current.withColumns({"export_day": day, "tickets": F.lit(1), "last_exported_at": F.col("exported_at")})
+        return days.join(_add_up(facts, "export_day", *GROUPS), "export_day", "left")
 
 
 def _add_up(facts: DataFrame, *groups: str) -> DataFrame:

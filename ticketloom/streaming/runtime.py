@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.schemas import TABLE_TYPES, ddl
-from ticketloom.sources.workspace import new_folder
+from ticketloom.sources.workspace import discarding_intermediates, materialize
 
 BYTES_PER_CORE = 256 * 2**20
 # State grows with the number of ids, so it is kept on disk and checkpointed as a log of changes.
@@ -68,9 +68,8 @@ def start(
     def deliver(batch: DataFrame, number: int) -> None:
         # The batch is computed once, which commits its state. The sink then reads it as often as it needs to,
         # in the caller's session, because the stream's own session has adaptive execution turned off.
-        path = new_folder(spark, "micro-batch")
-        batch.write.parquet(path)
-        sink(spark.read.schema(batch.schema).parquet(path), number)
+        with discarding_intermediates(spark):
+            sink(materialize(batch, "micro-batch", reader=spark), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)

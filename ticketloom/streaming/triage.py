@@ -8,7 +8,8 @@ from ticketloom.functions.answers import overlap_score
 from ticketloom.operators.requests import complete_requests, validate_requests
 from ticketloom.operators.score_log import class_name, is_number, with_class_names
 from ticketloom.operators.tickets import has_number
-from ticketloom.operators.triage import REPORTED_FIELDS, Triage, TriageResults
+from ticketloom.operators.triage import Triage, TriageResults
+from ticketloom.schemas import REPORTED_FIELDS
 from ticketloom.sources.store import KeyedTable, Table
 from ticketloom.streaming.runtime import once, start
 
