@@ -1,7 +1,7 @@
 """The end-to-end jobs: from raw tickets and documents to priorities, answers and a record of the run."""
 
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -78,11 +78,12 @@ def run_support(
     """Train, evaluate, index and answer, and return the run's record as it was added to ``run_records``.
 
     The run keeps its model, index and results in ``runs/<run_id>``. Only when all of that has succeeded do the
-    model and the index replace those that ``out_dir`` holds for serving.
+    model and the index replace those that ``out_dir`` holds for serving. All runs share the stored model replies.
     """
     spark, run_id = tickets.sparkSession, uuid.uuid4().hex
     artifacts = f"{out_dir}/runs/{run_id}"
-    triage = deploy(tickets, documents, artifacts, settings)
+    replies = AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", settings.model)
+    triage = replace(deploy(tickets, documents, artifacts, settings), answers=replies)
 
     def evaluate() -> Row:
         return triage.classifier.evaluate(with_split(tickets).where(~is_training())).first()

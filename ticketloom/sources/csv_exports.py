@@ -1,7 +1,8 @@
 """Ticket rows from a folder of CSV exports whose files may order their columns differently.
 
 Files are UTF-8 with a header line and doubled quotes inside quoted cells. An empty cell is null, and a quoted
-empty cell is empty text. Cells may hold line breaks, so files are the unit of parallelism.
+empty cell is empty text. Cells may hold line breaks, so files are the unit of parallelism. In a file whose lines
+end in CRLF, Spark reads a CRLF inside a cell as one line feed.
 """
 
 import csv
@@ -77,6 +78,8 @@ def _read_records(spark: SparkSession, folder: str, headers: DataFrame, width: i
         header=True,
         multiLine=True,
         escape='"',
+        # Left unset, this is the NUL character, which the parser then drops from cells.
+        charToEscapeQuoteEscaping='"',
         # Spark reads a quoted empty cell as null too, unless null is spelled like no cell at all.
         nullValue=uuid.uuid4().hex,
         columnNameOfCorruptRecord="record",
