@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support.tables import assert_matches_sql, assert_rows, tuples, write_table
-from ticketloom.operators.generation import AnswerStore, LanguageModel, Prompt, outline_reply
+from ticketloom.operators.generation import AnswerStore, LanguageModel, Prompt
+from ticketloom.operators.offline_replies import outline_reply
 from ticketloom.plans.answers import answer_generation, answer_retry_backfill
 from ticketloom.plans.answers_sql import BACKFILLED_ANSWERS
 from ticketloom.retries import Retries

@@ -54,6 +54,23 @@ def test_upserts_replace_whole_keys_across_compaction(spark, rows, tmp_path, mon
     assert len(table.log.live()) == live_commits
 
 
+def test_writes_that_overlap_in_time_are_all_kept(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table.upsert(rows(("a", 1), ("b", 1)))
+    notes = table.log.notes(table.log.live()[0])
+
+    def overtaken(slow, fast):
+        def write(folder):
+            table.upsert(fast)
+            slow.write.parquet(folder)
+
+        return write
+
+    table.log.publish(overtaken(rows(("c", 1)), rows(("d", 1))), notes, replaces=())
+    table.log.publish(overtaken(table.read(), rows(("a", 2))), notes, replaces=table.log.live())
+    assert_rows(table.read(), [("a", 2), ("b", 1), ("c", 1), ("d", 1)])
+
+
 def test_reading_a_table_that_was_never_written_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path)).read()

@@ -12,7 +12,8 @@ from tests.support.workbooks import workbook
 from ticketloom import cli
 from ticketloom.operators.classifier import ForestSettings
 from ticketloom.operators.generation import LanguageModel
-from ticketloom.operators.triage import QUOTING_MODEL, Triage, TriageResults
+from ticketloom.operators.offline_replies import QUOTING_MODEL
+from ticketloom.operators.triage import Triage, TriageResults
 from ticketloom.plans import knowledge_sql, requests_sql, tickets_sql
 from ticketloom.plans.requests import request_completion
 from ticketloom.plans.streams import request_triage_stream
@@ -48,7 +49,8 @@ def test_every_ticket_is_triaged_even_if_its_generation_fails(spark, awkward_dir
             raise TimeoutError
         return question.context
 
-    results = ticket_triage_batch(spark, awkward_dir, str(tmp_path), model=LanguageModel.local(quote_unless_unknown))
+    model = LanguageModel.local("picky", quote_unless_unknown)
+    results = ticket_triage_batch(spark, awkward_dir, str(tmp_path), model=model)
     tickets = f"SELECT row_id, number, {FIELDS} FROM ({tickets_sql.CLEAN_TICKETS})"
     assert_matches_sql(results.drop("predicted_priority", "answer", "overlap_score"), awkward_dir, tickets)
     for text, answer, score in set(tuples(results.select("short_description", "answer", "overlap_score"))):

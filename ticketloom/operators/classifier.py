@@ -119,7 +119,7 @@ class PriorityModel:
             "settings": asdict(self.settings),
         }
         write = self.forest.write().session(spark).save if self.forest else lambda folder: None
-        CommitLog(spark, path).publish(write, notes, since=0)
+        CommitLog(spark, path).publish(write, notes, replaces="all")
 
     def score(self, tickets: DataFrame) -> DataFrame:
         """Add ``probability``, ``prediction`` and ``predicted_priority`` to a table or stream; it needs no label.

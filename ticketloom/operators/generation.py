@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import re
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -12,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.answers import INSTRUCTIONS, REFUSAL_MARKER, prompt, prompt_key
+from ticketloom.functions.answers import INSTRUCTIONS, prompt, prompt_key
 from ticketloom.functions.text import or_empty
 from ticketloom.operators.joins import lookup
 from ticketloom.retries import Retries
@@ -21,9 +20,6 @@ from ticketloom.sources.workspace import materialize
 
 TEMPERATURE = 0
 ANSWER_SCHEMA = "prompt_key binary, answer string, error_message string"
-# Lines of a runbook or a question-and-answer pair that say what to do, and words that signal a policy.
-STEP_LINE = re.compile(r"^(?:A:|\d+\.|[-*]) +(.+)", re.MULTILINE)
-POLICY_WORD = re.compile(r"\b(deadline|within|inside|escalat\w*|page|regulat\w*|sla)\b", re.IGNORECASE)
 
 
 class Prompt(str):
@@ -37,7 +33,7 @@ class Prompt(str):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A language model of the caller's.
+    """A language model of the caller's. Its replies are stored under its ``name``.
 
     ``connect(temperature=0)`` is called once per task, so clients and credentials are made on the executors. It
     returns a function from a prompt to the reply: plain text, or a message with ``content``. At most ``max_tasks``
@@ -52,9 +48,9 @@ class LanguageModel:
     retries: Retries = Retries()
 
     @classmethod
-    def local(cls, reply: Callable[[Prompt], object]) -> "LanguageModel":
+    def local(cls, name: str, reply: Callable[[Prompt], object]) -> "LanguageModel":
         """Wrap a plain function that answers at once and needs no connection."""
-        return cls(reply.__name__, lambda temperature: reply, 1, None, 1_000_000, Retries(attempts=1))
+        return cls(name, lambda temperature: reply, threads=1, prompts_per_task=1_000_000, retries=Retries(attempts=1))
 
     def ask(self, client: Callable[[Prompt], object], question: Prompt) -> tuple[str | None, str | None]:
         """The answer, or else why there is none. A failure never reaches the other prompts."""
@@ -63,37 +59,12 @@ class LanguageModel:
             text = reply["content"] if isinstance(reply, dict) else getattr(reply, "content", reply)
             if not isinstance(text, str):
                 raise TypeError(f"the reply is {type(text).__name__}, not text")
+            # Encoding fails here, for this prompt alone, on half a surrogate pair that Spark could not store.
             return text.encode().decode(), None
         except Exception as error:
             return None, ascii(error)
 
 
-def quote_context(question: Prompt) -> str:
-    """The offline reply: the retrieved passages themselves."""
-    return question.context
-
-
-def quote_context_or_fail(question: Prompt) -> str:
-    """Like ``quote_context``, but having nothing to quote is an error."""
-    if not question.context:
-        raise ValueError("the prompt has no context to answer from")
-    return question.context
-
-
-def outline_reply(question: Prompt) -> str:
-    """An offline reply in the three parts that the prompt asks for, made of the context's own sentences."""
-    sentences = [part for line in STEP_LINE.findall(question.context) for part in re.split(r"(?<=\.) +", line)]
-    steps = dict.fromkeys(sentence for sentence in sentences if not POLICY_WORD.search(sentence))
-    policies = dict.fromkeys(filter(POLICY_WORD.search, re.split(r"(?<=\.) +|\n", question.context)))
-    return "\n\n".join(
-        [
-            f"Thank you for your report. We are sorry for the trouble: {question.issue}",
-            "\n".join(f"{at}. {step}" for at, step in enumerate(steps, 1)) or f"{REFUSAL_MARKER} how to resolve it.",
-            " ".join(policies) or "The knowledge base names no deadline or escalation policy for this issue.",
-        ]
-    )
-
-
 class AnswerStore:
     """The stored replies of one model to one set of instructions, by prompt.
 

@@ -6,6 +6,7 @@ Every distinct text is embedded and searched once, however many rows repeat it,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.text import text_key
 from ticketloom.operators.encoders import Encoder, HashedWords, embed, embed_each
 from ticketloom.operators.joins import lookup
@@ -22,8 +23,8 @@ def nearest_chunks(
     rows: DataFrame, text: str, row_key: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS
 ) -> DataFrame:
     """Every row once per exact hit of its text, with ``hit_rank``, ``source``, ``chunk_no`` and ``distance``."""
-    hits = nearest(_queries(rows, text, encoder), _items(chunks), k)
-    return _with_hits(rows, text_key(text), row_key, hits)
+    queries, items = _both_sides(rows, text, _items(chunks), encoder, k)
+    return _with_hits(rows, text, row_key, nearest(queries, items, k))
 
 
 def near_chunks(
@@ -36,9 +37,8 @@ def near_chunks(
     k: int = NEIGHBOURS,
 ) -> DataFrame:
     """Like ``nearest_chunks``, but reads only as much as keeps most hits within ``tolerance`` of the exact ones."""
-    index = SlotIndex(searchable(_items(chunks), k), k)
-    hits = nearest_approx(_queries(rows, text, encoder), index, k, tolerance=tolerance)
-    return _with_hits(rows, text_key(text), row_key, hits)
+    queries, items = _both_sides(rows, text, _items(chunks), encoder, k)
+    return _with_hits(rows, text, row_key, nearest_approx(queries, SlotIndex(items, k), k, tolerance=tolerance))
 
 
 def joined_context(ranked: Column) -> Column:
@@ -48,8 +48,8 @@ def joined_context(ranked: Column) -> Column:
 
 def contexts(rows: DataFrame, text: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS) -> DataFrame:
     """Every distinct text as ``issue``, with the ``context`` that stored chunks give it; empty if there are none."""
-    queries = _queries(rows, text, encoder)
-    hits = _with_chunk_text(nearest(queries, _items(chunks), k), chunks, CHUNK_KEY)
+    queries, items = _both_sides(rows, text, _items(chunks), encoder, k)
+    hits = _with_chunk_text(nearest(queries, items, k), chunks, CHUNK_KEY)
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
     found = hits.groupBy("query").agg(joined_context(ranked).alias("context"))
     return queries.join(found, "query", "left").select(F.col("text").alias("issue"), "context").fillna("")
@@ -63,9 +63,10 @@ def changed_contexts(
     The stored ``chunks`` have a ``version``: ``old``, ``new`` or ``both``. These three sets are searched apart and
     their hits are combined, so the chunks that the versions share, which are most, are searched only once.
     """
-    queries = _queries(rows, text, encoder).withColumn("space", F.explode(F.lit(["old", "new", "both"])))
     key = [*CHUNK_KEY, "version"]
     items = chunks.select(F.col("version").alias("space"), F.struct(*key).alias("item"), "vector")
+    queries, items = _both_sides(rows, text, items, encoder, k)
+    queries = queries.withColumn("space", F.explode(F.lit(["old", "new", "both"])))
     hits = nearest(queries.withColumn("query", F.struct(F.col("query").alias("text"), "space")), items, k)
 
     def context(version: str) -> Column:
@@ -89,7 +90,7 @@ def similar_tickets(requests: DataFrame, tickets: DataFrame, encoder: Encoder, k
     candidates = candidates.withColumn("item", F.struct(F.bitwise_not("row_id").alias("recency")))
     candidates = materialize(embed(candidates, text, encoder, "row_id").drop(text), "candidates")
     items = candidates.select(F.col("category").alias("space"), "item", "vector")
-    hits = nearest(_queries(requests, text, encoder, "category"), items, k)
+    hits = nearest(*_both_sides(requests, text, items, encoder, k, space="category"), k)
     found = materialize(lookup(hits, candidates.drop("category", "vector"), ["item"], "query").drop("item"), "similar")
     keyed = requests.select("request_id", _query_key(text, "category").alias("query"))
     return lookup(keyed, found, ["query"], "request_id", "inner").drop("query")
@@ -99,7 +100,14 @@ def _query_key(text: str, space: str | None) -> Column:
     return F.concat(text_key(space), text_key(text)) if space else text_key(text)
 
 
-def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None = None) -> DataFrame:
+def _both_sides(
+    rows: DataFrame, text: str, items: DataFrame, encoder: Encoder, k: int, space: str | None = None
+) -> list[DataFrame]:
+    """The stored queries and the searchable items."""
+    return side_by_side(rows.sparkSession, lambda: _queries(rows, text, encoder, space), lambda: searchable(items, k))
+
+
+def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None) -> DataFrame:
     """Store the distinct non-null texts as search queries, in one space or in those that a column names."""
     texts = rows.select((F.col(space) if space else F.lit("")).alias("space"), F.col(text).alias("text")).dropna()
     counted = texts.groupBy("space", "text").agg(F.count("*").alias("copies"))
@@ -111,8 +119,8 @@ def _items(chunks: DataFrame) -> DataFrame:
     return chunks.select(F.lit("").alias("space"), F.struct(*CHUNK_KEY).alias("item"), "vector")
 
 
-def _with_hits(rows: DataFrame, query: Column, row_key: str, hits: DataFrame) -> DataFrame:
-    found = lookup(rows.withColumn("query", query), hits, ["query"], row_key, "inner")
+def _with_hits(rows: DataFrame, text: str, row_key: str, hits: DataFrame) -> DataFrame:
+    found = lookup(rows.withColumn("query", text_key(text)), hits, ["query"], row_key, "inner")
     return found.select(*rows.columns, "hit_rank", "item.*", "distance")
 
 

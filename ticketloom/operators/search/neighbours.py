@@ -29,14 +29,13 @@ def searchable(items: DataFrame, k: int) -> DataFrame:
 
 
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The exact ``k`` nearest items of every stored query, as stored hits; fewer only if its space has fewer.
+    """The exact ``k`` nearest ``searchable`` items of every stored query, as stored hits.
 
     Small spaces are scanned. Large ones are indexed, and a query skips only what provably holds none of its hits.
     """
-    items = searchable(items, k)
-    spaces = items.groupBy("space").agg(F.count("*").alias("rows"), F.count("vector.slots").alias("sparse_rows"))
-    largest, sparse = spaces.agg(F.max("rows"), F.max("sparse_rows")).first()
-    if (largest or 0) <= SCAN_LIMIT:
+    spaces = items.groupBy("space").agg(F.count("*").alias("rows"), F.count("vector.slots"))
+    largest, sparse = spaces.drop("space").orderBy(F.desc("rows")).first() or (0, 0)
+    if largest <= SCAN_LIMIT:
         hits = scan(queries, items, k)
     elif sparse:
         hits = SlotIndex(items, k).search(queries, k)

@@ -9,16 +9,15 @@ from ticketloom.functions.answers import overlap_score
 from ticketloom.functions.text import text_key
 from ticketloom.operators.classifier import PriorityModel
 from ticketloom.operators.encoders import Encoder, HashedWords
-from ticketloom.operators.generation import AnswerStore, LanguageModel, quote_context
+from ticketloom.operators.generation import AnswerStore, LanguageModel
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import KnowledgeIndex
+from ticketloom.operators.offline_replies import QUOTING_MODEL
 from ticketloom.operators.retrieval import NEIGHBOURS, contexts
 from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER, REPLY_FOLDER
 from ticketloom.sources.store import Table
 from ticketloom.sources.workspace import materialize
 
-QUOTING_MODEL = LanguageModel.local(quote_context)
-
 
 def draft_answers(
     tickets: DataFrame, row_key: str, index: KnowledgeIndex, answers: AnswerStore, k: int = NEIGHBOURS

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from ticketloom.functions.answers import INSTRUCTIONS, overlap_score, prompt, prompt_body
 from ticketloom.functions.text import or_empty
 from ticketloom.operators.call_log import backfill_answers, quota_usage, with_groundedness, with_overlap
-from ticketloom.operators.generation import AnswerStore, LanguageModel, quote_context_or_fail
+from ticketloom.operators.generation import AnswerStore, LanguageModel
 from ticketloom.operators.joins import lookup
+from ticketloom.operators.offline_replies import STRICT_QUOTING_MODEL
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.tickets import has_number, with_ticket_fields
 from ticketloom.sources.layout import REPLY_FOLDER
@@ -15,8 +16,6 @@ from ticketloom.sources.store import KeyedTable
 from ticketloom.sources.tables import read_feed, read_table, spread
 from ticketloom.sources.workspace import materialize, output_folder
 
-REPLAY_MODEL = LanguageModel.local(quote_context_or_fail)
-
 
 def prompt_render(spark: SparkSession, data_dir: str, instructions: str = INSTRUCTIONS) -> DataFrame:
     """Put every logged issue and its context into the support-agent prompt."""
@@ -28,7 +27,7 @@ def prompt_render(spark: SparkSession, data_dir: str, instructions: str = INSTRU
 
 
 def answer_generation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LanguageModel = REPLAY_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LanguageModel = STRICT_QUOTING_MODEL
 ) -> DataFrame:
     """Replay the logged prompts through a language model, once each, recording failures instead of stopping."""
     prompts = (
@@ -43,7 +42,7 @@ def answer_generation(
 
 
 def answer_retry_backfill(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LanguageModel = REPLAY_MODEL
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LanguageModel = STRICT_QUOTING_MODEL
 ) -> DataFrame:
     """Ask again for the tickets whose calls all failed, and merge the outcome into the stored answer table."""
     out_dir = output_folder(spark, out_dir)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.knowledge import KnowledgeIndex
-from ticketloom.operators.triage import QUOTING_MODEL, Triage
+from ticketloom.operators.offline_replies import QUOTING_MODEL
+from ticketloom.operators.triage import Triage
 from ticketloom.plans.knowledge import index_listed
 from ticketloom.plans.triage import RunSettings, deploy, desk_inputs
 from ticketloom.sources.layout import INDEX_FOLDER

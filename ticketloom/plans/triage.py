@@ -10,12 +10,13 @@ from ticketloom.concurrency import side_by_side
 from ticketloom.operators.chunking import Chunking
 from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.encoders import Encoder, HashedWords
-from ticketloom.operators.generation import AnswerStore, LanguageModel, outline_reply
+from ticketloom.operators.generation import AnswerStore, LanguageModel
 from ticketloom.operators.knowledge import KnowledgeIndex
+from ticketloom.operators.offline_replies import OUTLINING_MODEL, QUOTING_MODEL
 from ticketloom.operators.requests import accepted_requests
 from ticketloom.operators.retrieval import NEIGHBOURS
 from ticketloom.operators.tickets import clean_tickets, first_ticket, in_channel, is_training, with_split
-from ticketloom.operators.triage import QUOTING_MODEL, Triage, TriageResults, draft_answers
+from ticketloom.operators.triage import Triage, TriageResults, draft_answers
 from ticketloom.plans.features import frequent_issues_approx
 from ticketloom.plans.knowledge import index_listed, listed_documents
 from ticketloom.plans.models import model_inputs
@@ -27,7 +28,6 @@ from ticketloom.sources.tables import read_feed, read_table, small_table, spread
 from ticketloom.sources.workspace import materialize, output_folder
 
 RESULT_FOLDER = "triage_results"
-OUTLINING_MODEL = LanguageModel.local(outline_reply)
 RUN_RECORD_TYPES = {
     "run_id": "string",
     **dict.fromkeys(("num_trees", "max_depth", "chunk_size", "chunk_overlap", "k_neighbors"), "int"),

@@ -2,39 +2,35 @@
 
 Every write goes to a new subfolder and counts only once its empty marker file exists. A job that stops
 midway therefore leaves the earlier contents readable, and a reader is never disturbed by a writer. Nothing
-is renamed or deleted; ``CommitLog.superseded`` tells a retention job what it may remove. A folder has one
-writer at a time.
+is renamed or deleted; ``CommitLog.superseded`` tells a retention job what it may remove.
 """
 
 import json
 import re
 import uuid
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+from typing import Literal, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from ticketloom.sources.workspace import hadoop_location
 
 COMMIT_COLUMN = "commit"
-MARKER = re.compile(r"/_commits/(\d+)_(\d+)_([0-9a-f]+)_(\w*)")
+MARKER = re.compile(r"/_commits/(\d+)-(\d+)-(\w+)-(\w*)")
 
 
 class Commit(NamedTuple):
-    """A finished write. It stands in for all commits from number ``since`` up to itself."""
+    """A finished write. It stands for all writes from number ``since`` to ``number``."""
 
     number: int
     since: int
-    attempt: str
+    name: str
     tag: str
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}_{self.since}_{self.attempt}_{self.tag}"
-
 
 class CommitLog:
-    """The commits of one folder."""
+    """The commits of one folder. They are numbered in the order in which they finish."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -49,22 +45,25 @@ class CommitLog:
             return []
         # A stream makes thousands of commits, so the listing leaves the JVM as one text, not entry by entry.
         found = MARKER.findall(self._array_text(self._files.listStatus(markers)))
-        return sorted(Commit(int(number), int(since), attempt, tag) for number, since, attempt, tag in found)
+        commits = (Commit(int(number), int(since), name, tag) for number, since, name, tag in found)
+        return sorted(commits, key=lambda commit: (commit.number, -commit.since, commit.name))
 
     def live(self) -> list[Commit]:
         """The commits that make up the current contents, oldest first. Raises if there are none."""
-        live: list[Commit] = []
+        live, replaced = [], range(0)
         for commit in reversed(self.commits()):
-            if not live or commit.number < live[-1].since:
+            if commit.number not in replaced:
                 live.append(commit)
+                if commit.since < commit.number:
+                    replaced = range(commit.since, commit.number + 1)
         if not live:
             raise FileNotFoundError(f"nothing has been saved at {self.path}")
         return live[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of commits that new readers no longer need."""
-        live = set(self.live())
-        return [self.folder(commit) for commit in self.commits() if commit not in live]
+        commits, live = self.commits(), self.live()
+        return [self.folder(commit) for commit in commits if commit not in live]
 
     def folder(self, commit: Commit) -> str:
         """Where a commit's files are. Spark reads the name as a partition column."""
@@ -74,18 +73,26 @@ class CommitLog:
         """The bytes that a commit takes up."""
         return self._files.getContentSummary(self._hadoop_path(self.folder(commit))).getLength()
 
-    def publish(self, write: Callable[[str], None], notes: dict, since: int | None, tag: str = "") -> None:
+    def publish(
+        self, write: Callable[[str], None], notes: dict, replaces: Sequence[Commit] | Literal["all"], tag: str = ""
+    ) -> None:
         """Let ``write`` fill a new folder, store ``notes`` with it, and only then make it visible.
 
-        ``since`` is the first commit that the new one replaces: 0 for all of them, None for none.
+        It replaces all earlier commits, none, or a run of live ones. In that last case it takes their place in the
+        order, so whatever another job has added in the meantime stays.
         """
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"a tag has only letters, digits and underscores, unlike {tag!r}")
-        number = max((commit.number for commit in self.commits()), default=-1) + 1
-        commit = Commit(number, number if since is None else since, uuid.uuid4().hex[:8], tag)
-        write(self.folder(commit))
-        self._create(f"{self.folder(commit)}/_notes.json", json.dumps(notes).encode())
-        self._create(f"{self.path}/_commits/{commit.name}", b"")
+        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}_{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path}/{COMMIT_COLUMN}={name}"
+        write(folder)
+        self._create(f"{folder}/_notes.json", json.dumps(notes).encode())
+        number = since = max((commit.number for commit in self.commits()), default=0) + 1
+        if replaces == "all":
+            since = 0
+        elif replaces:
+            number, since = replaces[-1].number, replaces[0].since
+        self._create(f"{self.path}/_commits/{number:010d}-{since}-{name}-{tag}", b"")
 
     def notes(self, commit: Commit) -> dict:
         """The notes that were published with a commit."""

@@ -1,6 +1,7 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +45,21 @@ class Table:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only contents, and return them as read back."""
-        self._write(rows, since=0)
+        self._write(rows, replaces="all")
         return self.read()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add ``rows``, unless an earlier append had the same non-empty ``tag``."""
         if not tag or all(commit.tag != tag for commit in self.log.commits()):
-            self._write(rows, since=None, tag=tag)
+            self._write(rows, replaces=(), tag=tag)
 
-    def _write(self, rows: DataFrame, since: int | None, tag: str = "") -> None:
+    def _write(self, rows: DataFrame, replaces: Sequence[Commit] | Literal["all"], tag: str = "") -> None:
         rows = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
-        self.log.publish(writer.parquet, {"schema": rows.schema.jsonValue(), "properties": self.properties}, since, tag)
+        notes = {"schema": rows.schema.jsonValue(), "properties": self.properties}
+        self.log.publish(writer.parquet, notes, replaces, tag)
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         schema = StructType.fromJson(self.log.notes(commits[-1])["schema"]).add(COMMIT_COLUMN, "string")
         reader = self.spark.read.schema(schema).option("basePath", self.log.path)
         return reader.parquet(*map(self.log.folder, commits)).selectExpr(*(f"`{name}`" for name in schema.names))
@@ -80,12 +82,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """For every key, the rows of the latest write that mentions it."""
-        base, *changes = self.log.live()
-        rows = self._newest([base])
-        if not changes:
-            return rows
-        untouched = rows.join(self._scan(changes).select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(self._newest(changes)).select(*rows.columns)
+        return self._overlay(*self.log.live())
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the keys that ``rows`` has.
@@ -100,15 +97,25 @@ class KeyedTable(Table):
         base, *changes = self.log.live()
         if len(changes) <= self.MAX_CHANGES:
             return
-        if sum(map(self.log.size, changes)) < self.REWRITE_SHARE * self.log.size(base):
-            self._write(self._newest(changes), since=changes[0].since)
+        is_small = sum(map(self.log.size, changes)) < self.REWRITE_SHARE * self.log.size(base)
+        if is_small and changes[0].since > base.number:
+            self._write(self._newest(changes), replaces=changes)
         else:
-            self._write(self.read(), since=0)
+            self._write(self._overlay(base, *changes), replaces=[base, *changes])
+
+    def _overlay(self, base: Commit, *changes: Commit) -> DataFrame:
+        rows = self._newest([base])
+        if not changes:
+            return rows
+        untouched = rows.join(self._scan(changes).select(*self.keys), self.keys, "anti")
+        return untouched.unionByName(self._newest(changes)).select(*rows.columns)
 
-    def _newest(self, commits: list[Commit]) -> DataFrame:
+    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
         rows = self._scan(commits)
         columns = [name for name in rows.columns if name != COMMIT_COLUMN]
         if len(commits) > 1:
+            order = F.array_position(F.lit([commit.name for commit in commits]), F.col(COMMIT_COLUMN))
+            rows = rows.withColumn(COMMIT_COLUMN, order)
             deciding = rows.groupBy(*self.keys).agg(F.max(COMMIT_COLUMN).alias(COMMIT_COLUMN))
             rows = rows.join(deciding, [*self.keys, COMMIT_COLUMN], "semi")
         return rows.select(*columns)
