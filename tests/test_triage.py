@@ -134,7 +134,7 @@ def test_command_line_goes_from_one_workbook_to_an_answer(spark, tmp_path, capsy
         cli.main(["serve", "--requests", str(tmp_path), *out])
     cli.main([*run, *out, "--trees", "2", "--channel", ""])
     Path(tmp_path, "docs", "cards.md").write_text("Open the card slot.")
-    cli.main([*run, *out, "--trees", "3"])
+    cli.main([*run, *out, "--trees", "3", "--balanced", "--without-resolution-time"])
     runs = Table(spark, f"{tmp_path}/out/run_records").read()
     assert_rows(runs.select("num_trees", "chunks", "answered", "overlap_score"), [(2, 0, 20, 0.5), (3, 1, 0, None)])
 

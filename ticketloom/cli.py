@@ -15,6 +15,7 @@ from ticketloom import plans
 from ticketloom.functions.form import CHOICES, FORM_FIELDS
 from ticketloom.operators.chunking import Chunking
 from ticketloom.operators.classifier import ForestSettings
+from ticketloom.operators.features import INTAKE_NUMBERS, NUMERIC_FEATURES
 from ticketloom.operators.requests import complete_requests, validate_requests
 from ticketloom.operators.tickets import clean_tickets
 from ticketloom.operators.triage import Triage
@@ -55,8 +56,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean, train, evaluate, index and answer, and record the run."""
+    numbers = INTAKE_NUMBERS if options.without_resolution_time else NUMERIC_FEATURES
     settings = RunSettings(
-        ForestSettings(options.trees, options.depth),
+        ForestSettings(options.trees, options.depth, numeric_features=numbers, balanced=options.balanced),
         Chunking(options.chunk_size, options.chunk_overlap),
         options.neighbours,
         options.encoder,
@@ -140,6 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--channel", default=DEFAULTS.channel, help="channel whose tickets are answered; '' for all")
     run.add_argument("--trees", type=int, default=DEFAULTS.forest.num_trees)
     run.add_argument("--depth", type=int, default=DEFAULTS.forest.max_depth)
+    run.add_argument("--balanced", action="store_true", help="weigh all priorities equally")
+    run.add_argument("--without-resolution-time", action="store_true", help="use only what a new ticket has")
     run.add_argument("--chunk-size", type=int, default=DEFAULTS.chunking.size)
     run.add_argument("--chunk-overlap", type=int, default=DEFAULTS.chunking.overlap)
 

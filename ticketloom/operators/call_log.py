@@ -1,4 +1,4 @@
-"""Analyses and repairs of logged language model calls."""
+"""Analyses and repairs of logged language model calls. A ``log`` may hold several copies of a call."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +32,18 @@ def with_groundedness(calls: DataFrame) -> DataFrame:
     )
 
 
+def distinct_prompts(log: DataFrame) -> DataFrame:
+    """Every pair of ``issue`` and ``context`` once, with its ``first_call_id`` and its number of ``calls``.
+
+    Calls are counted by the pair's digest, so a task passes on the texts only once per pair.
+    """
+    keyed = log.fillna("", ["issue", "context"]).withColumn("pair", prompt_key("issue", "context"))
+    counts = keyed.groupBy("pair").agg(
+        F.min("call_id").alias("first_call_id"), F.count_distinct("call_id").alias("calls")
+    )
+    return keyed.select("pair", "issue", "context").dropDuplicates(["pair"]).join(counts, "pair").drop("pair")
+
+
 def quota_usage(log: DataFrame) -> DataFrame:
     """Per run and day: calls and characters sent, and how many of them went to prompts already answered in that run.
 
@@ -61,15 +73,16 @@ def quota_usage(log: DataFrame) -> DataFrame:
     )
 
 
-def backfill_answers(calls: DataFrame, answers: AnswerStore) -> DataFrame:
+def backfill_answers(log: DataFrame, answers: AnswerStore) -> DataFrame:
     """One answer per run and ticket: its latest logged one, or else a new one to the prompt of its latest call.
 
     ``outcome`` is ``kept``, ``recovered`` or ``failed``. The model is asked only for tickets without an answer.
     """
     unanswered = F.isnull("answer")
     call = F.struct("call_id", "answer", F.when(unanswered, F.struct("issue", "context")).alias("prompt"))
-    tickets = calls.groupBy("run_id", "number").agg(
-        F.count("*").alias("attempts"), F.max_by(call, F.struct(~unanswered, "called_at", "call_id")).alias("call")
+    tickets = log.groupBy("run_id", "number").agg(
+        F.count_distinct("call_id").alias("attempts"),
+        F.max_by(call, F.struct(~unanswered, "called_at", "call_id")).alias("call"),
     )
     tickets = materialize(tickets.select("run_id", "number", "attempts", "call.*"), "ticket-calls")
     kept = tickets.where(~unanswered).withColumn("outcome", F.lit("kept"))

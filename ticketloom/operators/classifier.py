@@ -27,9 +27,10 @@ from ticketloom.sources.commits import CommitLog
 # A model tells this many values of a column apart. Rarer ones share the index of unseen values.
 MAX_VALUES = 1000
 NUMERIC_BINS = 32
-# MLlib holds about 4 KB per training row, so a partition takes about 200 MB.
+# MLlib holds about 4 KB per training row, so a partition takes at most about 200 MB.
 ROWS_PER_PARTITION = 50_000
-MIN_PARTITIONS = 8
+# Partitions come in multiples of this, which divides evenly among the cores of most clusters.
+PARTITION_STEP = 8
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ class PriorityModel:
         if not train_rows:
             return cls(None, classes, categories, train_rows, settings)
 
-        partitions = max(MIN_PARTITIONS, math.ceil(train_rows / ROWS_PER_PARTITION))
+        partitions = PARTITION_STEP * math.ceil(train_rows / ROWS_PER_PARTITION / PARTITION_STEP)
         ordered = tickets.where(F.isnotnull(LABEL) & _is_scorable(settings)).repartition(partitions, row_key)
         weights = [train_rows / (len(classes) * rows) if settings.balanced else 1.0 for rows in class_rows.values()]
         label = _index(LABEL, classes)

@@ -17,6 +17,8 @@ TEXT_FEATURE = "short_description"
 # The model's inputs besides the text, in the order of their slots.
 CATEGORY_FEATURES = ("contact_type", "category", "impact", "urgency", "regulatory_risk")
 NUMERIC_FEATURES = ("resolution_time_hours", "affected_customers", "financial_impact")
+# The numbers that are already known when a ticket is opened.
+INTAKE_NUMBERS = ("affected_customers", "financial_impact")
 TERM_BUCKETS = 1000
 
 

@@ -97,8 +97,11 @@ def bootstrap_intervals(confusion: DataFrame, group: str, confidence: float = 0.
 def _resample(cells: pd.DataFrame, resamples: int, random: np.random.Generator) -> np.ndarray:
     """Accuracy and weighted F1, as two rows, of resampled copies of one confusion table."""
     total = cells["rows"].sum()
-    drawn = pd.DataFrame(random.multinomial(total, cells["rows"] / total, resamples).T, index=cells.index)
-    actual = drawn.groupby(cells["label"]).sum()
-    predicted = drawn.groupby(cells["prediction"]).sum().reindex(actual.index, fill_value=0)
-    correct = drawn.mul(cells["label"] == cells["prediction"], axis=0).groupby(cells["label"]).sum()
-    return np.array([correct.sum(), (2 * correct / (actual + predicted) * actual).sum()]) / total
+    drawn = random.multinomial(total, cells["rows"] / total, resamples).T
+    classes, (labels, predictions) = np.unique([cells["label"], cells["prediction"]], return_inverse=True)
+    actual, predicted, correct = np.zeros((3, len(classes), resamples), np.int64)
+    np.add.at(actual, labels, drawn)
+    np.add.at(predicted, predictions, drawn)
+    correct[labels[labels == predictions]] = drawn[labels == predictions]
+    class_f1 = 2 * correct / np.maximum(actual + predicted, 1)
+    return np.array([correct.sum(axis=0), (actual * class_f1).sum(axis=0)]) / total

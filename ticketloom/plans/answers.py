@@ -1,11 +1,16 @@
-"""Render prompts, generate answers, and judge the answers in the call log."""
+"""Render prompts, generate answers, and rate the answers in the call log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.answers import INSTRUCTIONS, overlap_score, prompt, prompt_body
-from ticketloom.functions.text import or_empty
-from ticketloom.operators.call_log import backfill_answers, quota_usage, with_groundedness, with_overlap
+from ticketloom.operators.call_log import (
+    backfill_answers,
+    distinct_prompts,
+    quota_usage,
+    with_groundedness,
+    with_overlap,
+)
 from ticketloom.operators.generation import AnswerStore, LanguageModel
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.offline_replies import STRICT_QUOTING_MODEL
@@ -18,7 +23,10 @@ from ticketloom.sources.workspace import materialize, output_folder
 
 
 def prompt_render(spark: SparkSession, data_dir: str, instructions: str = INSTRUCTIONS) -> DataFrame:
-    """Put every logged issue and its context into the support-agent prompt."""
+    """Show the exact prompt for every logged call, and its ``body`` without the instructions.
+
+    Issue and context are inserted as they are; nothing in them is read as a placeholder.
+    """
     return read_feed(spark, data_dir, "answer_log").select(
         "call_id",
         prompt_body("issue", "context").alias("body"),
@@ -29,12 +37,12 @@ def prompt_render(spark: SparkSession, data_dir: str, instructions: str = INSTRU
 def answer_generation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LanguageModel = STRICT_QUOTING_MODEL
 ) -> DataFrame:
-    """Replay the logged prompts through a language model, once each, recording failures instead of stopping."""
-    prompts = (
-        read_feed(spark, data_dir, "answer_log")
-        .groupBy(or_empty("issue").alias("issue"), or_empty("context").alias("context"))
-        .agg(F.min("call_id").alias("first_call_id"), F.count("*").alias("calls"))
-    )
+    """Send every distinct logged prompt to a language model again, to try that model on real traffic.
+
+    One row per prompt, with the number of ``calls`` that had it. A prompt that fails has a null answer and an
+    ``error_message``. Replies are stored, so a second run asks only for the missing ones.
+    """
+    prompts = distinct_prompts(read_table(spark, data_dir, "answer_log"))
     store = AnswerStore(spark, f"{output_folder(spark, out_dir)}/{REPLY_FOLDER}", model)
     return store.answer(materialize(prompts, "logged-prompts"), "first_call_id").select(
         "first_call_id", "calls", "issue", "answer", F.isnull("answer").alias("failed"), "error_message"
@@ -44,9 +52,12 @@ def answer_generation(
 def answer_retry_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: LanguageModel = STRICT_QUOTING_MODEL
 ) -> DataFrame:
-    """Ask again for the tickets whose calls all failed, and merge the outcome into the stored answer table."""
+    """Give every run and ticket one answer, asking the model only where all logged calls failed.
+
+    The ``outcome`` is ``kept``, ``recovered`` or ``failed``. Rows that differ are merged into ``ticket_answers``.
+    """
     out_dir = output_folder(spark, out_dir)
-    calls = read_feed(spark, data_dir, "answer_log").where(has_number())
+    calls = read_table(spark, data_dir, "answer_log").where(has_number())
     answers = backfill_answers(calls, AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model))
     table = KeyedTable(spark, f"{out_dir}/ticket_answers", ["run_id", "number"])
     table.upsert(answers.subtract(table.read()) if table.exists() else answers)
@@ -54,12 +65,18 @@ def answer_retry_backfill(
 
 
 def generation_quota_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per run and day how much model quota was spent, lost to failures, or spent on answered prompts."""
+    """Account for every run's daily model calls: all of them, the failed ones and the avoidable ones.
+
+    A call is avoidable if its run already had an answer to the same prompt, so storing replies would have saved it.
+    """
     return quota_usage(read_table(spark, data_dir, "answer_log"))
 
 
 def answer_overlap_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every logged answer by how many of its issue's words it takes up."""
+    """Rate every logged answer from 0.5 to 1 by the words that it shares with its issue.
+
+    Refusals and canned replies score 1, so read the score together with ``has_marker``. A failed call has no score.
+    """
     scored = with_overlap(spread(read_table(spark, data_dir, "answer_log")))
     # Repeated log rows are removed after scoring, when the rows no longer carry their texts.
     measures = scored.select("call_id", "run_id", "issue_words", "shared_words", "has_marker", "overlap_score")
@@ -67,14 +84,20 @@ def answer_overlap_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_groundedness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of every answer comes from its context, which the overlap score never looks at."""
+    """Rate every logged answer by the share of its words that also occur in its context.
+
+    A low share suggests that the model made things up, which the overlap score cannot reveal.
+    """
     scored = with_groundedness(spread(read_table(spark, data_dir, "answer_log")).where(F.isnotnull("answer")))
     measures = scored.select("call_id", "run_id", "answer_words", "grounded_words", "groundedness", "refused")
     return measures.dropDuplicates(["call_id"])
 
 
 def weakest_answers_by_category(spark: SparkSession, data_dir: str, per_category: int = 10) -> DataFrame:
-    """Queue every ticket category's lowest-scoring answers for a person to check."""
+    """Pick the lowest-scoring answers of every ticket category for a person to check.
+
+    Among equal scores the latest calls come first. ``category_mean_score`` covers all of the category's answers.
+    """
     calls = read_table(spark, data_dir, "answer_log").where(F.isnotnull("answer"))
     score = overlap_score("issue", "answer").alias("overlap_score")
     scores = materialize(spread(calls).select("call_id", "number", "called_at", score).distinct(), "answer-scores")

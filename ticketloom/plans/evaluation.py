@@ -37,54 +37,84 @@ def _named_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn logged class indices into priority names, by each run's own class order."""
+    """Name the true and the predicted priority of every logged score.
+
+    Runs number their classes differently, so each score is read with its own run's list. A name is null where the
+    index or the list is missing or does not fit.
+    """
     scores, runs = read_feed(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "model_runs")
     names = class_name("label").alias("priority"), class_name("prediction").alias("predicted_priority")
     return with_class_names(scores, runs, "score_id").select("score_id", "run_id", "number", *names)
 
 
 def run_accuracy_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute every run's accuracy and weighted F1."""
+    """Recompute accuracy and weighted F1 for every run in the prediction log.
+
+    Of a run's ``scored`` rows, only the ``judged`` ones, which have a label and a prediction, enter the metrics.
+    """
     metrics = overall_metrics(_run_confusion(spark, data_dir), ["run_id"])
     return metrics.select("run_id", "scored", "judged", "accuracy", "f1_score")
 
 
 def priority_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show across all runs which priorities are mistaken for which."""
+    """Count, over all runs together, how often each priority was predicted as each other.
+
+    Every pair of names has a row, even if it never occurs.
+    """
     matrix = confusion_matrix(_named_confusion(spark, data_dir))
     return matrix.withColumnsRenamed({"label": "priority", "prediction": "predicted_priority", "rows": "scores"})
 
 
 def priority_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall and F1 for every priority in every run."""
+    """Give every run's precision, recall and F1 per priority, which overall scores can hide.
+
+    Runs whose class names are lost have no rows.
+    """
     return class_report(_named_confusion(spark, data_dir), ["run_id"]).withColumnRenamed("class", "priority")
 
 
 def accuracy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break every run's accuracy down by channel, category and regulatory risk, to find where it is weak."""
+    """Break every run's accuracy down by channel, category and regulatory risk.
+
+    A score belongs to the segments of its ticket's current version, or to ``Unknown`` without one. ``run_accuracy``
+    is there to compare with.
+    """
     scores = read_feed(spark, data_dir, "prediction_log").where(is_judged())
     described = with_ticket_fields(scores, read_table(spark, data_dir, "raw_tickets"), SEGMENTS, "score_id")
     return segment_accuracy(described, SEGMENTS)
 
 
 def run_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare runs on the tickets that both scored, before one model replaces another."""
+    """Pit runs against each other on the same tickets, which is fairer than comparing their totals.
+
+    One row per two runs that share a ticket. A positive ``accuracy_gain`` favours ``run_b``, the higher id.
+    """
     return head_to_head(read_table(spark, data_dir, "prediction_log").where(has_number() & is_judged()))
 
 
 def confidence_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check for every run whether its predictions are right as often as they claim."""
+    """Set every run's claimed confidence against its accuracy, in ten bands.
+
+    In a well calibrated run, ``mean_confidence`` and ``accuracy`` are close in every band.
+    """
     return calibration(read_feed(spark, data_dir, "prediction_log").where(is_judged()))
 
 
 def critical_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every possible alert threshold how many Critical tickets a run catches, and how precisely."""
+    """Trace every run's precision and recall for alerts on Critical tickets, to choose a threshold.
+
+    One row per distinct probability that the run gave to Critical; scores at or above it count as ``flagged``.
+    """
     scores, runs = read_feed(spark, data_dir, "prediction_log"), read_table(spark, data_dir, "model_runs")
     return threshold_curve(scores, runs, "Critical")
 
 
 def run_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every run's three metrics next to its parameters. Reporting a run again replaces its rows."""
+    """Store every run's accuracy, F1 and mean answer score with its parameters, one row per metric.
+
+    Runs without logs have null values and a ``sample_size`` of 0. Reporting a run again replaces its rows in
+    ``run_metrics``, and the whole table is returned.
+    """
     runs = read_table(spark, data_dir, "model_runs")
     answers = (
         answer_overlap_score(spark, data_dir)
@@ -104,7 +134,10 @@ def run_evaluation_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def metric_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put 95% intervals around every run's accuracy and F1, to tell real differences from noise."""
+    """Add 95% bootstrap intervals to every run's accuracy and F1.
+
+    Runs whose intervals overlap widely cannot be told apart by these logs. The limits are the same on every call.
+    """
     confusion = materialize(_run_confusion(spark, data_dir), "confusion")
     metrics = overall_metrics(confusion, ["run_id"]).select("run_id", "judged", "accuracy", "f1_score")
     return metrics.join(bootstrap_intervals(confusion, "run_id"), "run_id")

@@ -43,7 +43,11 @@ def _tokenized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def priority_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the priorities by training frequency, and flag those that an index of all rows would misname."""
+    """Show the class index of every priority, by its frequency among the training rows.
+
+    ``label_on_all`` is the index that all rows would give. Where the two differ, the priority is ``misnamed``: a
+    decoder fitted on all rows would report it under another name, and no metric would show that.
+    """
     counts = (
         _tickets(spark, data_dir)
         .groupBy(F.lit(LABEL).alias("column_name"), F.col(LABEL).alias("value"))
@@ -63,26 +67,39 @@ def priority_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the category indices from the training tickets, and apply them to all requests."""
+    """Encode every request's five choice fields with the indices of the training tickets.
+
+    Index 0 is a column's most frequent training value. A null or unknown value gets the index after the last.
+    """
     vocabulary = Vocabulary.fit(_tickets(spark, data_dir).where(is_training()), CATEGORY_FEATURES)
     requests = vocabulary.apply(read_feed(spark, data_dir, "triage_requests"), "request_id")
     return requests.select("request_id", *map(index_column, CATEGORY_FEATURES))
 
 
 def description_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every ticket's description into the tokens that the classifier sees."""
+    """List the tokens of every ticket's description, exactly as the classifier gets them.
+
+    Empty tokens from leading or doubled separators are included, because they are hashed like any other.
+    """
     return _tokenized(spark, data_dir).select("row_id", "tokens", F.size("tokens").alias("token_count"))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count every ticket's tokens in the classifier's hash buckets."""
+    """List the text features of every ticket: how many of its tokens fall in each hash bucket.
+
+    Buckets that a ticket does not use have no row.
+    """
     counted = with_term_counts(_tokenized(spark, data_dir), F.col("tokens"))
     entries = counted.select("row_id", F.inline(nonzero_features("term_counts")))
     return entries.select("row_id", F.col("slot").alias("bucket"), F.col("weight").cast("int").alias("term_count"))
 
 
 def ticket_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every ticket's sparse feature vector and class index, along with the indices that were learned."""
+    """Store the classifier's input for every ticket, for use by other tools.
+
+    A vector has 1,000 term counts, five category indices and three numbers, and is stored as its non-zero ``slots``
+    and their values. ``label`` is null for a priority without training rows. The indices go to ``feature_indices``.
+    """
     out_dir = output_folder(spark, out_dir)
     tickets = _tickets(spark, data_dir)
     vocabulary = Vocabulary.fit(tickets.where(is_training()), [LABEL, *CATEGORY_FEATURES])
@@ -101,24 +118,40 @@ def ticket_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def term_bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which tokens share each hash bucket, to judge the hash width and to read the text features."""
+    """Translate hash buckets back into words, and show how crowded they are.
+
+    One row per bucket. A low ``top_share`` means that the feature mixes unrelated words, and that more buckets are
+    due.
+    """
     return bucket_collisions(_tickets(spark, data_dir), tokens(F.col(TEXT_FEATURE)))
 
 
 def train_serve_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure for every model input how far live requests are from the training tickets."""
+    """Compare live requests with the training tickets, one model input at a time.
+
+    ``drift`` goes from 0 for equal distributions to 1 for disjoint ones. Resolution time is always high, because a
+    request does not have one yet.
+    """
     training = _tickets(spark, data_dir).where(is_training())
     return feature_drift(training, request_completion(spark, data_dir), CATEGORY_FEATURES, NUMERIC_FEATURES)
 
 
 def numeric_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the cuts that divide every numeric feature into as many equal bins as the classifier uses."""
+    """Sketch the 31 cuts that divide each numeric feature's training values into 32 equal bins.
+
+    The forest can split a number only at such cuts. Equal neighbours show a value, such as 0, that fills several
+    bins.
+    """
     cuts = quantile_cuts(_tickets(spark, data_dir).where(is_training()), NUMERIC_FEATURES, NUMERIC_BINS)
     return cuts.select("feature", "cut_no", F.col("rows").alias("train_rows"), "cut_value")
 
 
 def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct tickets, texts, tokens and category values per export month and overall."""
+    """Estimate how many different values the text columns and the tokens have.
+
+    One row per feature and export month, and per feature for ``all``. The counts tell how many category bins, hash
+    buckets and model calls to plan for.
+    """
 
     def entry(feature: str, value: Column) -> Column:
         return F.struct(F.lit(feature).alias("feature"), value.alias("value"))
@@ -132,6 +165,9 @@ def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_issues_approx(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:
-    """Find the descriptions that recur often enough to have their answers prepared in advance."""
+    """Find the descriptions that make up more than ``support`` of all described tickets.
+
+    An estimate is at most half that share too low, and texts down to half the support may be listed too.
+    """
     described = read_table(spark, data_dir, "raw_tickets").where(F.col(TEXT_FEATURE) != "")
     return frequent_texts(described, TEXT_FEATURE, support).toDF(TEXT_FEATURE, "tickets_estimate", "total_tickets")

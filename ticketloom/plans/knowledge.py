@@ -37,13 +37,20 @@ def index_folder(
 
 
 def kb_chunking(spark: SparkSession, data_dir: str, chunking: Chunking = Chunking()) -> DataFrame:
-    """Split the knowledge documents at natural breaks into overlapping chunks."""
+    """Cut every knowledge document into the chunks that get embedded and retrieved.
+
+    Cuts fall between paragraphs where possible, else between lines, words or characters. ``chunk_no`` counts from
+    0.
+    """
     chunks = chunk_documents(listed_documents(read_table(spark, data_dir, "kb_files")), chunking)
     return chunks.withColumn("n_chars", F.length("chunk_text"))
 
 
 def chunk_setting_sweep(spark: SparkSession, data_dir: str, settings: Sequence[Chunking] = SWEEP) -> DataFrame:
-    """Compare chunk sizes and overlaps by index size and embedding volume, before paying for a rebuild."""
+    """Work out how large the index would be under several chunk settings, without embedding anything.
+
+    One row per setting. ``distinct_chunks`` is the number of texts that a paid encoder would be sent.
+    """
     documents = listed_documents(read_table(spark, data_dir, "kb_files"))
     return reduce(DataFrame.union, (chunking_costs(documents, chunking) for chunking in settings))
 
@@ -51,7 +58,11 @@ def chunk_setting_sweep(spark: SparkSession, data_dir: str, settings: Sequence[C
 def kb_index_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = HashedWords()
 ) -> DataFrame:
-    """Index the knowledge base, merge the file edits into that index, and report what became of every chunk."""
+    """Build the knowledge index, apply the logged file edits to it, and list the effect on every chunk.
+
+    Only each file's last edit counts, and only edited files are embedded again. ``chunk_change`` is ``added``,
+    ``removed``, ``changed`` or ``kept``.
+    """
     index = index_listed(spark, data_dir, output_folder(spark, out_dir), encoder)
     before = index.chunks()
     edits = read_table(spark, data_dir, "kb_edits")

@@ -1,6 +1,5 @@
 """Train, tune and examine the priority classifier, and the two models that read descriptions alone."""
 
-from dataclasses import replace
 from functools import partial
 from itertools import product
 
@@ -14,7 +13,7 @@ from ticketloom.functions.text import is_blank, text_key
 from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.clustering import kmeans
 from ticketloom.operators.encoders import Encoder, HashedWords, embed_each
-from ticketloom.operators.features import CATEGORY_FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURE
+from ticketloom.operators.features import CATEGORY_FEATURES, INTAKE_NUMBERS, LABEL, NUMERIC_FEATURES, TEXT_FEATURE
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.metrics import class_counts, confusion_counts
 from ticketloom.operators.requests import complete_requests
@@ -45,7 +44,11 @@ def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 def priority_model_train(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Train and save the priority classifier, and report its accuracy and weighted F1 on held-out tickets."""
+    """Fit the priority classifier on the training side, save it, and test it on the held-out side.
+
+    One row. ``majority_share`` is what always guessing the commonest priority would score, the bar for
+    ``accuracy``. Held-out rows whose priority never occurs in training count as ``skipped_rows``.
+    """
     tickets = _inputs(spark, data_dir)
     model = PriorityModel.fit(tickets.where(is_training()), settings)
     model.save(spark, f"{output_folder(spark, out_dir)}/{MODEL_FOLDER}")
@@ -53,7 +56,10 @@ def priority_model_train(
 
 
 def holdout_priority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every held-out ticket with its class probabilities, for error analysis."""
+    """List the classifier's probabilities and verdict for every held-out ticket, to study its mistakes.
+
+    ``probability`` is in class index order. Tickets whose priority is no training class are left out.
+    """
     tickets = _inputs(spark, data_dir)
     model = PriorityModel.fit(tickets.where(is_training()))
     held_out = model.with_label(tickets.where(~is_training())).dropna(subset=["label"])
@@ -61,7 +67,11 @@ def holdout_priority_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_model_request_scoring(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save the classifier, then score all requests, valid or not, with the copy loaded from storage."""
+    """Score all requests with the classifier as it comes back from storage, as a server would.
+
+    Requests need not be valid. Only those without text or with a missing number are not ``scored``. ``confidence``
+    is the probability of the predicted priority.
+    """
     path = f"{output_folder(spark, out_dir)}/{MODEL_FOLDER}"
     PriorityModel.fit(_inputs(spark, data_dir).where(is_training())).save(spark, path)
     requests = complete_requests(read_feed(spark, data_dir, "triage_requests")).drop(LABEL)
@@ -80,7 +90,11 @@ def forest_param_search(
     tree_counts: tuple[int, ...] = (20, 50),
     depths: tuple[int, ...] = (6, 10),
 ) -> DataFrame:
-    """Choose the forest's size on a validation part of the training tickets, record every trial, save the best."""
+    """Try every tree count with every depth, and save the forest with the best F1.
+
+    Trials are fitted and judged on two parts of the training side, so the held-out side stays fit for a final test.
+    One row per trial, also stored in ``forest_trials``. A tie goes to the smaller forest.
+    """
     out_dir = output_folder(spark, out_dir)
     training = _inputs(spark, data_dir).where(is_training())
     validates = F.col("bucket") >= FIRST_VALIDATION_BUCKET
@@ -100,7 +114,10 @@ def forest_param_search(
 
 
 def priority_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
-    """Hold out every fold of the tickets in turn, to see how much the classifier's scores vary."""
+    """Train once per fold and test on that fold, to see how much the scores owe to the split.
+
+    Folds are ranges of the split's buckets, so a ticket's versions stay together.
+    """
     tickets = _inputs(spark, data_dir)
 
     def hold_out(fold: int) -> tuple:
@@ -113,7 +130,10 @@ def priority_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ticket fields by how much they drive the predicted priority."""
+    """Rank the nine input columns by how much the forest's splits gain from them.
+
+    The 1,000 text slots count together as ``short_description``. The shares sum to 1 unless no tree splits.
+    """
     model = PriorityModel.fit(_inputs(spark, data_dir).where(is_training()))
     ranked = sorted(model.importances(), key=lambda entry: (-entry[2], entry[0]))
     types = {"feature": "string", "slots": "int", "importance": "double", "importance_rank": "int"}
@@ -121,11 +141,14 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolution_time_leak_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure the cost of training on resolution time, which new tickets lack, and save a model without it."""
-    leaky = "resolution_time_hours"
+    """Test how much the classifier leans on resolution time, and save one that does without.
+
+    That time is known only once a ticket is closed. ``as_trained`` uses it, ``as_served`` is the same model given 0
+    as for a new request, and ``without_time`` never saw it.
+    """
     tickets = _inputs(spark, data_dir)
     training, held_out = tickets.where(is_training()), tickets.where(~is_training())
-    honest = replace(ForestSettings(), numeric_features=[name for name in NUMERIC_FEATURES if name != leaky])
+    honest = ForestSettings(numeric_features=INTAKE_NUMBERS)
     with_time, without_time = side_by_side(
         spark, partial(PriorityModel.fit, training), partial(PriorityModel.fit, training, honest)
     )
@@ -136,13 +159,17 @@ def resolution_time_leak_check(spark: SparkSession, data_dir: str, out_dir: str
 
     return (
         variant("as_trained", with_time, held_out)
-        .union(variant("as_served", with_time, held_out.withColumn(leaky, F.lit(0.0))))
+        .union(variant("as_served", with_time, held_out.withColumn("resolution_time_hours", F.lit(0.0))))
         .union(variant("without_time", without_time, held_out))
     )
 
 
 def priority_time_backtest(spark: SparkSession, data_dir: str, test_from: str = "2024-10-01") -> DataFrame:
-    """Train on the tickets created before a date, and see how the classifier holds up in each later month."""
+    """Train on the tickets created before ``test_from``, and test on each month after it.
+
+    A random split hides ageing; falling scores here tell how often to retrain. Only current versions with a
+    readable creation time take part.
+    """
     current = clean_tickets(current_versions(read_table(spark, data_dir, "raw_tickets")))
     tickets = materialize(current.select(*MODEL_COLUMNS, "sys_created_on"), "model-inputs")
     later = F.col("sys_created_on") >= F.lit(test_from).cast("timestamp_ntz")
@@ -152,7 +179,10 @@ def priority_time_backtest(spark: SparkSession, data_dir: str, test_from: str =
 
 
 def priority_balanced_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and save a classifier in which the four priorities weigh the same, and report each one's recall."""
+    """Train and save a classifier that weighs the four priorities equally, to catch more Critical tickets.
+
+    Rows with a missing or misspelled priority are not used. One row per priority, with its recall on held-out rows.
+    """
     labeled = read_table(spark, data_dir, "raw_tickets").where(F.col(LABEL).isin(*PRIORITIES))
     tickets = model_inputs(split_tickets(labeled))
     model = PriorityModel.fit(tickets.where(is_training()), ForestSettings(balanced=True))
@@ -165,7 +195,11 @@ def priority_balanced_model(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def category_from_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the category from the description, for held-out tickets and where it is missing or invalid."""
+    """Suggest a category from the description, for tickets that have none that the form knows.
+
+    Those rows have the ``role`` ``fill``. Held-out rows with a valid category have the role ``test``, and show how
+    far the suggestions can be trusted.
+    """
     tickets = with_split(spread(read_table(spark, data_dir, "raw_tickets"))).fillna(UNKNOWN, [TEXT_FEATURE])
     model = TextClassifier.fit(tickets.where(is_training()), TEXT_FEATURE, "category", CHOICES["category"])
     role = F.when(F.col("category").isin(*CHOICES["category"]), "test").otherwise("fill")
@@ -176,7 +210,11 @@ def category_from_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_topic_clusters(
     spark: SparkSession, data_dir: str, topics: int = 20, encoder: Encoder = HashedWords()
 ) -> DataFrame:
-    """Group the tickets into recurring topics, to show what the knowledge base must cover."""
+    """Cluster the descriptions by k-means, to see which subjects need knowledge articles.
+
+    One row per ticket that has words. A topic is named after its lowest ``row_id``, and ``distance`` is the squared
+    distance to its mean. Every distinct text is one point, weighted by its tickets.
+    """
     tickets = read_table(spark, data_dir, "raw_tickets").where(~is_blank(TEXT_FEATURE))
     texts = tickets.groupBy(TEXT_FEATURE).agg(F.min("row_id").alias("point"), F.count("*").alias("weight"))
     key = text_key(TEXT_FEATURE).alias("text_key")

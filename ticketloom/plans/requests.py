@@ -10,7 +10,10 @@ from ticketloom.sources.workspace import output_folder
 
 
 def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the requests that meet the form's rules, and quarantine the others with their failing fields."""
+    """Sort form submissions into accepted and rejected ones, and store both.
+
+    One row per request. ``failed_fields`` names every field that is null or breaks its rule, in the form's order.
+    """
     out_dir = output_folder(spark, out_dir)
     checked = validate_requests(read_table(spark, data_dir, "triage_requests"))
 
@@ -22,5 +25,8 @@ def request_validation(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def request_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expand every valid request to a full ticket row."""
+    """Give every valid request the shape of a ticket, so that the classifier can score it.
+
+    The form's values are kept as they are, and the other ticket columns get fixed defaults.
+    """
     return complete_requests(accepted_requests(read_feed(spark, data_dir, "triage_requests")))

@@ -29,13 +29,20 @@ def _described_requests(spark: SparkSession, data_dir: str, *columns: str) -> Da
 
 
 def request_text_embedding(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:
-    """Embed every request's text, and list the non-zero slots of its vector."""
+    """Embed every request's description, and list its vector as one row per non-zero slot.
+
+    A request without words has the zero vector, and so no rows.
+    """
     vectors = embed(_described_requests(spark, data_dir), TEXT, encoder, "request_id")
     return vectors.select("request_id", F.inline(nonzero_weights(F.col("vector"))))
 
 
 def request_passage_search(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:
-    """Find the two knowledge chunks that are exactly nearest to every request's text."""
+    """Look up every request's two nearest knowledge chunks, with no approximation.
+
+    ``distance`` is squared and has nine decimals; ties go to the lower ``source`` and ``chunk_no``. There is no
+    threshold, so even an unrelated text has hits. Requests without a description have none.
+    """
     chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)
     return nearest_chunks(_described_requests(spark, data_dir), TEXT, "request_id", chunks, encoder).drop(TEXT)
 
@@ -56,7 +63,11 @@ def kb_index_hosted_encoder(
 def kb_coverage_gaps(
     spark: SparkSession, data_dir: str, per_category: int = 10, encoder: Encoder = HashedWords()
 ) -> DataFrame:
-    """List per category the request texts that the knowledge base matches worst, so that writers know what to add."""
+    """Tell knowledge writers which requests find nothing close, category by category.
+
+    Equal texts are counted together as ``requests``, and ranked by the distance to their nearest chunk, farthest
+    first.
+    """
     requests = _described_requests(spark, data_dir, "category").where(~is_blank(TEXT)).fillna(UNKNOWN, ["category"])
     topics = materialize(requests.groupBy("category", TEXT).agg(F.count("*").alias("requests")), "request-texts")
     chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)
@@ -66,7 +77,10 @@ def kb_coverage_gaps(
 
 
 def stale_context_requests(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:
-    """Find the requests whose answers must be drafted again, because knowledge edits changed their context."""
+    """List the requests that retrieve other text after the logged knowledge edits than before.
+
+    Their answers rest on passages that have changed, and are the only ones worth drafting again.
+    """
     edits = deciding_edits(read_table(spark, data_dir, "kb_edits"))
     edited = edits.select("source", F.lit("old").alias("version"))
     before = listed_documents(read_table(spark, data_dir, "kb_files")).join(edited, "source", "left")
@@ -77,7 +91,11 @@ def stale_context_requests(spark: SparkSession, data_dir: str, encoder: Encoder
 
 
 def similar_resolved_tickets(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:
-    """Find every valid request's two most similar solved tickets of its category, and how they were closed."""
+    """Show how the two solved tickets most like each valid request were closed.
+
+    Candidates are the current versions in the request's own category that have closing notes. Among equally near
+    ones the latest rows win.
+    """
     columns = "number", "category", TEXT, "priority", "close_notes"
     solved = (
         current_versions(read_table(spark, data_dir, "raw_tickets").select(*TICKET_VERSION, "state", *columns))
@@ -91,7 +109,10 @@ def similar_resolved_tickets(spark: SparkSession, data_dir: str, encoder: Encode
 
 
 def ticket_passage_search_approx(spark: SparkSession, data_dir: str, tolerance: float = 1.05) -> DataFrame:
-    """Retrieve two near chunks for the whole ticket history from the heads of an inverted index."""
+    """Look up two near knowledge chunks for every ticket, reading only the heads of an inverted index.
+
+    Distances are true ones. The search aims at 97% of its hits being within ``tolerance`` of the exact hits.
+    """
     encoder = HashedWords()
     tickets = read_table(spark, data_dir, "raw_tickets").select("row_id", TEXT).fillna(UNKNOWN)
     chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)

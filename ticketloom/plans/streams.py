@@ -33,7 +33,11 @@ def request_triage_stream(
     encoder: Encoder = HashedWords(),
     model: LanguageModel = QUOTING_MODEL,
 ) -> DataFrame:
-    """Give every arriving request a priority and an answer, after training and indexing if that is yet to do."""
+    """Serve the request feed: one priority and one answer for every valid request.
+
+    The model and the index in ``out_dir`` are used, and are built first if there are none. Invalid requests go to
+    ``refused_requests``.
+    """
     out_dir = output_folder(spark, out_dir)
     try:
         triage = Triage.open(spark, out_dir, encoder, model)
@@ -45,7 +49,10 @@ def request_triage_stream(
 
 
 def ticket_export_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean exports as they arrive, keep every ticket's current version, and total them by priority and state."""
+    """Follow the ticket exports, keeping the current versions and their totals by priority and state.
+
+    A newer version replaces the older one in the totals, and an older one that comes late is ignored.
+    """
     follower = ExportFollower(spark, output_folder(spark, out_dir))
     follower.start(_arrivals(spark, data_dir, "raw_tickets")).awaitTermination()
     return follower.totals.read()
@@ -54,7 +61,10 @@ def ticket_export_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def kb_edit_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = HashedWords()
 ) -> DataFrame:
-    """Keep the knowledge index current as file edits arrive, after building it if there is none."""
+    """Follow the file edits, and return the knowledge index as they leave it.
+
+    The index is built first if ``out_dir`` has none. ``edit_id`` is the edit that a chunk comes from, if any.
+    """
     out_dir = output_folder(spark, out_dir)
     try:
         index = KnowledgeIndex.open(spark, f"{out_dir}/{INDEX_FOLDER}", encoder)
@@ -65,28 +75,40 @@ def kb_edit_stream(
 
 
 def request_intake_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Watch hourly request volume and rejections per channel."""
+    """Follow the request feed, counting accepted and rejected requests per hour and channel.
+
+    A jump in rejections points at a channel that sends bad values. Risk and customers count accepted requests only.
+    """
     monitor = IntakeMonitor(spark, output_folder(spark, out_dir))
     monitor.start(_arrivals(spark, data_dir, "triage_requests")).awaitTermination()
     return monitor.hours.read()
 
 
 def model_accuracy_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track every run's accuracy and weighted F1 over sliding seven-day windows."""
+    """Follow the prediction log, keeping every run's accuracy and F1 for each seven-day window.
+
+    A window starts at every midnight. Windows that are not over yet are included, and late scores revise old ones.
+    """
     monitor = AccuracyMonitor(spark, output_folder(spark, out_dir))
     monitor.start(_arrivals(spark, data_dir, "prediction_log")).awaitTermination()
     return monitor.windows.read()
 
 
 def answer_quality_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track daily failures, refusals, canned replies and the mean answer score."""
+    """Follow the call log, keeping every run's daily failures, refusals, canned replies and mean score.
+
+    ``mean_unmarked_score`` leaves out the refusals and canned replies, whose perfect scores flatter the mean.
+    """
     monitor = AnswerMonitor(spark, output_folder(spark, out_dir))
     monitor.start(_arrivals(spark, data_dir, "answer_log")).awaitTermination()
     return monitor.days.read()
 
 
 def triage_result_join_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring priorities and answers, which arrive apart, together in one current result per run and ticket."""
+    """Follow the prediction and call logs, pairing every ticket's latest priority with its latest answer.
+
+    One row per run and ticket. The columns of a side that has not arrived are null until it does.
+    """
     joiner = ResultJoiner(spark, output_folder(spark, out_dir))
     scores, calls = _arrivals(spark, data_dir, "prediction_log"), _arrivals(spark, data_dir, "answer_log")
     joiner.start(scores, calls, read_table(spark, data_dir, "model_runs")).awaitTermination()

@@ -44,31 +44,49 @@ def ingest_csv_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFr
 
 
 def ticket_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the branches' spreadsheet uploads into one clean ticket table, setting bad workbooks aside."""
+    """Decode the branches' spreadsheet uploads and store their tickets, cleaned.
+
+    One row per non-empty row of a workbook's first tab, identified by ``workbook_id`` and ``sheet_row``. A workbook
+    that cannot be opened or lacks a ticket column goes to ``rejected_workbooks`` instead of failing the load.
+    """
     return ingest_workbooks(read_table(spark, data_dir, "ticket_workbooks"), output_folder(spark, out_dir))
 
 
 def workbook_schema_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every uploaded workbook whether it can be loaded, and what its branch must fix in the header."""
+    """Check every uploaded workbook's header, so that its branch can be told what to fix.
+
+    The ``verdict`` is ``ok``, ``missing_columns`` or ``unreadable``. Names must match exactly. ``in_order`` says
+    whether a loader that binds by position would have read the sheet correctly.
+    """
     sheets = decode_sheets(read_table(spark, data_dir, "ticket_workbooks"), with_tickets=False)
     return audit_headers(sheets).drop("error")
 
 
 def ticket_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn the all-text export rows into the stored, typed ticket table."""
+    """Store the raw export rows as the typed ticket table that all other work starts from.
+
+    Every raw row is kept under its ``row_id``, repeats included. ``clean_tickets`` has the rules.
+    """
     raw = read_table(spark, data_dir, "raw_tickets").drop("exported_at")
     return Table(spark, f"{output_folder(spark, out_dir)}/{CLEAN_FOLDER}").replace(clean_tickets(spread(raw)))
 
 
 def ticket_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per export month and column the cells that cleaning replaces with a default."""
+    """Count the cells that cleaning fills in, so that a broken export does not go unnoticed.
+
+    One row per export month and ticket column, whose cells are divided into missing, blank, unparsed and good.
+    """
     return cell_quality(spread(read_table(spark, data_dir, "raw_tickets")))
 
 
 def ticket_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, recent_from: str = "2024-12-01"
 ) -> DataFrame:
-    """Merge the export history, and then the recent exports, into the table of current ticket versions."""
+    """Keep one row per ticket number: the version that was exported last, cleaned.
+
+    The history before ``recent_from`` is merged first and the rest on top, as a nightly load would be. The outcome
+    is the same for any such division. Rows without a number go to ``unnumbered_rows``.
+    """
     raw = read_table(spark, data_dir, "raw_tickets")
     recent = F.col("exported_at") >= F.lit(recent_from).cast("timestamp_ntz")
     store = TicketStore(spark, output_folder(spark, out_dir))
@@ -78,24 +96,39 @@ def ticket_upsert(
 
 
 def channel_sample_ticket(spark: SparkSession, data_dir: str, channel: str = ALERT_CHANNEL) -> DataFrame:
-    """Pick a channel's ticket with the lowest number, as a demonstration case that is the same on every run."""
+    """Choose a channel's lowest-numbered ticket, an example that is the same on every run.
+
+    The result is empty if the channel has no tickets.
+    """
     tickets = clean_tickets(in_channel(read_table(spark, data_dir, "raw_tickets"), channel))
     return first_ticket(tickets.select("row_id", "number", *REPORTED_FIELDS))
 
 
 def ticket_domain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the values in the ticket history that the request form could never send."""
+    """List the values that the classifier is trained on but that the form does not allow.
+
+    One row per column and offending value, with the number of tickets and a first row to look at. Numbers show as
+    ``below`` or ``above`` their limits, and an empty description as ``empty``.
+    """
     return values_outside_form(clean_tickets(spread(read_table(spark, data_dir, "raw_tickets"))))
 
 
 def ticket_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign every ticket row to the training or the held-out side, 80 to 20."""
+    """Put every ticket row on the training or the held-out side, 80 to 20.
+
+    The side follows from a hash of the ticket number, so no ticket is tested on after one of its versions was
+    trained on.
+    """
     numbers = read_table(spark, data_dir, "raw_tickets").select("row_id", "number")
     return with_split(numbers.fillna(UNKNOWN))
 
 
 def unscorable_row_filter(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mark the rows that would be trained on filled-in values, and store how many each reason drops."""
+    """Mark the rows that would teach the classifier filled-in values rather than real ones.
+
+    ``drop_reason`` is ``null_label``, ``unseen_label`` or ``null_feature``, whichever applies first. The totals per
+    reason are logged and stored in ``drop_counts``.
+    """
     out_dir = output_folder(spark, out_dir)
     marked = with_drop_reason(with_split(spread(read_table(spark, data_dir, "raw_tickets"))))
     verdicts = Table(spark, f"{out_dir}/row_verdicts").replace(marked.select("row_id", "side", "kept", "drop_reason"))

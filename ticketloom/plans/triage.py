@@ -114,7 +114,10 @@ def desk_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
 def support_run_end_to_end(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
-    """Clean, train, evaluate, index, answer one channel's tickets, and record the run with its artifacts."""
+    """Do a whole run: clean, train, evaluate, index, answer one channel's tickets, and record it.
+
+    Returns the run's record. ``run_support`` says what is stored where.
+    """
     return run_support(*desk_inputs(spark, data_dir), output_folder(spark, out_dir), settings)
 
 
@@ -125,7 +128,11 @@ def ticket_triage_batch(
     encoder: Encoder = HashedWords(),
     model: LanguageModel = QUOTING_MODEL,
 ) -> DataFrame:
-    """Give every ticket a predicted priority, an answer drafted from the knowledge base, and that answer's score."""
+    """Train and index, then predict a priority and draft and score an answer for every ticket.
+
+    No ticket is lost: if its generation fails, only its answer and score are null. The results are stored in
+    ``triage_results``, one folder per predicted priority.
+    """
     out_dir = output_folder(spark, out_dir)
     tickets, documents = desk_inputs(spark, data_dir)
     triage = deploy(tickets, documents, out_dir, RunSettings(encoder=encoder, model=model))
