@@ -102,7 +102,9 @@ def test_learned_encoder_finds_a_chunk_that_shares_no_word(spark, tmp_path):
     corpus = documents(
         spark, a="atm cashpoint jam", b="cashpoint dispenser", c="atm dispenser", d="loan mortgage", e="loan rate"
     )
-    encoder = fit_latent_encoder(corpus.withColumnRenamed("text", "chunk_text"), kept_share=0.5)
+    chunks = corpus.withColumnRenamed("text", "chunk_text")
+    encoder = fit_latent_encoder(chunks, kept_share=0.5)
+    assert fit_latent_encoder(chunks.coalesce(1), kept_share=0.5).name == encoder.name
     index = KnowledgeIndex.build(documents(spark, first="mortgage", second="dispenser"), str(tmp_path), encoder)
     found = contexts(documents(spark, one="Jam!", two="rate"), "text", index.chunks(), encoder, k=1)
     assert_rows(found, [("Jam!", "dispenser"), ("rate", "mortgage")])

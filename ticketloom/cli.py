@@ -82,16 +82,16 @@ def _load_tickets(spark: SparkSession, options: argparse.Namespace) -> DataFrame
     return clean_tickets(spread(conform(spark.read.parquet(options.tickets), TABLE_TYPES["raw_tickets"])))
 
 
-def _open_triage(spark: SparkSession, options: argparse.Namespace) -> Triage:
+def _deployed[T](load: Callable[..., T], spark: SparkSession, options: argparse.Namespace) -> T:
     try:
-        return Triage.open(spark, options.out, options.encoder, options.model, options.neighbours)
+        return load(spark, options.out, options.encoder, options.model, options.neighbours)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"cannot start: {error}; the run command saves a model and an index") from error
 
 
 def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Triage the requests that arrive in a folder, with the model and index of the last run."""
-    desk = RequestDesk(spark, options.out, _open_triage(spark, options))
+    desk = _deployed(RequestDesk, spark, options)
     desk.start(read_stream(spark, options.requests, "triage_requests"), options.interval).awaitTermination()
 
 
@@ -101,7 +101,7 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     request = small_table(spark, [values], TABLE_TYPES["triage_requests"])
     if failed := validate_requests(request).first().failed_fields:
         raise SystemExit(f"not a valid request: {failed}")
-    triaged = _open_triage(spark, options).run(complete_requests(request), "request_id")
+    triaged = _deployed(Triage.open, spark, options).run(complete_requests(request), "request_id")
     priority, answer, error = triaged.select("predicted_priority", "answer", "error_message").first()
     print(f"Priority: {priority}\n\n{error or answer}")
 

@@ -25,6 +25,8 @@ from ticketloom.sources.workspace import materialize
 
 # Runs of letters, in a form that Java and Python read alike.
 TERM = r"(?U)[^\W\d_]+"
+# Weights are made whole numbers, whose sums do not depend on their order. The same chunks thus give the same encoder.
+WEIGHT_STEPS = 1024
 
 
 def fit_latent_encoder(chunks: DataFrame, kept_share: float = 0.9, vocabulary_size: int = 1000) -> ModelEncoder:
@@ -79,7 +81,7 @@ def _cooccurrence(terms: DataFrame, vocabulary: list[str], rarity: np.ndarray) -
                 rows = np.repeat(np.arange(len(block)), block.value_lengths().to_numpy())
                 present = np.zeros((len(block), size + 1))
                 present[rows, pc.index_in(block.flatten(), known).fill_null(size).to_numpy()] = 1
-                weighted = _unit_rows(present[:, :size] * rarity)
+                weighted = np.rint(_unit_rows(present[:, :size] * rarity) * WEIGHT_STEPS)
                 total += weighted.T @ weighted
         yield pa.record_batch({"row": np.arange(size), "sums": matrix_to_lists(total)})
 

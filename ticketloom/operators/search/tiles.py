@@ -22,8 +22,9 @@ TILE_VALUES = 2**24
 # Work is counted in pairs, and handling a query costs as much as comparing it with this many items.
 QUERY_OVERHEAD = 2000
 # Cells are also cut to keep all cores busy, but not into less work than this.
-MIN_TILE_WORK = 2**24
+MIN_TILE_WORK = 2**23
 TASK_WORK = 2**29
+MAX_TASKS = 200_000
 MAX_PLANNED_CELLS = 100_000
 PLAN_TYPES = {"space": "string", "cell": "int", "query_parts": "bigint", "item_parts": "bigint", "first_tile": "bigint"}
 
@@ -80,7 +81,7 @@ class _Tiling:
         cells["tiles"] = cells["query_parts"] * cells["item_parts"]
         cells = cells.iloc[np.argsort(-cells["work"] / cells["tiles"], kind="stable")]
         cells = cells.assign(first_tile=cells["tiles"].cumsum() - cells["tiles"])
-        tasks = max(1, min(cells["tiles"].sum(), max(slots, work // TASK_WORK)))
+        tasks = max(1, min(cells["tiles"].sum(), max(slots, work // TASK_WORK), MAX_TASKS))
         plan = small_table(spark, cells[list(PLAN_TYPES)].itertuples(index=False), PLAN_TYPES)
         return cls(plan, unplanned_parts, int(tasks))
 

@@ -30,8 +30,8 @@ class TextClassifier:
         if not classes:
             return cls(None, text, classes)
         label = (F.array_position(F.lit(classes), F.col(target)) - 1).cast("double")
-        learner = NaiveBayes(featuresCol="term_counts", smoothing=SMOOTHING)
-        return cls(learner.fit(_with_word_counts(examples.withColumn("label", label), text)), text, classes)
+        counted = _with_word_counts(examples, text).select("term_counts", label.alias("label"))
+        return cls(NaiveBayes(featuresCol="term_counts", smoothing=SMOOTHING).fit(counted), text, classes)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the most probable class as the column ``output``; null if there was nothing to learn from."""

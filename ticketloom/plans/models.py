@@ -18,7 +18,7 @@ from ticketloom.operators.joins import lookup
 from ticketloom.operators.metrics import class_counts, confusion_counts
 from ticketloom.operators.requests import complete_requests
 from ticketloom.operators.text_classifier import TextClassifier
-from ticketloom.operators.tickets import clean_tickets, current_versions, is_training, with_split
+from ticketloom.operators.tickets import clean_tickets, current_versions, has_number, is_training, with_split
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.schemas import PRIORITIES, UNKNOWN
 from ticketloom.sources.layout import MODEL_FOLDER
@@ -170,8 +170,9 @@ def priority_time_backtest(spark: SparkSession, data_dir: str, test_from: str =
     A random split hides ageing; falling scores here tell how often to retrain. Only current versions with a
     readable creation time take part.
     """
-    current = clean_tickets(current_versions(read_table(spark, data_dir, "raw_tickets")))
-    tickets = materialize(current.select(*MODEL_COLUMNS, "sys_created_on"), "model-inputs")
+    numbered = clean_tickets(spread(read_table(spark, data_dir, "raw_tickets")).where(has_number()))
+    current = current_versions(numbered.select(*MODEL_COLUMNS, "number", "exported_at", "sys_created_on"))
+    tickets = materialize(current, "model-inputs")
     later = F.col("sys_created_on") >= F.lit(test_from).cast("timestamp_ntz")
     test = tickets.where(later).withColumn("created_month", month_of("sys_created_on"))
     months = PriorityModel.fit(tickets.where(~later)).evaluate(test, ["created_month"])

@@ -9,10 +9,10 @@ from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.offline_replies import QUOTING_MODEL
-from ticketloom.operators.triage import Triage
 from ticketloom.plans.knowledge import index_listed
 from ticketloom.plans.triage import RunSettings, deploy, desk_inputs
-from ticketloom.sources.layout import INDEX_FOLDER
+from ticketloom.sources.commits import CommitLog
+from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER
 from ticketloom.sources.tables import read_table, table_path
 from ticketloom.sources.workspace import output_folder
 from ticketloom.streaming.exports import ExportFollower
@@ -26,6 +26,10 @@ def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
 
 
+def _has_saved(spark: SparkSession, out_dir: str, *folders: str) -> bool:
+    return all(CommitLog(spark, f"{out_dir}/{folder}").commits() for folder in folders)
+
+
 def request_triage_stream(
     spark: SparkSession,
     data_dir: str,
@@ -39,11 +43,9 @@ def request_triage_stream(
     ``refused_requests``.
     """
     out_dir = output_folder(spark, out_dir)
-    try:
-        triage = Triage.open(spark, out_dir, encoder, model)
-    except FileNotFoundError:
-        triage = deploy(*desk_inputs(spark, data_dir), out_dir, RunSettings(encoder=encoder, model=model))
-    desk = RequestDesk(spark, out_dir, triage)
+    if not _has_saved(spark, out_dir, MODEL_FOLDER, INDEX_FOLDER):
+        deploy(*desk_inputs(spark, data_dir), out_dir, RunSettings(encoder=encoder))
+    desk = RequestDesk(spark, out_dir, encoder, model)
     desk.start(_arrivals(spark, data_dir, "triage_requests")).awaitTermination()
     return desk.results.read()
 
@@ -66,10 +68,9 @@ def kb_edit_stream(
     The index is built first if ``out_dir`` has none. ``edit_id`` is the edit that a chunk comes from, if any.
     """
     out_dir = output_folder(spark, out_dir)
-    try:
-        index = KnowledgeIndex.open(spark, f"{out_dir}/{INDEX_FOLDER}", encoder)
-    except FileNotFoundError:
-        index = index_listed(spark, data_dir, out_dir, encoder)
+    if not _has_saved(spark, out_dir, INDEX_FOLDER):
+        index_listed(spark, data_dir, out_dir, encoder)
+    index = KnowledgeIndex.open(spark, f"{out_dir}/{INDEX_FOLDER}", encoder)
     follow_edits(_arrivals(spark, data_dir, "kb_edits"), index, f"{out_dir}/checkpoints/edits").awaitTermination()
     return index.chunks().select("source", "chunk_no", "chunk_text", "vector.slots", "vector.weights", "edit_id")
 

@@ -19,7 +19,7 @@ from ticketloom.operators.tickets import clean_tickets, first_ticket, in_channel
 from ticketloom.operators.triage import Triage, TriageResults, draft_answers
 from ticketloom.plans.features import frequent_issues_approx
 from ticketloom.plans.knowledge import index_listed, listed_documents
-from ticketloom.plans.models import model_inputs
+from ticketloom.plans.models import MODEL_COLUMNS, model_inputs
 from ticketloom.plans.tickets import ALERT_CHANNEL
 from ticketloom.schemas import REPORTED_FIELDS
 from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER, REPLY_FOLDER
@@ -48,9 +48,14 @@ class RunSettings:
     model: LanguageModel = QUOTING_MODEL
     channel: str | None = ALERT_CHANNEL
 
+    def parameters(self) -> tuple:
+        """The six settings that go into a run's record, in its order."""
+        sizes = self.forest.num_trees, self.forest.max_depth, self.chunking.size, self.chunking.overlap
+        return *sizes, self.neighbours, self.encoder.name
 
-def deploy(tickets: DataFrame, documents: DataFrame, folder: str, settings: RunSettings = RunSettings()) -> Triage:
-    """Train on clean tickets and index documents, side by side, and load both back from ``folder``."""
+
+def deploy(tickets: DataFrame, documents: DataFrame, folder: str, settings: RunSettings = RunSettings()) -> None:
+    """Train on clean tickets and index documents, side by side, and save both in ``folder`` for ``Triage.open``."""
     spark = tickets.sparkSession
 
     def train() -> None:
@@ -61,7 +66,6 @@ def deploy(tickets: DataFrame, documents: DataFrame, folder: str, settings: RunS
         KnowledgeIndex.build(documents, f"{folder}/{INDEX_FOLDER}", settings.encoder, settings.chunking)
 
     side_by_side(spark, train, index)
-    return Triage.open(spark, folder, settings.encoder, settings.model, settings.neighbours)
 
 
 def triage_tickets(tickets: DataFrame, triage: Triage, folder: str) -> DataFrame:
@@ -82,8 +86,9 @@ def run_support(
     """
     spark, run_id = tickets.sparkSession, uuid.uuid4().hex
     artifacts = f"{out_dir}/runs/{run_id}"
-    replies = AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", settings.model)
-    triage = replace(deploy(tickets, documents, artifacts, settings), answers=replies)
+    deploy(tickets, documents, artifacts, settings)
+    triage = Triage.open(spark, artifacts, settings.encoder, k=settings.neighbours)
+    triage = replace(triage, answers=AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", settings.model))
 
     def evaluate() -> Row:
         return triage.classifier.evaluate(with_split(tickets).where(~is_training())).first()
@@ -97,9 +102,7 @@ def run_support(
     )
     triage.classifier.save(spark, f"{out_dir}/{MODEL_FOLDER}")
     triage.index.copy_to(f"{out_dir}/{INDEX_FOLDER}")
-    forest, chunking = settings.forest, settings.chunking
-    parameters = forest.num_trees, forest.max_depth, chunking.size, chunking.overlap, triage.k, settings.encoder.name
-    record = run_id, *parameters, *sizes, answered, scores.accuracy, scores.f1_score, overlap
+    record = run_id, *settings.parameters(), *sizes, answered, scores.accuracy, scores.f1_score, overlap
     records = Table(spark, f"{out_dir}/run_records")
     records.append(small_table(spark, [record], RUN_RECORD_TYPES))
     return records.read().where(F.col("run_id") == run_id)
@@ -135,8 +138,8 @@ def ticket_triage_batch(
     """
     out_dir = output_folder(spark, out_dir)
     tickets, documents = desk_inputs(spark, data_dir)
-    triage = deploy(tickets, documents, out_dir, RunSettings(encoder=encoder, model=model))
-    return triage_tickets(tickets, triage, out_dir)
+    deploy(tickets, documents, out_dir, RunSettings(encoder=encoder))
+    return triage_tickets(tickets, Triage.open(spark, out_dir, encoder, model), out_dir)
 
 
 def sample_ticket_triage(
@@ -145,8 +148,10 @@ def sample_ticket_triage(
     """Train and index on all the data, then triage the channel's first ticket as a check that a person can read."""
     out_dir = output_folder(spark, out_dir)
     tickets, documents = desk_inputs(spark, data_dir)
-    sample = materialize(first_ticket(in_channel(tickets, settings.channel)), "sample")
-    return triage_tickets(sample, deploy(tickets, documents, out_dir, settings), out_dir)
+    deploy(tickets, documents, out_dir, settings)
+    triage = Triage.open(spark, out_dir, settings.encoder, settings.model, settings.neighbours)
+    sample = first_ticket(in_channel(tickets, settings.channel).select("number", *MODEL_COLUMNS))
+    return triage_tickets(materialize(sample, "sample"), triage, out_dir)
 
 
 def frequent_issue_answers(

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.functions.answers import overlap_score
+from ticketloom.operators.encoders import Encoder
+from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.requests import complete_requests, validate_requests
+from ticketloom.operators.retrieval import NEIGHBOURS
 from ticketloom.operators.score_log import class_name, is_number, with_class_names
 from ticketloom.operators.tickets import has_number
 from ticketloom.operators.triage import Triage, TriageResults
@@ -17,8 +20,9 @@ from ticketloom.streaming.runtime import once, start
 class RequestDesk:
     """Gives every valid form request a priority and an answer, exactly once."""
 
-    def __init__(self, spark: SparkSession, folder: str, triage: Triage):
-        self.triage = triage
+    def __init__(self, spark: SparkSession, folder: str, encoder: Encoder, model: LanguageModel, k: int = NEIGHBOURS):
+        """Load the deployment in ``folder``. Raises without a saved classifier and an index of this encoder."""
+        self.triage = Triage.open(spark, folder, encoder, model, k)
         self.checkpoint = f"{folder}/checkpoints/requests"
         self.results = TriageResults(spark, f"{folder}/request_results")
         self.quarantine = Table(spark, f"{folder}/refused_requests")
