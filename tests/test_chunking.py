@@ -27,7 +27,7 @@ def test_paragraphs_are_packed_whole():
     assert [len(chunk) for chunk in Chunking().split(text)] == [448, 283, 473]
 
 
-@settings(max_examples=1500, deadline=None, database=None)
+@settings(max_examples=1500, deadline=None, derandomize=True)
 @given(texts, st.integers(1, 25), st.integers(0, 24))
 def test_chunks_equal_those_of_a_buffer_and_lose_nothing(text, size, overlap):
     chunks = Chunking(size, overlap % size).split(text)

@@ -35,7 +35,7 @@ def assert_tile_is_exact(queries: np.ndarray, items: np.ndarray, k: int, sparse:
     assert_rows(hits, [(at, *hit) for at, query in enumerate(queries) for hit in brute_force.nearest(query, items, k)])
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(1, 3000), st.sampled_from([0, 2**20]), st.sampled_from([2**-20, 1, 2**80]))
 def test_dense_tile_is_exact_despite_ties_offsets_and_extreme_scales(seed, items, offset, scale):
     random = np.random.default_rng(seed)
@@ -43,7 +43,7 @@ def test_dense_tile_is_exact_despite_ties_offsets_and_extreme_scales(seed, items
     assert_tile_is_exact(queries, stored, 1 + seed % 4, sparse=False)
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=150, deadline=None, derandomize=True)
 @given(*[st.lists(st.text("abc ", max_size=14), min_size=1, max_size=80)] * 2)
 def test_sparse_tile_is_exact_despite_ties_and_zero_vectors(queries, items):
     assert_tile_is_exact(brute_force.word_vectors(queries, 16), brute_force.word_vectors(items, 16), 2, sparse=True)

@@ -10,6 +10,7 @@ from tests.support import brute_force
 from tests.support.tables import assert_matches_sql, assert_rows, query_duckdb, read_rows, records, tuples, write_table
 from tests.support.workbooks import workbook
 from ticketloom import cli
+from ticketloom.functions.answers import INSTRUCTIONS
 from ticketloom.operators.classifier import ForestSettings
 from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.offline_replies import QUOTING_MODEL
@@ -102,8 +103,7 @@ def test_callers_model_gets_instructions_context_and_issue(spark, awkward_dir, c
     replies = triage_hosted_answers(spark, awkward_dir, model=echo)
     assert replies.count() == len(query_duckdb(awkward_dir, requests_sql.COMPLETED_REQUESTS))
     for issue, answer in set(tuples(replies.select("short_description", "answer"))):
-        assert answer.startswith("0|Act as a support agent")
-        assert answer.endswith(f"\n\nContext:\n{context_of(issue)}\n\nIssue:\n{issue}")
+        assert answer == f"0|{INSTRUCTIONS}\n\nContext:\n{context_of(issue)}\n\nIssue:\n{issue}"
 
 
 def test_sample_ticket_is_the_channels_first_with_its_answer(spark, awkward_dir, context_of):

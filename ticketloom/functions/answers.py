@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import or_empty, text_key, word_set, words
 
 INSTRUCTIONS = (
-    "Act as a support agent at a bank's operations desk. "
-    "The context below is your only source: add nothing that it does not say.\n"
-    "Write one reply in three parts, in this order:\n"
-    "- open formally and with empathy for the person affected;\n"
-    "- give the steps that resolve the issue;\n"
-    "- name every deadline, regulatory duty or escalation policy that applies."
+    "Act as a banking support agent. The context below is your only source: add nothing that it does not say.\n"
+    "Write one reply with three parts, in this order:\n"
+    "- an opening that is empathetic and formal;\n"
+    "- the resolution steps;\n"
+    "- every deadline, regulatory duty or escalation policy that applies."
 )
 
 # Phrases that mark a refusal and a canned offline reply. Either one forces a perfect overlap score.

@@ -77,14 +77,14 @@ Encoder = HashedWords | ModelEncoder
 def embed(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
     """Add the ``vector`` of the column ``text``. A model is sent every distinct text only once."""
     if isinstance(encoder, HashedWords):
-        return embed_each(rows, text, encoder, row_key)
+        return _embed_each(rows, text, encoder, row_key)
     keyed = materialize(rows.withColumn("_text_key", text_key(or_empty(text))), "texts")
     texts = keyed.select("_text_key", text).dropDuplicates(["_text_key"])
-    vectors = materialize(embed_each(texts, text, encoder, "_text_key").drop(text), "vectors")
+    vectors = materialize(_embed_each(texts, text, encoder, "_text_key").drop(text), "vectors")
     return lookup(keyed, vectors, ["_text_key"], row_key).drop("_text_key")
 
 
-def embed_each(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
+def _embed_each(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
     """Add the ``vector`` of every row. Rows are dealt out anew first, so that one huge file is no straggler."""
     dealt = rows.repartition(encoder.max_tasks or task_count(rows.sparkSession), row_key)
     return dealt.withColumn("vector", encoder.vector(text))

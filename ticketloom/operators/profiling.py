@@ -83,7 +83,7 @@ def distinct_counts(values: DataFrame, overall: str) -> DataFrame:
         F.count("value").alias("occurrences"), F.theta_sketch_agg(hashed, SKETCH_SIZE_BITS).alias("sketch")
     )
     return (
-        sketches.withColumn("period", F.explode(F.array("period", F.lit(overall))))
+        sketches.withColumn("period", F.explode(F.array_distinct(F.array("period", F.lit(overall)))))
         .groupBy("period", "feature")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -136,4 +136,4 @@ def frequent_texts(rows: DataFrame, column: str, support: float) -> DataFrame:
 
 def _few_sketches(rows: DataFrame) -> DataFrame:
     """Merge input splits without a shuffle, so that the number of sketches to combine does not grow with the data."""
-    return rows.coalesce(task_count(rows.sparkSession))
+    return rows.coalesce(2 * task_count(rows.sparkSession))

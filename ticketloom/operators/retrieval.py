@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.concurrency import side_by_side
 from ticketloom.functions.text import text_key
-from ticketloom.operators.encoders import Encoder, HashedWords, embed, embed_each
+from ticketloom.operators.encoders import Encoder, HashedWords, embed
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import CHUNK_KEY
 from ticketloom.operators.ranking import top_rows
@@ -112,7 +112,7 @@ def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None) ->
     texts = rows.select((F.col(space) if space else F.lit("")).alias("space"), F.col(text).alias("text")).dropna()
     counted = texts.groupBy("space", "text").agg(F.count("*").alias("copies"))
     keyed = counted.withColumn("query", _query_key("text", "space" if space else None))
-    return materialize(embed_each(keyed, "text", encoder, "query"), "queries")
+    return materialize(embed(keyed, "text", encoder, "query"), "queries")
 
 
 def _items(chunks: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from ticketloom.operators.tickets import clean_tickets, is_training
 from ticketloom.plans.requests import request_completion
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.sources.store import Table
-from ticketloom.sources.tables import read_feed, read_table, spread
+from ticketloom.sources.tables import read_feed, read_table, small_table, spread
 from ticketloom.sources.workspace import output_folder
 
 
@@ -156,12 +156,14 @@ def feature_cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     def entry(feature: str, value: Column) -> Column:
         return F.struct(F.lit(feature).alias("feature"), value.alias("value"))
 
-    cells = F.array(*(entry(name, F.col(name)) for name in ("number", TEXT_FEATURE, *CATEGORY_FEATURES)))
-    # The null is not counted. It gives a month its row even if none of its descriptions has a token.
+    columns = "number", TEXT_FEATURE, *CATEGORY_FEATURES
+    cells = F.array(*(entry(name, F.col(name)) for name in columns))
+    # Nulls are not counted. They give a row to a month without any token, and to a table without any month.
     terms = F.transform(F.array_append(tokens(F.col(TEXT_FEATURE)), None), lambda token: entry("token", token))
     month = F.substring_index(F.to_date("exported_at").cast("string"), "-", 2)
     values = _tickets(spark, data_dir).withColumn("period", month).select("period", F.inline(F.concat(cells, terms)))
-    return distinct_counts(values, overall="all").withColumnRenamed("period", "export_period")
+    blanks = small_table(spark, [("all", name, None) for name in (*columns, "token")], dict(values.dtypes))
+    return distinct_counts(values.union(blanks), overall="all").withColumnRenamed("period", "export_period")
 
 
 def frequent_issues_approx(spark: SparkSession, data_dir: str, support: float = 0.001) -> DataFrame:

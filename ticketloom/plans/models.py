@@ -12,7 +12,7 @@ from ticketloom.functions.parsing import month_of
 from ticketloom.functions.text import is_blank, text_key
 from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.clustering import kmeans
-from ticketloom.operators.encoders import Encoder, HashedWords, embed_each
+from ticketloom.operators.encoders import Encoder, HashedWords, embed
 from ticketloom.operators.features import CATEGORY_FEATURES, INTAKE_NUMBERS, LABEL, NUMERIC_FEATURES, TEXT_FEATURE
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.metrics import class_counts, confusion_counts
@@ -219,7 +219,7 @@ def ticket_topic_clusters(
     tickets = read_table(spark, data_dir, "raw_tickets").where(~is_blank(TEXT_FEATURE))
     texts = tickets.groupBy(TEXT_FEATURE).agg(F.min("row_id").alias("point"), F.count("*").alias("weight"))
     key = text_key(TEXT_FEATURE).alias("text_key")
-    embedded = embed_each(texts, TEXT_FEATURE, encoder, "point")
+    embedded = embed(texts, TEXT_FEATURE, encoder, "point")
     points = materialize(embedded.select(F.lit("").alias("space"), "point", "weight", "vector", key), "points")
     members = materialize(kmeans(points, topics)[0].drop("space", "point", "weight"), "topics")
     return lookup(tickets.select("row_id", key), members, ["text_key"], "row_id").select(
