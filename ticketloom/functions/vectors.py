@@ -61,13 +61,13 @@ def vector_key(space: Column | str, vector: Column | str) -> Column:
 def embedding_fault(embedder: str = "embedder", dim: str = "dim", embedding: str = "embedding") -> Column:
     """Why an outside encoder's embedding cannot be searched, or null if it can."""
     width = F.coalesce(F.array_size(embedding), F.lit(0))
-    # NaN sorts after infinity, so the two extremes reveal every value that is not finite.
-    finite = (F.array_min(embedding) > -math.inf) & (F.array_max(embedding) < math.inf)
+    # The overlap is null, rather than false, if the embedding has a null element.
+    has_bad_value = F.arrays_overlap(embedding, F.lit([math.nan, math.inf, -math.inf]).cast("array<float>"))
     return (
         F.when(F.isnull(embedder), "no_embedder")
         .when(width == 0, "no_vector")
         .when(~width.eqNullSafe(F.col(dim)), "wrong_width")
-        .when(F.exists(embedding, F.isnull) | ~finite, "not_finite")
+        .when(F.coalesce(has_bad_value, F.lit(True)), "not_finite")
     )
 
 

@@ -29,7 +29,7 @@ class ExportFollower:
 
     def start(self, exports: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Keep ``store`` and ``totals`` current."""
-        return start(exports, lambda load, _: self._merge(load), self.checkpoint, interval)
+        return start(exports, lambda load, _: self._merge(load), self.checkpoint, interval, stateful=False)
 
     def _merge(self, load: DataFrame) -> None:
         self.store.set_aside(load)

@@ -15,4 +15,4 @@ def follow_edits(
     The index records each file's deciding edit, so the stream needs no state of its own to ignore late, repeated
     or replayed edits.
     """
-    return start(edits, lambda batch, _: index.apply_edits(batch), checkpoint, interval)
+    return start(edits, lambda batch, _: index.apply_edits(batch), checkpoint, interval, stateful=False)

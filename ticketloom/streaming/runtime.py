@@ -56,20 +56,25 @@ def once(stream: DataFrame, key: str) -> DataFrame:
 
 
 def start(
-    stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None
+    stream: DataFrame,
+    sink: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    interval: str | None,
+    stateful: bool = True,
 ) -> StreamingQuery:
     """Pass every micro-batch's new or changed rows to ``sink``, with the batch's number.
 
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it works off what
     has arrived and ends.
+
+    A ``stateful`` stream's batch must be computed exactly once, which commits its state, so it is stored first. It
+    is read back in the caller's session, because that of such a stream has adaptive execution turned off.
     """
     spark = stream.sparkSession
 
     def deliver(batch: DataFrame, number: int) -> None:
-        # The batch is computed once, which commits its state. The sink then reads it as often as it needs to,
-        # in the caller's session, because the stream's own session has adaptive execution turned off.
         with discarding_intermediates(spark):
-            sink(materialize(batch, "micro-batch", reader=spark), number)
+            sink(materialize(batch, "micro-batch", reader=spark) if stateful else batch, number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(deliver).trigger(**trigger)
