@@ -1,5 +1,7 @@
 """Every way of searching is compared with ranking all items in NumPy."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 
 from tests.support import brute_force
 from tests.support.tables import assert_matches_sql, assert_rows, query_duckdb, read_rows, tuples
+from ticketloom.concurrency import side_by_side
 from ticketloom.operators import joins
 from ticketloom.operators.knowledge import EncoderMismatchError
 from ticketloom.operators.passages import VectorStore, near_passages
@@ -63,18 +66,31 @@ def large_scale(monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
 
 
-@pytest.mark.parametrize(
-    "job, sql",
-    [
-        (passages.vector_knn_join, NEAREST_PASSAGES),
-        (retrieval.request_passage_search, REQUEST_HITS),
-        (retrieval.stale_context_requests, CHANGED_CONTEXTS),
-        (retrieval.similar_resolved_tickets, SIMILAR_TICKETS),
-    ],
-    ids=["cells", "lists", "lists-per-version", "lists-per-category"],
-)
-def test_pruned_search_is_still_exact(spark, awkward_dir, large_scale, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
+def test_pruned_searches_are_still_exact(spark, awkward_dir, large_scale):
+    statements = {
+        passages.vector_knn_join: NEAREST_PASSAGES,
+        retrieval.request_passage_search: REQUEST_HITS,
+        retrieval.stale_context_requests: CHANGED_CONTEXTS,
+        retrieval.similar_resolved_tickets: SIMILAR_TICKETS,
+    }
+    results = side_by_side(spark, *(partial(job, spark, awkward_dir) for job in statements), limit=4)
+    for result, sql in zip(results, statements.values()):
+        assert_matches_sql(result, awkward_dir, sql)
+
+
+def test_cell_bounds_skip_most_cells_of_clustered_vectors(spark, data_dir, monkeypatch):
+    compared = []
+
+    def counting(probes, members, k):
+        compared.append(probes.select(*tiles.CELL).join(members, tiles.CELL).count())
+        return tiles.nearest_in_cells(probes, members, k)
+
+    monkeypatch.setattr(neighbours, "SCAN_LIMIT", 0)
+    monkeypatch.setattr(neighbours, "EXACT_CELL_ROWS", 3)
+    monkeypatch.setattr(cell_index, "nearest_in_cells", counting)
+    assert_matches_sql(passages.vector_knn_join(spark, data_dir), data_dir, NEAREST_PASSAGES)
+    questions, stored = (len(read_rows(data_dir, name)) for name in ("query_vectors", "passage_vectors"))
+    assert 0 < sum(compared) < questions * stored / 4
 
 
 def test_approximate_passages_are_mostly_true_neighbours(spark, data_dir, tmp_path, monkeypatch):
