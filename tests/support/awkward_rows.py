@@ -11,12 +11,12 @@ TEXTS = [
     "",
     " ",
     " \t\r\n\x0b\f",
-    " 　\x1c\x85",
+    "\u00a0\u3000\x1c\x85",
     " a B ",
     "A  b",
-    "card declined\x1fabroad",
+    "card\u00a0declined\x1fabroad",
     "İSTANBUL ΟΔΟΣ Straße",
-    "😀 ￿ 卡片 被拒",
+    "😀 \uffff 卡片 被拒",
     'say "hi", \\ 100% {context} %s\r\nnext\rline\n',
     "\n\nIssue:\nContext:\n",
     "Unknown",
@@ -58,9 +58,9 @@ FILES = {
     "folder.md/inner.txt": "not Markdown",
     "upper.MD": "not Markdown",
     "empty.md": "",
-    "blank.md": "  \n",
+    "blank.md": " \u00a0\n",
     "binary.md": None,
-    "bom.md": "﻿Note feeder keeps failing",
+    "bom.md": "\ufeffNote feeder keeps failing",
     **{f"copies/{name}.md": "Note feeder keeps failing" for name in ("B", "a", "z")},
     "copies/A.md": "failing keeps FEEDER note",
     "shrinks.md": "long paragraph " * 200,
@@ -90,7 +90,7 @@ NUMBERS = [None, "", " ", "Unknown", "ODD1", "odd1", "ODD1", "ODD2"]
 
 
 def _tickets() -> list[dict]:
-    cells = zip(range(90), cycle(TEXTS), cycle(NUMERALS), cycle(TIMES), cycle(["", None, "low", "￿", "😀", "1"]))
+    cells = zip(range(90), cycle(TEXTS), cycle(NUMERALS), cycle(TIMES), cycle(["", None, "low", "\uffff", "😀", "1"]))
     return [
         VALID_FORM
         | dict.fromkeys(["resolution_time_hours", "affected_customers", "financial_impact"], numeral)

@@ -22,7 +22,7 @@ def test_files_of_any_column_order_give_the_cleaned_table(spark, tmp_path):
     write_table(tmp_path, "raw_tickets", rows)
     folder = tmp_path / "exports" / "march 2024+"
     folder.mkdir(parents=True)
-    (folder / "plain.csv").write_bytes("﻿".encode() + csv_bytes(EXPORT_COLUMNS, rows[:30]))
+    (folder / "plain.csv").write_bytes("\ufeff".encode() + csv_bytes(EXPORT_COLUMNS, rows[:30]))
     (folder / "reversed.csv.gz").write_bytes(gzip.compress(csv_bytes(EXPORT_COLUMNS[::-1], rows[30:60])))
     (folder.parent / "wider.csv").write_bytes(csv_bytes(("remark", *EXPORT_COLUMNS), rows[60:]))
 

@@ -116,6 +116,13 @@ def test_approximate_passages_cover_every_usable_question(spark, awkward_dir, mo
     assert_matches_sql(ranks, awkward_dir, f"SELECT query_id, hit_rank FROM ({NEAREST_PASSAGES})")
 
 
+def test_approximate_chunks_fall_back_to_a_scan_for_odd_texts(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "CALIBRATION_QUERIES", 3)
+    monkeypatch.setattr(neighbours, "POPULAR_QUERIES", 0)
+    ranks = retrieval.ticket_passage_search_approx(spark, awkward_dir).select("row_id", "hit_rank")
+    assert_matches_sql(ranks, awkward_dir, "SELECT row_id, unnest([1, 2]) AS hit_rank FROM raw_tickets")
+
+
 def test_approximate_chunks_are_mostly_within_five_percent(spark, data_dir):
     chunks = tuples(query_duckdb(data_dir, f"FROM ({CHUNKS}) ORDER BY source, chunk_no"))
     places = {chunk[:2]: at for at, chunk in enumerate(chunks)}

@@ -3,9 +3,11 @@
 import logging
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.vectors import vector_key
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.search.cell_index import CellIndex
@@ -15,7 +17,7 @@ from ticketloom.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-# Up to this many distinct items per space, a scan costs less per query than building and using an index.
+# An index pays for itself only if there are more than this many queries, and more than this many items in a space.
 SCAN_LIMIT = 200_000
 EXACT_CELL_ROWS = 2048
 CALIBRATION_QUERIES = 200
@@ -31,11 +33,12 @@ def searchable(items: DataFrame, k: int) -> DataFrame:
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest ``searchable`` items of every stored query, as stored hits.
 
-    Small spaces are scanned. Large ones are indexed, and a query skips only what provably holds none of its hits.
+    While one side is small, a scan takes time in proportion to the other. Once both are large, the items are
+    indexed, and a query skips what provably holds none of its hits.
     """
     spaces = items.groupBy("space").agg(F.count("*").alias("rows"), F.count("vector.slots"))
     largest, sparse = spaces.drop("space").orderBy(F.desc("rows")).first() or (0, 0)
-    if largest <= SCAN_LIMIT:
+    if largest <= SCAN_LIMIT or queries.count() <= SCAN_LIMIT:
         hits = scan(queries, items, k)
     elif sparse:
         hits = SlotIndex(items, k).search(queries, k)
@@ -56,37 +59,49 @@ def nearest_approx(
     """
     if k > index.max_k:
         raise ValueError(f"the index keeps {index.max_k} copies of a vector, too few for {k} neighbours")
-    sample = queries.orderBy("query").limit(CALIBRATION_QUERIES)
     popular = queries.where(F.col("copies") > 1).orderBy(F.desc("copies"), "query").limit(POPULAR_QUERIES)
-    chosen = materialize(sample.union(popular).dropDuplicates(["query"]), "exact-queries")
-    exact = materialize(scan(chosen, index.items, max(k, CALIBRATION_NEIGHBOURS)), "exact-hits")
-    depth = _depth_for(index, sample, exact, k, recall, tolerance)
+    chosen = materialize(_sample(queries).union(popular).dropDuplicates(["query"]), "exact-queries")
+    exact, routes, members = side_by_side(
+        queries.sparkSession,
+        lambda: materialize(scan(chosen, index.items, max(k, CALIBRATION_NEIGHBOURS)), "exact-hits"),
+        lambda: index.probes(chosen, None),
+        index.members,
+    )
+    neighbours = _found_at(exact.join(_sample(chosen), "query", "semi"), routes, members)
+    depth = _least_depth(neighbours.toArrow().to_pandas(), k, recall, tolerance)
     log.info("reading the index to depth %d for a recall of %.2f", depth, recall)
 
     others = queries.join(F.broadcast(chosen.select("query")), "query", "anti")
-    candidates = nearest_in_cells(index.probes(others, depth), index.members().where(F.col("depth") <= depth), k)
+    candidates = nearest_in_cells(index.probes(others, depth), members.where(F.col("depth") <= depth), k)
     hits = materialize(rank_hits(candidates.unionByName(exact.drop("hit_rank")), k), "hits")
+    # Queries that met fewer than k items at that depth are answered by a scan.
     short = others.join(hits.where(F.col("hit_rank") == k), "query", "anti")
+    short = materialize(short.join(index.items.select("space").distinct(), "space", "semi"), "short-queries")
     if short.isEmpty():
         return hits
-    return materialize(hits.join(short, "query", "anti").unionByName(scan(short, index.items, k)), "hits")
+    return hits.join(short, "query", "anti").unionByName(materialize(scan(short, index.items, k), "hits"))
 
 
-def _depth_for(
-    index: CellIndex | SlotIndex, sample: DataFrame, exact: DataFrame, k: int, recall: float, tolerance: float
-) -> int:
-    """The least depth at which the index gives the sample's queries a share ``recall`` of good hits."""
-    routes = index.probes(sample, None).select(*CELL, "query", F.col("depth").alias("route_depth"))
-    neighbours = (
-        index.members()
-        .join(F.broadcast(exact), "item")
-        .join(routes, [*CELL, "query"])
+def _sample(queries: DataFrame) -> DataFrame:
+    """The same random queries every time: their keys are digests, so the lowest ones will do."""
+    return queries.orderBy("query").limit(CALIBRATION_QUERIES)
+
+
+def _found_at(hits: DataFrame, routes: DataFrame, members: DataFrame) -> DataFrame:
+    """For the sample's exact hits: ``query``, ``distance``, and the ``depth`` at which the index has them, if any."""
+    depths = (
+        members.join(F.broadcast(hits), "item")
+        .join(routes.select(*CELL, "query", F.col("depth").alias("route_depth")), [*CELL, "query"])
         .groupBy("query", "hit_rank")
         .agg(F.min(F.greatest("depth", "route_depth")).alias("depth"))
-        .join(exact.join(sample, "query", "semi"), ["query", "hit_rank"], "right")
     )
+    return hits.join(depths, ["query", "hit_rank"], "left").select("query", "distance", "depth")
+
+
+def _least_depth(neighbours: pd.DataFrame, k: int, recall: float, tolerance: float) -> int:
+    """The least depth at which the index gives the sample's queries a share ``recall`` of good hits."""
     needed = []
-    for _, found in neighbours.select("query", "distance", "depth").toArrow().to_pandas().groupby("query"):
+    for _, found in neighbours.groupby("query"):
         for rank, distance in enumerate(sorted(found["distance"])[:k]):
             good = np.sort(found["depth"][found["distance"] <= tolerance * distance].dropna())
             needed += list(good[rank : rank + 1])

@@ -23,6 +23,7 @@ TILE_VALUES = 2**24
 QUERY_OVERHEAD = 2000
 # Cells are also cut to keep all cores busy, but not into less work than this.
 MIN_TILE_WORK = 2**23
+# A task gets about this much work, a few seconds' worth.
 TASK_WORK = 2**29
 MAX_TASKS = 200_000
 MAX_PLANNED_CELLS = 100_000
@@ -70,6 +71,7 @@ class _Tiling:
 
     @classmethod
     def measure(cls, probes: DataFrame, members: DataFrame) -> "_Tiling":
+        """Count both sides of every cell, and plan the tiles from these counts."""
         spark = probes.sparkSession
         largest = _cell_sizes(probes, members).orderBy(F.desc("parts"), *CELL).limit(MAX_PLANNED_CELLS)
         cells = largest.toArrow().to_pandas()

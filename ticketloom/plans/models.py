@@ -75,7 +75,8 @@ def saved_model_request_scoring(spark: SparkSession, data_dir: str, out_dir: str
     path = f"{output_folder(spark, out_dir)}/{MODEL_FOLDER}"
     PriorityModel.fit(_inputs(spark, data_dir).where(is_training())).save(spark, path)
     requests = complete_requests(read_feed(spark, data_dir, "triage_requests")).drop(LABEL)
-    return PriorityModel.load(spark, path).score(requests).select(
+    scores = PriorityModel.load(spark, path).score(requests)
+    return scores.select(
         "request_id",
         F.isnotnull("prediction").alias("scored"),
         "predicted_priority",
@@ -92,7 +93,7 @@ def forest_param_search(
 ) -> DataFrame:
     """Try every tree count with every depth, and save the forest with the best F1.
 
-    Trials are fitted and judged on two parts of the training side, so the held-out side stays fit for a final test.
+    Trials are fitted and scored on two parts of the training side, so the held-out side stays fit for a final test.
     One row per trial, also stored in ``forest_trials``. A tie goes to the smaller forest.
     """
     out_dir = output_folder(spark, out_dir)

@@ -56,15 +56,11 @@ class ResultJoiner:
     ) -> StreamingQuery:
         """Insert or update a row of ``results`` whenever either side arrives. ``runs`` is a static table."""
         keys = self.results.keys
-        scored = scores.where(has_number() & is_number("prediction")).select(
-            *keys, F.struct("scored_at", "score_id", "prediction").alias("score")
-        )
-        answered = calls.where(has_number() & F.isnotnull("answer")).select(
-            *keys,
-            F.struct("called_at", "call_id", "answer", overlap_score("issue", "answer").alias("overlap_score")).alias(
-                "call"
-            ),
-        )
+        # Time and id come first in these structs, so the greatest one is the latest.
+        score = F.struct("scored_at", "score_id", "prediction")
+        call = F.struct("called_at", "call_id", "answer", overlap_score("issue", "answer").alias("overlap_score"))
+        scored = scores.where(has_number() & is_number("prediction")).select(*keys, score.alias("score"))
+        answered = calls.where(has_number() & F.isnotnull("answer")).select(*keys, call.alias("call"))
         newest = (
             scored.unionByName(answered, allowMissingColumns=True)
             .groupBy(*keys)
