@@ -22,6 +22,7 @@ from ticketloom.plans.retrieval_sql import CHANGED_CONTEXTS, REQUEST_HITS, SIMIL
 from ticketloom.plans.tickets_sql import CLEAN_TICKETS
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_table
+from ticketloom.sources.workspace import materialize
 
 
 def vectors(matrix: np.ndarray, sparse: bool) -> pa.Array:
@@ -78,6 +79,22 @@ def test_pruned_searches_are_still_exact(spark, awkward_dir, large_scale):
         assert_matches_sql(result, awkward_dir, sql)
 
 
+@pytest.mark.parametrize("sparse", [False, True])
+def test_pruned_search_is_exact_for_five_neighbours_among_ties_and_outliers(spark, large_scale, sparse):
+    random = np.random.default_rng(0)
+    if sparse:
+        texts = [" ".join(map(str, random.zipf(1.3, random.integers(6)) % 200)) for _ in range(250)]
+        matrix = brute_force.word_vectors(texts, 64)
+    else:
+        matrix = (random.integers(-6, 7, (250, 3)) + 2**16) * np.where(random.random((250, 1)) < 0.02, 2.0**12, 0.25)
+    rows = spark.createDataFrame(pa.table({"id": range(len(matrix)), "vector": vectors(matrix, sparse)}))
+    queries = rows.where("id >= 150").selectExpr("'' AS space", "id AS query", "vector")
+    items = neighbours.searchable(rows.where("id < 150").selectExpr("'' AS space", "struct(id) AS item", "vector"), 5)
+    hits = neighbours.nearest(materialize(queries, "queries"), items, 5).select("query", "item.id", "distance")
+    expected = [(at, *hit) for at in range(150, 250) for hit in brute_force.nearest(matrix[at], matrix[:150], 5)]
+    assert_rows(hits, expected)
+
+
 def test_cell_bounds_skip_most_cells_of_clustered_vectors(spark, data_dir, monkeypatch):
     compared = []
 
