@@ -6,20 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from ticketloom.sources.tables import small_table
+from ticketloom.sources.tables import literal_table
 
 BROADCAST_BYTES = 32 * 2**20
 # A key with more rows than this is split into parts of about this size, or into MAX_PARTS larger ones.
 ROWS_PER_PART = 5_000
 MAX_PARTS = 100_000
-# Keys beyond this many hold under 1/10,000 of the rows each, and are joined unsplit.
-MAX_SPLIT_KEYS = 10_000
+# Keys are hashed to this many slots, and a slot is split as far as its hottest key needs. So the list of splits
+# has a fixed bound, however many keys are hot.
+KEY_SLOTS = 2**20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether ``table`` is small enough to send to every executor. This scans it."""
+def measured_bytes(table: DataFrame) -> int:
+    """Roughly the memory that ``table`` would take as a broadcast. This scans it."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(32L + {row_bytes}), 0)").first()[0] <= BROADCAST_BYTES
+    return table.selectExpr(f"coalesce(sum(32L + {row_bytes}), 0)").first()[0]
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether ``table`` is small enough to send to every executor."""
+    return measured_bytes(table) <= BROADCAST_BYTES
 
 
 def lookup(
@@ -32,25 +38,30 @@ def lookup(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
+    size: str | None = None,
 ) -> DataFrame:
     """A left or inner join in which the rows of a hot key, null included, are split by ``spread_by``.
 
     Only the table rows of hot keys are repeated, once per part. Finding those keys takes one more pass over the
-    key columns of ``rows``, which runs at once.
+    key columns of ``rows``, which runs at once, unless the table's column ``size`` already counts each key's rows.
     """
-    digest = F.xxhash64(*keys)
-    needed = F.least(F.ceil(F.count("*") / ROWS_PER_PART), F.lit(MAX_PARTS))
-    sizes = rows.groupBy(digest.alias("_digest")).agg(needed.alias("_parts"))
-    hot = sizes.where("_parts > 1").orderBy(F.desc("_parts")).take(MAX_SPLIT_KEYS)
+    slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).alias("_slot")
+    sizes = table.withColumn("_size", F.col(size)) if size else rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    needed = F.least(F.ceil(F.max("_size") / ROWS_PER_PART), F.lit(MAX_PARTS))
+    hot = sizes.where(F.col("_size") > ROWS_PER_PART).groupBy(slot).agg(needed).collect()
     if not hot:
         return rows.join(table, list(keys), how)
-    hot_keys = F.broadcast(small_table(rows.sparkSession, hot, {"_digest": "bigint", "_parts": "bigint"}))
+    hot_slots = F.broadcast(literal_table(rows.sparkSession, hot, {"_slot": "bigint", "_parts": "bigint"}))
     parts = F.coalesce("_parts", F.lit(1))
 
     def with_part(side: DataFrame, part: Column) -> DataFrame:
-        marked = side.withColumn("_digest", digest).join(hot_keys, "_digest", "left")
-        return marked.withColumn("_part", part).drop("_digest", "_parts")
+        marked = side.select("*", slot).join(hot_slots, "_slot", "left")
+        return marked.withColumn("_part", part).drop("_slot", "_parts")
 
     split = with_part(rows, F.pmod(F.xxhash64(spread_by), parts))
     repeated = with_part(table, F.explode(F.sequence(F.lit(0), parts - 1)))
@@ -63,7 +74,9 @@ def _bytes(value: str, kind: DataType) -> str:
         content = " + ".join(_bytes(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
         content = f"8L * array_size({value})"
-    elif isinstance(kind, (ArrayType, BinaryType, StringType)):
+    elif isinstance(kind, ArrayType):
+        content = f"12L * array_size({value}) + octet_length(string({value}))"
+    elif isinstance(kind, (BinaryType, StringType)):
         content = f"octet_length(string({value}))"
     else:
         return "8"

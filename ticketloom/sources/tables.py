@@ -1,13 +1,19 @@
 """The input tables of a data folder, where table ``name`` is the Parquet file or folder ``name.parquet``."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from ticketloom.schemas import FEED_IDS, TABLE_TYPES, conform, ddl
+from ticketloom.sources.workspace import hadoop_location
+
+SPLIT_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -30,8 +36,9 @@ def spread(scan: DataFrame) -> DataFrame:
 
     A scan with a file per core, or with more than one split per core, is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    is_small = 0 < len(paths) < cores and sum(_file_size(spark, path) for path in paths) <= cores * SPLIT_BYTES
     return scan.repartition(cores) if is_small else scan
 
 
@@ -40,3 +47,15 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[st
     schema = StructType.fromDDL(ddl(types))
     records = [dict(zip(types, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], types: Mapping[str, str]) -> DataFrame:
+    """A bounded list of rows of JSON values as one SQL literal, for plans that must run in the JVM alone."""
+    records = json.dumps([dict(zip(types, row, strict=True)) for row in rows])
+    schema = ArrayType(StructType.fromDDL(ddl(types)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), schema)))
+
+
+def _file_size(spark: SparkSession, uri: str) -> int:
+    files, path = hadoop_location(spark, unquote(uri))
+    return files.getFileStatus(path).getLen()

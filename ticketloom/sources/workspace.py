@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,6 +32,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/ticketloom-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def intermediate_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that the enclosing ``discarding_intermediates`` block, if there is one, will remove."""
+    path = new_folder(spark, purpose)
+    if (written := _written.get()) is not None:
+        written.append(path)
+    return path
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """The folder that the caller chose for a job's tables, or else a new one."""
     return out_dir or new_folder(spark, "output")
@@ -49,10 +57,8 @@ def materialize(rows: DataFrame, purpose: str, rows_per_file: int = 0, reader: S
 
     This cuts the lineage: neither a second use nor a lost executor computes the rows again.
     """
-    path = new_folder(rows.sparkSession, purpose)
+    path = intermediate_folder(rows.sparkSession, purpose)
     rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-    if (written := _written.get()) is not None:
-        written.append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -71,3 +77,12 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
         for path in written:
             files, folder = hadoop_location(spark, path)
             files.delete(folder, True)
+
+
+def keeping_only_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``compute`` returns as one intermediate table, and remove those that it made on the way."""
+    path = intermediate_folder(spark, purpose)
+    with discarding_intermediates(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
