@@ -1,6 +1,6 @@
 """Ready-made corpus jobs. Each applies one operator to a whole table of a data folder and reports per document."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.llm.decontamination import contamination
@@ -10,8 +10,12 @@ from ticketloom.llm.language import LanguageTagger
 from ticketloom.llm.near_dedup import near_duplicates
 from ticketloom.llm.near_links import Similarity
 from ticketloom.llm.packing import pack_documents
+from ticketloom.llm.pii import find_pii
+from ticketloom.llm.pii_candidates import STRICT_KINDS
+from ticketloom.llm.secret_scan import PLAIN_KINDS, find_secrets
 from ticketloom.llm.token_counts import count_tokens
 from ticketloom.llm.tokenizing import tokenizer_path
+from ticketloom.llm.toxicity import ToxicityModel
 from ticketloom.sources.tables import table_path
 
 NEAR_COPIES = Similarity(shingle_words=4, percent=80)
@@ -65,3 +69,46 @@ def document_token_counts(
     """Count every document's bytes and tokens, and flag those of over 512 tokens."""
     counts = count_tokens(read(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir), cache_dir)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score all documents."""
+    docs, held_out = read(spark, data_dir, "documents"), fold(5) == 0
+    scores = ToxicityModel.fit(docs, read(spark, data_dir, "labels").where(~held_out)).score(docs)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document has secrets, without repeating any of them."""
+    docs = read(spark, data_dir, "documents")
+    return span_report(docs, find_secrets(docs), PLAIN_KINDS)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document has personal data, without repeating any of it."""
+    docs = read(spark, data_dir, "documents")
+    return span_report(docs, find_pii(docs), STRICT_KINDS)
+
+
+def span_report(docs: DataFrame, spans: DataFrame, base_kinds: list[str]) -> DataFrame:
+    """Per document: a count ``n_<kind>`` and a digest of the spans of ``base_kinds``, and all ``spans`` as text.
+
+    Spans are written ``kind:start:end`` and ordered by start, then as in ``base_kinds``, with other kinds last.
+    """
+    rank = F.coalesce(F.nullif(F.array_position(F.lit(base_kinds), F.col("kind")), F.lit(0)), F.lit(len(base_kinds) + 1))
+    entry = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("text"))
+
+    def listing(wanted: Column) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.when(wanted, entry)))["text"], ",")
+
+    ids = docs.select(F.col("doc_id").cast("long")).dropna().distinct()
+    return (
+        ids.join(spans, "doc_id", "left")
+        .groupBy("doc_id")
+        .agg(
+            *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in base_kinds),
+            F.sha2(listing(F.col("kind").isin(base_kinds)), 256).alias("base_sha256"),
+            listing(F.isnotnull("kind")).alias("spans"),
+        )
+    )
