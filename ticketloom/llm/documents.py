@@ -37,7 +37,8 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """All columns of the documents whose ``doc_id`` is not in ``dropped``."""
-    return one_row_per_id(docs).join(dropped.select("doc_id"), "doc_id", "anti").to(docs.schema)
+    rows, ids = one_row_per_id(docs), dropped.select(F.col("doc_id").alias("dropped_id"))
+    return rows.join(ids, rows["doc_id"] == ids["dropped_id"], "anti")
 
 
 def ascii_lower(text: Column) -> Column:
