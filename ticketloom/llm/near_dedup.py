@@ -12,7 +12,7 @@ from xxhash import xxh3_128_digest
 from ticketloom.llm.documents import short_batches, texts, without
 from ticketloom.llm.hyperminhash import REGISTER_BYTES, shingle_hashes
 from ticketloom.llm.near_links import Similarity, screened, verified_components
-from ticketloom.operators.joins import salted_join
+from ticketloom.operators.joins import lookup, salted_join
 from ticketloom.sources.workspace import keeping_only_result, materialize
 
 SKETCH_SCHEMA = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "sketch": pa.binary()})
@@ -48,7 +48,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     sets = _sketched(rows.join(materialize(wanted, "candidates"), "doc_id", "semi"), similarity, with_shingles=True)
     sets = materialize(sets.drop("digest"), "shingle-sets")
     if not crowd.isEmpty():
-        likely = likely.union(_prefix_groups(sets.join(crowd, "doc_id", "semi"), similarity.percent)).distinct()
+        crowded_sets = lookup(sets, crowd, ["doc_id"], "doc_id", "inner")
+        likely = likely.union(_prefix_groups(crowded_sets, similarity.percent)).distinct()
     roots = verified_components(likely, sets, similarity).withColumnRenamed("node", "doc_id")
 
     named = distinct.join(roots, "doc_id", "left").select("digest", "copies", F.coalesce("root", "doc_id").alias("root"))
@@ -89,6 +90,7 @@ def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """``group, doc_id`` for the documents that share a band. The group is null for a crowded bucket.
 
     Buckets with the same smallest member become one group, so two near copies meet once rather than once per band.
+    A group is left out if all its members are also in crowded buckets, because the prefix filter finds their links.
     """
     width = REGISTER_BYTES * similarity.band_registers
     band_starts = [1 + width * band for band in range(similarity.sketcher.buckets // similarity.band_registers)]
@@ -97,7 +99,11 @@ def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).where("size > 1")
     members = salted_join(bands, materialize(shared, "shared-bands"), ["band"], "doc_id", "inner", size="size")
     group = F.when(F.col("size") <= similarity.crowded_bucket, F.col("leader"))
-    return members.select(group.alias("group"), "doc_id").distinct()
+    by_doc = members.groupBy("doc_id").agg(F.collect_set(group).alias("groups"), F.bool_or(F.isnull(group)).alias("crowded"))
+    by_doc = materialize(by_doc, "memberships")
+    small = by_doc.select(F.explode("groups").alias("group"), "doc_id", "crowded")
+    small = small.withColumn("is_covered", F.bool_and("crowded").over(Window.partitionBy("group"))).where("NOT is_covered")
+    return small.select("group", "doc_id").union(by_doc.where("crowded").select(F.lit(None), "doc_id"))
 
 
 def _prefix_groups(sets: DataFrame, percent: int) -> DataFrame:

@@ -15,11 +15,13 @@ from ticketloom.concurrency import task_count
 from ticketloom.llm.arrays import ranges, starts_of
 from ticketloom.llm.components import components
 from ticketloom.llm.hyperminhash import HyperMinHash
-from ticketloom.operators.joins import salted_join
+from ticketloom.operators.joins import lookup, salted_join
 from ticketloom.sources.workspace import materialize
 
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 MARGIN = 6
+# A side of a tile is this many blocks, so that fewer copies of the members are needed.
+BLOCKS_PER_TILE_SIDE = 8
 
 
 @dataclass(frozen=True)
@@ -35,18 +37,19 @@ class Similarity:
     sketcher: HyperMinHash = HyperMinHash()
     band_registers: int = 5
     crowded_bucket: int = 128
-    block_documents: int = 512
-    block_shingles: int = 500_000
+    block_documents: int = 64
+    block_shingles: int = 125_000
 
-    def blocks(self, condition: Column) -> Column:
-        """An aggregate: how many blocks the documents that meet ``condition`` fill."""
-        shingles = F.sum(F.when(condition, F.col("n_shingles")).otherwise(0))
-        return F.ceil(F.greatest(F.count_if(condition) / self.block_documents, shingles / self.block_shingles))
+    def parts(self, condition: Column, blocks: int = 1) -> Column:
+        """An aggregate: how many parts of that many ``blocks`` the documents that meet ``condition`` fill."""
+        documents, shingles = F.count_if(condition), F.sum(F.when(condition, F.col("n_shingles")).otherwise(0))
+        needed = F.greatest(documents / self.block_documents, shingles / self.block_shingles) / blocks
+        return F.least(F.ceil(needed), documents)
 
 
 def screened(groups: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split groups of bounded size into the smaller ones whose members are linked by their estimates."""
-    members = _with_leaders(groups, "group").join(sketches.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    """Split stored groups of bounded size, which list their leaders, into those that the estimates hold together."""
+    members = lookup(sketches.select("doc_id", "n_shingles", "sketch"), groups, ["doc_id"], "doc_id", "inner")
     forest = _forests(members.withColumns({"component": F.col("doc_id"), "probes": F.lit(True)}), ["group"], similarity)
     return forest.select(F.col("root").alias("group"), F.col("node").alias("doc_id")).distinct()
 
@@ -58,16 +61,21 @@ def verified_components(groups: DataFrame, sets: DataFrame, similarity: Similari
     linear time. Only the members that are still outside their leader's component then meet the other blocks.
     """
     groups = materialize(groups.join(sets.select("doc_id", "n_shingles"), "doc_id"), "groups")
-    sizes = groups.groupBy("group").agg(F.count("*").alias("size"), similarity.blocks(F.lit(True)).alias("blocks"))
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size"), similarity.parts(F.lit(True)).alias("blocks"))
     sizes = materialize(sizes, "group-sizes")
-    blocked = salted_join(groups, sizes, ["group"], "doc_id", "inner", size="size").withColumn("block", _block("blocks"))
-    members = _with_leaders(blocked, "group", "block").join(sets, "doc_id")
-    members = members.withColumns({"component": F.col("doc_id"), "probes": F.lit(True)})
+    members = (
+        salted_join(groups, sizes, ["group"], "doc_id", "inner", size="size")
+        .select("group", _block("blocks").alias("block"), F.explode(F.array("group", "doc_id")).alias("doc_id"))
+        .distinct()
+        .join(sets, "doc_id")
+        .withColumns({"component": F.col("doc_id"), "probes": F.lit(True)})
+    )
     roots = components(_forests(members, ["group", "block"], similarity))
     if sizes.where("blocks > 1").isEmpty():
         return roots
 
-    tiles = _straggler_tiles(groups, sizes.where("blocks > 1"), roots, similarity).join(sets, "doc_id")
+    places = materialize(_straggler_tiles(groups, sizes.where("blocks > 1").drop("blocks"), roots, similarity), "tiles")
+    tiles = lookup(sets, places, ["doc_id"], "doc_id", "inner")
     late = materialize(_forests(tiles, ["group", "block", "probe_block"], similarity), "late-links")
     return roots if late.isEmpty() else components(roots.unionByName(late))
 
@@ -83,12 +91,16 @@ def _straggler_tiles(groups: DataFrame, sizes: DataFrame, roots: DataFrame, simi
     members = members.join(component("doc_id", "component"), "doc_id", "left")
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
     members = materialize(members.withColumn("strays", F.col("component") != F.coalesce("home", "group")), "members")
-    strays = members.groupBy("group", "size").agg(similarity.blocks(F.col("strays")).alias("probe_blocks"))
+    strays = members.groupBy("group", "size").agg(
+        similarity.parts(F.lit(True), BLOCKS_PER_TILE_SIDE).alias("blocks"),
+        similarity.parts(F.col("strays"), BLOCKS_PER_TILE_SIDE).alias("probe_blocks"),
+    )
     members = salted_join(members.drop("size"), strays.where("probe_blocks > 0"), ["group"], "doc_id", "inner", "size")
 
     def side(rows: DataFrame, probes: bool, own: str, other: str) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other)
-        return rows.select("group", "doc_id", "component", F.lit(probes).alias("probes"), _block(f"{own}s").alias(own), every)
+        placed = rows.select("group", "doc_id", "component", _block(f"{own}s").alias(own), every)
+        return placed.withColumn("probes", F.lit(probes))
 
     probing = side(members.where("strays"), True, "probe_block", "block")
     return probing.unionByName(side(members, False, "block", "probe_block"))
@@ -98,10 +110,6 @@ def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", F.lit("block")), F.col(count))
 
 
-def _with_leaders(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.select(*keys, F.explode(F.array("group", "doc_id")).alias("doc_id")).distinct()
-
-
 def _forests(members: DataFrame, keys: list[str], similarity: Similarity) -> DataFrame:
     def link(block: pa.Table) -> pa.Table:
         return spanning_forest(block, similarity)
