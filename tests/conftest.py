@@ -28,17 +28,31 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def given_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The given tables, large enough to train on."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest given tables, with rows added that sit on the edge of every rule."""
     folder = str(tmp_path_factory.mktemp("awkward"))
-    given = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    given = given_folder("sf0.001")
     for name in TABLE_TYPES:
         write_table(folder, name, read_rows(given, name) + AWKWARD_ROWS.get(name, []))
     return folder
+
+
+@pytest.fixture
+def unassisted_joins(spark: SparkSession) -> Iterator[None]:
+    """Let Spark broadcast nothing by its own estimate, as if every table were large."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -4,8 +4,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, shuffled_rows
 from ticketloom.concurrency import side_by_side
+from ticketloom.sources import commits
 from ticketloom.sources.store import KeyedTable, Table
 from ticketloom.sources.tables import small_table
 from ticketloom.sources.workspace import discarding_intermediates, materialize, shared_root
@@ -54,6 +55,29 @@ def test_upserts_replace_whole_keys_across_compaction(spark, rows, tmp_path, mon
     assert len(table.log.live()) == live_commits
 
 
+def test_pending_changes_never_make_the_base_shuffle(spark, rows, tmp_path, unassisted_joins):
+    table = KeyedTable(spark, str(tmp_path), ["key"])
+    for version, size in enumerate((20_000, 1000, 1000)):
+        table.upsert(spark.range(size).selectExpr("string(id) AS key", f"{version} AS value"))
+    found = table.matching(rows(("7", 0), ("7000", 0)))
+    assert shuffled_rows(found) < 50 and shuffled_rows(table.read()) < 10_000
+    assert_rows(found, [("7", 2), ("7000", 0)])
+
+
+def test_old_appends_are_merged_and_their_markers_are_not_listed(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "MAX_CHANGES", 3)
+    monkeypatch.setattr(commits, "PAGE_COMMITS", 2)
+    table, listed = Table(spark, str(tmp_path), partition_by=["key"]), []
+    for value in range(10):
+        table.append(rows(("a", value)))
+        table.compact()
+    assert_rows(table.read(), [("a", value) for value in range(10)])
+    page = table.log._page
+    monkeypatch.setattr(table.log, "_page", lambda number: listed.append(number) or page(number))
+    assert [(commit.since, commit.number) for commit in table.log.live()] == [(1, 9), (10, 10)]
+    assert listed == [5, 4, 0]
+
+
 def test_writes_that_overlap_in_time_are_all_kept(spark, rows, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.upsert(rows(("a", 1), ("b", 1)))
@@ -90,7 +114,8 @@ def test_block_discards_only_the_intermediates_made_inside_it(spark, rows, tmp_p
     assert_rows(stored.union(before), [("a", 1)] * 2)
 
 
-def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -17,10 +17,20 @@ MAX_PARTS = 100_000
 KEY_SLOTS = 2**20
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """Roughly the memory that ``table`` would take as a broadcast. This scans it."""
+def total_bytes(table: DataFrame) -> Column:
+    """An aggregate: roughly the memory that rows of ``table`` would take as a broadcast."""
     row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(32L + {row_bytes}), 0)").first()[0]
+    return F.expr(f"coalesce(sum(32L + {row_bytes}), 0)")
+
+
+def is_small(table: DataFrame) -> Column:
+    """An aggregate: whether rows of ``table`` are few enough to send to every executor."""
+    return total_bytes(table) <= BROADCAST_BYTES
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The ``total_bytes`` of a whole table. This scans it."""
+    return table.agg(total_bytes(table)).first()[0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -28,6 +38,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measured_bytes(table) <= BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table``, marked for broadcast if it is measured to fit."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:

@@ -8,7 +8,7 @@ is renamed or deleted; ``CommitLog.superseded`` tells a retention job what it ma
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import UTC, datetime
 from typing import Literal, NamedTuple
 
@@ -17,7 +17,10 @@ from pyspark.sql import SparkSession
 from ticketloom.sources.workspace import hadoop_location
 
 COMMIT_COLUMN = "commit"
-MARKER = re.compile(r"/_commits/(\d+)-(\d+)-(\w+)-(\w*)")
+# Markers are kept in pages of this many numbers, so that a reader lists only the pages that hold live commits.
+PAGE_COMMITS = 256
+PAGE = re.compile(r"/_commits/(\d+)")
+MARKER = re.compile(r"/_commits/\d+/(\d+)-(\d+)-(\w+)-(\w*)")
 
 
 class Commit(NamedTuple):
@@ -40,22 +43,26 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        markers = self._hadoop_path(f"{self.path}/_commits")
-        if not self._files.exists(markers):
-            return []
-        # A stream makes thousands of commits, so the listing leaves the JVM as one text, not entry by entry.
-        found = MARKER.findall(self._array_text(self._files.listStatus(markers)))
-        commits = (Commit(int(number), int(since), name, tag) for number, since, name, tag in found)
-        return sorted(commits, key=lambda commit: (commit.number, -commit.since, commit.name))
+        return list(self.newest_first())[::-1]
+
+    def newest_first(self) -> Iterator[Commit]:
+        """The commits, listed only as far as they are asked for."""
+        for page in self._pages():
+            yield from self._page(page)
+
+    def head(self) -> Commit | None:
+        """The latest commit, if there is any."""
+        return next(self.newest_first(), None)
 
     def live(self) -> list[Commit]:
         """The commits that make up the current contents, oldest first. Raises if there are none."""
         live, replaced = [], range(0)
-        for commit in reversed(self.commits()):
-            if commit.number not in replaced:
-                live.append(commit)
-                if commit.since < commit.number:
-                    replaced = range(commit.since, commit.number + 1)
+        for page in self._pages():
+            for commit in () if page * PAGE_COMMITS in replaced else self._page(page):
+                if commit.number not in replaced:
+                    live.append(commit)
+                    if commit.since < commit.number:
+                        replaced = range(commit.since, commit.number + 1)
         if not live:
             raise FileNotFoundError(f"nothing has been saved at {self.path}")
         return live[::-1]
@@ -87,12 +94,12 @@ class CommitLog:
         folder = f"{self.path}/{COMMIT_COLUMN}={name}"
         write(folder)
         self._create(f"{folder}/_notes.json", json.dumps(notes).encode())
-        number = since = max((commit.number for commit in self.commits()), default=0) + 1
+        number = since = head.number + 1 if (head := self.head()) else 1
         if replaces == "all":
             since = 0
         elif replaces:
             number, since = replaces[-1].number, replaces[0].since
-        self._create(f"{self.path}/_commits/{number:010d}-{since}-{name}-{tag}", b"")
+        self._create(f"{self.path}/_commits/{number // PAGE_COMMITS}/{number:010d}-{since}-{name}-{tag}", b"")
 
     def notes(self, commit: Commit) -> dict:
         """The notes that were published with a commit."""
@@ -102,6 +109,19 @@ class CommitLog:
         finally:
             stream.close()
 
+    def _pages(self) -> list[int]:
+        return sorted(map(int, PAGE.findall(self._listing("_commits"))), reverse=True)
+
+    def _page(self, page: int) -> list[Commit]:
+        found = MARKER.findall(self._listing(f"_commits/{page}"))
+        commits = (Commit(int(number), int(since), name, tag) for number, since, name, tag in found)
+        return sorted(commits, key=lambda commit: (commit.number, -commit.since, commit.name), reverse=True)
+
+    def _listing(self, name: str) -> str:
+        """A folder's entries as one text, which leaves the JVM far faster than entry by entry."""
+        folder = self._hadoop_path(f"{self.path}/{name}")
+        return self._array_text(self._files.listStatus(folder)) if self._files.exists(folder) else ""
+
     def _create(self, path: str, content: bytes) -> None:
         stream = self._files.create(self._hadoop_path(path), False)
         try:

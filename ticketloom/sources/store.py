@@ -1,13 +1,15 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat."""
 
 from collections.abc import Sequence
+from itertools import islice
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.sources.commits import COMMIT_COLUMN, Commit, CommitLog
+from ticketloom.operators.joins import broadcast_if_small
+from ticketloom.sources.commits import COMMIT_COLUMN, PAGE_COMMITS, Commit, CommitLog
 
 
 class Table:
@@ -17,6 +19,8 @@ class Table:
     the table, such as the encoder of its vectors, and are stored with every write.
     """
 
+    MAX_CHANGES = 16
+
     def __init__(
         self,
         spark: SparkSession,
@@ -33,7 +37,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.log.commits())
+        return self.log.head() is not None
 
     def stored_properties(self) -> dict:
         """The properties of the latest write."""
@@ -41,7 +45,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._scan(self.log.live()).drop(COMMIT_COLUMN)
+        return self._merged(self.log.live())
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's only contents, and return them as read back."""
@@ -49,10 +53,23 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add ``rows``, unless an earlier append had the same non-empty ``tag``."""
-        if not tag or all(commit.tag != tag for commit in self.log.commits()):
+        """Add ``rows``, unless one of the last ``PAGE_COMMITS`` writes had the same non-empty ``tag``."""
+        if not tag or all(commit.tag != tag for commit in islice(self.log.newest_first(), PAGE_COMMITS)):
             self._write(rows, replaces=(), tag=tag)
 
+    def compact(self) -> None:
+        """Merge the latest appends once ``MAX_CHANGES`` of them stand for equally many writes.
+
+        The folders to read, and the times that a row is rewritten, thus grow with the logarithm of the table's age.
+        """
+        while len(latest := self.log.live()[-self.MAX_CHANGES :]) == self.MAX_CHANGES:
+            if latest[0].number - latest[0].since > latest[-1].number - latest[-1].since:
+                break
+            self._write(self._merged(latest), replaces=latest)
+
+    def _merged(self, commits: Sequence[Commit]) -> DataFrame:
+        return self._scan(commits).drop(COMMIT_COLUMN)
+
     def _write(self, rows: DataFrame, replaces: Sequence[Commit] | Literal["all"], tag: str = "") -> None:
         rows = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
         writer = rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
@@ -73,7 +90,6 @@ class KeyedTable(Table):
     base is rewritten only when they have grown to ``REWRITE_SHARE`` of its size.
     """
 
-    MAX_CHANGES = 16
     REWRITE_SHARE = 0.25
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options):
@@ -87,9 +103,9 @@ class KeyedTable(Table):
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the keys that ``rows`` has.
 
-        An outer join to ``read`` would shuffle the whole table. This only scans it, if the keys are few.
+        Each write is filtered before they are laid over each other, so for few keys the table is only scanned.
         """
-        return self.read().join(rows.select(*self.keys).distinct(), self.keys, "semi")
+        return self._merged(self.log.live(), broadcast_if_small(rows.select(*self.keys).distinct()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the keys of ``rows`` that are new, and replace all rows of those that are known."""
@@ -99,20 +115,23 @@ class KeyedTable(Table):
             return
         is_small = sum(map(self.log.size, changes)) < self.REWRITE_SHARE * self.log.size(base)
         if is_small and changes[0].since > base.number:
-            self._write(self._newest(changes), replaces=changes)
+            self._write(self._merged(changes), replaces=changes)
         else:
             self._write(self._overlay(base, *changes), replaces=[base, *changes])
 
     def _overlay(self, base: Commit, *changes: Commit) -> DataFrame:
-        rows = self._newest([base])
+        rows = self._merged([base])
         if not changes:
             return rows
-        untouched = rows.join(self._scan(changes).select(*self.keys), self.keys, "anti")
-        return untouched.unionByName(self._newest(changes)).select(*rows.columns)
+        changed = broadcast_if_small(self._scan(changes).select(*self.keys).distinct())
+        untouched = rows.join(changed, self.keys, "anti")
+        return untouched.unionByName(self._merged(changes)).select(*rows.columns)
 
-    def _newest(self, commits: Sequence[Commit]) -> DataFrame:
+    def _merged(self, commits: Sequence[Commit], keys: DataFrame | None = None) -> DataFrame:
         rows = self._scan(commits)
         columns = [name for name in rows.columns if name != COMMIT_COLUMN]
+        if keys is not None:
+            rows = rows.join(keys, self.keys, "semi")
         if len(commits) > 1:
             order = F.array_position(F.lit([commit.name for commit in commits]), F.col(COMMIT_COLUMN))
             rows = rows.withColumn(COMMIT_COLUMN, order)

@@ -1,10 +1,12 @@
 """Working folders on the storage that the whole cluster shares."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, wraps
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,14 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketloom-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="ticketloom-")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -79,6 +85,17 @@ def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
             files.delete(folder, True)
 
 
+def leaves_no_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job that takes a session first and returns a stored table, which needs none of its intermediates."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with discarding_intermediates(spark):
+            return job(spark, *arguments, **options)
+
+    return tidy_job
+
+
 def keeping_only_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Store what ``compute`` returns as one intermediate table, and remove those that it made on the way."""
     path = intermediate_folder(spark, purpose)

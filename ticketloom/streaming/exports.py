@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketloom.operators.joins import broadcast_if_small
 from ticketloom.operators.tickets import TicketStore
 from ticketloom.sources.store import KeyedTable, Table
 from ticketloom.sources.workspace import materialize
@@ -41,13 +42,15 @@ class ExportFollower:
 
     def _subtotals_after(self, changes: DataFrame) -> DataFrame:
         """The new subtotals of the days that the changes touch. A day without tickets has one row of nulls."""
-        stored = self.store.tickets.read() if self.store.tickets.exists() else changes.where(F.lit(False))
-        day = F.to_date("exported_at")
-        touched = changes.unionByName(stored.join(changes, "number", "semi")).select(day.alias("export_day"))
-        days = materialize(touched.distinct(), "export-days")
-        # A plain bound on the time lets the scan skip the older parts of the table.
-        since = F.lit(days.agg(F.min("export_day").cast("string")).first()[0]).cast("timestamp_ntz")
-        current = stored.where(F.col("exported_at") >= since).join(changes, "number", "anti").unionByName(changes)
+        tickets, day, current = self.store.tickets, F.to_date("exported_at"), changes
+        touched = changes.unionByName(tickets.matching(changes)) if tickets.exists() else changes
+        days = materialize(touched.select(day.alias("export_day")).distinct(), "export-days")
+        if tickets.exists():
+            # A plain bound on the time lets the scan skip the older parts of the table. Days are few in any calendar.
+            since = F.lit(days.agg(F.min("export_day").cast("string")).first()[0]).cast("timestamp_ntz")
+            stored = tickets.read().where(F.col("exported_at") >= since)
+            stored = stored.join(F.broadcast(days), day == F.col("export_day"), "semi")
+            current = stored.join(broadcast_if_small(changes.select("number")), "number", "anti").unionByName(changes)
         facts = current.withColumns({"export_day": day, "tickets": F.lit(1), "last_exported_at": F.col("exported_at")})
         return days.join(_add_up(facts, "export_day", *GROUPS), "export_day", "left")
 
