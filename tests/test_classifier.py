@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -7,8 +8,10 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.support.tables import assert_matches_sql, assert_rows, query_duckdb, records, tuples
+from ticketloom.operators import joins
 from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.features import CATEGORY_FEATURES, NUMERIC_FEATURES
+from ticketloom.operators.requests import complete_requests
 from ticketloom.operators.tickets import is_training
 from ticketloom.plans import models
 from ticketloom.plans.features_sql import PRIORITY_LABELS
@@ -91,6 +94,39 @@ def test_any_number_of_rows_and_category_values_trains(spark, tmp_path, rows):
     assert (scores["train_rows"], scores["test_rows"], scores["accuracy"] is None) == (rows, rows, rows == 0)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 10_000])
+def test_label_that_depends_only_on_rare_categories_is_learned(spark, tmp_path, monkeypatch, broadcast_bytes):
+    """The 1,000 commonest categories are all Low. Of the 400 rarer ones, every second is High."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    priority = "if(id % 1400 >= 1000 AND id % 2 = 0, 'High', 'Low')"
+    tickets = made_tickets(spark, 10 * 1400 + 1000, category="string(id % 1400)", priority=priority)
+    PriorityModel.fit(tickets, SMALL).save(spark, str(tmp_path))
+    model = PriorityModel.load(spark, str(tmp_path))
+    assert model.vocabulary.sizes["category"] == 1400
+    assert model.evaluate(tickets.where("int(category) >= 1000")).first().accuracy == 1
+
+
+def test_over_a_thousand_priorities_are_all_classes(spark):
+    tickets = made_tickets(spark, 2000, priority="if(id < 1100, string(id), 'Low')", impact="string(id < 1100)")
+    model = PriorityModel.fit(tickets, replace(SMALL, num_trees=1, max_depth=1))
+    assert len(model.classes) == 1101
+    assert model.evaluate(tickets.where("priority = 'Low'")).first().accuracy == 1
+
+
+def test_trees_can_be_limited_to_a_sample_of_the_rows(spark):
+    tickets = made_tickets(spark, 3000, priority="string(id % 2)", impact="string(id % 2)")
+    model = PriorityModel.fit(tickets, replace(SMALL, max_train_rows=300))
+    assert model.forest.summary.predictions.count() == pytest.approx(300, rel=0.2)
+    assert model.evaluate(tickets).first().accuracy == 1
+
+
+def test_pressing_requests_get_high_priorities_far_more_often(spark, data_dir, trained):
+    scores = trained[1].score(complete_requests(read_table(spark, data_dir, "triage_requests")))
+    is_high = F.col("predicted_priority").isin("High", "Critical").cast("int")
+    shares = dict(tuples(scores.where("impact = urgency").groupBy("impact").agg(F.avg(is_high))))
+    assert shares["High"] > shares["Low"] + 0.3
+
+
 def test_saved_model_scores_every_request_that_has_text_and_numbers(spark, awkward_dir):
     scores = models.saved_model_request_scoring(spark, awkward_dir)
     scorable = "short_description IS NOT NULL AND affected_customers IS NOT NULL AND NOT isnan(financial_impact)"
@@ -140,8 +176,10 @@ def test_backtest_trains_on_the_past_only(spark, data_dir):
     assert all(month["train_rows"] == len(earlier) and beats_majority(month) for month in months)
 
 
-def test_balanced_model_catches_critical_tickets(spark, data_dir):
-    report = models.priority_balanced_model(spark, data_dir).toPandas().set_index("priority")
+def test_balanced_model_catches_critical_tickets_and_is_saved(spark, data_dir, tmp_path):
+    report = models.priority_balanced_model(spark, data_dir, str(tmp_path)).toPandas().set_index("priority")
+    saved = PriorityModel.load(spark, f"{tmp_path}/{MODEL_FOLDER}")
+    assert saved.settings.balanced and set(saved.classes) == set(report.index)
     assert report["recall"]["Critical"] >= 0.6 and report["recall"].mean() >= 0.55
     assert len(report) == 4 and report["predicted_rows"].sum() == report["test_rows"].sum()
 

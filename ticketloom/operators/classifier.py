@@ -15,17 +15,13 @@ from ticketloom.operators.features import (
     NUMERIC_FEATURES,
     TERM_BUCKETS,
     TEXT_FEATURE,
-    by_frequency,
+    Vocabulary,
     index_column,
-    value_counts,
     with_features,
 )
 from ticketloom.operators.metrics import confusion_counts, overall_metrics
-from ticketloom.operators.ranking import top_rows
 from ticketloom.sources.commits import CommitLog
 
-# A model tells this many values of a column apart. Rarer ones share the index of unseen values.
-MAX_VALUES = 1000
 NUMERIC_BINS = 32
 # MLlib holds about 4 KB per training row, so a partition takes at most about 200 MB.
 ROWS_PER_PARTITION = 50_000
@@ -35,7 +31,10 @@ PARTITION_STEP = 8
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. With ``balanced``, every class has the same total weight."""
+    """How a forest is grown. With ``balanced``, every class has the same total weight.
+
+    With ``max_train_rows``, the trees see only about that many rows, chosen by hash. Indices still come from all.
+    """
 
     num_trees: int = 50
     max_depth: int = 6
@@ -43,11 +42,12 @@ class ForestSettings:
     seed: int = 42
     numeric_features: Sequence[str] = NUMERIC_FEATURES
     balanced: bool = False
+    max_train_rows: int | None = None
 
 
 @dataclass(frozen=True)
 class PriorityModel:
-    """A fitted forest with the class names and category values that it was trained on, in index order.
+    """A fitted forest with the names of its classes, in index order, and the indices of all its category values.
 
     One list of classes both encodes labels and names predictions, so the two cannot disagree. A model that saw
     no training rows has no classes and no forest, and predicts null.
@@ -55,7 +55,7 @@ class PriorityModel:
 
     forest: RandomForestClassificationModel | None
     classes: list[str]
-    categories: dict[str, list[str]]
+    vocabulary: Vocabulary
     train_rows: int
     settings: ForestSettings
 
@@ -68,21 +68,26 @@ class PriorityModel:
         The forest's bootstrap depends on how rows are laid out. They are therefore partitioned and sorted by
         ``row_key`` alone, which gives the same model on any cluster and after any lost executor.
         """
-        counts = _commonest_values(tickets, [LABEL, *CATEGORY_FEATURES])
-        class_rows = counts.pop(LABEL)
-        if len(class_rows) == MAX_VALUES:
-            raise ValueError(f"{LABEL} has {MAX_VALUES} or more different values, too many for class labels")
-        classes, train_rows = list(class_rows), sum(class_rows.values())
-        # MLlib accepts no more categories, the unseen one included, than there are rows.
-        categories = {name: list(values)[: train_rows - 1] for name, values in counts.items()}
+        vocabulary = Vocabulary.fit(tickets, [LABEL, *CATEGORY_FEATURES])
+        # Every node of the forest holds a count per class, so the list of classes is never its largest part.
+        labels = sorted(vocabulary.values(LABEL).collect(), key=lambda entry: entry.position)
+        classes, train_rows = [entry.value for entry in labels], sum(entry.rows for entry in labels)
         if not train_rows:
-            return cls(None, classes, categories, train_rows, settings)
-
-        partitions = PARTITION_STEP * math.ceil(train_rows / ROWS_PER_PARTITION / PARTITION_STEP)
-        ordered = tickets.where(F.isnotnull(LABEL) & _is_scorable(settings)).repartition(partitions, row_key)
-        weights = [train_rows / (len(classes) * rows) if settings.balanced else 1.0 for rows in class_rows.values()]
-        label = _index(LABEL, classes)
-        examples = _featurize(ordered.sortWithinPartitions(row_key), categories, settings).select(
+            return cls(None, classes, vocabulary, train_rows, settings)
+
+        used_rows = min(train_rows, settings.max_train_rows or train_rows)
+        is_used = F.isnotnull(LABEL) & _is_scorable(settings) & (F.pmod(F.xxhash64(row_key), train_rows) < used_rows)
+        partitions = PARTITION_STEP * math.ceil(used_rows / ROWS_PER_PARTITION / PARTITION_STEP)
+        indexed = vocabulary.apply(tickets.where(is_used), CATEGORY_FEATURES)
+        # MLlib accepts no more categories than rows. If every row has a value of its own, the index for unseen values
+        # is left undeclared; the trees still send it down one side.
+        arities = {index_column(name): min(vocabulary.sizes[name] + 1, train_rows) for name in CATEGORY_FEATURES}
+        nominal = (_nominal(F.col(name), name, arity) for name, arity in arities.items())
+        ordered = indexed.repartition(partitions, row_key).sortWithinPartitions(row_key)
+        ordered = ordered.select(LABEL, TEXT_FEATURE, *settings.numeric_features, *nominal)
+        weights = [train_rows / (len(classes) * entry.rows) if settings.balanced else 1.0 for entry in labels]
+        label = _class_index(classes)
+        examples = with_features(ordered, settings.numeric_features).select(
             "features", _nominal(label, "label", len(classes)), F.lit(weights)[label].alias("weight")
         )
         learner = RandomForestClassifier(
@@ -90,11 +95,11 @@ class PriorityModel:
             maxDepth=settings.max_depth,
             featureSubsetStrategy=settings.features_per_node,
             seed=settings.seed,
-            maxBins=max(NUMERIC_BINS, *(len(values) + 1 for values in categories.values())),
+            maxBins=max(NUMERIC_BINS, *arities.values()),
             weightCol="weight",
         )
         try:
-            return cls(learner.fit(examples.persist()), classes, categories, train_rows, settings)
+            return cls(learner.fit(examples.persist()), classes, vocabulary, train_rows, settings)
         finally:
             examples.unpersist()
 
@@ -103,34 +108,41 @@ class PriorityModel:
         """Load the model that was saved last at ``path``. Raises ``FileNotFoundError`` if there is none."""
         log = CommitLog(spark, path)
         commit = log.live()[-1]
-        notes = log.notes(commit)
-        forest = None
+        notes, folder, forest = log.notes(commit), log.folder(commit), None
         if notes["classes"]:
-            forest = RandomForestClassificationModel.read().session(spark).load(log.folder(commit))
-        return cls(
-            forest, notes["classes"], notes["categories"], notes["train_rows"], ForestSettings(**notes["settings"])
-        )
+            forest = RandomForestClassificationModel.read().session(spark).load(f"{folder}/forest")
+        values = spark.read.schema(notes["vocabulary_schema"]).parquet(f"{folder}/vocabulary")
+        vocabulary = Vocabulary(values, notes["sizes"], notes["large"])
+        return cls(forest, notes["classes"], vocabulary, notes["train_rows"], ForestSettings(**notes["settings"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model. It replaces an earlier one only once it is complete, so serving can go on meanwhile."""
         notes = {
             "classes": self.classes,
-            "categories": self.categories,
+            "vocabulary_schema": self.vocabulary.table.schema.simpleString(),
+            "sizes": self.vocabulary.sizes,
+            "large": self.vocabulary.large,
             "train_rows": self.train_rows,
             "settings": asdict(self.settings),
         }
-        write = self.forest.write().session(spark).save if self.forest else lambda folder: None
+
+        def write(folder: str) -> None:
+            self.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+            if self.forest:
+                self.forest.write().session(spark).save(f"{folder}/forest")
+
         CommitLog(spark, path).publish(write, notes, replaces="all")
 
     def score(self, tickets: DataFrame) -> DataFrame:
-        """Add ``probability``, ``prediction`` and ``predicted_priority`` to a table or stream; it needs no label.
+        """Add ``probability``, ``prediction`` and ``predicted_priority`` to tickets, which need no label.
 
         No row is dropped. The three are null where the text is null or a number is null or NaN.
         """
         if self.forest is None:
             scored, probability, prediction = tickets, F.lit(None), F.lit(None)
         else:
-            scored = self.forest.transform(_featurize(tickets, self.categories, self.settings))
+            indexed = self.vocabulary.apply(tickets, CATEGORY_FEATURES)
+            scored = self.forest.transform(with_features(indexed, self.settings.numeric_features))
             probability = F.when(_is_scorable(self.settings), vector_to_array(F.col("probability")))
             prediction = F.array_position("probability", F.array_max("probability")) - 1
         return (
@@ -141,8 +153,7 @@ class PriorityModel:
 
     def with_label(self, tickets: DataFrame) -> DataFrame:
         """Add ``label``, the class index of the true priority, or null if that is no training class."""
-        label = _index(LABEL, self.classes)
-        return tickets.withColumn("label", F.when(label < len(self.classes), label))
+        return tickets.withColumn("label", _class_index(self.classes))
 
     def evaluate(self, tickets: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """Row counts, ``majority_share``, ``accuracy`` and ``f1_score`` on labeled tickets, per group.
@@ -168,23 +179,14 @@ class PriorityModel:
         return [text, *((name, 1, float(share)) for name, share in zip(others, shares[TERM_BUCKETS:], strict=True))]
 
 
-def _commonest_values(tickets: DataFrame, columns: list[str]) -> dict[str, dict[str, int]]:
-    """Per column, its ``MAX_VALUES`` most frequent values in index order, with their numbers of rows."""
-    top = top_rows(value_counts(tickets, columns), ["column_name"], by_frequency(), MAX_VALUES, "rank")
-    counts: dict[str, dict[str, int]] = {name: {} for name in columns}
-    for entry in sorted(top.collect(), key=lambda entry: entry.rank):
-        counts[entry.column_name][entry.value] = entry.rows
-    return counts
-
-
 def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")
 
 
-def _index(name: str, values: list[str]) -> Column:
-    """The position of a column's value in ``values``, or their number if it is null or not among them."""
-    position = F.coalesce(F.array_position(_texts(values), F.col(name)), F.lit(0))
-    return F.pmod(position - 1, F.lit(len(values) + 1)).cast("int")
+def _class_index(classes: list[str]) -> Column:
+    """The position of a ticket's priority in ``classes``, or null."""
+    position = F.array_position(_texts(classes), F.col(LABEL))
+    return F.when(position > 0, position - 1).cast("int")
 
 
 def _nominal(index: Column, name: str, values: int) -> Column:
@@ -192,13 +194,6 @@ def _nominal(index: Column, name: str, values: int) -> Column:
     return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
 
 
-def _featurize(tickets: DataFrame, categories: dict[str, list[str]], settings: ForestSettings) -> DataFrame:
-    indices = (
-        _nominal(_index(name, values), index_column(name), len(values) + 1) for name, values in categories.items()
-    )
-    return with_features(tickets.select("*", *indices), settings.numeric_features)
-
-
 def _is_scorable(settings: ForestSettings) -> Column:
     scorable = F.isnotnull(TEXT_FEATURE)
     for name in settings.numeric_features:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import tokens
-from ticketloom.operators.joins import fits_broadcast, salted_join
+from ticketloom.operators.joins import is_small, salted_join
 from ticketloom.operators.ranking import positions
 from ticketloom.sources.workspace import materialize
 
@@ -60,30 +60,34 @@ class Vocabulary:
     """The index of every training value of some columns.
 
     It stays a table of ``column_name``, ``value``, ``rows`` and ``position``, so unlike a ``StringIndexer`` it
-    works for any number of values.
+    works for any number of values. ``large`` names the columns whose values are too many to broadcast.
     """
 
     table: DataFrame
     sizes: dict[str, int]
+    large: list[str]
 
     @classmethod
     def fit(cls, training_rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Number each column's values from 0."""
         numbered = positions(value_counts(training_rows, columns), ["column_name"], by_frequency(), "position")
         table = materialize(numbered, "vocabulary")
-        return cls(table, dict.fromkeys(columns, 0) | dict(table.groupBy("column_name").count().collect()))
+        measured = table.groupBy("column_name").agg(F.count("*"), is_small(table)).collect()
+        sizes = dict.fromkeys(columns, 0) | {name: size for name, size, _ in measured}
+        return cls(table, sizes, [name for name, _, fits in measured if not fits])
 
-    def apply(self, rows: DataFrame, row_key: str) -> DataFrame:
-        """Add an index column per column. A null or unseen value gets the column's number of known values."""
-        small = fits_broadcast(self.table)
+    def values(self, name: str) -> DataFrame:
+        """``value``, ``rows`` and ``position`` of one column."""
+        return self.table.where(F.col("column_name") == name).drop("column_name")
+
+    def apply(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        """Add an index column for all columns, or the given ones. A null or unseen value gets the next free index."""
+        sizes = {name: self.sizes[name] for name in columns or self.sizes}
         indexed = rows
-        for name in self.sizes:
-            known = self.table.where(F.col("column_name") == name).select(
-                F.col("value").alias(name), F.col("position").alias(index_column(name))
-            )
-            if small:
-                indexed = indexed.join(F.broadcast(known), name, "left")
+        for name in sizes:
+            known = self.values(name).select(F.col("value").alias(name), F.col("position").alias(index_column(name)))
+            if name in self.large:
+                indexed = salted_join(indexed, known, [name], F.struct(*rows.columns))
             else:
-                indices = salted_join(rows.select(row_key, name), known, [name], row_key).drop(name)
-                indexed = indexed.join(indices, row_key)
-        return indexed.fillna({index_column(name): size for name, size in self.sizes.items()})
+                indexed = indexed.join(F.broadcast(known), name, "left")
+        return indexed.fillna({index_column(name): size for name, size in sizes.items()})

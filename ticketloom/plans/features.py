@@ -72,7 +72,7 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Index 0 is a column's most frequent training value. A null or unknown value gets the index after the last.
     """
     vocabulary = Vocabulary.fit(_tickets(spark, data_dir).where(is_training()), CATEGORY_FEATURES)
-    requests = vocabulary.apply(read_feed(spark, data_dir, "triage_requests"), "request_id")
+    requests = vocabulary.apply(read_feed(spark, data_dir, "triage_requests"))
     return requests.select("request_id", *map(index_column, CATEGORY_FEATURES))
 
 
@@ -105,7 +105,7 @@ def ticket_feature_vectors(spark: SparkSession, data_dir: str, out_dir: str | No
     vocabulary = Vocabulary.fit(tickets.where(is_training()), [LABEL, *CATEGORY_FEATURES])
     Table(spark, f"{out_dir}/feature_indices").replace(vocabulary.table)
     label = F.col(index_column(LABEL))
-    vectors = with_features(vocabulary.apply(tickets, "row_id")).withColumn("entries", nonzero_features("features"))
+    vectors = with_features(vocabulary.apply(tickets)).withColumn("entries", nonzero_features("features"))
     return Table(spark, f"{out_dir}/ticket_features").replace(
         vectors.select(
             "row_id",
