@@ -50,3 +50,20 @@ def test_bad_records_and_headers_are_quarantined_with_their_file(spark, tmp_path
         ("torn.csv", "malformed_record"),
         ("torn.csv", "unreadable_stamp"),
     ]
+
+
+def test_every_csv_file_is_loaded_or_reported_whatever_its_name(spark, tmp_path):
+    loaded, reported = ["a.csv", "C.CSV", "_branch/d.csv", "50% [of] {é}*.csv"], ["_b.csv", ".old/e.csv"]
+    for name in [*loaded, *reported, "notes.txt"]:
+        (path := tmp_path / "my exports" / name).parent.mkdir(exist_ok=True)
+        path.write_bytes(csv_bytes(TICKET_COLUMNS, [{"number": name}]))
+
+    tickets = records(ingest_csv_exports(spark, f"{tmp_path}/my exports", f"{tmp_path}/out"))
+    assert sorted(row["number"] for row in tickets) == sorted(loaded)
+    rejected = records(Table(spark, f"{tmp_path}/out/rejected_records").read())
+    assert {row["file_name"]: row["fault"] for row in rejected} == dict.fromkeys(reported, "unreadable_name")
+
+
+def test_folder_without_csv_files_gives_no_tickets(spark, tmp_path):
+    (tmp_path / "exports").mkdir()
+    assert ingest_csv_exports(spark, f"{tmp_path}/exports", f"{tmp_path}/out").isEmpty()

@@ -12,7 +12,7 @@ from ticketloom.sources.csv_exports import read_csv_exports
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_table, spread
 from ticketloom.sources.workbooks import audit_headers, decode_sheets, ticket_rows
-from ticketloom.sources.workspace import materialize, output_folder
+from ticketloom.sources.workspace import leaves_no_intermediates, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ def ingest_workbooks(workbooks: DataFrame, out_dir: str) -> DataFrame:
     return Table(spark, f"{out_dir}/{CLEAN_FOLDER}").replace(clean_tickets(ticket_rows(sheets)))
 
 
+@leaves_no_intermediates
 def ingest_csv_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Store the clean tickets of a folder of CSV files, and quarantine bad records with their file's name."""
     records = materialize(read_csv_exports(spark, folder), "csv-records")
@@ -43,6 +44,7 @@ def ingest_csv_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFr
     )
 
 
+@leaves_no_intermediates
 def ticket_workbook_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode the branches' spreadsheet uploads and store their tickets, cleaned.
 
@@ -79,6 +81,7 @@ def ticket_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return cell_quality(spread(read_table(spark, data_dir, "raw_tickets")))
 
 
+@leaves_no_intermediates
 def ticket_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, recent_from: str = "2024-12-01"
 ) -> DataFrame:

@@ -7,8 +7,10 @@ end in CRLF, Spark reads a CRLF inside a cell as one line feed.
 
 import csv
 import io
+import re
 import uuid
 from functools import reduce
+from urllib.parse import quote, unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +19,14 @@ from pyspark.sql.types import ArrayType, StringType
 
 from ticketloom.operators.joins import lookup
 from ticketloom.schemas import STAMP_TYPES, TICKET_COLUMNS
-from ticketloom.sources.files import open_location
+from ticketloom.sources.files import HIDDEN_PATH, list_files, open_location
 from ticketloom.sources.workspace import materialize
 
 EXPORT_COLUMNS = (*STAMP_TYPES, *TICKET_COLUMNS)
-FILE_OPTIONS = {"recursiveFileLookup": True, "pathGlobFilter": "*.{csv,csv.gz,csv.bz2}"}
+CSV_NAME = r"(?i)\.csv(\.gz|\.bz2)?\z"
+# Hidden files, the remains of unfinished writes, and names that Spark's reader skips or cannot open or unpack.
+UNREADABLE_NAME = rf"{HIDDEN_PATH}|(\A|/)_(temporary/|[^/]*\z)|:|\.(?!gz|bz2)(?i:gz|bz2)\z"
+SCHEME = r"^[\w+.-]+:/*"
 
 
 def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,32 +35,33 @@ def read_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     ``fault`` is null for a good record. A malformed record keeps its text in ``record``, and a file whose header
     lacks ticket columns gives a single row that names them. Files without ``row_id`` or ``exported_at`` are
     stamped with a generated id and the file's modification time.
+
+    Every file that ends in ``.csv`` in any case, also compressed, is either parsed once or reported: one whose name
+    starts with a dot or an underscore has the fault ``unreadable_name``.
     """
-    headers = materialize(_read_headers(spark, folder), "csv-headers")
-    complete = headers.where(F.col("missing") == "")
+    root, files = list_files(spark, folder, with_hidden=True)
+    headers = materialize(_read_headers(files.where(F.col("name").rlike(CSV_NAME)), root), "csv-headers")
+    complete = headers.where(F.isnull("fault"))
     widths = [row.width for row in complete.select("width").distinct().collect()] or [len(EXPORT_COLUMNS)]
-    records = [_read_records(spark, folder, complete.where(F.col("width") == width), width) for width in widths]
-    incomplete = headers.where(F.col("missing") != "").select(
-        "file_name", F.concat(F.lit("missing_columns: "), "missing").alias("fault")
-    )
-    return reduce(DataFrame.unionByName, records).unionByName(incomplete, allowMissingColumns=True)
+    records = [_read_records(spark, root, complete.where(F.col("width") == width), width) for width in widths]
+    refused = headers.where(F.isnotnull("fault")).select("file_name", "fault")
+    return reduce(DataFrame.unionByName, records).unionByName(refused, allowMissingColumns=True)
 
 
-def _read_headers(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file's number of columns, the ticket columns it lacks, and where it has each export column."""
+def _read_headers(files: DataFrame, root: str) -> DataFrame:
+    """Every file's number of columns, why it cannot be loaded, and where it has each export column."""
 
     @F.pandas_udf(ArrayType(StringType()))
-    def first_record(uris: pd.Series) -> pd.Series:
-        return uris.map(_first_record)
-
-    files = spark.read.format("binaryFile").options(**FILE_OPTIONS).load(folder)
-    headers = files.select(F.col("_metadata.file_path").alias("file_name")).withColumn(
-        "header", first_record("file_name")
-    )
-    return headers.select(
-        "file_name",
+    def first_record(names: pd.Series) -> pd.Series:
+        return names.map(lambda name: _first_record(f"{root}/{quote(name)}") if name else [])
+
+    is_unreadable = F.col("name").rlike(UNREADABLE_NAME)
+    missing = F.array_join(F.array_except(F.lit(list(TICKET_COLUMNS)), "header"), ",")
+    fault = F.when(is_unreadable, "unreadable_name").when(missing != "", F.concat(F.lit("missing_columns: "), missing))
+    return files.withColumn("header", first_record(F.when(is_unreadable, "").otherwise(F.col("name")))).select(
+        F.col("name").alias("file_name"),
         F.array_size("header").alias("width"),
-        F.array_join(F.array_except(F.lit(list(TICKET_COLUMNS)), "header"), ",").alias("missing"),
+        fault.alias("fault"),
         F.transform(F.lit(list(EXPORT_COLUMNS)), lambda name: F.array_position("header", name) - 1).alias("places"),
     )
 
@@ -69,11 +75,13 @@ def _first_record(uri: str) -> list[str]:
             return []
 
 
-def _read_records(spark: SparkSession, folder: str, headers: DataFrame, width: int) -> DataFrame:
+def _read_records(spark: SparkSession, root: str, headers: DataFrame, width: int) -> DataFrame:
     """Read the files of one width by position, then pick every column from where its file's header has it."""
     positions = [f"cell_{at}" for at in range(width)]
-    scan = spark.read.options(**FILE_OPTIONS).csv(
-        folder,
+    # Spark keeps the list of a scan's files in one process in any case. It reads paths as patterns, hence the escapes.
+    paths = [f"{unquote(root)}/{name}" for (name,) in headers.select("file_name").collect()]
+    scan = spark.read.csv(
+        [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in paths],
         schema=", ".join(f"{name} string" for name in [*positions, "record"]),
         header=True,
         multiLine=True,
@@ -84,8 +92,9 @@ def _read_records(spark: SparkSession, folder: str, headers: DataFrame, width: i
         nullValue=uuid.uuid4().hex,
         columnNameOfCorruptRecord="record",
     )
+    path = F.url_decode(F.replace(F.regexp_replace("_metadata.file_path", SCHEME, ""), F.lit("+"), F.lit("%2B")))
     records = scan.select(
-        F.col("_metadata.file_path").alias("file_name"),
+        F.substr(path, F.lit(len(re.sub(SCHEME, "", unquote(root))) + 2)).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.monotonically_increasing_id().alias("serial"),
         F.array(*positions).alias("cells"),

@@ -41,15 +41,7 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     Names are relative to the folder. Files and folders whose name starts with a dot are hidden. A single file
     may stand in for the folder.
     """
-    root, start = qualified_uri(spark, folder), ("", True)
-    file_system, path = open_location(root)
-    if file_system.get_file_info(path).is_file:
-        root, start = posixpath.dirname(root), (posixpath.basename(path), False)
-    tasks = task_count(spark)
-    entries = small_table(spark, [start], {"name": "string", "is_folder": "boolean"})
-    for level in range(SHARED_LEVELS + 1):
-        entries = _open_folders(entries, root, recursive=level == SHARED_LEVELS).repartition(tasks, "name")
-    wanted = ~F.col("is_folder") & F.col("name").endswith(suffix)
+    root, names = list_files(spark, folder)
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, base = open_location(root)
@@ -63,23 +55,38 @@ def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
                 names = batch.iloc[start : start + FILES_PER_BATCH]
                 yield names.assign(content=names["name"].map(content))
 
-    return entries.where(wanted).select("name").mapInPandas(read, "name string, content binary")
+    return names.where(F.col("name").endswith(suffix)).mapInPandas(read, "name string, content binary")
+
+
+def list_files(spark: SparkSession, folder: str, with_hidden: bool = False) -> tuple[str, DataFrame]:
+    """A root URI, and the ``name`` below it of every file that ``folder`` is or holds."""
+    root, start = qualified_uri(spark, folder), ("", True)
+    file_system, path = open_location(root)
+    if file_system.get_file_info(path).is_file:
+        root, start = posixpath.dirname(root), (posixpath.basename(path), False)
+    entries = small_table(spark, [start], {"name": "string", "is_folder": "boolean"})
+    for level in range(SHARED_LEVELS + 1):
+        entries = _open_folders(entries, root, recursive=level == SHARED_LEVELS)
+        entries = entries.where(F.lit(with_hidden) | ~F.col("name").rlike(HIDDEN_PATH))
+        entries = entries.repartition(task_count(spark), "name")
+    return root, entries.where(~F.col("is_folder")).select("name")
 
 
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace every folder among ``entries`` by its visible contents."""
+    """Replace every folder among ``entries`` by its contents. A task holds one folder's listing at a time."""
 
     def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, base = open_location(root)
         for batch in batches:
             yield batch[~batch["is_folder"]]
-            for name in batch["name"][batch["is_folder"]]:
-                found = files.get_file_info(fs.FileSelector(posixpath.join(base, name), recursive=recursive))
+            unopened = batch["name"][batch["is_folder"]].tolist()
+            while unopened:
                 rows = [
                     (posixpath.relpath(entry.path, base), not entry.is_file)
-                    for entry in found
+                    for entry in files.get_file_info(fs.FileSelector(posixpath.join(base, unopened.pop())))
                     if entry.type in (fs.FileType.File, fs.FileType.Directory)
                 ]
+                unopened += [name for name, is_folder in rows if is_folder and recursive]
                 yield pd.DataFrame(rows, columns=batch.columns)
 
-    return entries.mapInPandas(expand, entries.schema).where(~F.col("name").rlike(HIDDEN_PATH))
+    return entries.mapInPandas(expand, entries.schema)
