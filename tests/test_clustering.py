@@ -49,3 +49,10 @@ def test_cells_are_settled_within_every_encoder(spark, request, tmp_path, monkey
         assert spread <= 0.7
     stored = tuples(Table(spark, f"{tmp_path}/cell_means").read().select("cell_id"))
     assert sorted(stored) == sorted({row[3:4] for row in rows})
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(clustering, "MAX_PASSES", 1)
+    monkeypatch.setattr(clustering, "SETTLED_SHARE", -1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        passage_vector_clusters(spark, awkward_dir)
