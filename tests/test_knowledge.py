@@ -1,14 +1,18 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tests.support import brute_force
 from tests.support.awkward_rows import FILES, GAP
-from tests.support.tables import assert_matches_sql, assert_rows, read_rows, records, tuples, write_table
+from tests.support.tables import assert_matches_sql, assert_rows, read_rows, records, shuffled_rows, tuples, write_table
+from ticketloom.operators import retrieval
 from ticketloom.operators.chunking import Chunking
-from ticketloom.operators.encoders import HashedWords, ModelEncoder, embed
+from ticketloom.operators.encoders import EmbeddingError, HashedWords, ModelEncoder, embed
 from ticketloom.operators.knowledge import EncoderMismatchError, KnowledgeIndex
-from ticketloom.operators.latent_encoder import fit_latent_encoder
 from ticketloom.operators.retrieval import contexts
+from ticketloom.operators.search import neighbours
+from ticketloom.operators.word_encoders import fit_associated_words, fit_rare_words
 from ticketloom.plans import knowledge_sql
 from ticketloom.plans.knowledge import index_folder
 from ticketloom.plans.retrieval import kb_index_hosted_encoder, request_text_embedding
@@ -103,8 +107,8 @@ def test_learned_encoder_finds_a_chunk_that_shares_no_word(spark, tmp_path):
         spark, a="atm cashpoint jam", b="cashpoint dispenser", c="atm dispenser", d="loan mortgage", e="loan rate"
     )
     chunks = corpus.withColumnRenamed("text", "chunk_text")
-    encoder = fit_latent_encoder(chunks, kept_share=0.5)
-    assert fit_latent_encoder(chunks.coalesce(1), kept_share=0.5).name == encoder.name
+    encoder = fit_associated_words(chunks)
+    assert fit_associated_words(chunks.coalesce(1)).name == encoder.name
     index = KnowledgeIndex.build(documents(spark, first="mortgage", second="dispenser"), str(tmp_path), encoder)
     found = contexts(documents(spark, one="Jam!", two="rate"), "text", index.chunks(), encoder, k=1)
     assert_rows(found, [("Jam!", "dispenser"), ("rate", "mortgage")])
@@ -117,3 +121,61 @@ def test_learned_encoder_sends_requests_to_the_files_of_their_category(spark, da
     }
     hits = records(kb_index_hosted_encoder(spark, data_dir))
     assert np.mean([hit["source"].split("/")[0] == folders[hit["request_id"]] for hit in hits]) > 0.4
+
+
+def test_saved_encoder_finds_rare_words_and_codes_from_a_new_session(spark, tmp_path):
+    texts = {f"d{at}": " ".join(f"the w{at}x{word}" for word in range(30)) + f" code F{at}-215." for at in range(400)}
+    corpus = documents(spark, **texts)
+    chunks = corpus.withColumnRenamed("text", "chunk_text")
+    KnowledgeIndex.build(corpus, str(tmp_path), fit_associated_words(chunks))
+
+    session = spark.newSession()
+    index = KnowledgeIndex.open(session, str(tmp_path), encoder=None)
+    assert index.encoder.dim > 12_000
+    questions = documents(session, one="The code is (f399-215)!", two="the w98x29")
+    found = contexts(questions, "text", index.chunks(), index.encoder, k=1)
+    assert_rows(found.select("context"), [(texts["d399"],), (texts["d98"],)])
+    with pytest.raises(EncoderMismatchError):
+        KnowledgeIndex.open(spark, str(tmp_path), replace(fit_rare_words(chunks), dim=index.encoder.dim))
+
+
+def test_questions_can_have_a_mode_of_their_own(spark, tmp_path):
+    encoder = replace(letter_encoder(f"{tmp_path}/sent"), connect_questions=lambda: lambda texts: [[0, 0, 2]])
+    index = KnowledgeIndex.build(documents(spark, one="aa", two="cc"), f"{tmp_path}/index", encoder)
+    assert_rows(contexts(documents(spark, asked="aa"), "text", index.chunks(), encoder, k=1), [("aa", "cc")])
+
+
+def test_migration_pays_once_per_text_and_switches_only_when_complete(spark, tmp_path):
+    log, path = tmp_path / "sent", f"{tmp_path}/index"
+    index = KnowledgeIndex.build(documents(spark, a="aa", copy="aa", b="bb", c="cc", d="broken", e="gone"), path)
+    index.apply_edits(small_table(spark, [(2, "e.md", GAP, "delete", None)], TABLE_TYPES["kb_edits"]))
+    failing = replace(letter_encoder(str(log)), max_tasks=1, texts_per_task=3)
+    with pytest.raises(EmbeddingError, match="1 texts"):
+        index.migrate(failing)
+    assert index.chunks().count() == 5 and sorted(log.read_text().split()) == ["'aa'", "'bb'", "'cc'"]
+    assert_rows(index.paid_vectors(failing).failures(), [("broken", "ConnectionError('the encoder is down')", 1)])
+
+    migrated = index.migrate(replace(failing, connect=lambda: lambda texts: [[9, 9, 9]]))
+    head = migrated.table.log.head()
+    migrated.apply_edits(small_table(spark, [(1, "e.md", GAP, "put", "late")], TABLE_TYPES["kb_edits"]))
+    assert migrated.migrate(failing).table.log.head() == head
+    expected = {"aa": [2, 0, 0], "bb": [0, 2, 0], "cc": [0, 0, 2], "broken": [9, 9, 9]}
+    assert dict(tuples(migrated.chunks().select("chunk_text", "vector.weights"))) == expected
+    with pytest.raises(EncoderMismatchError):
+        index.chunks()
+
+
+def test_few_questions_see_edits_and_do_not_move_the_index(spark, tmp_path, monkeypatch, unassisted_joins):
+    index = KnowledgeIndex.build(documents(spark, **{f"d{at}": f"text {at}" for at in range(3000)}), str(tmp_path))
+    index.apply_edits(small_table(spark, [(1, "d5.md", GAP, "put", "feeder jams")], TABLE_TYPES["kb_edits"]))
+    shuffled_or_written = []
+
+    def counting(rows, purpose, materialize=retrieval.materialize):
+        shuffled_or_written.extend([shuffled_rows(rows), rows.count()])
+        return materialize(rows, purpose)
+
+    for module in (retrieval, neighbours):
+        monkeypatch.setattr(module, "materialize", counting)
+    found = contexts(documents(spark, asked="the feeder jams"), "text", index.chunks(), index.encoder, k=1)
+    assert sum(shuffled_or_written) + shuffled_rows(found) < 100
+    assert_rows(found, [("the feeder jams", "feeder jams")])

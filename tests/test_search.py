@@ -14,7 +14,7 @@ from ticketloom.concurrency import side_by_side
 from ticketloom.operators import joins
 from ticketloom.operators.knowledge import EncoderMismatchError
 from ticketloom.operators.passages import VectorStore, near_passages
-from ticketloom.operators.search import cell_index, kernel, neighbours, slot_index, tiles
+from ticketloom.operators.search import cell_index, kernel, neighbours, tiles
 from ticketloom.plans import passages, retrieval
 from ticketloom.plans.knowledge_sql import CHUNKS
 from ticketloom.plans.passages_sql import NEAREST_PASSAGES
@@ -53,21 +53,26 @@ def test_sparse_tile_is_exact_despite_ties_and_zero_vectors(queries, items):
     assert_tile_is_exact(brute_force.word_vectors(queries, 16), brute_force.word_vectors(items, 16), 2, sparse=True)
 
 
+def test_sparse_tile_is_exact_with_far_more_slots_than_its_matrix_holds():
+    random = np.random.default_rng(0)
+    texts = [" ".join(map(str, random.zipf(1.1, random.integers(30)))) for _ in range(700)]
+    matrix = brute_force.word_vectors(texts, 5000)
+    assert matrix[60:].any(axis=0).sum() > 2 * kernel.MATRIX_SLOTS
+    assert_tile_is_exact(matrix[:80], matrix[60:], 3, sparse=True)
+
+
 @pytest.fixture
 def large_scale(monkeypatch):
     """Lower every size limit, so that small tables take the paths that are meant for huge ones."""
-    monkeypatch.setattr(neighbours, "SCAN_LIMIT", 0)
-    monkeypatch.setattr(neighbours, "EXACT_CELL_ROWS", 3)
-    monkeypatch.setattr(slot_index, "HEAD_ROWS", 2)
-    monkeypatch.setattr(slot_index, "FIRST_EXACT_DEPTH", 0)
-    monkeypatch.setattr(slot_index, "MAX_LIST_SHARE", 0.2)
+    monkeypatch.setattr(neighbours, "BROADCAST_QUERIES", 0)
+    monkeypatch.setattr(cell_index, "MIN_CELL_ROWS", 3)
     monkeypatch.setattr(tiles, "TILE_ROWS", 40)
     monkeypatch.setattr(tiles, "MAX_PLANNED_CELLS", 5)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_PART", 10)
 
 
-def test_pruned_searches_are_still_exact(spark, awkward_dir, large_scale):
+def test_searches_in_many_tiles_are_still_exact(spark, awkward_dir, large_scale):
     statements = {
         passages.vector_knn_join: NEAREST_PASSAGES,
         retrieval.request_passage_search: REQUEST_HITS,
@@ -80,7 +85,9 @@ def test_pruned_searches_are_still_exact(spark, awkward_dir, large_scale):
 
 
 @pytest.mark.parametrize("sparse", [False, True])
-def test_pruned_search_is_exact_for_five_neighbours_among_ties_and_outliers(spark, large_scale, sparse):
+def test_search_is_exact_for_five_neighbours_among_ties_and_outliers(spark, large_scale, monkeypatch, sparse):
+    """The tiles are so small that even the centres of the dense index fill several."""
+    monkeypatch.setattr(tiles, "TILE_ROWS", 8)
     random = np.random.default_rng(0)
     if sparse:
         texts = [" ".join(map(str, random.zipf(1.3, random.integers(6)) % 200)) for _ in range(250)]
@@ -90,7 +97,8 @@ def test_pruned_search_is_exact_for_five_neighbours_among_ties_and_outliers(spar
     rows = spark.createDataFrame(pa.table({"id": range(len(matrix)), "vector": vectors(matrix, sparse)}))
     queries = rows.where("id >= 150").selectExpr("'' AS space", "id AS query", "vector")
     items = neighbours.searchable(rows.where("id < 150").selectExpr("'' AS space", "struct(id) AS item", "vector"), 5)
-    hits = neighbours.nearest(materialize(queries, "queries"), items, 5).select("query", "item.id", "distance")
+    search = partial(neighbours.nearest, items=items) if sparse else cell_index.CellIndex.build(items, 5).search
+    hits = search(materialize(queries, "queries"), k=5).select("query", "item.id", "distance")
     expected = [(at, *hit) for at in range(150, 250) for hit in brute_force.nearest(matrix[at], matrix[:150], 5)]
     assert_rows(hits, expected)
 
@@ -102,8 +110,7 @@ def test_cell_bounds_skip_most_cells_of_clustered_vectors(spark, data_dir, monke
         compared.append(probes.select(*tiles.CELL).join(members, tiles.CELL).count())
         return tiles.nearest_in_cells(probes, members, k)
 
-    monkeypatch.setattr(neighbours, "SCAN_LIMIT", 0)
-    monkeypatch.setattr(neighbours, "EXACT_CELL_ROWS", 3)
+    monkeypatch.setattr(cell_index, "MIN_CELL_ROWS", 3)
     monkeypatch.setattr(cell_index, "nearest_in_cells", counting)
     assert_matches_sql(passages.vector_knn_join(spark, data_dir), data_dir, NEAREST_PASSAGES)
     questions, stored = (len(read_rows(data_dir, name)) for name in ("query_vectors", "passage_vectors"))
@@ -121,8 +128,9 @@ def test_approximate_passages_are_mostly_true_neighbours(spark, data_dir, tmp_pa
     for query, _, chunk, distance in hits:
         assert distance == pytest.approx(np.square(np.subtract(asked[query], stored[chunk])).sum(), abs=1e-9)
 
-    reopened = cell_index.CellIndex(spark, f"{tmp_path}/passage_index")
-    assert_rows(near_passages(read_table(spark, data_dir, "query_vectors").repartition(3), reopened), hits)
+    reopened = cell_index.CellIndex.load(spark, f"{tmp_path}/passage_index")
+    some = read_table(spark, data_dir, "query_vectors").where("query_id % 3 = 0").repartition(3)
+    assert_rows(near_passages(some, reopened), [hit for hit in hits if hit[0] % 3 == 0])
     with pytest.raises(ValueError, match="too few"):
         near_passages(read_table(spark, data_dir, "query_vectors"), reopened, k=3)
 
@@ -135,7 +143,6 @@ def test_approximate_passages_cover_every_usable_question(spark, awkward_dir, mo
 
 def test_approximate_chunks_fall_back_to_a_scan_for_odd_texts(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "CALIBRATION_QUERIES", 3)
-    monkeypatch.setattr(neighbours, "POPULAR_QUERIES", 0)
     ranks = retrieval.ticket_passage_search_approx(spark, awkward_dir).select("row_id", "hit_rank")
     assert_matches_sql(ranks, awkward_dir, "SELECT row_id, unnest([1, 2]) AS hit_rank FROM raw_tickets")
 

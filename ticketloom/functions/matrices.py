@@ -65,10 +65,10 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def space_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut a task's batches into small blocks whose rows share one ``space``."""
+def space_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_ROWS) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Cut a task's batches into blocks of at most ``size`` rows that share one ``space``."""
     for batch in batches:
         for space in pc.unique(batch["space"]):
             rows = batch.filter(pc.equal(batch["space"], space))
-            for block in blocks(len(rows)):
+            for block in blocks(len(rows), size):
                 yield space.as_py(), rows[block]

@@ -23,11 +23,11 @@ def md5_bucket(text: str, buckets: int) -> str:
     return f"(('0x' || left(md5({text}), 8))::BIGINT % {buckets})::INT"
 
 
-def word_weights(texts: str) -> str:
+def word_weights(texts: str, slots: int = 768) -> str:
     """``text``, ``slot`` and ``weight`` of the hashed word vectors of a query's column ``text``."""
     return f"""
     SELECT text, slot, count(*) / sqrt(sum(count(*) * count(*)) OVER (PARTITION BY text)) AS weight
     FROM (
-        SELECT text, {md5_bucket("word", 768)} AS slot
+        SELECT text, {md5_bucket("word", slots)} AS slot
         FROM (SELECT text, unnest({words("text")}) AS word FROM (SELECT DISTINCT text FROM ({texts}))))
     GROUP BY text, slot"""

@@ -23,7 +23,8 @@ def norm(weights: Column | str) -> Column:
     return F.sqrt(F.aggregate(weights, F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
-def _unit_length(weights: Column) -> Column:
+def unit_length(weights: Column) -> Column:
+    """An array of non-zero weights, divided by its norm."""
     return _let(norm(weights), lambda length: F.transform(weights, lambda x: x / length))
 
 
@@ -43,7 +44,7 @@ def hashed_word_vector(text: Column | str, dim: int) -> Column:
         lambda slots: F.struct(
             F.lit(dim).alias("dim"),
             F.array_distinct(slots).alias("slots"),
-            _let(_run_lengths(slots), _unit_length).alias("weights"),
+            _let(_run_lengths(slots), unit_length).alias("weights"),
         ),
     )
 

@@ -4,13 +4,15 @@ An encoder's ``name`` and ``dim`` are stored with the vectors that it makes. Nul
 always have the zero vector.
 """
 
+import hashlib
+import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.concurrency import task_count
@@ -18,8 +20,16 @@ from ticketloom.functions.matrices import matrix_to_lists
 from ticketloom.functions.text import or_empty, text_key
 from ticketloom.functions.vectors import dense_vector, hashed_word_vector
 from ticketloom.operators.joins import lookup
+from ticketloom.operators.word_encoders import WordEncoder
 from ticketloom.retries import Retries
-from ticketloom.sources.workspace import materialize
+from ticketloom.sources.store import KeyedTable
+from ticketloom.sources.workspace import intermediate_folder, materialize
+
+Client = Callable[[list[str]], Sequence[Sequence[float]]]
+
+
+class EmbeddingError(RuntimeError):
+    """A model gave no vector for some texts. The vectors of all others are stored."""
 
 
 @dataclass(frozen=True)
@@ -34,57 +44,133 @@ class HashedWords:
         """The text's sparse vector, computed in the JVM."""
         return hashed_word_vector(text, self.dim)
 
+    def for_questions(self) -> "HashedWords":
+        """The encoder for what is searched for, which is the same one."""
+        return self
+
 
 @dataclass(frozen=True)
 class ModelEncoder:
     """An embedding model of the caller's, hosted or local.
 
     ``connect`` is called once per task, so clients and credentials are made on the executors. It returns a function
-    from a list of at most ``batch_size`` texts to their vectors. At most ``max_tasks`` tasks call it at a time.
+    from a list of at most ``batch_size`` texts to their vectors. A model that embeds questions differently from
+    documents also has ``connect_questions``. At most ``max_tasks`` tasks call the model at a time, and vectors are
+    stored, as ``float`` or ``double`` by ``precision``, after every ``texts_per_task``.
     """
 
     name: str
     dim: int
-    connect: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]
+    connect: Callable[[], Client]
     batch_size: int = 100
     max_tasks: int | None = None
     retries: Retries = Retries()
+    connect_questions: Callable[[], Client] | None = None
+    texts_per_task: int = 20_000
+    precision: str = "float"
+
+    def for_questions(self) -> "ModelEncoder":
+        """The encoder for what is searched for."""
+        if self.connect_questions is None:
+            return self
+        return replace(self, name=f"{self.name} for questions", connect=self.connect_questions, connect_questions=None)
+
+    def encode(self, client: Client, texts: list[str]) -> tuple[np.ndarray, list[str | None]]:
+        """A vector per text, and per text why it has none. The texts of a batch that fails are sent one by one."""
+        vectors = np.zeros((len(texts), self.dim), np.float32 if self.precision == "float" else np.float64)
+        errors: list[str | None] = [None] * len(texts)
+
+        def send(rows: Sequence[int], retries: Retries) -> None:
+            try:
+                reply = np.asarray(retries.call(client, [texts[at] for at in rows]), vectors.dtype)
+                if reply.shape != (len(rows), self.dim) or not np.isfinite(reply).all():
+                    raise ValueError(f"{self.name} must give {len(rows)} finite vectors of width {self.dim}")
+                vectors[list(rows)] = reply
+            except Exception as error:
+                if len(rows) == 1:
+                    errors[rows[0]] = ascii(error)
+                    return
+                for at in rows:
+                    send([at], Retries(attempts=1))
 
-    def vector(self, text: Column | str) -> Column:
-        """The text's dense vector. Every evaluation calls the model, so store the result before using it twice."""
-
-        @F.arrow_udf("array<float>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            client = self.connect()
-            for texts in batches:
-                yield matrix_to_lists(self._encode(client, texts.to_pylist()))
+        for rows in batched((at for at, text in enumerate(texts) if text.strip()), self.batch_size):
+            send(rows, self.retries)
+        return vectors, errors
 
-        return dense_vector(encode(or_empty(text)), F.lit(self.dim))
 
-    def _encode(self, client: Callable, texts: list[str]) -> np.ndarray:
-        vectors = np.zeros((len(texts), self.dim), np.float32)
-        for rows in batched((at for at, text in enumerate(texts) if text.strip()), self.batch_size):
-            reply = np.asarray(self.retries.call(client, [texts[at] for at in rows]), np.float32)
-            if reply.shape != (len(rows), self.dim) or not np.isfinite(reply).all():
-                raise ValueError(f"{self.name} must give {len(rows)} finite vectors of width {self.dim}")
-            vectors[list(rows)] = reply
-        return vectors
+Encoder = HashedWords | WordEncoder | ModelEncoder
 
 
-Encoder = HashedWords | ModelEncoder
+class VectorCache:
+    """What one model has returned, by the digest of the text, so that a stopped job pays for no text twice.
 
+    ``table`` has ``_text_key``, the last ``attempt`` that was made on the text, and either its ``vector`` or the
+    ``failed_text`` with an ``error_message``.
+    """
 
-def embed(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
-    """Add the ``vector`` of the column ``text``. A model is sent every distinct text only once."""
+    def __init__(self, spark: SparkSession, folder: str, encoder: ModelEncoder):
+        self.encoder = encoder
+        setup = hashlib.sha256(f"{encoder.name}\n{encoder.dim}".encode()).hexdigest()[:16]
+        self.table = KeyedTable(spark, f"{folder}/{setup}", ["_text_key"], properties={"embedder": encoder.name})
+
+    def vectors(self, texts: DataFrame) -> DataFrame:
+        """``_text_key`` and ``vector`` for distinct rows of ``_text_key`` and ``text``. Raises if any text fails."""
+        missing = texts.withColumn("attempt", F.lit(1))
+        if self.table.exists():
+            known = self.table.matching(texts).select("_text_key", "attempt", "error_message")
+            missing = texts.join(known, "_text_key", "left").where("attempt IS NULL OR error_message IS NOT NULL")
+            missing = missing.select(*texts.columns, (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt"))
+        self._embed(materialize(missing.repartitionByRange("_text_key"), "unembedded"))
+        found = self.table.matching(texts)
+        failures, reason = found.agg(F.count("error_message"), F.min("error_message")).first()
+        if failures:
+            raise EmbeddingError(f"{self.encoder.name} failed on {failures} texts, for example with {reason}")
+        return found.select("_text_key", "vector")
+
+    def failures(self) -> DataFrame:
+        """The texts that still have no vector, with the reason."""
+        return self.table.read().dropna(subset=["error_message"]).select("failed_text", "error_message", "attempt")
+
+    def _embed(self, missing: DataFrame) -> None:
+        """Embed in waves and store each. A wave is a range of digests, so it reads only its own files."""
+        encoder, count = self.encoder, missing.count()
+        if not count and self.table.exists():
+            return
+        tasks = encoder.max_tasks or self.table.spark.sparkContext.defaultParallelism
+        waves = max(1, math.ceil(count / (tasks * encoder.texts_per_task)))
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            client = encoder.connect()
+            for batch in batches:
+                vectors, errors = encoder.encode(client, batch["text"].to_pylist())
+                embedded = batch.append_column("weights", matrix_to_lists(vectors))
+                yield embedded.append_column("error_message", pa.array(errors, pa.string()))
+
+        schema = f"_text_key binary, text string, attempt int, weights array<{encoder.precision}>, error_message string"
+        has_failed = F.isnotnull("error_message")
+        vector = F.when(~has_failed, dense_vector(F.col("weights"), F.lit(encoder.dim))).alias("vector")
+        failed_text = F.when(has_failed, F.col("text")).alias("failed_text")
+        for wave in range(waves):
+            first, last = (wave * 2**128 // waves).to_bytes(16), ((wave + 1) * 2**128 // waves - 1).to_bytes(16)
+            texts = missing.where(F.col("_text_key").between(F.lit(first), F.lit(last)))
+            replies = texts.repartition(tasks, "_text_key").mapInArrow(encode, schema)
+            self.table.upsert(replies.select("_text_key", "attempt", vector, failed_text, "error_message"))
+
+
+def embed(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str, cache: str | None = None) -> DataFrame:
+    """Add the ``vector`` of the column ``text``.
+
+    A model is sent every distinct text only once, and none whose vector is already stored in the folder ``cache``.
+    """
+    spark = rows.sparkSession
     if isinstance(encoder, HashedWords):
-        return _embed_each(rows, text, encoder, row_key)
+        # Rows are dealt out anew first, so that one huge file is no straggler.
+        dealt = rows.repartition(encoder.max_tasks or task_count(spark), row_key)
+        return dealt.withColumn("vector", encoder.vector(text))
     keyed = materialize(rows.withColumn("_text_key", text_key(or_empty(text))), "texts")
-    texts = keyed.select("_text_key", text).dropDuplicates(["_text_key"])
-    vectors = materialize(_embed_each(texts, text, encoder, "_text_key").drop(text), "vectors")
-    return lookup(keyed, vectors, ["_text_key"], row_key).drop("_text_key")
-
-
-def _embed_each(rows: DataFrame, text: str, encoder: Encoder, row_key: Column | str) -> DataFrame:
-    """Add the ``vector`` of every row. Rows are dealt out anew first, so that one huge file is no straggler."""
-    dealt = rows.repartition(encoder.max_tasks or task_count(rows.sparkSession), row_key)
-    return dealt.withColumn("vector", encoder.vector(text))
+    texts = keyed.select("_text_key", or_empty(text).alias("text")).dropDuplicates(["_text_key"])
+    if isinstance(encoder, ModelEncoder):
+        vectors = VectorCache(spark, cache or intermediate_folder(spark, "paid-vectors"), encoder).vectors(texts)
+    else:
+        vectors = encoder.vectors(texts)
+    return lookup(keyed, materialize(vectors, "vectors"), ["_text_key"], row_key).drop("_text_key")

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import text_key
 from ticketloom.operators.chunking import Chunking, chunk_documents
-from ticketloom.operators.encoders import Encoder, HashedWords, embed
+from ticketloom.operators.encoders import Encoder, HashedWords, ModelEncoder, VectorCache, embed
 from ticketloom.operators.ranking import latest, newer_than
+from ticketloom.operators.word_encoders import WordEncoder
 from ticketloom.sources.markdown import select_documents
 from ticketloom.sources.store import KeyedTable, Table
 from ticketloom.sources.workspace import materialize
 
 CHUNK_KEY = ["source", "chunk_no"]
 EDIT_VERSION = ["edited_at", "edit_id"]
+ENCODER_FOLDER, VECTOR_FOLDER = "encoders", "paid_vectors"
 
 
 class EncoderMismatchError(ValueError):
@@ -25,7 +27,8 @@ class KnowledgeIndex:
     """A stored table of chunks and vectors that remembers its encoder and its chunking.
 
     Every edited file also has one row without a chunk. It records the file's deciding edit even after a delete,
-    so that an older edit that arrives late cannot bring the file back.
+    so that an older edit that arrives late cannot bring the file back. A fitted encoder is stored with the index, and
+    so is every vector that a model has been paid for.
     """
 
     def __init__(self, spark: SparkSession, path: str, encoder: Encoder, chunking: Chunking):
@@ -40,13 +43,18 @@ class KnowledgeIndex:
         """Chunk and embed all documents, replacing any earlier index at ``path``."""
         index = cls(documents.sparkSession, path, encoder, chunking)
         unedited = F.lit(None).cast("timestamp_ntz").alias("edited_at"), F.lit(None).cast("bigint").alias("edit_id")
-        index.table.replace(index._embedded(documents.select("source", "text", *unedited)))
+        index._replace(index._embedded(chunk_documents(documents.select("source", "text", *unedited), chunking)))
         return index
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, encoder: Encoder = HashedWords()) -> "KnowledgeIndex":
-        """Open a stored index. Raises unless it exists and was made by an encoder of the same name and width."""
-        index = cls(spark, path, encoder, Chunking(**Table(spark, path).stored_properties()["chunking"]))
+    def open(cls, spark: SparkSession, path: str, encoder: Encoder | None = HashedWords()) -> "KnowledgeIndex":
+        """Open a stored index. Raises unless it exists and was made by an encoder of the same name and width.
+
+        With None for the encoder, the fitted one that is stored with the index is loaded.
+        """
+        stored = Table(spark, path).stored_properties()
+        encoder = encoder or WordEncoder.load(spark, f"{path}/{ENCODER_FOLDER}/{stored['embedder']}")
+        index = cls(spark, path, encoder, Chunking(**stored["chunking"]))
         index._check_encoder()
         return index
 
@@ -57,7 +65,26 @@ class KnowledgeIndex:
 
     def copy_to(self, path: str) -> None:
         """Replace the index at ``path`` by this one, without embedding anything again."""
-        KnowledgeIndex(self.table.spark, path, self.encoder, self.chunking).table.replace(self.table.read())
+        KnowledgeIndex(self.table.spark, path, self.encoder, self.chunking)._replace(self.table.read())
+
+    def migrate(self, encoder: Encoder) -> "KnowledgeIndex":
+        """Embed the stored chunks with another encoder, and then switch the index over to it in one write.
+
+        If a model fails on any text, ``EmbeddingError`` is raised and the index stays as it is. Calling this again
+        embeds only the texts that have no vector yet; ``paid_vectors`` says why. Edits that are merged while the
+        model works are embedded too before the switch.
+        """
+        migrated = KnowledgeIndex(self.table.spark, self.table.log.path, encoder, self.chunking)
+        while not migrated._is_current():
+            live, rows = self.table.log.live(), self.table.read().drop("vector", "embedder")
+            chunks = migrated._embedded(rows.where(F.isnotnull("chunk_no")))
+            if self.table.log.live() == live:
+                migrated._replace(chunks.unionByName(rows.where(F.isnull("chunk_no")), allowMissingColumns=True))
+        return migrated
+
+    def paid_vectors(self, encoder: ModelEncoder) -> VectorCache:
+        """What a model has returned for this index's texts so far."""
+        return VectorCache(self.table.spark, f"{self.table.log.path}/{VECTOR_FOLDER}", encoder)
 
     def apply_edits(self, edits: DataFrame) -> None:
         """Merge puts and deletes in one write. Only files with an edit newer than their last one are embedded."""
@@ -65,32 +92,45 @@ class KnowledgeIndex:
         applied = self.table.matching(edits).where(F.isnull("chunk_no"))
         fresh = materialize(newer_than(deciding_edits(edits), applied, ["source"], EDIT_VERSION), "edits")
         if not fresh.isEmpty():
-            chunks = self._embedded(select_documents(fresh))
+            chunks = self._embedded(chunk_documents(select_documents(fresh), self.chunking))
             self.table.upsert(chunks.unionByName(fresh.drop("text"), allowMissingColumns=True))
 
+    def _is_current(self) -> bool:
+        stored = self.table.stored_properties()
+        return (stored["embedder"], stored["dim"]) == (self.encoder.name, self.encoder.dim)
+
     def _check_encoder(self) -> None:
         """Run before every use, because another job may rebuild the index under a running stream."""
-        stored = self.table.stored_properties()
-        made_by, used = (stored["embedder"], stored["dim"]), (self.encoder.name, self.encoder.dim)
-        if made_by != used:
-            raise EncoderMismatchError(f"{self.table.log.path} has the encoder and width {made_by}, not {used}")
+        if not self._is_current():
+            made_by, used = self.table.stored_properties(), (self.encoder.name, self.encoder.dim)
+            raise EncoderMismatchError(f"{self.table.log.path} was made with {made_by}, not with {used}")
+
+    def _embedded(self, chunks: DataFrame) -> DataFrame:
+        embedded = embed_chunks(chunks, self.encoder, f"{self.table.log.path}/{VECTOR_FOLDER}")
+        return embedded.withColumn("embedder", F.lit(self.encoder.name))
 
-    def _embedded(self, documents: DataFrame) -> DataFrame:
-        chunks = embed_chunks(chunk_documents(documents, self.chunking), self.encoder)
-        return chunks.withColumn("embedder", F.lit(self.encoder.name))
+    def _replace(self, rows: DataFrame) -> None:
+        """A fitted encoder is saved first, so that no reader finds an index without it."""
+        if isinstance(self.encoder, WordEncoder):
+            self.encoder.save(f"{self.table.log.path}/{ENCODER_FOLDER}/{self.encoder.name}")
+        self.table.replace(rows)
 
 
-def embed_chunks(chunks: DataFrame, encoder: Encoder) -> DataFrame:
+def embed_chunks(chunks: DataFrame, encoder: Encoder, cache: str | None = None) -> DataFrame:
     """Add every chunk's ``vector``."""
-    return embed(chunks, "chunk_text", encoder, F.struct(*CHUNK_KEY))
+    return embed(chunks, "chunk_text", encoder, F.struct(*CHUNK_KEY), cache)
 
 
-def deciding_edits(edits: DataFrame) -> DataFrame:
-    """The last put or delete of every ``source``, with the file's new ``text``, which is null if it is gone."""
+def edit_effects(edits: DataFrame) -> DataFrame:
+    """Every put and delete with its file's new ``text``, which is null if the file is gone."""
     kind = F.col("edit_kind")
     known = edits.where(kind.isin("put", "delete"))
-    effects = known.select("source", *EDIT_VERSION, F.when(kind == "put", F.col("text")).alias("text"))
-    return latest(effects, ["source"], EDIT_VERSION)
+    return known.select("source", *EDIT_VERSION, F.when(kind == "put", F.col("text")).alias("text"))
+
+
+def deciding_edits(edits: DataFrame) -> DataFrame:
+    """The last of the ``edit_effects`` of every ``source``."""
+    return latest(edit_effects(edits), ["source"], EDIT_VERSION)
 
 
 def chunk_changes(old: DataFrame, edited_sources: DataFrame, rewritten: DataFrame) -> DataFrame:

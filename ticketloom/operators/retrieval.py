@@ -6,13 +6,12 @@ Every distinct text is embedded and searched once, however many rows repeat it,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.concurrency import side_by_side
 from ticketloom.functions.text import text_key
 from ticketloom.operators.encoders import Encoder, HashedWords, embed
-from ticketloom.operators.joins import lookup
+from ticketloom.operators.joins import fits_broadcast, lookup, salted_join
 from ticketloom.operators.knowledge import CHUNK_KEY
 from ticketloom.operators.ranking import top_rows
-from ticketloom.operators.search.neighbours import nearest, nearest_approx, searchable
+from ticketloom.operators.search.neighbours import calibrate, nearest, nearest_approx, searchable
 from ticketloom.operators.search.slot_index import SlotIndex
 from ticketloom.sources.workspace import materialize
 
@@ -23,8 +22,7 @@ def nearest_chunks(
     rows: DataFrame, text: str, row_key: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS
 ) -> DataFrame:
     """Every row once per exact hit of its text, with ``hit_rank``, ``source``, ``chunk_no`` and ``distance``."""
-    queries, items = _both_sides(rows, text, _items(chunks), encoder, k)
-    return _with_hits(rows, text, row_key, nearest(queries, items, k))
+    return _with_hits(rows, text, row_key, nearest(_queries(rows, text, encoder), _items(chunks), k))
 
 
 def near_chunks(
@@ -37,8 +35,9 @@ def near_chunks(
     k: int = NEIGHBOURS,
 ) -> DataFrame:
     """Like ``nearest_chunks``, but reads only as much as keeps most hits within ``tolerance`` of the exact ones."""
-    queries, items = _both_sides(rows, text, _items(chunks), encoder, k)
-    return _with_hits(rows, text, row_key, nearest_approx(queries, SlotIndex(items, k), k, tolerance=tolerance))
+    queries = _queries(rows, text, encoder)
+    index = calibrate(SlotIndex.build(searchable(_items(chunks), k), k), queries, k, tolerance=tolerance)
+    return _with_hits(rows, text, row_key, nearest_approx(queries, index, k))
 
 
 def joined_context(ranked: Column) -> Column:
@@ -48,8 +47,8 @@ def joined_context(ranked: Column) -> Column:
 
 def contexts(rows: DataFrame, text: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS) -> DataFrame:
     """Every distinct text as ``issue``, with the ``context`` that stored chunks give it; empty if there are none."""
-    queries, items = _both_sides(rows, text, _items(chunks), encoder, k)
-    hits = _with_chunk_text(nearest(queries, items, k), chunks, CHUNK_KEY)
+    queries = _queries(rows, text, encoder)
+    hits = with_chunk_text(nearest(queries, _items(chunks), k), chunks, CHUNK_KEY)
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
     found = hits.groupBy("query").agg(joined_context(ranked).alias("context"))
     return queries.join(found, "query", "left").select(F.col("text").alias("issue"), "context").fillna("")
@@ -65,15 +64,14 @@ def changed_contexts(
     """
     key = [*CHUNK_KEY, "version"]
     items = chunks.select(F.col("version").alias("space"), F.struct(*key).alias("item"), "vector")
-    queries, items = _both_sides(rows, text, items, encoder, k)
-    queries = queries.withColumn("space", F.explode(F.lit(["old", "new", "both"])))
+    queries = _queries(rows, text, encoder).withColumn("space", F.explode(F.lit(["old", "new", "both"])))
     hits = nearest(queries.withColumn("query", F.struct(F.col("query").alias("text"), "space")), items, k)
 
     def context(version: str) -> Column:
         hit = F.when(F.col("version").isin(version, "both"), F.struct("distance", *CHUNK_KEY, "chunk_text"))
         return joined_context(F.slice(F.sort_array(F.collect_list(hit)), 1, k)).alias(f"{version}_context")
 
-    by_text = _with_chunk_text(hits, chunks, key).groupBy(F.col("query.text").alias("query"))
+    by_text = with_chunk_text(hits, chunks, key).groupBy(F.col("query.text").alias("query"))
     changed = by_text.agg(context("old"), context("new")).where(F.col("old_context") != F.col("new_context"))
     keyed = rows.withColumn("query", text_key(text))
     return lookup(keyed, materialize(changed, "changed-contexts"), ["query"], row_key, "inner").drop("query")
@@ -90,7 +88,7 @@ def similar_tickets(requests: DataFrame, tickets: DataFrame, encoder: Encoder, k
     candidates = candidates.withColumn("item", F.struct(F.bitwise_not("row_id").alias("recency")))
     candidates = materialize(embed(candidates, text, encoder, "row_id").drop(text), "candidates")
     items = candidates.select(F.col("category").alias("space"), "item", "vector")
-    hits = nearest(*_both_sides(requests, text, items, encoder, k, space="category"), k)
+    hits = nearest(_queries(requests, text, encoder, "category"), items, k)
     found = materialize(lookup(hits, candidates.drop("category", "vector"), ["item"], "query").drop("item"), "similar")
     keyed = requests.select("request_id", _query_key(text, "category").alias("query"))
     return lookup(keyed, found, ["query"], "request_id", "inner").drop("query")
@@ -100,19 +98,11 @@ def _query_key(text: str, space: str | None) -> Column:
     return F.concat(text_key(space), text_key(text)) if space else text_key(text)
 
 
-def _both_sides(
-    rows: DataFrame, text: str, items: DataFrame, encoder: Encoder, k: int, space: str | None = None
-) -> list[DataFrame]:
-    """The stored queries and the searchable items."""
-    return side_by_side(rows.sparkSession, lambda: _queries(rows, text, encoder, space), lambda: searchable(items, k))
-
-
-def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None) -> DataFrame:
+def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None = None) -> DataFrame:
     """Store the distinct non-null texts as search queries, in one space or in those that a column names."""
     texts = rows.select((F.col(space) if space else F.lit("")).alias("space"), F.col(text).alias("text")).dropna()
-    counted = texts.groupBy("space", "text").agg(F.count("*").alias("copies"))
-    keyed = counted.withColumn("query", _query_key("text", "space" if space else None))
-    return materialize(embed(keyed, "text", encoder, "query"), "queries")
+    keyed = texts.distinct().withColumn("query", _query_key("text", "space" if space else None))
+    return materialize(embed(keyed, "text", encoder.for_questions(), "query"), "queries")
 
 
 def _items(chunks: DataFrame) -> DataFrame:
@@ -124,5 +114,9 @@ def _with_hits(rows: DataFrame, text: str, row_key: str, hits: DataFrame) -> Dat
     return found.select(*rows.columns, "hit_rank", "item.*", "distance")
 
 
-def _with_chunk_text(hits: DataFrame, chunks: DataFrame, key: list[str]) -> DataFrame:
-    return lookup(hits.select("*", "item.*"), chunks.select(*key, "chunk_text"), key, "query", "inner")
+def with_chunk_text(hits: DataFrame, chunks: DataFrame, key: list[str]) -> DataFrame:
+    """Add the ``key`` columns and ``chunk_text`` to stored hits. Few hits are sent to the chunks, which stay put."""
+    keyed, texts = hits.select("*", "item.*").drop("item"), chunks.select(*key, "chunk_text")
+    if fits_broadcast(keyed):
+        return texts.join(F.broadcast(keyed), key)
+    return salted_join(keyed, texts, key, "query", "inner")

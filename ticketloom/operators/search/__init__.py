@@ -1,6 +1,6 @@
 """Nearest-neighbour joins by squared Euclidean distance.
 
-*Queries* are rows of ``space``, a unique ``query`` key, ``copies`` and ``vector``. *Items* are rows of ``space``,
+*Queries* are rows of ``space``, a unique ``query`` key and ``vector``. *Items* are rows of ``space``,
 ``item`` and ``vector``, where ``item`` is a struct that identifies the row and whose order breaks ties. Only
 vectors of the same space are compared. *Hits* are rows of ``query``, ``item``, ``distance`` and ``hit_rank``.
 

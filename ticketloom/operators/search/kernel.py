@@ -1,10 +1,12 @@
 """What a task does with one tile: find the exactly nearest items of its queries.
 
 Fast single-precision products shortlist every item that could be a hit, given their worst-case error. Only the
-shortlist is then measured in double precision.
+shortlist is then measured in double precision. Sparse vectors may have any width: the slots that most of a tile's
+items use go into a matrix, and all others into posting lists of item and weight.
 """
 
 import math
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -20,39 +22,100 @@ DENSE_QUERIES, SPARSE_QUERIES, PRODUCT_ITEMS = 128, 16, 1024
 # Items are dealt into this many groups. Only groups whose best item is good enough are looked into.
 GROUPS = 256
 PAIRS_PER_MEASURE = 4096
+MATRIX_SLOTS = 1024
 # Squared lengths from which on single precision could overflow.
 TOO_LARGE = 1e30
 
 
 def search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
-    """``query``, ``item`` and ``distance`` of every query's ``k`` nearest items."""
+    """``query``, ``item`` and ``distance`` of every query's ``k`` nearest items.
+
+    If the queries have a ``time``, each sees only the items with ``since <= time < until``.
+    """
     if not len(queries) or not len(items):
         return pa.table({})
     items = items.sort_by([(f".item.{field.name}", "ascending") for field in items["item"].type])
+    items = items.filter(_copy_numbers(items) <= k)
     queries = queries.take(_similar_together(queries["vector"].combine_chunks()))
-    tile = _Tile(queries["vector"].combine_chunks(), items["vector"].combine_chunks(), min(k, len(items)))
+    tile = _Tile(queries, items, min(k, len(items)))
     rows, hits, distances = map(np.concatenate, zip(*map(tile.nearest, blocks(len(queries)))))
     return pa.table({"query": queries["query"].take(rows), "item": items["item"].take(hits), "distance": distances})
 
 
+def _copy_numbers(items: pa.Table) -> np.ndarray:
+    """For every item, how many items up to it are equal in vector and lifetime. Later copies lose every tie."""
+    vectors = items["vector"].combine_chunks()
+    lists = [vectors.field(name) for name in (["weights"] if is_dense(vectors) else ["slots", "weights"])]
+    parts = [map(np.ndarray.tobytes, column.to_numpy(zero_copy_only=False)) for column in lists]
+    parts += [items[name].to_pylist() for name in ("since", "until") if name in items.column_names]
+    seen, numbers = Counter(), []
+    for key in zip(*parts):
+        seen[key] += 1
+        numbers.append(seen[key])
+    return np.array(numbers)
+
+
 def _similar_together(vectors: pa.StructArray) -> np.ndarray:
     """An order in which sparse vectors that share their most common slots follow each other."""
     if is_dense(vectors):
         return np.arange(len(vectors))
     rows, slots, _ = sparse_entries(vectors)
-    rarity = np.argsort(np.argsort(-np.bincount(slots)))
-    return np.argsort(np.bincount(rows, 0.8 ** rarity[slots], len(vectors)))
+    _, which, counts = np.unique(slots, return_inverse=True, return_counts=True)
+    rarity = np.argsort(np.argsort(-counts))
+    return np.argsort(np.bincount(rows, 0.8 ** rarity[which], len(vectors)))
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` values occur among sorted ``keys``, which are never negative, and where."""
+    at = np.searchsorted(keys, wanted)
+    found = np.flatnonzero(np.append(keys, -1)[at] == wanted)
+    return found, at[found]
+
+
+class _SparseLayout:
+    """The commonest slots of a tile's items as matrix columns, and the other slots as posting lists."""
+
+    def __init__(self, items: pa.StructArray):
+        rows, slots, weights = sparse_entries(items)
+        used, counts = np.unique(slots, return_counts=True)
+        self.columns = np.sort(used[np.argsort(-counts)[:MATRIX_SLOTS]])
+        rare = np.flatnonzero(~np.isin(slots, self.columns))
+        rare = rare[np.argsort(slots[rare])]
+        self.slots, self.rows, self.weights = slots[rare], rows[rare], weights[rare]
+
+    def matrix(self, vectors: pa.StructArray, dtype: type = np.float64, order: str = "C") -> np.ndarray:
+        """The weights that vectors have in the matrix columns."""
+        rows, slots, weights = sparse_entries(vectors)
+        found, columns = _find(self.columns, slots)
+        matrix = np.zeros((len(vectors), len(self.columns)), dtype, order)
+        matrix[rows[found], columns] = weights[found]
+        return matrix
+
+    def subtract_listed(self, scores: np.ndarray, queries: pa.StructArray) -> None:
+        """Take twice the products in the listed slots off the scores of these queries."""
+        rows, slots, weights = sparse_entries(queries)
+        starts = np.searchsorted(self.slots, slots)
+        lengths = np.searchsorted(self.slots, slots, "right") - starts
+        own = np.repeat(np.arange(len(slots)), lengths)
+        listed = (starts - lengths.cumsum() + lengths)[own] + np.arange(len(own))
+        np.subtract.at(scores, (rows[own], self.rows[listed]), 2 * weights[own] * self.weights[listed])
 
 
 class _Tile:
     """The vectors of a tile, with the items laid out for matrix products."""
 
-    def __init__(self, queries: pa.StructArray, items: pa.StructArray, k: int):
-        self.queries, self.items, self.k = queries, items, k
+    def __init__(self, asked: pa.Table, stored: pa.Table, k: int):
+        queries, items = asked["vector"].combine_chunks(), stored["vector"].combine_chunks()
+        self.queries, self.items, self.k, self.times = queries, items, k, None
+        if "time" in asked.column_names:
+            self.times, self.since, self.until = map(np.asarray, (asked["time"], stored["since"], stored["until"]))
         self.query_norms, self.item_norms = vector_norms(queries), vector_norms(items)
         precision = np.float32 if max(self.query_norms.max(), self.item_norms.max()) < TOO_LARGE else np.float64
-        self.parts = [(part, to_matrix(items[part], precision, "F").T) for part in blocks(len(items), PRODUCT_ITEMS)]
-        self.error = (len(self.parts[0][1]) + 8) * np.finfo(precision).eps.item()
+        self.sparse = None if is_dense(items) else _SparseLayout(items)
+        self.matrix = self.sparse.matrix if self.sparse else to_matrix
+        self.parts = [(part, self.matrix(items[part], precision, "F").T) for part in blocks(len(items), PRODUCT_ITEMS)]
+        terms = queries.field("weights").value_lengths().to_numpy().max()
+        self.error = (int(terms) + 8) * np.finfo(precision).eps.item()
         self.low_norms = (self.item_norms * (1 - self.error)).astype(precision)
         self.groups = max(GROUPS, k)
         padded = math.ceil(len(items) / self.groups) * self.groups
@@ -61,16 +124,16 @@ class _Tile:
 
     def nearest(self, block: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query row, item row and distance of the hits of a block of queries. Ties go to the earlier item."""
-        matrix, norms = to_matrix(self.queries[block]), self.query_norms[block]
-        rows, hits = np.hstack([self._shortlist(matrix, norms, few) for few in blocks(len(matrix), len(self.scores))])
+        matrix = self.matrix(self.queries[block])
+        rows, hits = np.hstack([self._shortlist(block, matrix, few) for few in blocks(len(matrix), len(self.scores))])
         parts = blocks(len(rows), PAIRS_PER_MEASURE)
-        exact = np.concatenate([self._measure(matrix, norms, rows[part], hits[part]) for part in parts])
+        exact = np.concatenate([[], *(self._measure(block, matrix, rows[part], hits[part]) for part in parts)])
         # Halves go up, as in Spark SQL. NumPy's own rounding would send them to the even digit.
         distances = np.floor(exact * 10**DISTANCE_DECIMALS + 0.5) / 10**DISTANCE_DECIMALS
         best = np.lexsort((hits, distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
         return block.start + rows[best], hits[best], distances[best]
 
-    def _shortlist(self, matrix: np.ndarray, norms: np.ndarray, few: slice) -> tuple[np.ndarray, np.ndarray]:
+    def _shortlist(self, block: slice, matrix: np.ndarray, few: slice) -> tuple[np.ndarray, np.ndarray]:
         """Query rows, ascending, and item rows of the pairs that could be hits.
 
         A score is the distance less the query's squared length, and is lowered by the item's share of the error.
@@ -81,18 +144,26 @@ class _Tile:
         for part, by_slot in self.parts:
             products = factors @ (by_slot if len(used) == len(by_slot) else by_slot[used])
             np.add(products, self.low_norms[part], out=scores[:, part])
+        if self.sparse and len(self.sparse.slots):
+            self.sparse.subtract_listed(scores, self.queries[block][few])
+        if self.times is not None:
+            times = self.times[block][few, None]
+            scores[:, : len(self.items)][(times < self.since) | (times >= self.until)] = np.inf
         grouped = scores.reshape(len(scores), -1, self.groups)
         best = grouped.min(axis=1)
-        certain = best + 2 * self.error * (self.group_norms + norms[few, None])
+        certain = best + 2 * self.error * (self.group_norms + self.query_norms[block][few, None])
         limits = np.partition(certain, self.k - 1)[:, self.k - 1, None] + TIE_MARGIN
+        limits = np.minimum(limits, np.finfo(scores.dtype).max)
         rows, groups = np.nonzero(best <= limits)
         opened, places = np.nonzero(grouped[rows, :, groups] <= limits[rows])
         return few.start + rows[opened], places * self.groups + groups[opened]
 
-    def _measure(self, matrix: np.ndarray, norms: np.ndarray, rows: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    def _measure(self, block: slice, matrix: np.ndarray, rows: np.ndarray, hits: np.ndarray) -> np.ndarray:
         chosen = self.items.take(hits)
         if is_dense(chosen):
             return row_norms(matrix[rows] - to_matrix(chosen))
         pairs, slots, weights = sparse_entries(chosen)
-        products = np.bincount(pairs, weights * matrix[rows[pairs], slots], len(rows))
-        return norms[rows] + self.item_norms[hits] - 2 * products
+        own_rows, own_slots, own_weights = sparse_entries(self.queries[block])
+        shared, own = _find((own_rows << 32) + own_slots, (rows[pairs] << 32) + slots)
+        products = np.bincount(pairs[shared], weights[shared] * own_weights[own], len(rows))
+        return self.query_norms[block][rows] + self.item_norms[hits] - 2 * products

@@ -1,108 +1,81 @@
 """The exact and the approximate k-nearest-neighbour join."""
 
-import logging
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.concurrency import side_by_side
 from ticketloom.functions.vectors import vector_key
+from ticketloom.operators.joins import is_small, lookup
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.search.cell_index import CellIndex
 from ticketloom.operators.search.slot_index import SlotIndex
-from ticketloom.operators.search.tiles import CELL, nearest_in_cells, rank_hits, scan
-from ticketloom.sources.workspace import materialize, new_folder
+from ticketloom.operators.search.tiles import nearest_in_cells, rank_hits, scan, scan_in_place
+from ticketloom.sources.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-# An index pays for itself only if there are more than this many queries, and more than this many items in a space.
-SCAN_LIMIT = 200_000
-EXACT_CELL_ROWS = 2048
+# Every task that reads items handles all broadcast queries, which pays only while they are few.
+BROADCAST_QUERIES = 2**14
 CALIBRATION_QUERIES = 200
 CALIBRATION_NEIGHBOURS = 32
-POPULAR_QUERIES = 100
 
 
 def searchable(items: DataFrame, k: int) -> DataFrame:
-    """Store the items that can be hits: of any number of equal vectors, the ``k`` that win the tie."""
-    return materialize(top_rows(items, [vector_key("space", "vector")], ["item"], k, "_copy").drop("_copy"), "items")
+    """Store the items that can be hits: of any number of equal ones, the ``k`` that win the tie."""
+    alike = vector_key("space", F.struct(*items.drop("space", "item").columns))
+    return materialize(top_rows(items, [alike], ["item"], k, "_copy").drop("_copy"), "items")
 
 
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """The exact ``k`` nearest ``searchable`` items of every stored query, as stored hits.
+    """The exact ``k`` nearest items of every stored query, as stored hits.
+
+    Every query is compared with every item of its space, at any size. As in a join, only the way in which they meet
+    depends on a measurement: few queries are sent to where the items lie, and many meet them in shuffled tiles.
+    """
+    is_few = queries.agg((F.count("*") <= BROADCAST_QUERIES) & is_small(queries.drop("text"))).first()[0]
+    return materialize(scan_in_place(queries, items, k) if is_few else scan(queries, searchable(items, k), k), "hits")
 
-    While one side is small, a scan takes time in proportion to the other. Once both are large, the items are
-    indexed, and a query skips what provably holds none of its hits.
+
+def calibrate[Index: (CellIndex, SlotIndex)](
+    index: Index, typical: DataFrame, k: int, recall: float = 0.97, tolerance: float = 1.0
+) -> Index:
+    """The index with ``depths``: how deep each space must be read for a share ``recall`` of good hits.
+
+    A hit is good if it is at most ``tolerance`` times as far as the exact hit of its rank. That is measured on a fixed
+    sample of each space's ``typical`` queries. A space that has none, or in which no depth will do, gets no depth.
     """
-    spaces = items.groupBy("space").agg(F.count("*").alias("rows"), F.count("vector.slots"))
-    largest, sparse = spaces.drop("space").orderBy(F.desc("rows")).first() or (0, 0)
-    if largest <= SCAN_LIMIT or queries.count() <= SCAN_LIMIT:
-        hits = scan(queries, items, k)
-    elif sparse:
-        hits = SlotIndex(items, k).search(queries, k)
-    else:
-        index = CellIndex.build(items, new_folder(items.sparkSession, "cell-index"), k, EXACT_CELL_ROWS)
-        hits = index.search(queries, k)
-    return materialize(hits, "hits")
-
-
-def nearest_approx(
-    queries: DataFrame, index: CellIndex | SlotIndex, k: int, recall: float = 0.97, tolerance: float = 1.0
-) -> DataFrame:
+    # The keys are digests, so the lowest ones are a random sample.
+    sample = materialize(top_rows(typical, ["space"], ["query"], CALIBRATION_QUERIES, "_rank").drop("_rank"), "sample")
+    exact = scan(sample, index.items, max(k, CALIBRATION_NEIGHBOURS)).join(sample.select("space", "query"), "query")
+    exact = materialize(exact, "exact-hits")
+
+    def least_depth(neighbours: pd.DataFrame) -> pd.DataFrame:
+        needed = []
+        for _, found in neighbours.fillna({"depth": np.inf}).groupby("query"):
+            for rank, distance in enumerate(sorted(found["distance"])[:k]):
+                needed.append(np.sort(found["depth"][found["distance"] <= tolerance * distance])[rank])
+        depth = np.quantile(needed, recall, method="higher")
+        return neighbours[["space"]][:1].assign(depth=int(depth) if np.isfinite(depth) else -1)
+
+    found = exact.join(index.found_at(sample, exact), ["query", "item"], "left")
+    found = found.select("space", "query", "distance", F.col("depth").cast("double"))
+    depths = found.groupBy("space").applyInPandas(least_depth, "space string, depth int").where("depth >= 0")
+    return replace(index, depths=materialize(depths, "depths"))
+
+
+def nearest_approx(queries: DataFrame, index: CellIndex | SlotIndex, k: int) -> DataFrame:
     """``k`` near items of every stored query, with their true distances, as stored hits.
 
-    A hit is good if it is at most ``tolerance`` times as far as the exact hit of its rank. A fixed sample of the
-    queries is searched exactly, to find how deep the index must be read for a share ``recall`` of good hits. The
-    most repeated queries are also searched exactly, because a miss there would count many times.
+    Every query reads a calibrated index to its space's depth, so its hits do not depend on the other queries. One
+    that meets fewer than ``k`` items there, or whose space has no depth, is compared with all.
     """
     if k > index.max_k:
         raise ValueError(f"the index keeps {index.max_k} copies of a vector, too few for {k} neighbours")
-    popular = queries.where(F.col("copies") > 1).orderBy(F.desc("copies"), "query").limit(POPULAR_QUERIES)
-    chosen = materialize(_sample(queries).union(popular).dropDuplicates(["query"]), "exact-queries")
-    exact, routes, members = side_by_side(
-        queries.sparkSession,
-        lambda: materialize(scan(chosen, index.items, max(k, CALIBRATION_NEIGHBOURS)), "exact-hits"),
-        lambda: index.probes(chosen, None),
-        index.members,
-    )
-    neighbours = _found_at(exact.join(_sample(chosen), "query", "semi"), routes, members)
-    depth = _least_depth(neighbours.toArrow().to_pandas(), k, recall, tolerance)
-    log.info("reading the index to depth %d for a recall of %.2f", depth, recall)
-
-    others = queries.join(F.broadcast(chosen.select("query")), "query", "anti")
-    candidates = nearest_in_cells(index.probes(others, depth), members.where(F.col("depth") <= depth), k)
-    hits = materialize(rank_hits(candidates.unionByName(exact.drop("hit_rank")), k), "hits")
-    # Queries that met fewer than k items at that depth are answered by a scan.
-    short = others.join(hits.where(F.col("hit_rank") == k), "query", "anti")
-    short = materialize(short.join(index.items.select("space").distinct(), "space", "semi"), "short-queries")
+    hits = materialize(rank_hits(nearest_in_cells(index.probes(queries), index.members(), k), k), "hits")
+    short = queries.join(hits.where(F.col("hit_rank") == k), "query", "anti")
+    spaces = materialize(index.items.select("space").distinct(), "spaces")
+    short = materialize(lookup(short, spaces, ["space"], "query", "inner"), "short-queries")
     if short.isEmpty():
         return hits
     return hits.join(short, "query", "anti").unionByName(materialize(scan(short, index.items, k), "hits"))
-
-
-def _sample(queries: DataFrame) -> DataFrame:
-    """The same random queries every time: their keys are digests, so the lowest ones will do."""
-    return queries.orderBy("query").limit(CALIBRATION_QUERIES)
-
-
-def _found_at(hits: DataFrame, routes: DataFrame, members: DataFrame) -> DataFrame:
-    """For the sample's exact hits: ``query``, ``distance``, and the ``depth`` at which the index has them, if any."""
-    depths = (
-        members.join(F.broadcast(hits), "item")
-        .join(routes.select(*CELL, "query", F.col("depth").alias("route_depth")), [*CELL, "query"])
-        .groupBy("query", "hit_rank")
-        .agg(F.min(F.greatest("depth", "route_depth")).alias("depth"))
-    )
-    return hits.join(depths, ["query", "hit_rank"], "left").select("query", "distance", "depth")
-
-
-def _least_depth(neighbours: pd.DataFrame, k: int, recall: float, tolerance: float) -> int:
-    """The least depth at which the index gives the sample's queries a share ``recall`` of good hits."""
-    needed = []
-    for _, found in neighbours.groupby("query"):
-        for rank, distance in enumerate(sorted(found["distance"])[:k]):
-            good = np.sort(found["depth"][found["distance"] <= tolerance * distance].dropna())
-            needed += list(good[rank : rank + 1])
-    return int(np.quantile(needed, recall, method="higher")) if needed else 0

@@ -4,12 +4,13 @@ Vectors have positive weights and length 1, or are zero. The nearest item is the
 product, and it tends to be near the head of the list of one of the query's slots.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import lookup
-from ticketloom.operators.search.kernel import TIE_MARGIN
-from ticketloom.operators.search.tiles import CELL, nearest_in_cells, rank_hits, scan
+from ticketloom.operators.search.tiles import CELL
 from ticketloom.sources.workspace import materialize
 
 # Reading a list to depth d means reading at most HEAD_ROWS * 2**d of its entries.
@@ -18,78 +19,45 @@ HEAD_ROWS = 16
 LEVELS_PER_HALVING = 32
 # The list of the zero vectors, which have no slot. Every query reads it in full.
 ZERO_SLOT = -1
-FIRST_EXACT_DEPTH = 6
-DEPTH_STEP = 2
-# Once a list would hold more than this share of the items, a scan is cheaper than reading several lists.
-MAX_LIST_SHARE = 1 / 16
 
 
+@dataclass(frozen=True)
 class SlotIndex:
-    """Stored items, and for every slot and weight level the depth at which it is read."""
+    """Stored items, and ``postings`` of ``space``, slot as ``cell``, ``item`` and the ``list_depth`` that reaches it.
+
+    ``depths`` says how deep each space is read, once the index is calibrated.
+    """
+
+    items: DataFrame
+    postings: DataFrame
+    max_k: int
+    depths: DataFrame | None = None
 
-    def __init__(self, items: DataFrame, max_k: int):
+    @classmethod
+    def build(cls, items: DataFrame, max_k: int) -> "SlotIndex":
         """Index stored items that hold up to ``max_k`` copies of a vector."""
-        self.items, self.max_k = items, max_k
-        entries = F.inline_outer(F.arrays_zip("vector.slots", "vector.weights")).alias("cell", "weight")
-        self._entries = (
-            items.select("space", "item", "vector", entries)
+        entry = F.inline_outer(F.arrays_zip("vector.slots", "vector.weights")).alias("cell", "weight")
+        entries = (
+            items.select("space", "item", entry)
             .fillna({"cell": ZERO_SLOT, "weight": 1.0})
             .withColumn("level", F.floor(F.log2("weight") * -LEVELS_PER_HALVING))
         )
-        levels = self._entries.groupBy(*CELL, "level").agg(F.count("*").alias("rows"), F.max("weight").alias("top"))
-        rows_so_far = F.sum("rows").over(Window.partitionBy(*CELL).orderBy("level"))
-        depth = F.when(F.col("cell") != ZERO_SLOT, F.ceil(F.log2(rows_so_far / HEAD_ROWS)))
-        self._levels = materialize(
-            levels.select(*CELL, "level", "top", F.greatest(depth, F.lit(0)).alias("depth")), "slot-levels"
-        )
+        rows_so_far = F.sum("count").over(Window.partitionBy(*CELL).orderBy("level"))
+        depth = F.greatest(F.when(F.col("cell") != ZERO_SLOT, F.ceil(F.log2(rows_so_far / HEAD_ROWS))), F.lit(0))
+        levels = entries.groupBy(*CELL, "level").count().select(*CELL, "level", depth.alias("list_depth"))
+        postings = lookup(entries, materialize(levels, "slot-levels"), [*CELL, "level"], "item", "inner")
+        return cls(items, materialize(postings.select(*CELL, "item", "list_depth"), "postings"), max_k)
 
     def members(self) -> DataFrame:
-        """One row per item and slot, as ``cell``, with the ``depth`` at which that list gets to the item."""
-        return lookup(self._entries, self._levels.drop("top"), [*CELL, "level"], "item", "inner")
-
-    def probes(self, queries: DataFrame, depth: int | None) -> DataFrame:
-        """Send every query to the lists of all its slots. It is the members that ``depth`` restricts."""
-        cell = F.explode(F.array_append("vector.slots", ZERO_SLOT))
-        return queries.select("*", cell.alias("cell"), F.lit(0).alias("depth"))
-
-    def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """Exact hits, by Fagin's threshold algorithm.
-
-        The lists are read deeper and deeper, but only for the queries whose hits an unread item could still beat.
-        Those that remain when the lists get long are answered by a scan.
-        """
-        largest = self.items.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-        members, found = self.members(), None
-        read, depth = -1, FIRST_EXACT_DEPTH
-
-        def merged(candidates: DataFrame) -> DataFrame:
-            return rank_hits(candidates if found is None else found.unionByName(candidates, True), k)
-
-        while HEAD_ROWS * 2**depth <= MAX_LIST_SHARE * largest:
-            unread = members.where(F.col("depth").between(read + 1, depth))
-            found = materialize(merged(nearest_in_cells(self.probes(queries, depth), unread, k)), "list-hits")
-            queries = materialize(queries.join(self._proven(queries, found, depth, k), "query", "anti"), "unproven")
-            if queries.isEmpty():
-                return found
-            read, depth = depth, depth + DEPTH_STEP
-        return merged(scan(queries, self.items, k))
-
-    def _proven(self, queries: DataFrame, hits: DataFrame, depth: int, k: int) -> DataFrame:
-        """The queries for which no item that is unread at ``depth`` can be as near as the last hit.
-
-        Such an item would need a dot product of ``needed``, with no weight above the heaviest unread one of its
-        slot. The first bound takes all of these weights. The second also uses that the item has length 1, with
-        ``needed`` as the Lagrange multiplier of that constraint.
-        """
-        unread = self._levels.where(F.col("depth") > depth).groupBy(*CELL).agg(F.max("top").alias("top"))
-        terms = queries.join(hits.where(F.col("hit_rank") == k), "query").select(
-            "space",
-            "query",
-            (1 - F.col("distance") / 2 - TIE_MARGIN).alias("needed"),
-            F.inline(F.arrays_zip("vector.slots", "vector.weights")).alias("cell", "weight"),
-        )
-        needed, weight, top = F.col("needed"), F.col("weight"), F.coalesce("top", F.lit(0.0))
-        best = F.least(top, weight / needed)
-        bound = F.least(F.sum(weight * top), needed / 2 + F.sum(weight * best - needed * best * best / 2))
-        bounds = lookup(terms.where(needed > 0), unread, CELL, "query").groupBy("query", "needed")
-        return bounds.agg(bound.alias("bound")).where(F.col("bound") < needed).select("query")
+        """The heads of the lists. Only these entries are given their vectors."""
+        heads = lookup(self.postings, self.depths, ["space"], "item", "inner").where("list_depth <= depth")
+        return materialize(heads.join(self.items, ["space", "item"]), "list-heads")
+
+    def probes(self, queries: DataFrame) -> DataFrame:
+        """Send every query to the lists of all its slots."""
+        return queries.withColumn("cell", F.explode(F.array_append("vector.slots", ZERO_SLOT)))
+
+    def found_at(self, queries: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The least ``depth`` at which each pair of ``query`` and ``item`` meets, for those that share a slot."""
+        shared = self.postings.join(pairs.select("query", "item"), "item").join(self.probes(queries), [*CELL, "query"])
+        return shared.groupBy("query", "item").agg(F.min("list_depth").alias("depth"))

@@ -4,18 +4,22 @@ A cell of any size is cut into tiles of bounded size. A task searches a tile wit
 ``k`` rows per query, so pairs never become rows and neither side has to fit in memory or be broadcast.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.operators.search.kernel import search_tile
+from ticketloom.functions.matrices import space_blocks
+from ticketloom.operators.search.kernel import MATRIX_SLOTS, search_tile
 from ticketloom.sources.tables import small_table
 
 CELL = ["space", "cell"]
+SEARCHED_COLUMNS = {*CELL, "query", "item", "vector", "time", "since", "until"}
 # Either side of a tile has at most about this many rows, and this many values once it is made dense.
 TILE_ROWS = 2**15
 TILE_VALUES = 2**24
@@ -32,7 +36,24 @@ PLAN_TYPES = {"space": "string", "cell": "int", "query_parts": "bigint", "item_p
 
 def scan(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """Exact hits without an index: every space is a single cell."""
-    return rank_hits(nearest_in_cells(queries.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0)), k), k)
+    return rank_hits(nearest_in_cells(undivided(queries), undivided(items), k), k)
+
+
+def scan_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+    """``scan`` for queries that the caller has measured to fit a broadcast. The items are read once and never moved."""
+    shared = queries.sparkSession.sparkContext.broadcast(_searched(queries).toArrow())
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for space, block in space_blocks(batches, TILE_VALUES // MATRIX_SLOTS):
+            asked = shared.value.filter(pc.equal(shared.value["space"], space))
+            yield from search_tile(asked, pa.table(block), k).to_batches()
+
+    return rank_hits(_searched(items).mapInArrow(search, _hit_schema(queries, items)), k)
+
+
+def undivided(rows: DataFrame) -> DataFrame:
+    """Put all rows of a space into one cell."""
+    return rows.withColumn("cell", F.lit(0))
 
 
 def rank_hits(candidates: DataFrame, k: int) -> DataFrame:
@@ -51,10 +72,26 @@ def nearest_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
         return search_tile(queries, items, k)
 
+    return meet(_searched(probes), _searched(members), search, _hit_schema(probes, members))
+
+
+def meet(probes: DataFrame, members: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
+    """Call ``work`` with the queries and the items of every tile that has both."""
+
+    def on_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
+        return work(queries, items) if len(queries) and len(items) else pa.table({})
+
     tiling = _Tiling.measure(probes, members)
-    schema = StructType([probes.schema["query"], members.schema["item"]]).add("distance", "double")
     tiles = tiling.cut(probes, "query", "item").cogroup(tiling.cut(members, "item", "query"))
-    return tiles.applyInArrow(search, schema)
+    return tiles.applyInArrow(on_tile, schema)
+
+
+def _searched(side: DataFrame) -> DataFrame:
+    return side.select([name for name in side.columns if name in SEARCHED_COLUMNS])
+
+
+def _hit_schema(queries: DataFrame, items: DataFrame) -> StructType:
+    return StructType([queries.schema["query"], items.schema["item"]]).add("distance", "double")
 
 
 @dataclass(frozen=True)
@@ -89,7 +126,7 @@ class _Tiling:
 
     def cut(self, side: DataFrame, own: str, other: str) -> GroupedData:
         """Group the queries or the items by tile. A row is in one part of its own side, and meets all of the other."""
-        side = side.select(*CELL, own, "vector")
+        columns = side.columns
         if self.unplanned_parts is None:
             side = side.join(F.broadcast(self.plan), CELL)
         else:
@@ -101,14 +138,14 @@ class _Tiling:
             f"pmod(xxhash64({own}), {own}_parts) AS {own}_part",
             f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
         )
-        tiles = parts.selectExpr(*CELL, own, "vector", "first_tile + query_part * item_parts + item_part AS tile")
+        tiles = parts.selectExpr(*columns, "first_tile + query_part * item_parts + item_part AS tile")
         dealt = tiles.withColumn("task", F.pmod("tile", self.tasks).cast("int"))
         return dealt.repartitionById(self.tasks, "task").groupBy("task", "tile", *CELL)
 
 
 def _cell_sizes(probes: DataFrame, members: DataFrame) -> DataFrame:
     """The work in every cell that has both sides, and the fewest parts that keep its tiles within bounds."""
-    cell = [*CELL, "vector.dim"]
+    cell = [*CELL, f"if(vector.slots IS NULL, vector.dim, least(vector.dim, {MATRIX_SLOTS})) AS dim"]
     sides = probes.selectExpr(*cell, "true AS asks").union(members.selectExpr(*cell, "false"))
     counts = sides.groupBy(*CELL, "dim").agg(F.expr("count_if(asks) AS queries"), F.expr("count_if(NOT asks) AS items"))
     tile_rows = f"least({TILE_ROWS}, {TILE_VALUES} / dim)"

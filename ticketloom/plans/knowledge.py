@@ -11,8 +11,9 @@ from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.knowledge import KnowledgeIndex, chunk_changes, chunking_costs
 from ticketloom.sources.layout import INDEX_FOLDER
 from ticketloom.sources.markdown import read_documents, select_documents
+from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_table, spread
-from ticketloom.sources.workspace import output_folder
+from ticketloom.sources.workspace import leaves_no_intermediates, output_folder
 
 SWEEP = (Chunking(250, 25), Chunking(500, 50), Chunking(1000, 100))
 
@@ -28,6 +29,16 @@ def index_listed(spark: SparkSession, folder: str, out_dir: str, encoder: Encode
     return KnowledgeIndex.build(documents, f"{out_dir}/{INDEX_FOLDER}", encoder)
 
 
+def stored_index(
+    spark: SparkSession, folder: str, path: str, encoder: Encoder, chunking: Chunking = Chunking()
+) -> KnowledgeIndex:
+    """The index at ``path`` with all its edits. Only if there is none are the data folder's documents indexed."""
+    if Table(spark, path).exists():
+        return KnowledgeIndex.open(spark, path, encoder)
+    return KnowledgeIndex.build(listed_documents(read_table(spark, folder, "kb_files")), path, encoder, chunking)
+
+
+@leaves_no_intermediates
 def index_folder(
     spark: SparkSession, folder: str, out_dir: str, encoder: Encoder = HashedWords(), chunking: Chunking = Chunking()
 ) -> DataFrame:

@@ -56,12 +56,12 @@ def chunks_of(files: str, size: int = 500, overlap: int = 50) -> str:
     WHERE chunk_text <> ''"""
 
 
-def embedded_chunks_of(files: str) -> str:
+def embedded_chunks_of(files: str, slots: int = 768) -> str:
     """``source``, ``chunk_no``, ``chunk_text``, ``slots`` and ``weights`` of those documents' chunks."""
     return f"""
     WITH chunks AS ({chunks_of(files)})
     SELECT source, chunk_no, chunk_text, list(slot ORDER BY slot) AS slots, list(weight ORDER BY slot) AS weights
-    FROM chunks JOIN ({word_weights("SELECT chunk_text AS text FROM chunks")}) ON text = chunk_text
+    FROM chunks JOIN ({word_weights("SELECT chunk_text AS text FROM chunks", slots)}) ON text = chunk_text
     GROUP BY ALL"""
 
 

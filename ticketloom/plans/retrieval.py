@@ -1,29 +1,39 @@
 """Search the knowledge base and the ticket history with the texts of requests and tickets."""
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.text import is_blank
 from ticketloom.functions.vectors import nonzero_weights
-from ticketloom.operators.chunking import chunk_documents
+from ticketloom.operators.chunking import Chunking, chunk_documents
 from ticketloom.operators.encoders import Encoder, HashedWords, embed
-from ticketloom.operators.knowledge import deciding_edits, embed_chunks
-from ticketloom.operators.latent_encoder import fit_latent_encoder
+from ticketloom.operators.knowledge import KnowledgeIndex, deciding_edits, embed_chunks
 from ticketloom.operators.ranking import top_rows
+from ticketloom.operators.relevance import HIT_RATE_TYPES, answerable, hit_rates, verdicts
 from ticketloom.operators.requests import accepted_requests
 from ticketloom.operators.retrieval import changed_contexts, near_chunks, nearest_chunks, similar_tickets
 from ticketloom.operators.tickets import TICKET_VERSION, current_versions
-from ticketloom.plans.knowledge import index_listed, kb_chunking, listed_documents
+from ticketloom.operators.word_encoders import fit_associated_words, fit_rare_words
+from ticketloom.plans.knowledge import SWEEP, kb_chunking, listed_documents, stored_index
 from ticketloom.schemas import UNKNOWN
 from ticketloom.sources.markdown import select_documents
-from ticketloom.sources.tables import read_feed, read_table
-from ticketloom.sources.workspace import materialize, output_folder
+from ticketloom.sources.store import Table
+from ticketloom.sources.tables import read_feed, read_table, small_table
+from ticketloom.sources.workspace import leaves_no_intermediates, materialize, output_folder
 
 TEXT = "short_description"
 SOLVED_STATES = ("Resolved", "Closed")
+# The encoders that are compared by default, each as a function from the chunks to the encoder.
+COMPARED_ENCODERS = {"hashed": lambda chunks: HashedWords(), "fitted": fit_rare_words}
 
 
-def _described_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def described_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Every request with a description once, valid or not."""
     requests = read_table(spark, data_dir, "triage_requests").where(F.col(TEXT) != "")
     return requests.select("request_id", TEXT, *columns).distinct()
 
@@ -33,7 +43,7 @@ def request_text_embedding(spark: SparkSession, data_dir: str, encoder: Encoder
 
     A request without words has the zero vector, and so no rows.
     """
-    vectors = embed(_described_requests(spark, data_dir), TEXT, encoder, "request_id")
+    vectors = embed(described_requests(spark, data_dir), TEXT, encoder.for_questions(), "request_id")
     return vectors.select("request_id", F.inline(nonzero_weights(F.col("vector"))))
 
 
@@ -44,7 +54,7 @@ def request_passage_search(spark: SparkSession, data_dir: str, encoder: Encoder
     threshold, so even an unrelated text has hits. Requests without a description have none.
     """
     chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)
-    return nearest_chunks(_described_requests(spark, data_dir), TEXT, "request_id", chunks, encoder).drop(TEXT)
+    return nearest_chunks(described_requests(spark, data_dir), TEXT, "request_id", chunks, encoder).drop(TEXT)
 
 
 def kb_index_hosted_encoder(
@@ -52,12 +62,59 @@ def kb_index_hosted_encoder(
 ) -> DataFrame:
     """Index the knowledge base with a semantic encoder, and find every request's two nearest chunks with it.
 
-    Pass your embedding model as a ``ModelEncoder``. Without one, an encoder is learned from the knowledge base.
+    Pass your embedding model as a ``ModelEncoder``. Without one, word associations are learned from the knowledge
+    base and saved with the index. Each encoder has its own index below ``semantic_indexes``, which later calls reuse.
+    """
+    folder = f"{output_folder(spark, out_dir)}/semantic_indexes"
+    if encoder:
+        index = stored_index(spark, data_dir, f"{folder}/{encoder.dim}-{quote(encoder.name, safe='')}", encoder)
+    else:
+        index = _fitted_index(spark, data_dir, f"{folder}/learned", fit_associated_words)
+    hits = nearest_chunks(described_requests(spark, data_dir), TEXT, "request_id", index.chunks(), index.encoder)
+    return hits.withColumns({"embedder": F.lit(index.encoder.name), "dim": F.lit(index.encoder.dim)}).drop(TEXT)
+
+
+def saved_encoder_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find every request's two nearest chunks with a fitted encoder, as it is loaded back from its index.
+
+    The encoder weighs a question's words by their rarity. It is fitted, and ``fitted_index`` is built, only if
+    ``out_dir`` has none; after that any process can search without the knowledge files.
+    """
+    index = _fitted_index(spark, data_dir, f"{output_folder(spark, out_dir)}/fitted_index", fit_rare_words)
+    hits = nearest_chunks(described_requests(spark, data_dir), TEXT, "request_id", index.chunks(), index.encoder)
+    return hits.drop(TEXT)
+
+
+def _fitted_index(spark: SparkSession, folder: str, path: str, fit: Callable[[DataFrame], Encoder]) -> KnowledgeIndex:
+    if not Table(spark, path).exists():
+        stored_index(spark, folder, path, fit(kb_chunking(spark, folder)))
+    return KnowledgeIndex.open(spark, path, encoder=None)
+
+
+@leaves_no_intermediates
+def retrieval_hit_rate(
+    spark: SparkSession,
+    data_dir: str,
+    encoders: Mapping[str, Callable[[DataFrame], Encoder]] = COMPARED_ENCODERS,
+    settings: Sequence[Chunking] = SWEEP,
+) -> DataFrame:
+    """Compare encoders and chunk settings by how often a request retrieves a file that staff say answers it.
+
+    One row per encoder and setting, over the requests that some document is known to answer. ``unjudged`` counts the
+    misses on whose files nobody has ruled. No stored index is touched.
     """
-    encoder = encoder or fit_latent_encoder(kb_chunking(spark, data_dir))
-    index = index_listed(spark, data_dir, output_folder(spark, out_dir), encoder)
-    hits = nearest_chunks(_described_requests(spark, data_dir), TEXT, "request_id", index.chunks(), encoder)
-    return hits.withColumns({"embedder": F.lit(encoder.name), "dim": F.lit(encoder.dim)}).drop(TEXT)
+    documents = materialize(listed_documents(read_table(spark, data_dir, "kb_files")), "documents")
+    judged = materialize(verdicts(read_table(spark, data_dir, "relevance_judgements")), "verdicts")
+    requests = materialize(answerable(described_requests(spark, data_dir), judged, documents), "judged-requests")
+    chunks = {chunking: materialize(chunk_documents(documents, chunking), "chunks") for chunking in settings}
+
+    def trial(name: str, chunking: Chunking) -> tuple:
+        encoder = encoders[name](chunks[chunking])
+        hits = nearest_chunks(requests, TEXT, "request_id", embed_chunks(chunks[chunking], encoder), encoder)
+        return name, chunking.size, chunking.overlap, *hit_rates(requests, hits, judged).first()
+
+    rows = side_by_side(spark, *(partial(trial, name, chunking) for name in encoders for chunking in settings))
+    return small_table(spark, rows, {"encoder": "string", "chunk_size": "int", "chunk_overlap": "int"} | HIT_RATE_TYPES)
 
 
 def kb_coverage_gaps(
@@ -68,7 +125,7 @@ def kb_coverage_gaps(
     Equal texts are counted together as ``requests``, and ranked by the distance to their nearest chunk, farthest
     first.
     """
-    requests = _described_requests(spark, data_dir, "category").where(~is_blank(TEXT)).fillna(UNKNOWN, ["category"])
+    requests = described_requests(spark, data_dir, "category").where(~is_blank(TEXT)).fillna(UNKNOWN, ["category"])
     topics = materialize(requests.groupBy("category", TEXT).agg(F.count("*").alias("requests")), "request-texts")
     chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)
     matched = nearest_chunks(topics, TEXT, "category", chunks, encoder, k=1)
@@ -87,7 +144,7 @@ def stale_context_requests(spark: SparkSession, data_dir: str, encoder: Encoder
     after = select_documents(edits).select("source", "text", F.lit("new").alias("version"))
     documents = before.fillna("both", ["version"]).unionByName(after)
     chunks = materialize(embed_chunks(chunk_documents(documents), encoder), "chunk-versions")
-    return changed_contexts(_described_requests(spark, data_dir), TEXT, "request_id", chunks, encoder).drop(TEXT)
+    return changed_contexts(described_requests(spark, data_dir), TEXT, "request_id", chunks, encoder).drop(TEXT)
 
 
 def similar_resolved_tickets(spark: SparkSession, data_dir: str, encoder: Encoder = HashedWords()) -> DataFrame:

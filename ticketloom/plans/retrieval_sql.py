@@ -1,7 +1,7 @@
 """The results of the retrieval jobs in DuckDB SQL. It ranks every candidate, so it suits small tables only."""
 
-from ticketloom.functions.text_sql import is_blank, word_weights
-from ticketloom.plans.knowledge_sql import CHUNKS, EDITED_FILES, chunks_of
+from ticketloom.functions.text_sql import is_blank, word_weights, words
+from ticketloom.plans.knowledge_sql import CHUNKS, EDITED_FILES, FILES, chunks_of, documents_of
 from ticketloom.plans.requests_sql import COMPLETED_REQUESTS, REQUESTS
 from ticketloom.plans.tickets_sql import CURRENT_RAW_TICKETS
 
@@ -28,6 +28,47 @@ def _chunk_hits(chunks: str) -> str:
     return _nearest(_DESCRIBED, f"SELECT *, chunk_text AS text, '' AS pool FROM ({chunks})", "source, chunk_no")
 
 
+def _rare_word_hits(chunks: str) -> str:
+    """Like ``_chunk_hits``, with a slot per word, and with the words of questions weighed by their rarity."""
+
+    def counts(texts: str) -> str:
+        found = f"SELECT text, unnest({words('text')}) AS word FROM (SELECT DISTINCT text FROM {texts})"
+        return f"(SELECT text, word, count(*) AS n FROM ({found}) GROUP BY ALL)"
+
+    def scaled(weights: str) -> str:
+        return f"(SELECT text, word, n / sqrt(sum(n * n) OVER (PARTITION BY text)) AS weight FROM {weights})"
+
+    return f"""
+    WITH stored AS (SELECT source, chunk_no, chunk_text AS text FROM ({chunks})), asked AS ({_DESCRIBED}),
+    rarities AS (
+        SELECT word, ln(1 + (SELECT count(*) FROM stored) / count(*)) AS rarity
+        FROM stored JOIN {counts("stored")} USING (text) GROUP BY word),
+    questions AS {scaled(f"(SELECT text, word, n * rarity AS n FROM {counts('asked')} JOIN rarities USING (word))")},
+    products AS (
+        SELECT q.text AS query_text, c.text, sum(q.weight * c.weight) AS product
+        FROM questions q JOIN {scaled(counts("stored"))} c USING (word) GROUP BY ALL)
+    SELECT *, row_number() OVER (PARTITION BY query_text ORDER BY distance, source, chunk_no)::INT AS hit_rank
+    FROM (
+        SELECT *, abs(round(length + 1 - 2 * coalesce(product, 0), 9)) AS distance
+        FROM (SELECT DISTINCT text AS query_text, (text IN (SELECT text FROM questions))::INT AS length FROM asked)
+        CROSS JOIN stored LEFT JOIN products USING (query_text, text))
+    QUALIFY hit_rank <= 2"""
+
+
+def _hit_rate(encoder: str, size: int, overlap: int) -> str:
+    hits = (_chunk_hits if encoder == "hashed" else _rare_word_hits)(chunks_of(FILES, size, overlap))
+    return f"""
+    SELECT '{encoder}' AS encoder, {size} AS chunk_size, {overlap} AS chunk_overlap, count(*) AS requests,
+        count(*) FILTER (best = 1) AS first_hits, count(best) AS hits, count(*) FILTER (judged = 0) AS unjudged,
+        hits / nullif(requests, 0) AS hit_rate, (first_hits + hits) / nullif(2 * requests, 0) AS mean_reciprocal_rank
+    FROM (
+        SELECT request_id, min(hit_rank) FILTER (relevant) AS best, count(relevant) AS judged
+        FROM ({_DESCRIBED}) LEFT JOIN ({hits}) ON short_description = query_text
+        LEFT JOIN verdicts USING (request_id, source)
+        WHERE request_id IN (SELECT request_id FROM verdicts JOIN ({documents_of(FILES)}) USING (source) WHERE relevant)
+        GROUP BY request_id)"""
+
+
 def _contexts(chunks: str, name: str) -> str:
     context = "string_agg(chunk_text, chr(10) ORDER BY hit_rank)"
     return f"SELECT query_text AS text, {context} AS {name} FROM ({_chunk_hits(chunks)}) GROUP BY 1"
@@ -56,6 +97,54 @@ LEFT JOIN ({_contexts(CHUNKS, "was")}) USING (text)
 LEFT JOIN ({_contexts(chunks_of(EDITED_FILES), "now")}) USING (text)
 WHERE old_context <> new_context"""
 
+RARE_WORD_HITS = f"""
+SELECT request_id, hit_rank, source, chunk_no, distance
+FROM ({_DESCRIBED}) JOIN ({_rare_word_hits(CHUNKS)}) ON short_description = query_text"""
+
+HIT_RATES = """
+WITH verdicts AS (
+    FROM relevance_judgements WHERE relevant IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY request_id, source ORDER BY judged_at DESC, judgement_id DESC) = 1)
+""" + " UNION ALL ".join(
+    _hit_rate(encoder, size, size // 10) for encoder in ("hashed", "fitted") for size in (250, 500, 1000)
+)
+
+REDRAFTED_ANSWERS = f"""
+SELECT request_id, short_description, earlier <> answer AS redrafted,
+    CASE WHEN redrafted THEN earlier END AS previous_answer, answer,
+    CASE WHEN contains(answer, 'I do not know') OR contains(answer, '[Simulated Response]') THEN 1
+        ELSE least(1, 0.5 + len(list_intersect(asked, {words("answer")})) / greatest(len(asked), 1))
+    END AS overlap_score
+FROM (
+    SELECT *, coalesce(was, '') AS earlier, coalesce(now, '') AS answer, list_distinct({words("text")}) AS asked
+    FROM ({_DESCRIBED})
+    LEFT JOIN ({_contexts(CHUNKS, "was")}) USING (text)
+    LEFT JOIN ({_contexts(chunks_of(EDITED_FILES), "now")}) USING (text))"""
+
+# Every version of a file is chunked under a name of its own, which starts with its edit.
+HITS_IN_FORCE = f"""
+WITH versions AS (
+    SELECT *, 'v' || coalesce(edit_id::TEXT, '') || '/' || source AS name,
+        lead(edited_at, 1, 'infinity') OVER (PARTITION BY source ORDER BY edited_at, edit_id) AS replaced_at
+    FROM (
+        SELECT source, text, '-infinity'::TIMESTAMP AS edited_at, NULL::BIGINT AS edit_id FROM kb_files
+        UNION SELECT source, CASE WHEN edit_kind = 'put' THEN text END, edited_at, edit_id
+        FROM kb_edits WHERE edit_kind IN ('put', 'delete'))
+), stored AS (
+    SELECT v.source, chunk_no, chunk_text, edit_id, edited_at, replaced_at
+    FROM ({chunks_of("SELECT name AS source, text FROM versions")}) c JOIN versions v ON c.source = name
+), asked AS ({COMPLETED_REQUESTS}), products AS (
+    SELECT q.text AS short_description, c.text AS chunk_text, sum(q.weight * c.weight) AS product
+    FROM ({word_weights("SELECT short_description AS text FROM asked")}) q
+    JOIN ({word_weights("SELECT chunk_text AS text FROM stored")}) c USING (slot) GROUP BY ALL)
+SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, source, chunk_no)::INT AS hit_rank,
+    source, chunk_no, chunk_text, distance, edit_id
+FROM (
+    SELECT *, abs(round((NOT {is_blank("short_description")})::INT + 1 - 2 * coalesce(product, 0), 9)) AS distance
+    FROM asked JOIN stored ON edited_at <= sys_created_on AND sys_created_on < replaced_at
+    LEFT JOIN products USING (short_description, chunk_text))
+QUALIFY hit_rank <= 2"""
+
 _VALID_REQUESTS = f"SELECT request_id, category AS pool, short_description AS text FROM ({COMPLETED_REQUESTS})"
 _SOLVED_TICKETS = f"""
 SELECT category AS pool, short_description AS text, row_id, number, priority, close_notes

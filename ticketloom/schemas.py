@@ -104,6 +104,13 @@ TABLE_TYPES = {
         "answer": "string",
         "error_code": "string",
     },
+    "relevance_judgements": {
+        "judgement_id": "bigint",
+        "request_id": "bigint",
+        "source": "string",
+        "judged_at": "timestamp_ntz",
+        "relevant": "boolean",
+    },
 }
 
 # Feeds are delivered at least once: rows that are equal in this column are copies of each other.
