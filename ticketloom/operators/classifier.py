@@ -111,15 +111,13 @@ class PriorityModel:
         notes, folder, forest = log.notes(commit), log.folder(commit), None
         if notes["classes"]:
             forest = RandomForestClassificationModel.read().session(spark).load(f"{folder}/forest")
-        values = spark.read.schema(notes["vocabulary_schema"]).parquet(f"{folder}/vocabulary")
-        vocabulary = Vocabulary(values, notes["sizes"], notes["large"])
+        vocabulary = Vocabulary(spark.read.parquet(f"{folder}/vocabulary"), notes["sizes"], notes["large"])
         return cls(forest, notes["classes"], vocabulary, notes["train_rows"], ForestSettings(**notes["settings"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the model. It replaces an earlier one only once it is complete, so serving can go on meanwhile."""
         notes = {
             "classes": self.classes,
-            "vocabulary_schema": self.vocabulary.table.schema.simpleString(),
             "sizes": self.vocabulary.sizes,
             "large": self.vocabulary.large,
             "train_rows": self.train_rows,
