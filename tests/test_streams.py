@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.tables import assert_matches_sql, read_rows, records, write_table
-from ticketloom.plans import streams, streams_sql, tickets_sql
+from ticketloom.plans import retrieval_sql, streams, streams_sql, tickets_sql
 from ticketloom.sources.commits import CommitLog
 from ticketloom.streaming.exports import ExportFollower
 from ticketloom.streaming.runtime import STATE_SETTINGS, read_stream
@@ -16,6 +16,7 @@ from ticketloom.streaming.runtime import STATE_SETTINGS, read_stream
 STREAMS = {
     streams.ticket_export_stream: (["raw_tickets"], [], streams_sql.TICKET_TOTALS),
     streams.kb_edit_stream: (["kb_edits"], ["kb_files"], streams_sql.EDITED_INDEX),
+    streams.live_index_search_stream: (["triage_requests", "kb_edits"], ["kb_files"], retrieval_sql.HITS_IN_FORCE),
     streams.request_intake_stream: (["triage_requests"], [], streams_sql.HOURLY_INTAKE),
     streams.model_accuracy_stream: (["prediction_log"], [], streams_sql.WINDOW_METRICS),
     streams.answer_quality_stream: (["answer_log"], [], streams_sql.DAILY_ANSWER_QUALITY),

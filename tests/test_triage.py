@@ -1,5 +1,6 @@
 """The end-to-end jobs and the command line."""
 
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,26 +13,41 @@ from tests.support.workbooks import workbook
 from ticketloom import cli
 from ticketloom.functions.answers import INSTRUCTIONS
 from ticketloom.operators.classifier import ForestSettings
+from ticketloom.operators.encoders import HashedWords
 from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.offline_replies import QUOTING_MODEL
 from ticketloom.operators.triage import Triage, TriageResults
-from ticketloom.plans import knowledge_sql, requests_sql, tickets_sql
+from ticketloom.plans import knowledge_sql, requests_sql, retrieval_sql, tickets_sql
 from ticketloom.plans.requests import request_completion
-from ticketloom.plans.streams import request_triage_stream
+from ticketloom.plans.retrieval import kb_index_hosted_encoder
+from ticketloom.plans.streams import kb_edit_stream, request_triage_stream
 from ticketloom.plans.triage import (
     RunSettings,
+    deploy_missing,
     frequent_issue_answers,
     sample_ticket_triage,
+    stale_answer_redraft,
     support_run_end_to_end,
     ticket_triage_batch,
     triage_hosted_answers,
 )
 from ticketloom.schemas import PRIORITIES, TICKET_COLUMNS
 from ticketloom.sources.store import Table
+from ticketloom.streaming.triage import RequestDesk
 
 FIELDS = "contact_type, category, short_description, regulatory_risk"
 
 
+def held_out_priorities(folder: str) -> dict[int, str]:
+    sides = f"SELECT row_id FROM ({tickets_sql.SPLIT_SIDES}) WHERE side = 'test'"
+    held_out = f"SELECT row_id, priority FROM ({tickets_sql.CLEAN_TICKETS}) WHERE row_id IN ({sides})"
+    return dict(tuples(query_duckdb(folder, held_out)))
+
+
+def majority(priorities: dict[int, str]) -> float:
+    return max(Counter(priorities.values()).values()) / len(priorities)
+
+
 @pytest.fixture(scope="module")
 def context_of(awkward_dir):
     ordered = query_duckdb(awkward_dir, f"FROM ({knowledge_sql.CHUNKS}) ORDER BY source, chunk_no")
@@ -106,6 +122,70 @@ def test_callers_model_gets_instructions_context_and_issue(spark, awkward_dir, c
         assert answer == f"0|{INSTRUCTIONS}\n\nContext:\n{context_of(issue)}\n\nIssue:\n{issue}"
 
 
+def test_without_a_model_requests_get_their_prompt_and_no_answer(spark, awkward_dir, context_of):
+    replies = records(triage_hosted_answers(spark, awkward_dir))
+    assert len(replies) == len(query_duckdb(awkward_dir, requests_sql.COMPLETED_REQUESTS))
+    for reply in replies:
+        issue, context = reply["short_description"], context_of(reply["short_description"])
+        assert reply["prompt"] == f"{INSTRUCTIONS}\n\nContext:\n{context}\n\nIssue:\n{issue}"
+        assert (reply["context"], reply["answer"], reply["overlap_score"]) == (context, None, None)
+
+
+def test_batch_beats_the_majority_and_other_jobs_leave_its_deployment_alone(spark, data_dir, tmp_path):
+    out_dir, scratch = str(tmp_path), Path(spark.conf.get("spark.checkpoint.dir"))
+    leftovers = set(scratch.glob("*/*"))
+    predicted = dict(tuples(ticket_triage_batch(spark, data_dir, out_dir).select("row_id", "predicted_priority")))
+    assert set(scratch.glob("*/*")) == leftovers
+    truth = held_out_priorities(data_dir)
+    assert sum(predicted[row] == priority for row, priority in truth.items()) / len(truth) >= majority(truth) + 0.15
+
+    kb_edit_stream(spark, data_dir, out_dir)
+    logs = [Table(spark, f"{out_dir}/{name}").log for name in ("priority_model", "knowledge_index", "triage_results")]
+    before = [log.commits() for log in logs]
+    for job in (sample_ticket_triage, frequent_issue_answers, triage_hosted_answers):
+        assert not job(spark, data_dir, out_dir).isEmpty()
+    assert not kb_index_hosted_encoder(spark, data_dir, out_dir, HashedWords(64)).isEmpty()
+    assert [log.commits() for log in logs] == before
+
+
+def test_whole_run_beats_the_majority(spark, data_dir):
+    (run,) = records(support_run_end_to_end(spark, data_dir))
+    assert run["accuracy"] >= majority(held_out_priorities(data_dir)) + 0.15
+
+
+def test_requests_that_fail_in_an_outage_are_answered_later_exactly_once(spark, awkward_dir, tmp_path, monkeypatch):
+    out_dir, accepted = str(tmp_path), f"SELECT request_id FROM ({requests_sql.COMPLETED_REQUESTS})"
+    deploy_missing(spark, awkward_dir, out_dir, RunSettings(ForestSettings(num_trees=2)))
+    patchy = replace(QUOTING_MODEL, connect=lambda temperature: lambda asked: [asked.context][len(asked.issue) % 2])
+    served = request_triage_stream(spark, awkward_dir, out_dir, model=patchy).select("request_id")
+    desk = RequestDesk(spark, out_dir, HashedWords(), QUOTING_MODEL)
+    waiting = desk.unanswered.read().where("error_message LIKE 'IndexError%'").select("request_id")
+    assert not waiting.isEmpty()
+    assert_matches_sql(served.union(waiting), awkward_dir, accepted)
+
+    def stop(*arguments):
+        raise OSError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr(desk.unanswered, "upsert", stop)
+        desk.retry()
+    served = request_triage_stream(spark, awkward_dir, out_dir).dropna(subset=["answer"])
+    assert_matches_sql(served.select("request_id"), awkward_dir, accepted)
+    assert desk.unanswered.read().dropna(subset=["error_message"]).isEmpty()
+
+
+def test_failed_redraft_keeps_the_earlier_answer_and_stays_due(spark, awkward_dir, tmp_path):
+    out_dir = f"{tmp_path}/out"
+    for name in ("triage_requests", "kb_files", "kb_edits"):
+        write_table(tmp_path, name, [] if name == "kb_edits" else read_rows(awkward_dir, name))
+    unedited = tuples(stale_answer_redraft(spark, str(tmp_path), out_dir))
+    down = replace(QUOTING_MODEL, connect=lambda temperature: lambda question: None)
+    assert_rows(stale_answer_redraft(spark, awkward_dir, out_dir, model=down), unedited)
+    redrafted = stale_answer_redraft(spark, awkward_dir, out_dir)
+    assert not redrafted.where("redrafted").isEmpty()
+    assert_matches_sql(redrafted, awkward_dir, retrieval_sql.REDRAFTED_ANSWERS)
+
+
 def test_sample_ticket_is_the_channels_first_with_its_answer(spark, awkward_dir, context_of):
     sample = sample_ticket_triage(spark, awkward_dir, settings=RunSettings(ForestSettings(num_trees=2)))
     ((*ticket, priority, answer, _),) = tuples(sample)

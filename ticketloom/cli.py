@@ -93,6 +93,7 @@ def _serve(spark: SparkSession, options: argparse.Namespace) -> None:
     """Triage the requests that arrive in a folder, with the model and index of the last run."""
     desk = _deployed(RequestDesk, spark, options)
     desk.start(read_stream(spark, options.requests, "triage_requests"), options.interval).awaitTermination()
+    desk.retry()
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1,14 +1,7 @@
-"""Replies that are put together from the retrieved context, for use without a language model."""
+"""Without a language model, the reply to a ticket is the retrieved passages themselves."""
 
-import re
-
-from ticketloom.functions.answers import REFUSAL_MARKER
 from ticketloom.operators.generation import LanguageModel, Prompt
 
-# Lines of a runbook or a question-and-answer pair that say what to do, and words that signal a policy.
-STEP_LINE = re.compile(r"^(?:A:|\d+\.|[-*]) +(.+)", re.MULTILINE)
-POLICY_WORD = re.compile(r"\b(deadline|within|inside|escalat\w*|page|regulat\w*|sla)\b", re.IGNORECASE)
-
 
 def quote_context(question: Prompt) -> str:
     """The offline reply: the retrieved passages themselves."""
@@ -22,20 +15,5 @@ def quote_context_or_fail(question: Prompt) -> str:
     return question.context
 
 
-def outline_reply(question: Prompt) -> str:
-    """An offline reply in the three parts that the prompt asks for, made of the context's own sentences."""
-    sentences = [part for line in STEP_LINE.findall(question.context) for part in re.split(r"(?<=\.) +", line)]
-    steps = dict.fromkeys(sentence for sentence in sentences if not POLICY_WORD.search(sentence))
-    policies = dict.fromkeys(filter(POLICY_WORD.search, re.split(r"(?<=\.) +|\n", question.context)))
-    return "\n\n".join(
-        [
-            f"Thank you for your report. We are sorry for the trouble: {question.issue}",
-            "\n".join(f"{at}. {step}" for at, step in enumerate(steps, 1)) or f"{REFUSAL_MARKER} how to resolve it.",
-            " ".join(policies) or "The knowledge base names no deadline or escalation policy for this issue.",
-        ]
-    )
-
-
 QUOTING_MODEL = LanguageModel.local("quote", quote_context)
 STRICT_QUOTING_MODEL = LanguageModel.local("quote-or-fail", quote_context_or_fail)
-OUTLINING_MODEL = LanguageModel.local("outline", outline_reply)

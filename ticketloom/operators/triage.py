@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.answers import overlap_score
+from ticketloom.functions.answers import INSTRUCTIONS, overlap_score, prompt
 from ticketloom.functions.text import text_key
 from ticketloom.operators.classifier import PriorityModel
 from ticketloom.operators.encoders import Encoder, HashedWords
@@ -20,18 +20,27 @@ from ticketloom.sources.workspace import materialize
 
 
 def draft_answers(
-    tickets: DataFrame, row_key: str, index: KnowledgeIndex, answers: AnswerStore, k: int = NEIGHBOURS
+    tickets: DataFrame,
+    row_key: str,
+    index: KnowledgeIndex,
+    answers: AnswerStore | None,
+    k: int = NEIGHBOURS,
+    with_prompts: bool = False,
 ) -> DataFrame:
     """Add ``answer``, ``error_message`` and ``overlap_score``. A ticket whose generation fails keeps its row.
 
-    Retrieval, generation and scoring run once per distinct description.
+    Retrieval, generation and scoring run once per distinct description. ``with_prompts`` also adds the ``context``
+    and the ``prompt``. Without ``answers`` no model is asked, and the first three columns are null.
     """
     issues = materialize(contexts(tickets, "short_description", index.chunks(), index.encoder, k), "contexts")
-    drafts = answers.answer(issues, "issue").select(
+    unanswered = dict.fromkeys(["answer", "error_message"], F.lit(None).cast("string"))
+    asked = prompt("issue", "context", answers.instructions if answers else INSTRUCTIONS).alias("prompt")
+    drafts = (answers.answer(issues, "issue") if answers else issues.withColumns(unanswered)).select(
         text_key("issue").alias("_issue_key"),
         "answer",
         "error_message",
         overlap_score("issue", "answer").alias("overlap_score"),
+        *(["context", asked] if with_prompts else []),
     )
     keyed = tickets.withColumn("_issue_key", text_key("short_description"))
     return lookup(keyed, materialize(drafts, "drafts"), ["_issue_key"], row_key).drop("_issue_key")

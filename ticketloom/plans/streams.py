@@ -7,16 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.generation import LanguageModel
-from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.offline_replies import QUOTING_MODEL
-from ticketloom.plans.knowledge import index_listed
-from ticketloom.plans.triage import RunSettings, deploy, desk_inputs
-from ticketloom.sources.commits import CommitLog
-from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER
+from ticketloom.plans.knowledge import stored_index
+from ticketloom.plans.triage import RunSettings, deploy_missing
+from ticketloom.sources.layout import INDEX_FOLDER
 from ticketloom.sources.tables import read_table, table_path
-from ticketloom.sources.workspace import output_folder
+from ticketloom.sources.workspace import leaves_no_intermediates, output_folder
 from ticketloom.streaming.exports import ExportFollower
 from ticketloom.streaming.knowledge import follow_edits
+from ticketloom.streaming.live_search import LiveSearch
 from ticketloom.streaming.monitors import AccuracyMonitor, AnswerMonitor, IntakeMonitor
 from ticketloom.streaming.runtime import read_stream
 from ticketloom.streaming.triage import RequestDesk, ResultJoiner
@@ -26,10 +25,7 @@ def _arrivals(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, table), table)
 
 
-def _has_saved(spark: SparkSession, out_dir: str, *folders: str) -> bool:
-    return all(CommitLog(spark, f"{out_dir}/{folder}").commits() for folder in folders)
-
-
+@leaves_no_intermediates
 def request_triage_stream(
     spark: SparkSession,
     data_dir: str,
@@ -40,16 +36,32 @@ def request_triage_stream(
     """Serve the request feed: one priority and one answer for every valid request.
 
     The model and the index in ``out_dir`` are used, and are built first if there are none. Invalid requests go to
-    ``refused_requests``.
+    ``refused_requests``, and those whose answer fails wait in ``unanswered_requests`` for the next try.
     """
     out_dir = output_folder(spark, out_dir)
-    if not _has_saved(spark, out_dir, MODEL_FOLDER, INDEX_FOLDER):
-        deploy(*desk_inputs(spark, data_dir), out_dir, RunSettings(encoder=encoder))
+    deploy_missing(spark, data_dir, out_dir, RunSettings(encoder=encoder))
     desk = RequestDesk(spark, out_dir, encoder, model)
     desk.start(_arrivals(spark, data_dir, "triage_requests")).awaitTermination()
+    desk.retry()
     return desk.results.read()
 
 
+@leaves_no_intermediates
+def live_index_search_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, encoder: Encoder = HashedWords()
+) -> DataFrame:
+    """Follow the requests and the file edits, and record the two passages that were in force for each valid request.
+
+    A request sees exactly the edits dated up to its submission, whenever they arrive. ``edit_id`` is the edit that a
+    hit comes from, if any. The unedited files are indexed once, in ``unedited_index``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    search = LiveSearch(stored_index(spark, data_dir, f"{out_dir}/unedited_index", encoder), out_dir)
+    requests, edits = _arrivals(spark, data_dir, "triage_requests"), _arrivals(spark, data_dir, "kb_edits")
+    search.start(requests, edits).awaitTermination()
+    return search.hits()
+
+
 def ticket_export_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the ticket exports, keeping the current versions and their totals by priority and state.
 
@@ -68,9 +80,7 @@ def kb_edit_stream(
     The index is built first if ``out_dir`` has none. ``edit_id`` is the edit that a chunk comes from, if any.
     """
     out_dir = output_folder(spark, out_dir)
-    if not _has_saved(spark, out_dir, INDEX_FOLDER):
-        index_listed(spark, data_dir, out_dir, encoder)
-    index = KnowledgeIndex.open(spark, f"{out_dir}/{INDEX_FOLDER}", encoder)
+    index = stored_index(spark, data_dir, f"{out_dir}/{INDEX_FOLDER}", encoder)
     follow_edits(_arrivals(spark, data_dir, "kb_edits"), index, f"{out_dir}/checkpoints/edits").awaitTermination()
     return index.chunks().select("source", "chunk_no", "chunk_text", "vector.slots", "vector.weights", "edit_id")
 
@@ -113,4 +123,4 @@ def triage_result_join_stream(spark: SparkSession, data_dir: str, out_dir: str |
     joiner = ResultJoiner(spark, output_folder(spark, out_dir))
     scores, calls = _arrivals(spark, data_dir, "prediction_log"), _arrivals(spark, data_dir, "answer_log")
     joiner.start(scores, calls, read_table(spark, data_dir, "model_runs")).awaitTermination()
-    return joiner.results.read()
+    return joiner.results()

@@ -12,20 +12,22 @@ from ticketloom.operators.classifier import ForestSettings, PriorityModel
 from ticketloom.operators.encoders import Encoder, HashedWords
 from ticketloom.operators.generation import AnswerStore, LanguageModel
 from ticketloom.operators.knowledge import KnowledgeIndex
-from ticketloom.operators.offline_replies import OUTLINING_MODEL, QUOTING_MODEL
+from ticketloom.operators.offline_replies import QUOTING_MODEL
+from ticketloom.operators.redrafting import Drafts
 from ticketloom.operators.requests import accepted_requests
 from ticketloom.operators.retrieval import NEIGHBOURS
 from ticketloom.operators.tickets import clean_tickets, first_ticket, in_channel, is_training, with_split
 from ticketloom.operators.triage import Triage, TriageResults, draft_answers
 from ticketloom.plans.features import frequent_issues_approx
-from ticketloom.plans.knowledge import index_listed, listed_documents
-from ticketloom.plans.models import MODEL_COLUMNS, model_inputs
+from ticketloom.plans.knowledge import listed_documents, stored_index
+from ticketloom.plans.models import MODEL_COLUMNS
+from ticketloom.plans.retrieval import described_requests
 from ticketloom.plans.tickets import ALERT_CHANNEL
 from ticketloom.schemas import REPORTED_FIELDS
 from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER, REPLY_FOLDER
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_feed, read_table, small_table, spread
-from ticketloom.sources.workspace import materialize, output_folder
+from ticketloom.sources.workspace import leaves_no_intermediates, materialize, output_folder
 
 RESULT_FOLDER = "triage_results"
 RUN_RECORD_TYPES = {
@@ -54,26 +56,47 @@ class RunSettings:
         return *sizes, self.neighbours, self.encoder.name
 
 
-def deploy(tickets: DataFrame, documents: DataFrame, folder: str, settings: RunSettings = RunSettings()) -> None:
-    """Train on clean tickets and index documents, side by side, and save both in ``folder`` for ``Triage.open``."""
-    spark = tickets.sparkSession
+def deploy(tickets: DataFrame, documents: DataFrame, folder: str, settings: RunSettings = RunSettings()) -> DataFrame:
+    """Train on clean tickets and index documents, side by side, and save both in ``folder`` for ``Triage.open``.
 
-    def train() -> None:
-        training = model_inputs(with_split(tickets)).where(is_training())
-        PriorityModel.fit(training, settings.forest).save(spark, f"{folder}/{MODEL_FOLDER}")
+    Returns the tickets with their split, stored, so that later steps need not read and clean them again.
+    """
 
     def index() -> None:
         KnowledgeIndex.build(documents, f"{folder}/{INDEX_FOLDER}", settings.encoder, settings.chunking)
 
+    return side_by_side(tickets.sparkSession, lambda: _train(tickets, folder, settings), index)[0]
+
+
+def deploy_missing(spark: SparkSession, folder: str, out_dir: str, settings: RunSettings) -> None:
+    """Train or index from a data folder only where ``out_dir`` has no model or no index. What it has stays."""
+
+    def train() -> None:
+        if not Table(spark, f"{out_dir}/{MODEL_FOLDER}").exists():
+            _train(clean_tickets(spread(read_table(spark, folder, "raw_tickets"))), out_dir, settings)
+
+    def index() -> None:
+        stored_index(spark, folder, f"{out_dir}/{INDEX_FOLDER}", settings.encoder, settings.chunking)
+
     side_by_side(spark, train, index)
 
 
+def _train(tickets: DataFrame, folder: str, settings: RunSettings) -> DataFrame:
+    stored = materialize(with_split(tickets).select("number", *MODEL_COLUMNS, "side"), "model-inputs")
+    model = PriorityModel.fit(stored.where(is_training()), settings.forest)
+    model.save(stored.sparkSession, f"{folder}/{MODEL_FOLDER}")
+    return stored
+
+
+def triaged(tickets: DataFrame, triage: Triage) -> DataFrame:
+    """The reported fields of clean tickets with their priority, answer and score, or why the answer failed."""
+    outcome = "predicted_priority", "answer", "overlap_score", "error_message"
+    return triage.run(tickets, "row_id").select("row_id", "number", *REPORTED_FIELDS, *outcome)
+
+
 def triage_tickets(tickets: DataFrame, triage: Triage, folder: str) -> DataFrame:
     """Triage clean tickets, and store the results in one folder per predicted priority."""
-    results = triage.run(tickets, "row_id").select(
-        "row_id", "number", *REPORTED_FIELDS, "predicted_priority", "answer", "overlap_score"
-    )
-    return TriageResults(tickets.sparkSession, f"{folder}/{RESULT_FOLDER}").replace(results)
+    return TriageResults(tickets.sparkSession, f"{folder}/{RESULT_FOLDER}").replace(triaged(tickets, triage))
 
 
 def run_support(
@@ -86,12 +109,12 @@ def run_support(
     """
     spark, run_id = tickets.sparkSession, uuid.uuid4().hex
     artifacts = f"{out_dir}/runs/{run_id}"
-    deploy(tickets, documents, artifacts, settings)
+    tickets = deploy(tickets, documents, artifacts, settings)
     triage = Triage.open(spark, artifacts, settings.encoder, k=settings.neighbours)
     triage = replace(triage, answers=AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", settings.model))
 
     def evaluate() -> Row:
-        return triage.classifier.evaluate(with_split(tickets).where(~is_training())).first()
+        return triage.classifier.evaluate(tickets.where(~is_training())).first()
 
     def answer() -> Row:
         results = triage_tickets(in_channel(tickets, settings.channel), triage, artifacts)
@@ -114,6 +137,7 @@ def desk_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]
     return tickets, listed_documents(read_table(spark, folder, "kb_files"))
 
 
+@leaves_no_intermediates
 def support_run_end_to_end(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
@@ -124,6 +148,7 @@ def support_run_end_to_end(
     return run_support(*desk_inputs(spark, data_dir), output_folder(spark, out_dir), settings)
 
 
+@leaves_no_intermediates
 def ticket_triage_batch(
     spark: SparkSession,
     data_dir: str,
@@ -134,24 +159,26 @@ def ticket_triage_batch(
     """Train and index, then predict a priority and draft and score an answer for every ticket.
 
     No ticket is lost: if its generation fails, only its answer and score are null. The results are stored in
-    ``triage_results``, one folder per predicted priority.
+    ``triage_results``, one folder per predicted priority, where such a ticket also has an ``error_message``.
     """
     out_dir = output_folder(spark, out_dir)
-    tickets, documents = desk_inputs(spark, data_dir)
-    deploy(tickets, documents, out_dir, RunSettings(encoder=encoder))
-    return triage_tickets(tickets, Triage.open(spark, out_dir, encoder, model), out_dir)
+    tickets = deploy(*desk_inputs(spark, data_dir), out_dir, RunSettings(encoder=encoder))
+    return triage_tickets(tickets, Triage.open(spark, out_dir, encoder, model), out_dir).drop("error_message")
 
 
 def sample_ticket_triage(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: RunSettings = RunSettings()
 ) -> DataFrame:
-    """Train and index on all the data, then triage the channel's first ticket as a check that a person can read."""
+    """Triage the channel's first ticket with the deployed model and index, as a check that a person can read.
+
+    They are built only if ``out_dir`` lacks them, and its stored results are not touched.
+    """
     out_dir = output_folder(spark, out_dir)
-    tickets, documents = desk_inputs(spark, data_dir)
-    deploy(tickets, documents, out_dir, settings)
+    deploy_missing(spark, data_dir, out_dir, settings)
     triage = Triage.open(spark, out_dir, settings.encoder, settings.model, settings.neighbours)
-    sample = first_ticket(in_channel(tickets, settings.channel).select("number", *MODEL_COLUMNS))
-    return triage_tickets(materialize(sample, "sample"), triage, out_dir)
+    tickets = in_channel(clean_tickets(read_table(spark, data_dir, "raw_tickets")), settings.channel)
+    sample = first_ticket(tickets.select("number", *MODEL_COLUMNS))
+    return triaged(materialize(sample, "sample"), triage).drop("error_message")
 
 
 def frequent_issue_answers(
@@ -161,31 +188,56 @@ def frequent_issue_answers(
     encoder: Encoder = HashedWords(),
     model: LanguageModel = QUOTING_MODEL,
 ) -> DataFrame:
-    """Draft answers to the recurring descriptions in advance. Serving from ``out_dir`` then finds them stored."""
+    """Draft answers to the recurring descriptions in advance. Serving from ``out_dir`` then finds them stored.
+
+    The answers come from the index that is being served there, edits included.
+    """
+    out_dir = output_folder(spark, out_dir)
     issues = materialize(frequent_issues_approx(spark, data_dir), "frequent-issues")
-    index, answers = _answer_sources(spark, data_dir, output_folder(spark, out_dir), encoder, model)
-    return draft_answers(issues, "short_description", index, answers)
+    index = stored_index(spark, data_dir, f"{out_dir}/{INDEX_FOLDER}", encoder)
+    return draft_answers(issues, "short_description", index, AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model))
 
 
+@leaves_no_intermediates
 def triage_hosted_answers(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     encoder: Encoder = HashedWords(),
-    model: LanguageModel = OUTLINING_MODEL,
+    model: LanguageModel | None = None,
 ) -> DataFrame:
     """Draft a reply to every valid request with a language model, from the retrieved context only.
 
-    Pass your model as a ``LanguageModel``. Without one, the reply is put together from the context's sentences.
+    Pass your model as a ``LanguageModel``. Without one, every request still gets its ``context`` and its finished
+    ``prompt``, for example for a provider's batch interface, and ``answer`` and ``overlap_score`` are null.
     """
     out_dir = output_folder(spark, out_dir)
-    index, answers = _answer_sources(spark, data_dir, out_dir, encoder, model)
+    index = stored_index(spark, data_dir, f"{out_dir}/{INDEX_FOLDER}", encoder)
+    answers = model and AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model)
     requests = accepted_requests(read_feed(spark, data_dir, "triage_requests"))
-    replies = draft_answers(requests.select("request_id", "short_description"), "request_id", index, answers)
-    return Table(spark, f"{out_dir}/request_replies").replace(replies.withColumn("model", F.lit(model.name)))
+    issues = requests.select("request_id", "short_description")
+    replies = draft_answers(issues, "request_id", index, answers, with_prompts=True)
+    named = replies.withColumn("model", F.lit(model and model.name).cast("string"))
+    return Table(spark, f"{out_dir}/request_replies").replace(named)
+
 
+@leaves_no_intermediates
+def stale_answer_redraft(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    encoder: Encoder = HashedWords(),
+    model: LanguageModel = QUOTING_MODEL,
+) -> DataFrame:
+    """Apply the logged knowledge edits, and draft again only the stored answers whose context they change.
 
-def _answer_sources(
-    spark: SparkSession, data_dir: str, out_dir: str, encoder: Encoder, model: LanguageModel
-) -> tuple[KnowledgeIndex, AnswerStore]:
-    return index_listed(spark, data_dir, out_dir, encoder), AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model)
+    Requests without a stored answer first get one from the index as it stands. One row per described request, with
+    the ``previous_answer`` where it was ``redrafted``.
+    """
+    out_dir = output_folder(spark, out_dir)
+    index = stored_index(spark, data_dir, f"{out_dir}/{INDEX_FOLDER}", encoder)
+    drafts = Drafts(spark, f"{out_dir}/request_drafts", index, AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model))
+    drafts.add(described_requests(spark, data_dir))
+    index.apply_edits(read_table(spark, data_dir, "kb_edits"))
+    drafts.redraft()
+    return drafts.read().drop("error_message")

@@ -7,18 +7,24 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketloom.functions.answers import overlap_score
 from ticketloom.operators.encoders import Encoder
 from ticketloom.operators.generation import LanguageModel
+from ticketloom.operators.joins import broadcast_if_small
 from ticketloom.operators.requests import complete_requests, validate_requests
 from ticketloom.operators.retrieval import NEIGHBOURS
 from ticketloom.operators.score_log import class_name, is_number, with_class_names
 from ticketloom.operators.tickets import has_number
 from ticketloom.operators.triage import Triage, TriageResults
-from ticketloom.schemas import REPORTED_FIELDS
+from ticketloom.schemas import REPORTED_FIELDS, TICKET_COLUMNS
 from ticketloom.sources.store import KeyedTable, Table
+from ticketloom.sources.workspace import discarding_intermediates, materialize
 from ticketloom.streaming.runtime import once, start
 
 
 class RequestDesk:
-    """Gives every valid form request a priority and an answer, exactly once."""
+    """Gives every valid form request a priority and an answer, exactly once.
+
+    A request whose answer fails waits in ``unanswered`` with its priority and the error, and is tried again after
+    every later micro-batch until it can join the ``results``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, encoder: Encoder, model: LanguageModel, k: int = NEIGHBOURS):
         """Load the deployment in ``folder``. Raises without a saved classifier and an index of this encoder."""
@@ -26,52 +32,86 @@ class RequestDesk:
         self.checkpoint = f"{folder}/checkpoints/requests"
         self.results = TriageResults(spark, f"{folder}/request_results")
         self.quarantine = Table(spark, f"{folder}/refused_requests")
+        self.unanswered = KeyedTable(spark, f"{folder}/unanswered_requests", ["request_id"])
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Append accepted requests to ``results``, and the others to ``quarantine`` with their failing fields."""
         return start(once(requests, "request_id"), self._serve, self.checkpoint, interval)
 
+    def retry(self) -> None:
+        """Try the waiting requests again. Call it only after the stream has worked off all that has arrived."""
+        with discarding_intermediates(self.results.spark):
+            self._retry(self._waiting())
+
     def _serve(self, requests: DataFrame, batch: int) -> None:
-        checked = validate_requests(requests)
+        checked, waiting = validate_requests(requests), self._waiting()
         self.quarantine.append(checked.where(~F.col("accepted")).drop("accepted"), f"batch{batch}")
-        triaged = self.triage.run(complete_requests(checked.where("accepted")), "request_id")
+        self._answer(complete_requests(checked.where("accepted")), f"batch{batch}")
+        self._retry(waiting)
+        self.quarantine.compact()
+        self.results.compact()
+
+    def _waiting(self) -> DataFrame | None:
+        waiting = self.unanswered.read().dropna(subset=["error_message"]) if self.unanswered.exists() else None
+        return None if waiting is None or waiting.isEmpty() else waiting
+
+    def _answer(self, tickets: DataFrame, tag: str = "") -> None:
+        """Failures are stored first, so that a stop between the two writes loses none."""
+        triaged = self.triage.run(tickets, "request_id")
+        if not (failed := triaged.dropna(subset=["error_message"])).isEmpty():
+            self.unanswered.upsert(failed.select(*tickets.columns, "predicted_priority", "error_message"))
         submitted_at = F.col("sys_created_on").alias("submitted_at")
         results = triaged.select("request_id", submitted_at, *REPORTED_FIELDS, "predicted_priority", "answer")
-        self.results.append(results, f"batch{batch}")
+        self.results.append(results.dropna(subset=["answer"]), tag)
+
+    def _retry(self, waiting: DataFrame | None) -> None:
+        """The results decide what is still open, because a stop may have come before a request was struck off."""
+        if waiting is None:
+            return
+        ids = broadcast_if_small(waiting.select("request_id"))
+
+        def served() -> DataFrame:
+            return self.results.read().join(ids, "request_id", "semi")
+
+        due = materialize(waiting.join(served(), "request_id", "anti"), "due")
+        self._answer(due.select("request_id", *TICKET_COLUMNS))
+        closed = waiting.join(served(), "request_id", "semi")
+        self.unanswered.upsert(closed.withColumn("error_message", F.lit(None).cast("string")))
 
 
 class ResultJoiner:
     """The latest score and the latest answer of every run and ticket.
 
-    A stream-stream outer join would need a bound on the delay between the two, and would keep every row. Both
-    feeds go into one aggregation instead, whose state is a single row per result.
+    A stream-stream outer join would need a bound on the delay between the two, and would keep every row. Here the
+    stored table is the only memory, and a micro-batch merges its rows into those of the same tickets.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.checkpoint = f"{folder}/checkpoints/joined_results"
-        self.results = KeyedTable(spark, f"{folder}/joined_results", ["run_id", "number"])
+        self.latest = KeyedTable(spark, f"{folder}/joined_results", ["run_id", "number"])
+
+    def results(self) -> DataFrame:
+        """One row per run and ticket. The columns of a side that has not arrived are null."""
+        sides = "score.score_id", "score.predicted_priority", "call.call_id", "call.answer", "call.overlap_score"
+        return self.latest.read().select(*self.latest.keys, *sides)
 
     def start(
         self, scores: DataFrame, calls: DataFrame, runs: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
-        """Insert or update a row of ``results`` whenever either side arrives. ``runs`` is a static table."""
-        keys = self.results.keys
+        """Insert or update a result whenever either side arrives. ``runs`` is a static table."""
+        keys = self.latest.keys
+        scored = scores.where(has_number() & is_number("prediction")).drop("label", "probability")
+        answered = calls.where(has_number() & F.isnotnull("answer")).drop("context", "error_code")
         # Time and id come first in these structs, so the greatest one is the latest.
-        score = F.struct("scored_at", "score_id", "prediction")
+        score = F.struct("scored_at", "score_id", class_name("prediction").alias("predicted_priority"))
         call = F.struct("called_at", "call_id", "answer", overlap_score("issue", "answer").alias("overlap_score"))
-        scored = scores.where(has_number() & is_number("prediction")).select(*keys, score.alias("score"))
-        answered = calls.where(has_number() & F.isnotnull("answer")).select(*keys, call.alias("call"))
-        newest = (
-            scored.unionByName(answered, allowMissingColumns=True)
-            .groupBy(*keys)
-            .agg(F.max("score").alias("score"), F.max("call").alias("call"))
-        )
-
-        def store(changed: DataFrame, _: int) -> None:
-            priority = class_name("score.prediction").alias("predicted_priority")
-            named = with_class_names(changed, runs, "number")
-            self.results.upsert(
-                named.select(*keys, "score.score_id", priority, "call.call_id", "call.answer", "call.overlap_score")
-            )
-
-        return start(newest, store, self.checkpoint, interval)
+        sides = F.when(F.isnull("answer"), score).alias("score"), F.when(F.isnotnull("answer"), call).alias("call")
+
+        def merge(batch: DataFrame, _: int) -> None:
+            rows = with_class_names(batch, runs, "number").select(*keys, *sides)
+            if self.latest.exists():
+                rows = rows.unionByName(self.latest.matching(batch))
+            self.latest.upsert(rows.groupBy(*keys).agg(F.max("score").alias("score"), F.max("call").alias("call")))
+
+        both = scored.unionByName(answered, allowMissingColumns=True)
+        return start(both, merge, self.checkpoint, interval, stateful=False)
