@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.joins import broadcast_if_small
 from ticketloom.sources.tables import spread
 
 BATCH_BYTES = 2 * 2**20
@@ -36,8 +37,11 @@ def texts(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """All columns of the documents whose ``doc_id`` is not in ``dropped``."""
-    rows, ids = one_row_per_id(docs), dropped.select(F.col("doc_id").alias("dropped_id"))
+    """All columns of the documents whose ``doc_id`` is not in the stored table ``dropped``.
+
+    The documents stay where they are if those ids are measured to fit a broadcast.
+    """
+    rows, ids = one_row_per_id(docs), broadcast_if_small(dropped.select(F.col("doc_id").alias("dropped_id")))
     return rows.join(ids, rows["doc_id"] == ids["dropped_id"], "anti")
 
 
