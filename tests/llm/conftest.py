@@ -19,8 +19,8 @@ def odd_texts() -> dict[int, str]:
     """Made-up texts by id: empty, blank, without letters, very long, unbroken, equal, and beyond the basic plane."""
     pick = random.Random(1)
     sentence = prose(pick, 30)
-    texts = ["", "", " \t\r\n", "12 + 30 = 42", prose(pick, 60_000), "ab" * 30_000, sentence, sentence, sentence.upper()]
-    return dict(enumerate([*texts, "😀 É\0é \x01 İ ǅ ß 字"], start=-2))
+    texts = ["", "", " \t\r\n", "12 + 30 = 42", prose(pick, 60_000), "ab" * 30_000]
+    return dict(enumerate([*texts, sentence, sentence, sentence.upper(), "😀 É\0é \x01 İ ǅ ß 字"], start=-2))
 
 
 @pytest.fixture(scope="session")

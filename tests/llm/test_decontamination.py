@@ -53,7 +53,8 @@ def test_short_shared_and_odd_items(spark, broadcast_bytes):
     pick = random.Random(1)
     long = prose(pick, 30)
     nine = " ".join(long.split()[3:12])
-    items = [(9, long), (10, long.upper()), (9, long), (3, "Two-words"), (4, "É"), (None, "no id"), (5, None), (6, "?!")]
+    items = [(9, long), (10, long.upper()), (9, long), (3, "Two-words"), (4, "É")]
+    items += [(None, "no id"), (5, None), (6, "?!")]
     texts = [f"x {long} y", nine, "two_WORDS, two words two", "é É", "has no id", "two", long.replace(" ", "\n`")]
     texts = dict(enumerate(texts))
     found = contamination(table(spark, texts), items_table(spark, items), broadcast_bytes=broadcast_bytes)

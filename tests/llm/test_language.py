@@ -38,7 +38,8 @@ def test_forward_backward_equals_summing_over_all_paths():
 
 def test_held_out_documents_are_named_and_teach_nothing(spark, data_dir, tmp_path):
     docs = queries.read(spark, data_dir, "documents")
-    truth, found = by_id(docs, "lang"), by_id(queries.document_languages(spark, data_dir), "held_out", "lang_pred", "score")
+    truth = by_id(docs, "lang")
+    found = by_id(queries.document_languages(spark, data_dir), "held_out", "lang_pred", "score")
     assert np.mean([lang == truth[doc_id] for doc_id, (held_out, lang, _) in found.items() if held_out]) >= 0.98
     assert all(0 <= score <= 1 for _, _, score in found.values())
 

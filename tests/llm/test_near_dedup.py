@@ -86,3 +86,7 @@ def test_pairs_on_the_threshold_share_many_bands(words):
         registers, _ = sketcher.unpack([sketcher.sketch(shingle_hashes(text.encode(), 5)) for text in pair])
         fewest = min(fewest, (registers[0] == registers[1])[:255].reshape(51, 5).all(axis=1).sum())
     assert fewest >= 3
+
+
+def test_lower_thresholds_get_shorter_bands():
+    assert [Similarity(percent=percent).band_registers for percent in (30, 50, 80, 100)] == [1, 2, 5, 256]

@@ -136,7 +136,8 @@ def test_given_documents(spark, data_dir, given_texts):
 
 
 def test_secrets_in_odd_rows(spark, odd_texts, no_docs):
-    parts = ["Token", "api_KEY", "paſſwd", "secret", "=", ":", " ", '"', "abcdef01" * 2, "AKIA", "ABC123", "x", "😀", "\x01"]
+    parts = ["Token", "api_KEY", "paſſwd", "secret", "=", ":", " ", '"', "abcdef01" * 2]
+    parts += ["AKIA", "ABC123", "x", "😀", "\x01"]
     texts = odd_texts | {50: "password=" + "a" * 200_000, 51: "token=12345678 " * 20_000} | jumbles(parts, 3000)
     docs = odd_rows(spark, texts)
     assert_reports(queries.span_report(docs, find_secrets(docs), PLAIN_KINDS), texts, SECRET_RULES)

@@ -52,7 +52,8 @@ def test_word_memo_equals_the_library(spark, path):
     pick = random.Random(1)
     texts = {at: "".join(pick.choices(signs, k=pick.randrange(14))) for at in range(20_000)}
     encoded = TokenizerFile(spark, path).open()(pa.array(["skipped", *texts.values()])[1:])
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()] == list(library_ids(path, texts).values())
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoded.to_pylist()]
+    assert found == list(library_ids(path, texts).values())
 
 
 def test_other_tokenizers_encode_whole_texts(spark, tmp_path):

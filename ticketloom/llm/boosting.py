@@ -76,4 +76,5 @@ def _grown(features: np.ndarray, residuals: np.ndarray, weights: np.ndarray, dep
 def _outputs(node: Split | float, features: np.ndarray) -> np.ndarray | float:
     if not isinstance(node, Split):
         return node
-    return np.where(features[:, node.feature] <= node.limit, _outputs(node.low, features), _outputs(node.high, features))
+    is_low = features[:, node.feature] <= node.limit
+    return np.where(is_low, _outputs(node.low, features), _outputs(node.high, features))

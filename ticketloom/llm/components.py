@@ -24,7 +24,8 @@ def components(links: DataFrame) -> DataFrame:
         one = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
         other = F.coalesce("upper", "root")
         has_moved = (one != F.col("node")) | F.isnotnull("upper")
-        moved = ends.where(one != other).groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+        link = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
+        moved = ends.where(one != other).groupBy(*link)
         edges = materialize(moved.agg(F.bool_or(has_moved).alias("has_moved")), "links")
         if edges.where("has_moved").isEmpty():
             return edges.select("node", "root")

@@ -61,8 +61,8 @@ class ChainModel(NamedTuple):
     def gradients(self, words: Words, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of the negative log-likelihood of the spliced texts: the slots in use, their rows, and the transitions'."""
         per_word, per_letter = self._slots(words)
-        chains = _chains(np.array([len(truth)]))
-        errors, pairs = forward_backward(self._potentials(words, per_word, per_letter), chains, np.exp(self.transitions))
+        potentials, chains = self._potentials(words, per_word, per_letter), _chains(np.array([len(truth)]))
+        errors, pairs = forward_backward(potentials, chains, np.exp(self.transitions))
         errors[np.arange(len(truth)), truth] -= 1
         follows = np.setdiff1d(np.arange(len(truth)), starts_of(chains))
         np.subtract.at(pairs, (truth[follows - 1], truth[follows]), 1)
@@ -79,7 +79,7 @@ class ChainModel(NamedTuple):
         at = np.searchsorted(self.lexicon, whole) % len(self.lexicon)
         per_word = [whole, np.where(self.lexicon[at] == whole, self.lexicon_sets[at], 0)]
         per_word += [affixes(letters) for affixes in (words.prefixes, words.suffixes) for letters in AFFIX_LETTERS]
-        return tuple([(one >> (64 - SLOT_BITS)).view(np.int64) for one in kind] for kind in (per_word, words.letter_grams()))
+        return list(map(_slot, per_word)), list(map(_slot, words.letter_grams()))
 
     def _potentials(self, words: Words, per_word: list[np.ndarray], per_letter: list[np.ndarray]) -> np.ndarray:
         scores = sum(self.weights.take(slots, axis=0) for slots in per_word)
@@ -115,6 +115,10 @@ def forward_backward(potentials: np.ndarray, chains: np.ndarray, moves: np.ndarr
     return marginals, pairs * moves
 
 
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - SLOT_BITS)).view(np.int64)
+
+
 def _chains(per_text: np.ndarray) -> np.ndarray:
     counts = -(-per_text // CHAIN_WORDS)
     return np.minimum(np.repeat(per_text, counts) - CHAIN_WORDS * ranges(np.zeros_like(counts), counts), CHAIN_WORDS)

@@ -76,9 +76,10 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """``window, items, hash`` for every distinct window."""
     items = benchmark.select(F.col("item_id").cast("string"), _words(whole_text()).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
+    windows = F.transform(starts, lambda at: F.slice("words", at, window_words))
     return (
         items.where(F.size("words") > 0)
-        .select("item_id", F.explode(F.transform(starts, lambda at: F.slice("words", at, window_words))).alias("window"))
+        .select("item_id", F.explode(windows).alias("window"))
         .groupBy("window")
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
         .withColumn("hash", F.xxhash64("window"))
@@ -93,10 +94,10 @@ def _hits(words: DataFrame, windows: DataFrame, widths: list[int]) -> DataFrame:
         .withColumn("probe_width", F.explode_outer(F.lit(widths)))
         .withColumn("hash", F.xxhash64(here))
     )
-    verified_width = F.when(F.isnotnull("window") & (here == F.col("window")), F.size("window"))
+    verified_width = F.when(F.isnotnull("window") & (here == F.col("window")), F.size("window")).alias("width")
     return (
         probes.join(F.broadcast(windows), "hash", "left")
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), "start", verified_width.alias("width"), "items")
+        .select("doc_id", F.size("words").cast("long").alias("n_words"), "start", verified_width, "items")
         .where("start = 1 OR width IS NOT NULL")
         .withColumn("items", F.when(F.isnotnull("width"), F.col("items")))
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import starts_of
+from ticketloom.llm.arrays import ranges
 from ticketloom.llm.crf import ChainModel
 from ticketloom.llm.documents import one_row_per_id, short_batches, texts, whole_text
 from ticketloom.llm.words import Words
@@ -47,7 +47,7 @@ class LanguageTagger:
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id, lang_pred, score``: the language with the largest expected share of the words, and that share."""
-        return texts(docs).select("doc_id", self._verdict(docs.sparkSession).alias("verdict")).select("doc_id", "verdict.*")
+        return texts(docs).withColumn("verdict", self._verdict(docs.sparkSession)).select("doc_id", "verdict.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65, wanted: list[str] | None = None) -> DataFrame:
         """All columns of the documents in which one wanted language has ``min_score`` of the words. No shuffle.
@@ -72,7 +72,7 @@ class LanguageTagger:
                 yield pa.record_batch(
                     {
                         "doc_id": np.repeat(batch["doc_id"].to_numpy(), words.per_text),
-                        "position": np.arange(len(posteriors)) - np.repeat(starts_of(words.per_text)[:-1], words.per_text),
+                        "position": ranges(np.zeros_like(words.per_text), words.per_text),
                         "word": pa.array(words.strings(), pa.string()).take(words.tokens),
                         "lang": pa.array(names).take(posteriors.argmax(axis=1)),
                         "probability": posteriors.max(axis=1).clip(0, 1).astype(np.float64),
@@ -120,5 +120,5 @@ def _passages(rows: DataFrame, limit: int) -> list[tuple[str, str]]:
     chosen = rows.where(draw("row", size) < limit // len(sizes)).where("text != ''")
     length = (PASSAGE_CHARS[0] + draw("length", PASSAGE_CHARS[1] - PASSAGE_CHARS[0])).cast("int")
     start = (1 + draw("start", F.greatest(F.length("text") - length, F.lit(1)))).cast("int")
-    passages = chosen.select(draw("order", 2**62).alias("order"), F.substr("text", start, length).alias("passage"), "lang")
-    return [(passage, lang) for _, passage, lang in passages.distinct().orderBy("order", "passage", "lang").take(limit)]
+    passages = chosen.select(draw("order", 2**62), F.substr("text", start, length), "lang").distinct()
+    return [(passage, lang) for _, passage, lang in passages.orderBy(1, 2, 3).take(limit)]

@@ -15,7 +15,9 @@ from ticketloom.llm.near_links import Similarity, screened, verified_components
 from ticketloom.operators.joins import lookup, salted_join
 from ticketloom.sources.workspace import keeping_only_result, materialize
 
-SKETCH_SCHEMA = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "sketch": pa.binary()})
+SKETCH_SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "sketch": pa.binary()}
+)
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,7 +54,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         likely = likely.union(_prefix_groups(crowded_sets, similarity.percent)).distinct()
     roots = verified_components(likely, sets, similarity).withColumnRenamed("node", "doc_id")
 
-    named = distinct.join(roots, "doc_id", "left").select("digest", "copies", F.coalesce("root", "doc_id").alias("root"))
+    named = distinct.join(roots, "doc_id", "left").selectExpr("digest", "copies", "coalesce(root, doc_id) AS root")
     worded = salted_join(sketches.where("n_shingles > 0"), named, ["digest"], "doc_id", size="copies")
     result = worded.select("doc_id", "n_shingles", F.col("root").alias("component_id"))
     result = result.union(sketches.where("n_shingles = 0").select("doc_id", "n_shingles", "doc_id"))
@@ -99,10 +101,10 @@ def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     shared = bands.groupBy("band").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader")).where("size > 1")
     members = salted_join(bands, materialize(shared, "shared-bands"), ["band"], "doc_id", "inner", size="size")
     group = F.when(F.col("size") <= similarity.crowded_bucket, F.col("leader"))
-    by_doc = members.groupBy("doc_id").agg(F.collect_set(group).alias("groups"), F.bool_or(F.isnull(group)).alias("crowded"))
-    by_doc = materialize(by_doc, "memberships")
+    memberships = F.collect_set(group).alias("groups"), F.bool_or(F.isnull(group)).alias("crowded")
+    by_doc = materialize(members.groupBy("doc_id").agg(*memberships), "memberships")
     small = by_doc.select(F.explode("groups").alias("group"), "doc_id", "crowded")
-    small = small.withColumn("is_covered", F.bool_and("crowded").over(Window.partitionBy("group"))).where("NOT is_covered")
+    small = small.withColumn("covered", F.bool_and("crowded").over(Window.partitionBy("group"))).where("NOT covered")
     return small.select("group", "doc_id").union(by_doc.where("crowded").select(F.lit(None), "doc_id"))
 
 
@@ -130,5 +132,6 @@ def _prefix_groups(sets: DataFrame, percent: int) -> DataFrame:
         F.min("n_shingles").alias("smallest"),
         F.max("largest_partner").alias("largest"),
     )
-    members = salted_join(prefixes, materialize(lists.where("size > 1"), "lists"), ["shingle"], "doc_id", "inner", "size")
+    lists = materialize(lists.where("size > 1"), "prefix-lists")
+    members = salted_join(prefixes, lists, ["shingle"], "doc_id", "inner", size="size")
     return members.where("largest_partner >= smallest AND n_shingles <= largest").select("group", "doc_id")

@@ -20,6 +20,8 @@ from ticketloom.sources.workspace import materialize
 
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 MARGIN = 6
+# The chance that a pair on the threshold shares no band. Pairs above it are missed far more rarely still.
+MISS_CHANCE = 1e-8
 # A side of a tile is this many blocks, so that fewer copies of the members are needed.
 BLOCKS_PER_TILE_SIDE = 8
 
@@ -28,18 +30,23 @@ BLOCKS_PER_TILE_SIDE = 8
 class Similarity:
     """What makes two documents near duplicates, and how they are searched for.
 
-    With 51 bands of 5 registers, a pair at 80% shares no band about once in 10**8 times, and fails the estimate
-    about as rarely. The last three settings only decide how the work is divided.
+    The last three settings only decide how the work is divided, and do not affect the result.
     """
 
     shingle_words: int = 5
     percent: int = 80
     sketcher: HyperMinHash = HyperMinHash()
-    band_registers: int = 5
     crowded_bucket: int = 128
     block_documents: int = 64
     block_shingles: int = 125_000
 
+    @property
+    def band_registers(self) -> int:
+        """The longest band that keeps within ``MISS_CHANCE``. At 80% it is 5 registers, which makes 51 bands."""
+        share, buckets = self.percent / 100, self.sketcher.buckets
+        widths = range(1, buckets + 1)
+        return max((width for width in widths if (1 - share**width) ** (buckets // width) <= MISS_CHANCE), default=1)
+
     def parts(self, condition: Column, blocks: int = 1) -> Column:
         """An aggregate: how many parts of that many ``blocks`` the documents that meet ``condition`` fill."""
         documents, shingles = F.count_if(condition), F.sum(F.when(condition, F.col("n_shingles")).otherwise(0))

@@ -44,8 +44,8 @@ class PiiModel:
             *FEATURES,
         )
         rows = materialize(rows, "pii-candidates")
-        sample = rows.where(F.pmod("draw", F.lit(rows.count() + 1)) < max_candidates).orderBy("draw").take(max_candidates)
-        table = np.array(sample, np.int64).reshape(-1, 3 + len(FEATURES))
+        sample = rows.where(F.pmod("draw", F.lit(rows.count() + 1)) < max_candidates).orderBy("draw")
+        table = np.array(sample.take(max_candidates), np.int64).reshape(-1, 3 + len(FEATURES))
         is_held_out, labels, features = table[:, 1] == 1, table[:, 2], table[:, 3:]
 
         trees = boost(features[~is_held_out], labels[~is_held_out])
@@ -60,10 +60,11 @@ class PiiModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every candidate as ``doc_id, kind, start, end, probability``, and whether it is ``certain`` or ``likely``."""
         logit = self.slope * F.expr(margin_sql(self.trees, list(FEATURES))) + self.intercept
+        probability = (1 / (1 + F.exp(-logit))).alias("probability")
         certain = F.col("kind").isin(STRICT_KINDS) & (F.col("well_formed") == 1)
         return (
             candidates(texts(docs))
-            .select("doc_id", "kind", "start", "end", (1 / (1 + F.exp(-logit))).alias("probability"), certain.alias("certain"))
+            .select("doc_id", "kind", "start", "end", probability, certain.alias("certain"))
             .withColumn("likely", F.col("probability") >= _literal_map(self.thresholds)[F.col("kind")])
         )
 
@@ -82,7 +83,7 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None) -> DataFrame:
     """
     scored = (model or PiiModel.fit(made_up_examples(docs.sparkSession))).score(docs)
     is_chosen = F.col("certain") | (F.col("likely") & ~F.col("kind").isin(STRICT_KINDS))
-    in_order = Window.partitionBy("doc_id").orderBy("start", F.desc("end"), F.desc("certain"), F.desc("probability"), "kind")
+    in_order = Window.partitionBy("doc_id").orderBy("start", *map(F.desc, ("end", "certain", "probability")), "kind")
     covered = F.max(F.when(is_chosen, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         scored.withColumn("covered", F.coalesce(covered, F.lit(0)))

@@ -8,6 +8,7 @@ from ticketloom.llm.spans import Generator, propose
 DIGIT = "[0-9]"
 MAILBOX = "[A-Za-z0-9._%+-]"
 AT, DOT = r"(?: ?[\[(]at[\])] ?| at )", r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+GROUPED_NUMBER = r"(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,8}){0,3}"
 STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Way"
 
 # A match of one of these that is well formed needs no further evidence.
@@ -22,7 +23,7 @@ LOOSE = (
     Generator("spelled_email", rf"(?i)(?<![\w.+-])[\w.+-]++{AT}[\w-]++(?:{DOT}[\w-]++)++", r"(?i)at[\])]|dot[ \])]"),
     Generator("ipv6", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}+\p{XDigit}{1,4}+(?![\w:])", ":"),
     Generator("card_like", r"(?<!\d)\d{4}([ .-]?)\d{4}\1\d{4}\1\d{4}(?!\d)", DIGIT),
-    Generator("local_phone", r"(?<![\w+])(?:\d{10,11}(?!\d)|(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,8}){0,3})", DIGIT),
+    Generator("local_phone", rf"(?<![\w+])(?:\d{{10,11}}(?!\d)|{GROUPED_NUMBER})", DIGIT),
     Generator("national_id", r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?!\d)", DIGIT),
     Generator("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3}(?!\w))?", DIGIT),
     Generator("birth_date", r"(?<!\d)(?:\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{4}-\d{2}-\d{2})(?!\d)", DIGIT),
@@ -47,7 +48,8 @@ CUES = {
 OTHER_CUES = "order|invoice|serial|sku|isbn|tracking|ticket|part|model|version|build|ref|total|batch|pages|score"
 
 LUHN = """aggregate(
-    transform(split(reverse(digits), ''), (digit, at) -> IF(at % 2 = 0, digit, translate(digit, '123456789', '246813579'))),
+    transform(split(reverse(digits), ''),
+        (digit, at) -> IF(at % 2 = 0, digit, translate(digit, '123456789', '246813579'))),
     0, (total, digit) -> total + int(digit)) % 10 = 0"""
 MOD_97 = """aggregate(
     split(replace(substr(value, 5), ' ') || left(value, 4), ''),

@@ -40,8 +40,8 @@ PERSONAL = {
 HARMLESS = [
     "D/D/20##", "D.D.19##", "20##-D-D", "19##-19##", "D:D:D", "XX:XX:XX:XX:XX:XX", "N#.##", "$N##.##", "N# ### ###",
     "N##-###", "N#", "N###", "N########", "N#########", "N###############", "#### #### #### ####", "978-#-###-#####-#",
-    "3##.N.4##.N", "N#.#.N####.N##", "AB## #### #### ####", "W at W dot W", "N## ### ### people", "N#-##-##", "555-####",
-    "W-N##-555-####-W", "N##.###.###.###.###", "N#.###### N#.######",
+    "3##.N.4##.N", "N#.#.N####.N##", "AB## #### #### ####", "W at W dot W", "N## ### ### people", "N#-##-##",
+    "555-####", "W-N##-555-####-W", "N##.###.###.###.###", "N#.###### N#.######",
 ]
 LOOK_ALIKES = ["N##-555-####", "4##-N#-N###", "N##.555.####", "0N ## ## ## ##"]
 OTHER_LEAD_INS = ["order", "invoice no.", "serial number", "part", "tracking code", "ref:", "batch", "model"]

@@ -14,7 +14,7 @@ UNKNOWN_ROLE = "unknown"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is written as ``opening``, role, ``after_role``, text, ``closing`` and ``after_turn``: by default, ChatML."""
+    """A turn is written as ``opening``, role, ``after_role``, text, ``closing``, ``after_turn``. Default: ChatML."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"

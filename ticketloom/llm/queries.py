@@ -67,7 +67,8 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, cache_dir: str | None = None
 ) -> DataFrame:
     """Count every document's bytes and tokens, and flag those of over 512 tokens."""
-    counts = count_tokens(read(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir), cache_dir)
+    tokenizer = tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir)
+    counts = count_tokens(read(spark, data_dir, "documents"), tokenizer, cache_dir)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -96,7 +97,7 @@ def span_report(docs: DataFrame, spans: DataFrame, base_kinds: list[str]) -> Dat
 
     Spans are written ``kind:start:end`` and ordered by start, then as in ``base_kinds``, with other kinds last.
     """
-    rank = F.coalesce(F.nullif(F.array_position(F.lit(base_kinds), F.col("kind")), F.lit(0)), F.lit(len(base_kinds) + 1))
+    rank = F.array_position(F.array_append(F.lit(base_kinds), F.col("kind")), F.col("kind"))
     entry = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("text"))
 
     def listing(wanted: Column) -> Column:

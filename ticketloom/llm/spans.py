@@ -75,6 +75,7 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(opening)).alias("cuts"), F.max("end").alias("last_end"))
     )
-    parts = F.expr("transform(cuts, c -> substr(text, c.covered + 1, c.start - c.covered) || '[' || upper(c.kind) || ']')")
+    gap = "substr(text, cut.covered + 1, cut.start - cut.covered)"
+    parts = F.expr(f"transform(cuts, cut -> {gap} || '[' || upper(cut.kind) || ']')")
     redacted = F.concat(F.array_join(parts, ""), F.substr("text", F.col("last_end") + 1))
     return texts(docs).join(cuts, "doc_id", "left").select("doc_id", F.coalesce(redacted, "text").alias("text"))
