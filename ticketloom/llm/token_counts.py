@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.documents import short_batches, texts
 from ticketloom.llm.tokenizing import ID_BYTES, TokenizerFile
-from ticketloom.operators.joins import salted_join
+from ticketloom.operators.joins import fits_broadcast, salted_join
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import small_table
 from ticketloom.sources.workspace import intermediate_folder, materialize
@@ -46,7 +46,7 @@ def count_tokens(
 
     misses = known.where("n_tokens IS NULL").select("doc_id")
     if not misses.isEmpty():
-        counted = _encoded(content.join(misses, "doc_id", "semi").select(digest, "text"), tokenizer)
+        counted = _encoded(_only(content, misses, digests.select("doc_id")).select(digest, "text"), tokenizer)
         cache.append(counted.withColumn("tokenizer_digest", F.lit(tokenizer.digest)))
     counts = known.selectExpr("content_digest", "copies", "n_tokens IS NOT NULL AS cache_hit")
     counts = counts.join(_stored(cache, tokenizer), "content_digest", "left")
@@ -54,6 +54,17 @@ def count_tokens(
     return joined.select("doc_id", "n_bytes", "n_tokens", "cache_hit")
 
 
+def _only(rows: DataFrame, wanted: DataFrame, all_ids: DataFrame) -> DataFrame:
+    """The rows with a ``wanted`` id. Texts are shuffled only if neither those ids nor the others fit a broadcast.
+
+    A warm cache leaves few texts to encode, and a cold one few to skip.
+    """
+    ids, how = wanted, "semi"
+    if 2 * wanted.count() > all_ids.count():
+        ids, how = materialize(all_ids.join(wanted, "doc_id", "anti"), "skipped-ids"), "anti"
+    return rows.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", how)
+
+
 def _stored(cache: Table, tokenizer: TokenizerFile) -> DataFrame:
     """This tokenizer's counts, once each: two jobs that ran at the same time may both have appended one."""
     if not cache.exists():
