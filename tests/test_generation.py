@@ -61,7 +61,7 @@ def test_stopped_job_asks_only_for_what_is_missing(spark, tmp_path):
     limited = logging_model(log, calls_allowed=3, max_tasks=1, prompts_per_task=2)
     with pytest.raises(Exception, match="out of quota"):
         AnswerStore(spark, f"{tmp_path}/store", limited).answer(rows, "issue")
-    assert len(log.read_text().split()) == 4
+    assert len(log.read_text().split()) == 3
     answers = AnswerStore(spark, f"{tmp_path}/store", logging_model(log)).answer(rows, "issue")
     assert answers.where("answer = 'c'").count() == 6
     assert sorted(log.read_text().split()) == list("abcdef")

@@ -5,7 +5,6 @@ always have the zero vector.
 """
 
 import hashlib
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import batched
@@ -20,6 +19,7 @@ from ticketloom.functions.matrices import matrix_to_lists
 from ticketloom.functions.text import or_empty, text_key
 from ticketloom.functions.vectors import dense_vector, hashed_word_vector
 from ticketloom.operators.joins import lookup
+from ticketloom.operators.waves import waves
 from ticketloom.operators.word_encoders import WordEncoder
 from ticketloom.retries import Retries
 from ticketloom.sources.store import KeyedTable
@@ -56,7 +56,7 @@ class ModelEncoder:
     ``connect`` is called once per task, so clients and credentials are made on the executors. It returns a function
     from a list of at most ``batch_size`` texts to their vectors. A model that embeds questions differently from
     documents also has ``connect_questions``. At most ``max_tasks`` tasks call the model at a time, and vectors are
-    stored, as ``float`` or ``double`` by ``precision``, after every ``texts_per_task``.
+    stored, as ``float`` or ``double`` by ``precision``, after about ``texts_per_task``.
     """
 
     name: str
@@ -120,7 +120,7 @@ class VectorCache:
             known = self.table.matching(texts).select("_text_key", "attempt", "error_message")
             missing = texts.join(known, "_text_key", "left").where("attempt IS NULL OR error_message IS NOT NULL")
             missing = missing.select(*texts.columns, (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt"))
-        self._embed(materialize(missing.repartitionByRange("_text_key"), "unembedded"))
+        self._embed(missing)
         found = self.table.matching(texts)
         failures, reason = found.agg(F.count("error_message"), F.min("error_message")).first()
         if failures:
@@ -132,12 +132,8 @@ class VectorCache:
         return self.table.read().dropna(subset=["error_message"]).select("failed_text", "error_message", "attempt")
 
     def _embed(self, missing: DataFrame) -> None:
-        """Embed in waves and store each. A wave is a range of digests, so it reads only its own files."""
-        encoder, count = self.encoder, missing.count()
-        if not count and self.table.exists():
-            return
+        encoder = self.encoder
         tasks = encoder.max_tasks or self.table.spark.sparkContext.defaultParallelism
-        waves = max(1, math.ceil(count / (tasks * encoder.texts_per_task)))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             client = encoder.connect()
@@ -150,10 +146,8 @@ class VectorCache:
         has_failed = F.isnotnull("error_message")
         vector = F.when(~has_failed, dense_vector(F.col("weights"), F.lit(encoder.dim))).alias("vector")
         failed_text = F.when(has_failed, F.col("text")).alias("failed_text")
-        for wave in range(waves):
-            first, last = (wave * 2**128 // waves).to_bytes(16), ((wave + 1) * 2**128 // waves - 1).to_bytes(16)
-            texts = missing.where(F.col("_text_key").between(F.lit(first), F.lit(last)))
-            replies = texts.repartition(tasks, "_text_key").mapInArrow(encode, schema)
+        for wave in waves(missing, "_text_key", tasks * encoder.texts_per_task, at_least=not self.table.exists()):
+            replies = wave.repartition(tasks, "_text_key").mapInArrow(encode, schema)
             self.table.upsert(replies.select("_text_key", "attempt", vector, failed_text, "error_message"))
 
 

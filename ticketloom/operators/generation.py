@@ -1,7 +1,6 @@
 """Draft answers with the caller's language model, paying for every distinct prompt once."""
 
 import hashlib
-import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.answers import INSTRUCTIONS, prompt, prompt_key
 from ticketloom.functions.text import or_empty
 from ticketloom.operators.joins import lookup
+from ticketloom.operators.waves import waves
 from ticketloom.retries import Retries
 from ticketloom.sources.store import KeyedTable
 from ticketloom.sources.workspace import materialize
@@ -37,7 +37,7 @@ class LanguageModel:
 
     ``connect(temperature=0)`` is called once per task, so clients and credentials are made on the executors. It
     returns a function from a prompt to the reply: plain text, or a message with ``content``. At most ``max_tasks``
-    tasks with ``threads`` calls each run at a time, and answers are stored after every ``prompts_per_task``.
+    tasks with ``threads`` calls each run at a time, and answers are stored after about ``prompts_per_task``.
     """
 
     name: str
@@ -91,15 +91,10 @@ class AnswerStore:
 
     def _ask(self, missing: DataFrame) -> None:
         """Ask in waves and store each, so that a stop loses the answers of one wave at most."""
-        spark, model = self.table.spark, self.model
-        missing = materialize(missing, "prompts", rows_per_file=model.prompts_per_task)
-        count, files = missing.count(), sorted(missing.inputFiles())
-        if not count and self.table.exists():
-            return
-        tasks = model.max_tasks or spark.sparkContext.defaultParallelism
-        waves = max(1, math.ceil(count / (tasks * model.prompts_per_task)))
-        for wave in range(waves):
-            prompts = spark.read.schema(missing.schema).parquet(*files[wave::waves]).repartition(tasks, "prompt_key")
+        model = self.model
+        tasks = model.max_tasks or self.table.spark.sparkContext.defaultParallelism
+        for wave in waves(missing, "prompt_key", tasks * model.prompts_per_task, at_least=not self.table.exists()):
+            prompts = wave.repartition(tasks, "prompt_key")
             rendered = prompts.withColumn("prompt", prompt("issue", "context", self.instructions))
             self.table.upsert(rendered.mapInPandas(partial(_replies, model), ANSWER_SCHEMA))
 

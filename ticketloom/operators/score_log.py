@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.ranking import latest, running_totals
+from ticketloom.sources.workspace import materialize
 
 CONFIDENCE_BANDS = 10
 # The outcomes for a ticket that two runs scored, by whether the first and the second run were right.
@@ -67,8 +68,9 @@ def segment_accuracy(scores: DataFrame, segments: list[str]) -> DataFrame:
         .groupBy("run_id", "segment_column", "segment_value")
         .agg(F.count("*").alias("judged"), F.count_if("right").alias("correct"))
     )
+    counts = materialize(counts, "segment-counts")
     runs = counts.groupBy("run_id").agg((F.sum("correct") / F.sum("judged")).alias("run_accuracy"))
-    return counts.withColumn("accuracy", F.col("correct") / F.col("judged")).join(runs, "run_id")
+    return lookup(counts.withColumn("accuracy", F.col("correct") / F.col("judged")), runs, ["run_id"], "segment_value")
 
 
 def head_to_head(scores: DataFrame) -> DataFrame:
