@@ -32,9 +32,9 @@ SOLVED_STATES = ("Resolved", "Closed")
 COMPARED_ENCODERS = {"hashed": lambda chunks: HashedWords(), "fitted": fit_rare_words}
 
 
-def described_requests(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Every request with a description once, valid or not."""
-    requests = read_table(spark, data_dir, "triage_requests").where(F.col(TEXT) != "")
+def described_requests(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """A data folder's requests that have a description, once each, valid or not."""
+    requests = read_table(spark, folder, "triage_requests").where(F.col(TEXT) != "")
     return requests.select("request_id", TEXT, *columns).distinct()
 
 
