@@ -1,18 +1,23 @@
 """What the corpus operators share: their input, its normal form, and batches of bounded size."""
 
+import gc
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketloom.operators.joins import broadcast_if_small
 from ticketloom.sources.tables import spread
 
-BATCH_BYTES = 2 * 2**20
+BATCH_BYTES = 2**20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
@@ -55,7 +60,29 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
-def short_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make Spark send rows to Python in small batches, unless the session has its own limit.
+
+    By default a batch of documents takes up to 64 MB, which is held several times over outside the JVM's heap.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over ``short_batches``. A worker outlives its task, so it then hands its free memory back."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(short_batches(batches))
+        gc.collect()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    limit_arrow_batches(rows.sparkSession)
+    return rows.mapInArrow(run, schema)
+
+
+def short_batches(batches: Iterable[pa.RecordBatch]) -> Batches:
     """Cut batches so that each holds at most ``BATCH_BYTES`` of ``text`` and one more row."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)

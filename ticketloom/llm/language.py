@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import ranges
 from ticketloom.llm.crf import ChainModel
-from ticketloom.llm.documents import one_row_per_id, short_batches, texts, whole_text
+from ticketloom.llm.documents import limit_arrow_batches, map_batches, one_row_per_id, short_batches, texts, whole_text
 from ticketloom.llm.words import Words
 from ticketloom.sources.tables import spread
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = (30, 500)
 VERDICT_TYPE = "lang_pred string, score double"
+WORD_LABEL_TYPE = "doc_id bigint, position bigint, word string, lang string, probability double"
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ class LanguageTagger:
         shared, names = docs.sparkSession.sparkContext.broadcast(tuple(self.model)), self._names()
 
         def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in short_batches(batches):
+            for batch in batches:
                 words = Words(batch["text"].to_pylist())
                 posteriors = ChainModel(*shared.value).posteriors(words)
                 yield pa.record_batch(
@@ -79,7 +80,7 @@ class LanguageTagger:
                     }
                 )
 
-        return texts(docs).mapInArrow(label, "doc_id long, position long, word string, lang string, probability double")
+        return map_batches(texts(docs), label, WORD_LABEL_TYPE)
 
     def _names(self) -> list[str]:
         return [*self.languages, UNDETERMINED]
@@ -101,6 +102,7 @@ class LanguageTagger:
         def verdict(column: pa.Array) -> pa.Array:
             return pa.concat_arrays([judge(batch) for batch in short_batches([pa.record_batch({"text": column})])])
 
+        limit_arrow_batches(spark)
         # Marked so, it runs once per row, where Spark would otherwise repeat it for a filter on its result.
         return verdict.asNondeterministic()(whole_text())
 

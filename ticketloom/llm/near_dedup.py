@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from ticketloom.llm.documents import short_batches, texts, without
+from ticketloom.llm.documents import map_batches, texts, without
 from ticketloom.llm.hyperminhash import REGISTER_BYTES, shingle_hashes
 from ticketloom.llm.near_links import Similarity, screened, verified_components
 from ticketloom.operators.joins import lookup, salted_join
@@ -74,7 +74,7 @@ def _sketched(rows: DataFrame, similarity: Similarity, with_shingles: bool) -> D
     schema = SKETCH_SCHEMA.append(pa.field("shingles", pa.list_(pa.int64()))) if with_shingles else SKETCH_SCHEMA
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_batches(batches):
+        for batch in batches:
             sets = [shingle_hashes(text, similarity.shingle_words) for text in batch["text"].to_pylist()]
             columns = [
                 batch["doc_id"],
@@ -85,7 +85,7 @@ def _sketched(rows: DataFrame, similarity: Similarity, with_shingles: bool) -> D
             ]
             yield pa.record_batch(columns[: len(schema)], schema=schema)
 
-    return rows.select("doc_id", F.col("text").cast("binary")).mapInArrow(sketch, from_arrow_schema(schema))
+    return map_batches(rows.select("doc_id", F.col("text").cast("binary")), sketch, from_arrow_schema(schema))
 
 
 def _buckets(sketches: DataFrame, similarity: Similarity) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketloom.llm.documents import short_batches, texts
+from ticketloom.llm.documents import map_batches, texts
 from ticketloom.llm.packing_plan import Pattern, plan_sequences
 from ticketloom.llm.tokenizing import ID_BYTES, TokenizerFile
 from ticketloom.sources.tables import small_table
@@ -72,7 +72,7 @@ def _pieces(rows: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in short_batches(batches):
+        for batch in batches:
             encode, found = encode or tokenizer.open(), []
             for doc_id, encoded in zip(batch["doc_id"].to_pylist(), encode(batch["text"]).to_pylist()):
                 ids = np.frombuffer(encoded + end, "<i4")
@@ -81,7 +81,7 @@ def _pieces(rows: DataFrame, tokenizer: TokenizerFile, capacity: int, end_id: in
                     found.append((doc_id, piece, start, len(own), zlib.crc32(own), own))
             yield pa.record_batch(list(zip(*found))[: len(schema)], schema=schema)
 
-    return rows.mapInArrow(cut, from_arrow_schema(schema))
+    return map_batches(rows, cut, from_arrow_schema(schema))
 
 
 def _ranked(pieces: DataFrame, histogram: np.ndarray) -> DataFrame:

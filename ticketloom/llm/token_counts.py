@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.documents import short_batches, texts
+from ticketloom.llm.documents import map_batches, texts
 from ticketloom.llm.tokenizing import ID_BYTES, TokenizerFile
 from ticketloom.operators.joins import fits_broadcast, salted_join
 from ticketloom.sources.store import Table
@@ -76,9 +76,9 @@ def _stored(cache: Table, tokenizer: TokenizerFile) -> DataFrame:
 def _encoded(rows: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in short_batches(batches):
+        for batch in batches:
             encode = encode or tokenizer.open()
             counts = pc.divide(pc.binary_length(encode(batch["text"])), ID_BYTES)
             yield pa.record_batch([batch["content_digest"], counts], list(COUNT_TYPES))
 
-    return rows.mapInArrow(count, "content_digest binary, n_tokens bigint")
+    return map_batches(rows, count, "content_digest binary, n_tokens bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ticketloom.concurrency import task_count
 from ticketloom.llm.arrays import sigmoid
 from ticketloom.llm.counterfactuals import IDENTITY_TERMS, IdentitySwapper, SparseRows, fit_paired_logistic
-from ticketloom.llm.documents import short_batches, texts
+from ticketloom.llm.documents import map_batches, texts
 from ticketloom.llm.words import Words
 from ticketloom.sources.workspace import materialize
 
@@ -74,12 +74,12 @@ class ToxicityModel:
         features, weights, bias = self.features, self.weights, self.bias
 
         def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in short_batches(batches):
+            for batch in batches:
                 rows, columns, values = _valued(batch["text"].to_pylist(), features)
                 logits = bias + np.bincount(rows, weights[columns] * values, len(batch))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(logits).round(9)})
 
-        return texts(docs).mapInArrow(scored, "doc_id bigint, score double")
+        return map_batches(texts(docs), scored, "doc_id bigint, score double")
 
 
 def _word_features(words: Words) -> np.ndarray:
@@ -119,7 +119,7 @@ def _telling_features(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
     """The features with the largest log-likelihood ratios between the classes, and those ratios, best first."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_batches(batches):
+        for batch in batches:
             hashes = _word_features(words := Words(batch["text"].to_pylist()))
             features, numbers = np.unique(hashes, return_inverse=True)
             owners, numbers, counts = _occurrences(words, numbers.reshape(hashes.shape))
@@ -128,7 +128,7 @@ def _telling_features(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
             toxic, clean = (np.bincount(numbers, amounts * side, len(features)) for side in (is_toxic, 1 - is_toxic))
             yield pa.record_batch({"feature": features, "toxic": toxic.astype(float), "clean": clean.astype(float)})
 
-    tallies = rows.mapInArrow(tally, "feature bigint, toxic double, clean double")
+    tallies = map_batches(rows, tally, "feature bigint, toxic double, clean double")
     tallies = tallies.groupBy("feature").agg(*(F.round(F.sum(side), 3).alias(side) for side in ("toxic", "clean")))
     tallies = materialize(tallies, "feature-tallies")
     all_toxic, all_clean = (round(total or 0) + 1 for total in tallies.agg(F.sum("toxic"), F.sum("clean")).first())
@@ -143,11 +143,11 @@ def _telling_features(rows: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarr
 
 def _examples(rows: DataFrame, features: np.ndarray) -> tuple[SparseRows, np.ndarray]:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in short_batches(batches):
+        for batch in batches:
             columns, values = _listed(batch["text"].to_pylist(), features)
             yield pa.record_batch({"columns": columns, "values": values, "toxic": batch["toxic"]})
 
-    table = rows.mapInArrow(listed, "columns array<bigint>, values array<double>, toxic int").toArrow()
+    table = map_batches(rows, listed, "columns array<bigint>, values array<double>, toxic int").toArrow()
     return SparseRows(*_entries(table["columns"]), _entries(table["values"])[1]), table["toxic"].to_numpy()
 
 
@@ -156,14 +156,14 @@ def _swaps(rows: DataFrame, features: np.ndarray, swapper: IdentitySwapper, pair
 
     def differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = Counter()
-        for text in (text for batch in short_batches(batches) for text in batch["text"].to_pylist()):
+        for text in (text for batch in batches for text in batch["text"].to_pylist()):
             if sentences := [sentence for pair in swapper.pairs(text) for sentence in pair]:
                 found = list(map(set, _listed(sentences, features)[0].to_pylist()))
                 seen.update((frozenset(old - new), frozenset(new - old)) for old, new in zip(found[::2], found[1::2]))
         lost, gained = (pa.array([sorted(pair[side]) for pair in seen], pa.list_(pa.int64())) for side in (0, 1))
         yield pa.record_batch({"lost": lost, "gained": gained, "pairs": pa.array(seen.values(), pa.int64())})
 
-    counted = rows.mapInArrow(differences, "lost array<bigint>, gained array<bigint>, pairs bigint")
+    counted = map_batches(rows, differences, "lost array<bigint>, gained array<bigint>, pairs bigint")
     table = counted.groupBy("lost", "gained").agg(F.sum("pairs").alias("pairs")).toArrow()
     (losers, lost), (gainers, gained) = _entries(table["lost"]), _entries(table["gained"])
     scale = np.sqrt(pairing * table["pairs"].to_numpy())
