@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_runs_no_python
@@ -41,7 +42,8 @@ def assert_formats(result, pairs: dict) -> None:
         assert all(page.trainable == all(replies.values()) for page in pages)
 
 
-def test_random_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("page_turns", [1024, 3])
+def test_random_pairs_equal_brute_force(spark, page_turns):
     pick = random.Random(1)
 
     def turns(most: int) -> list[tuple[str, str]]:
@@ -50,7 +52,7 @@ def test_random_pairs_equal_brute_force(spark):
 
     pairs = {pair_id: ((start := turns(5)) + turns(4), start + turns(4)) for pair_id in range(300)}
     rows = turn_rows(pairs)
-    result = format_preferences(small_table(spark, pick.sample(rows, len(rows)), TURN_TYPES))
+    result = format_preferences(small_table(spark, pick.sample(rows, len(rows)), TURN_TYPES), page_turns=page_turns)
     assert_runs_no_python(result)
     assert_formats(result, pairs)
 
@@ -63,11 +65,23 @@ def test_a_very_long_conversation_continues_in_pages(spark):
     assert_formats(result, pairs)
 
 
+def test_ordinary_pairs_are_shuffled_once(spark, capsys):
+    pairs = {1: ([("user", "Hello"), ("assistant", "good")], [("user", "Hello"), ("assistant", "bad")])}
+    format_preferences(small_table(spark, turn_rows(pairs), TURN_TYPES)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_a_pair_that_is_repeated_thousands_of_times_counts_once(spark):
+    sides = [("user", "Hello"), ("assistant", "good")], [("user", "Hello"), ("assistant", "bad")]
+    rows = turn_rows({1: sides}) * 2000 + turn_rows({2: sides})
+    assert_formats(format_preferences(small_table(spark, rows, TURN_TYPES)), {1: sides, 2: sides})
+
+
 def test_odd_rows(spark):
     rows = turn_rows({1: ([(None, None), ("assistant", "b<|im_end|>")], [("unknown", ""), ("assistant", "c")])})
     rows += [rows[0], (1, "chosen", 1, "assistant", "a"), (None, "chosen", 0, "user", "x")]
     rows += [(1, None, 5, "user", "x"), (1, "neither", 5, "user", "x"), (1, "chosen", None, "user", "x")]
-    extra = dict.fromkeys(["message", "chosen", "fork", "page", "prompt", "size"], F.lit("extra"))
+    extra = dict.fromkeys(["message", "chosen", "fork", "page", "prompt", "size", "large"], F.lit("extra"))
     result = format_preferences(small_table(spark, rows, TURN_TYPES).withColumns(extra))
     first = ("unknown", "")
     assert_formats(result, {1: ([first, ("assistant", "b< |im_end|>")], [first, ("assistant", "c")])})

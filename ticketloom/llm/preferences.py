@@ -5,11 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.operators.joins import salted_join
+from ticketloom.operators.joins import lookup, salted_join
 from ticketloom.sources.workspace import materialize
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
+PAGE = ("pair_id", "page")
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,10 @@ class ChatTemplate:
         ending = F.lit(self.closing + self.after_turn)
         return F.concat(F.lit(self.opening), message["role"], F.lit(self.after_role), message["text"], ending)
 
+    def is_trained(self, message: Column) -> Column:
+        """Whether a loss is taken on a ``role, text`` struct that comes after the prompt."""
+        return message["role"] == self.trained_role
+
 
 def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate(), page_turns: int = 1024) -> DataFrame:
     """Format pairs of conversations, given as ``pair_id, side, turn, role, text`` with side chosen or rejected.
@@ -44,34 +49,62 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     assistant turn after the prompt. A pair is trainable if both sides have such a turn.
 
     A pair is one row, with page 0. Only one that runs beyond ``page_turns`` turns continues in further pages, so a
-    conversation of any length is never gathered in one task.
+    conversation of any length is never gathered in one task. The texts of a pair that fits one page are shuffled
+    once. A larger pair is first reduced turn by turn, which also takes any number of repeated rows out of it.
 
     Equal conversations are all prompt, and a lone side has no prompt; neither is trainable. A null text is empty,
     a null role is ``unknown``, and long texts stay whole. Rows without a pair, side or turn number are left out. Of
     rows that share all three, the greatest role and text count. No rows give no rows, and other columns are ignored.
     """
+    rows = (
+        turns.select("pair_id", "side", F.col("turn").cast("long"), "role", "text")
+        .where(F.isnotnull("pair_id") & F.isnotnull("turn") & F.col("side").isin(*SIDES))
+        .withColumn("page", F.expr(f"turn DIV {page_turns}"))
+    )
+    is_large = (F.count("*") > len(SIDES) * page_turns) | (F.min("page") < F.max("page"))
+    large_pairs = materialize(rows.groupBy("pair_id").agg(is_large.alias("large")).where("large"), "large-pairs")
+    if large_pairs.isEmpty():
+        return _rendered(_forked_in_page(rows, template), template)
+    rows = lookup(rows, large_pairs, ["pair_id"], "turn")
+    small = _forked_in_page(rows.where("large IS NULL"), template)
+    large = _forked_across_pages(rows.where("large"), template)
+    return _rendered(small, template).union(_rendered(large, template))
+
+
+def _aligned(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """One row per pair and turn, with the message of either side."""
     role, text = F.coalesce("role", F.lit(UNKNOWN_ROLE)), F.coalesce("text", F.lit(""))
     message = F.struct(template.escaped(role).alias("role"), template.escaped(text).alias("text"))
-    rows = turns.select("pair_id", "side", F.col("turn").cast("long"), message.alias("message"))
-    aligned = (
-        rows.where(F.isnotnull("pair_id") & F.isnotnull("turn") & F.col("side").isin(*SIDES))
-        .groupBy("pair_id", "turn")
-        .agg(*(F.max(F.when(F.col("side") == side, F.col("message"))).alias(side) for side in SIDES))
-    )
+    sides = (F.max(F.when(F.col("side") == side, message)).alias(side) for side in SIDES)
+    return rows.groupBy(*PAGE, "turn").agg(*sides)
 
-    def is_reply(side: str) -> Column:
-        return F.col(side)["role"] == template.trained_role
 
+def _landmarks(template: ChatTemplate) -> dict[str, Column]:
+    """Aggregates over a pair's aligned turns: the first at which the sides differ, and each side's last reply."""
     fork = F.min(F.when(~F.col("chosen").eqNullSafe(F.col("rejected")), F.col("turn")))
-    chosen_replies, rejected_replies = (F.max(F.when(is_reply(side), F.col("turn"))) >= fork for side in SIDES)
-    trainable = F.coalesce(chosen_replies & rejected_replies, F.lit(False))
-    forks = aligned.groupBy("pair_id").agg(fork.alias("fork"), trainable.alias("trainable"), F.count("*").alias("size"))
-    placed = salted_join(aligned, materialize(forks, "forks"), ["pair_id"], "turn", size="size")
-    placed = placed.withColumn("page", F.expr(f"turn DIV {page_turns}"))
+    replies = {f"last_{side}": F.max(F.when(template.is_trained(F.col(side)), F.col("turn"))) for side in SIDES}
+    return {"fork": fork} | replies
+
+
+def _forked_in_page(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The aligned turns of one-page pairs with their landmarks. All later steps reuse this partitioning."""
+    aligned, page = _aligned(rows.repartition(*PAGE), template), Window.partitionBy(*PAGE)
+    return aligned.withColumns({name: landmark.over(page) for name, landmark in _landmarks(template).items()})
+
+
+def _forked_across_pages(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The aligned turns of pairs of any size with their landmarks."""
+    aligned = _aligned(rows, template)
+    landmarks = (landmark.alias(name) for name, landmark in _landmarks(template).items())
+    forks = materialize(aligned.groupBy("pair_id").agg(*landmarks, F.count("*").alias("size")), "forks")
+    return salted_join(aligned, forks, ["pair_id"], "turn", size="size")
+
 
-    in_page = Window.partitionBy("pair_id", "page").orderBy("turn")
+def _rendered(forked: DataFrame, template: ChatTemplate) -> DataFrame:
+    in_page = Window.partitionBy(*PAGE).orderBy("turn")
     ends = {f"{side}_end": F.sum(F.length(template.rendered(F.col(side)))).over(in_page) for side in SIDES}
     in_prompt = F.isnull("fork") | (F.col("turn") < F.col("fork"))
+    trainable = F.expr("coalesce(last_chosen >= fork AND last_rejected >= fork, false)")
 
     def joined(side: str, wanted: Column) -> Column:
         parts = F.collect_list(F.when(wanted, F.struct("turn", template.rendered(F.col(side)).alias("text"))))
@@ -80,16 +113,16 @@ def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()
     def mask(side: str) -> Column:
         end = F.col(f"{side}_end") - len(template.after_turn)
         span = F.struct((end - len(template.closing) - F.length(F.col(side)["text"])).alias("start"), end.alias("end"))
-        return F.sort_array(F.collect_list(F.when(~in_prompt & is_reply(side), span)))
+        return F.sort_array(F.collect_list(F.when(~in_prompt & template.is_trained(F.col(side)), span)))
 
     return (
-        placed.withColumns(ends)
-        .groupBy("pair_id", "page")
+        forked.withColumns(ends)
+        .groupBy(*PAGE)
         .agg(
             joined("chosen", in_prompt).alias("prompt"),
             *(joined(side, ~in_prompt).alias(side) for side in SIDES),
             F.count_if(in_prompt).alias("prompt_turns"),
             *(mask(side).alias(f"{side}_mask") for side in SIDES),
-            F.bool_and("trainable").alias("trainable"),
+            F.bool_and(trainable).alias("trainable"),
         )
     )
