@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.parsing import parse_count, parse_money, parse_number, parse_time
 from ticketloom.functions.text import md5_bucket, or_empty
 from ticketloom.operators.joins import salted_join
@@ -90,8 +91,7 @@ class TicketStore:
 
     def merge(self, load: DataFrame) -> None:
         """Merge raw export rows. An older version never replaces a newer one, so loads may repeat or be late."""
-        self.set_aside(load)
-        self.tickets.upsert(self.changes(load))
+        side_by_side(load.sparkSession, lambda: self.set_aside(load), lambda: self.tickets.upsert(self.changes(load)))
 
     def set_aside(self, load: DataFrame) -> None:
         """Quarantine the rows of a load that have no number."""
