@@ -2,6 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from ticketloom.operators.classifier import ForestSettings
 from ticketloom.operators.encoders import HashedWords
 from ticketloom.operators.generation import LanguageModel
 from ticketloom.operators.offline_replies import QUOTING_MODEL
+from ticketloom.operators.retrieval import Postings
 from ticketloom.operators.triage import Triage, TriageResults
 from ticketloom.plans import knowledge_sql, requests_sql, retrieval_sql, tickets_sql
 from ticketloom.plans.requests import request_completion
@@ -31,8 +33,9 @@ from ticketloom.plans.triage import (
     ticket_triage_batch,
     triage_hosted_answers,
 )
-from ticketloom.schemas import PRIORITIES, TICKET_COLUMNS
+from ticketloom.schemas import PRIORITIES, TABLE_TYPES, TICKET_COLUMNS
 from ticketloom.sources.store import Table
+from ticketloom.sources.tables import small_table
 from ticketloom.streaming.triage import RequestDesk
 
 FIELDS = "contact_type, category, short_description, regulatory_risk"
@@ -223,6 +226,29 @@ def test_command_line_goes_from_one_workbook_to_an_answer(spark, tmp_path, capsy
     assert capsys.readouterr().out == "Priority: High\n\nOpen the card slot.\n"
     with pytest.raises(SystemExit, match="affected_customers"):
         cli.main(["ask", "My card is stuck", "--affected-customers", "-1", *out])
+    with pytest.raises(SystemExit, match="not been calibrated"):
+        cli.main(["ask", "My card is stuck", "--approximate", *out])
+
+
+def test_approximate_serving_reuses_its_lists_until_a_file_is_edited(spark, awkward_dir, tmp_path, capsys):
+    out = ["--out", str(tmp_path), "--approximate"]
+    tables = {name: f"{awkward_dir}/{name}.parquet" for name in TABLE_TYPES}
+    cli.main(["run", "--tickets", tables["raw_tickets"], "--knowledge", tables["kb_files"], "--trees", "2", *out])
+    desk = RequestDesk(spark, str(tmp_path), HashedWords(), QUOTING_MODEL, approximate=True)
+    postings = Postings(desk.triage.index)
+    assert not postings.current()[1].heads.isEmpty()
+
+    cli.main(["serve", "--requests", tables["triage_requests"], *out])
+    accepted = f"SELECT request_id FROM ({requests_sql.COMPLETED_REQUESTS})"
+    assert_matches_sql(desk.results.read().where("answer != ''").select("request_id"), awkward_dir, accepted)
+    assert len(postings.log.commits()) == 1
+
+    edit = 1, "zebras.md", datetime(2025, 1, 1), "put", "Zebras chew receipts."
+    desk.triage.index.apply_edits(small_table(spark, [edit], TABLE_TYPES["kb_edits"]))
+    capsys.readouterr()
+    cli.main(["ask", "Zebras chew receipts.", *out])
+    assert capsys.readouterr().out.splitlines()[2] == "Zebras chew receipts."
+    assert len(postings.log.commits()) == 2
 
 
 def test_command_line_runs_a_job_by_name(spark, awkward_dir, tmp_path):

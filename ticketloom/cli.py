@@ -64,6 +64,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         options.encoder,
         options.model,
         options.channel or None,
+        options.approximate,
     )
     if options.knowledge.rstrip("/").endswith(".parquet"):
         documents = listed_documents(spark.read.parquet(options.knowledge))
@@ -84,7 +85,7 @@ def _load_tickets(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 
 def _deployed[T](load: Callable[..., T], spark: SparkSession, options: argparse.Namespace) -> T:
     try:
-        return load(spark, options.out, options.encoder, options.model, options.neighbours)
+        return load(spark, options.out, options.encoder, options.model, options.neighbours, options.approximate)
     except (FileNotFoundError, ValueError) as error:
         raise SystemExit(f"cannot start: {error}; the run command saves a model and an index") from error
 
@@ -133,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         if command is not _job:
             added.add_argument("--neighbours", type=int, default=DEFAULTS.neighbours, help="chunks per context")
+            added.add_argument("--approximate", action="store_true", help="search an inverted index, not all chunks")
             added.set_defaults(encoder=DEFAULTS.encoder, model=DEFAULTS.model)
         return added
 

@@ -63,9 +63,18 @@ class KnowledgeIndex:
         self._check_encoder()
         return self.table.read().where(F.isnotnull("chunk_no"))
 
-    def copy_to(self, path: str) -> None:
+    def snapshot(self) -> tuple[list[str], DataFrame]:
+        """The names of the writes that the index consists of, and the ``chunks`` of exactly those writes."""
+        while True:
+            live, chunks = self.table.log.live(), self.chunks()
+            if self.table.log.live() == live:
+                return [commit.name for commit in live], chunks
+
+    def copy_to(self, path: str) -> "KnowledgeIndex":
         """Replace the index at ``path`` by this one, without embedding anything again."""
-        KnowledgeIndex(self.table.spark, path, self.encoder, self.chunking)._replace(self.table.read())
+        copy = KnowledgeIndex(self.table.spark, path, self.encoder, self.chunking)
+        copy._replace(self.table.read())
+        return copy
 
     def migrate(self, encoder: Encoder) -> "KnowledgeIndex":
         """Embed the stored chunks with another encoder, and then switch the index over to it in one write.

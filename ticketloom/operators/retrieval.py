@@ -3,19 +3,70 @@
 Every distinct text is embedded and searched once, however many rows repeat it, and the result is joined back.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import text_key
 from ticketloom.operators.encoders import Encoder, HashedWords, embed
 from ticketloom.operators.joins import fits_broadcast, lookup, salted_join
-from ticketloom.operators.knowledge import CHUNK_KEY
+from ticketloom.operators.knowledge import CHUNK_KEY, KnowledgeIndex
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.search.neighbours import calibrate, nearest, nearest_approx, searchable
 from ticketloom.operators.search.slot_index import SlotIndex
+from ticketloom.sources.commits import CommitLog
 from ticketloom.sources.workspace import materialize
 
 NEIGHBOURS = 2
+# An approximate hit is good if it is at most this many times as far as the exact hit of its rank.
+TOLERANCE = 1.05
+POSTINGS_FOLDER = "postings"
+
+
+class Postings:
+    """The inverted index that is stored with a knowledge index for approximate search.
+
+    How deep its lists are read is measured once, on typical questions. The lists are built again by the first search
+    after the chunks have changed, and keep that depth.
+    """
+
+    def __init__(self, index: KnowledgeIndex):
+        if not isinstance(index.encoder, HashedWords):
+            raise ValueError(f"approximate search needs hashed words, not the encoder {index.encoder.name}")
+        self.index, self.log = index, CommitLog(index.table.spark, f"{index.table.log.path}/{POSTINGS_FOLDER}")
+
+    def exists(self) -> bool:
+        """Whether the index has been calibrated."""
+        return self.log.head() is not None
+
+    def calibrate(self, typical: DataFrame, text: str, k: int = NEIGHBOURS, tolerance: float = TOLERANCE) -> None:
+        """Store the lists with the depth at which most hits of texts like the ``typical`` ones are good."""
+        version, chunks = self.index.snapshot()
+        queries = _queries(typical, text, self.index.encoder)
+        self._save(calibrate(_inverted(chunks, k), queries, k, tolerance=tolerance), version)
+
+    def copy_to(self, copy: KnowledgeIndex) -> None:
+        """Give the lists and their depth to a copy of the knowledge index that has just been made."""
+        version, chunks = copy.snapshot()
+        Postings(copy)._rebuild(self.current()[1], chunks, version)
+
+    def current(self) -> tuple[DataFrame, SlotIndex]:
+        """The chunks as they stand, and their lists. Raises ``FileNotFoundError`` if there was no calibration."""
+        version, chunks = self.index.snapshot()
+        while True:
+            commit = self.log.live()[-1]
+            notes = self.log.notes(commit)
+            lists = SlotIndex.read(chunks.sparkSession, self.log.folder(commit), notes["max_k"])
+            if notes["version"] == version:
+                return chunks, lists
+            self._rebuild(lists, chunks, version)
+
+    def _rebuild(self, earlier: SlotIndex, chunks: DataFrame, version: list[str]) -> None:
+        self._save(replace(_inverted(chunks, earlier.max_k), depths=earlier.depths), version)
+
+    def _save(self, lists: SlotIndex, version: list[str]) -> None:
+        self.log.publish(lists.write, {"max_k": lists.max_k, "version": version}, replaces="all")
 
 
 def nearest_chunks(
@@ -25,19 +76,10 @@ def nearest_chunks(
     return _with_hits(rows, text, row_key, nearest(_queries(rows, text, encoder), _items(chunks), k))
 
 
-def near_chunks(
-    rows: DataFrame,
-    text: str,
-    row_key: str,
-    chunks: DataFrame,
-    encoder: HashedWords,
-    tolerance: float,
-    k: int = NEIGHBOURS,
-) -> DataFrame:
-    """Like ``nearest_chunks``, but reads only as much as keeps most hits within ``tolerance`` of the exact ones."""
-    queries = _queries(rows, text, encoder)
-    index = calibrate(SlotIndex.build(searchable(_items(chunks), k), k), queries, k, tolerance=tolerance)
-    return _with_hits(rows, text, row_key, nearest_approx(queries, index, k))
+def near_chunks(rows: DataFrame, text: str, row_key: str, postings: Postings, k: int = NEIGHBOURS) -> DataFrame:
+    """Like ``nearest_chunks``, but reads only the heads of calibrated ``postings``."""
+    queries = _queries(rows, text, postings.index.encoder)
+    return _with_hits(rows, text, row_key, nearest_approx(queries, postings.current()[1], k))
 
 
 def joined_context(ranked: Column) -> Column:
@@ -45,10 +87,16 @@ def joined_context(ranked: Column) -> Column:
     return F.array_join(ranked["chunk_text"], "\n", "")
 
 
-def contexts(rows: DataFrame, text: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS) -> DataFrame:
-    """Every distinct text as ``issue``, with the ``context`` that stored chunks give it; empty if there are none."""
+def contexts(
+    rows: DataFrame, text: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS, lists: SlotIndex | None = None
+) -> DataFrame:
+    """Every distinct text as ``issue``, with the ``context`` that stored chunks give it; empty if there are none.
+
+    The search is exact, unless it is given the chunks' ``lists``.
+    """
     queries = _queries(rows, text, encoder)
-    hits = with_chunk_text(nearest(queries, _items(chunks), k), chunks, CHUNK_KEY)
+    hits = nearest_approx(queries, lists, k) if lists else nearest(queries, _items(chunks), k)
+    hits = with_chunk_text(hits, chunks, CHUNK_KEY)
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
     found = hits.groupBy("query").agg(joined_context(ranked).alias("context"))
     return queries.join(found, "query", "left").select(F.col("text").alias("issue"), "context").fillna("")
@@ -109,6 +157,10 @@ def _items(chunks: DataFrame) -> DataFrame:
     return chunks.select(F.lit("").alias("space"), F.struct(*CHUNK_KEY).alias("item"), "vector")
 
 
+def _inverted(chunks: DataFrame, k: int) -> SlotIndex:
+    return SlotIndex.build(searchable(_items(chunks), k), k)
+
+
 def _with_hits(rows: DataFrame, text: str, row_key: str, hits: DataFrame) -> DataFrame:
     found = lookup(rows.withColumn("query", text_key(text)), hits, ["query"], row_key, "inner")
     return found.select(*rows.columns, "hit_rank", "item.*", "distance")

@@ -6,7 +6,7 @@ product, and it tends to be near the head of the list of one of the query's slot
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import lookup
@@ -19,19 +19,22 @@ HEAD_ROWS = 16
 LEVELS_PER_HALVING = 32
 # The list of the zero vectors, which have no slot. Every query reads it in full.
 ZERO_SLOT = -1
+PARTS = ("items", "postings", "depths", "heads")
 
 
 @dataclass(frozen=True)
 class SlotIndex:
     """Stored items, and ``postings`` of ``space``, slot as ``cell``, ``item`` and the ``list_depth`` that reaches it.
 
-    ``depths`` says how deep each space is read, once the index is calibrated.
+    ``depths`` says how deep each space is read, once the index is calibrated. An index that was read from a folder
+    also has the ``heads`` of its lists ready.
     """
 
     items: DataFrame
     postings: DataFrame
     max_k: int
     depths: DataFrame | None = None
+    heads: DataFrame | None = None
 
     @classmethod
     def build(cls, items: DataFrame, max_k: int) -> "SlotIndex":
@@ -48,10 +51,19 @@ class SlotIndex:
         postings = lookup(entries, materialize(levels, "slot-levels"), [*CELL, "level"], "item", "inner")
         return cls(items, materialize(postings.select(*CELL, "item", "list_depth"), "postings"), max_k)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str, max_k: int) -> "SlotIndex":
+        """Open what ``write`` has stored."""
+        return cls(max_k=max_k, **{part: spark.read.parquet(f"{folder}/{part}") for part in PARTS})
+
+    def write(self, folder: str) -> None:
+        """Store a calibrated index in a new folder."""
+        for part, rows in zip(PARTS, (self.items, self.postings, self.depths, self._heads()), strict=True):
+            rows.write.parquet(f"{folder}/{part}")
+
     def members(self) -> DataFrame:
         """The heads of the lists. Only these entries are given their vectors."""
-        heads = lookup(self.postings, self.depths, ["space"], "item", "inner").where("list_depth <= depth")
-        return materialize(heads.join(self.items, ["space", "item"]), "list-heads")
+        return materialize(self._heads(), "list-heads") if self.heads is None else self.heads
 
     def probes(self, queries: DataFrame) -> DataFrame:
         """Send every query to the lists of all its slots."""
@@ -61,3 +73,7 @@ class SlotIndex:
         """The least ``depth`` at which each pair of ``query`` and ``item`` meets, for those that share a slot."""
         shared = self.postings.join(pairs.select("query", "item"), "item").join(self.probes(queries), [*CELL, "query"])
         return shared.groupBy("query", "item").agg(F.min("list_depth").alias("depth"))
+
+    def _heads(self) -> DataFrame:
+        reached = lookup(self.postings, self.depths, ["space"], "item", "inner").where("list_depth <= depth")
+        return reached.join(self.items, ["space", "item"])

@@ -13,7 +13,7 @@ from ticketloom.operators.generation import AnswerStore, LanguageModel
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.offline_replies import QUOTING_MODEL
-from ticketloom.operators.retrieval import NEIGHBOURS, contexts
+from ticketloom.operators.retrieval import NEIGHBOURS, Postings, contexts
 from ticketloom.sources.layout import INDEX_FOLDER, MODEL_FOLDER, REPLY_FOLDER
 from ticketloom.sources.store import Table
 from ticketloom.sources.workspace import materialize
@@ -26,13 +26,16 @@ def draft_answers(
     answers: AnswerStore | None,
     k: int = NEIGHBOURS,
     with_prompts: bool = False,
+    approximate: bool = False,
 ) -> DataFrame:
     """Add ``answer``, ``error_message`` and ``overlap_score``. A ticket whose generation fails keeps its row.
 
     Retrieval, generation and scoring run once per distinct description. ``with_prompts`` also adds the ``context``
-    and the ``prompt``. Without ``answers`` no model is asked, and the first three columns are null.
+    and the ``prompt``. Without ``answers`` no model is asked, and the first three columns are null. With
+    ``approximate``, the chunks are found through the index's ``Postings``.
     """
-    issues = materialize(contexts(tickets, "short_description", index.chunks(), index.encoder, k), "contexts")
+    chunks, lists = Postings(index).current() if approximate else (index.chunks(), None)
+    issues = materialize(contexts(tickets, "short_description", chunks, index.encoder, k, lists), "contexts")
     unanswered = dict.fromkeys(["answer", "error_message"], F.lit(None).cast("string"))
     asked = prompt("issue", "context", answers.instructions if answers else INSTRUCTIONS).alias("prompt")
     drafts = (answers.answer(issues, "issue") if answers else issues.withColumns(unanswered)).select(
@@ -54,6 +57,7 @@ class Triage:
     index: KnowledgeIndex
     answers: AnswerStore
     k: int = NEIGHBOURS
+    approximate: bool = False
 
     @classmethod
     def open(
@@ -63,17 +67,28 @@ class Triage:
         encoder: Encoder = HashedWords(),
         model: LanguageModel = QUOTING_MODEL,
         k: int = NEIGHBOURS,
+        approximate: bool = False,
     ) -> "Triage":
-        """Load a deployment. Raises unless it has a saved classifier and an index that matches the encoder."""
+        """Load a deployment. Raises unless it has a saved classifier and an index that matches the encoder.
+
+        For ``approximate`` search, the index must also have calibrated ``Postings``.
+        """
         index = KnowledgeIndex.open(spark, f"{folder}/{INDEX_FOLDER}", encoder)
+        if approximate and not Postings(index).exists():
+            raise FileNotFoundError(f"the index in {folder} has not been calibrated for approximate search")
         classifier = PriorityModel.load(spark, f"{folder}/{MODEL_FOLDER}")
-        return cls(classifier, index, AnswerStore(spark, f"{folder}/{REPLY_FOLDER}", model), k)
+        return cls(classifier, index, AnswerStore(spark, f"{folder}/{REPLY_FOLDER}", model), k, approximate)
 
     def run(self, tickets: DataFrame, row_key: str) -> DataFrame:
         """Add the columns of ``draft_answers`` and of ``PriorityModel.score``. Neither affects the other."""
+        drafted = draft_answers(tickets, row_key, self.index, self.answers, self.k, approximate=self.approximate)
+        return self.prioritize(drafted)
+
+    def prioritize(self, tickets: DataFrame) -> DataFrame:
+        """Add the columns of ``PriorityModel.score``. Raises if tickets would be left without a priority."""
         if not self.classifier.classes and not tickets.isEmpty():
             raise ValueError("the classifier had no training rows, so it cannot give tickets a priority")
-        return self.classifier.score(draft_answers(tickets, row_key, self.index, self.answers, self.k))
+        return self.classifier.score(tickets)
 
 
 class TriageResults(Table):

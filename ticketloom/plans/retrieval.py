@@ -16,11 +16,19 @@ from ticketloom.operators.knowledge import KnowledgeIndex, deciding_edits, embed
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.relevance import HIT_RATE_TYPES, answerable, hit_rates, verdicts
 from ticketloom.operators.requests import accepted_requests
-from ticketloom.operators.retrieval import changed_contexts, near_chunks, nearest_chunks, similar_tickets
+from ticketloom.operators.retrieval import (
+    TOLERANCE,
+    Postings,
+    changed_contexts,
+    near_chunks,
+    nearest_chunks,
+    similar_tickets,
+)
 from ticketloom.operators.tickets import TICKET_VERSION, current_versions
 from ticketloom.operators.word_encoders import fit_associated_words, fit_rare_words
 from ticketloom.plans.knowledge import SWEEP, kb_chunking, listed_documents, stored_index
 from ticketloom.schemas import UNKNOWN
+from ticketloom.sources.layout import INDEX_FOLDER
 from ticketloom.sources.markdown import select_documents
 from ticketloom.sources.store import Table
 from ticketloom.sources.tables import read_feed, read_table, small_table
@@ -165,12 +173,16 @@ def similar_resolved_tickets(spark: SparkSession, data_dir: str, encoder: Encode
     return hits.select("request_id", "hit_rank", "number", "priority", "close_notes", "distance")
 
 
-def ticket_passage_search_approx(spark: SparkSession, data_dir: str, tolerance: float = 1.05) -> DataFrame:
+def ticket_passage_search_approx(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Look up two near knowledge chunks for every ticket, reading only the heads of an inverted index.
 
-    Distances are true ones. The search aims at 97% of its hits being within ``tolerance`` of the exact hits.
+    Distances are true ones. If ``out_dir`` has no inverted index yet, one is stored there that aims at 97% of its
+    hits being within ``tolerance`` of the exact hits. Later calls and approximate serving reuse it.
     """
-    encoder = HashedWords()
     tickets = read_table(spark, data_dir, "raw_tickets").select("row_id", TEXT).fillna(UNKNOWN)
-    chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)
-    return near_chunks(tickets, TEXT, "row_id", chunks, encoder, tolerance).drop(TEXT)
+    postings = Postings(stored_index(spark, data_dir, f"{output_folder(spark, out_dir)}/{INDEX_FOLDER}", HashedWords()))
+    if not postings.exists():
+        postings.calibrate(tickets, TEXT, tolerance=tolerance)
+    return near_chunks(tickets, TEXT, "row_id", postings).drop(TEXT)

@@ -1,7 +1,7 @@
 """The end-to-end jobs: from raw tickets and documents to priorities, answers and a record of the run."""
 
 import uuid
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.offline_replies import QUOTING_MODEL
 from ticketloom.operators.redrafting import Drafts
 from ticketloom.operators.requests import accepted_requests
-from ticketloom.operators.retrieval import NEIGHBOURS
+from ticketloom.operators.retrieval import NEIGHBOURS, Postings
 from ticketloom.operators.tickets import clean_tickets, first_ticket, in_channel, is_training, with_split
 from ticketloom.operators.triage import Triage, TriageResults, draft_answers
 from ticketloom.plans.features import frequent_issues_approx
@@ -41,7 +41,10 @@ RUN_RECORD_TYPES = {
 
 @dataclass(frozen=True)
 class RunSettings:
-    """Everything that a run can vary. It answers the tickets of ``channel``, or all if that is None."""
+    """Everything that a run can vary. It answers the tickets of ``channel``, or all if that is None.
+
+    With ``approximate``, it searches through an inverted index, which it calibrates on all tickets and deploys too.
+    """
 
     forest: ForestSettings = ForestSettings()
     chunking: Chunking = Chunking()
@@ -49,6 +52,7 @@ class RunSettings:
     encoder: Encoder = HashedWords()
     model: LanguageModel = QUOTING_MODEL
     channel: str | None = ALERT_CHANNEL
+    approximate: bool = False
 
     def parameters(self) -> tuple:
         """The six settings that go into a run's record, in its order."""
@@ -56,16 +60,30 @@ class RunSettings:
         return *sizes, self.neighbours, self.encoder.name
 
 
-def deploy(tickets: DataFrame, documents: DataFrame, folder: str, settings: RunSettings = RunSettings()) -> DataFrame:
-    """Train on clean tickets and index documents, side by side, and save both in ``folder`` for ``Triage.open``.
+def deploy_and_draft(
+    tickets: DataFrame, documents: DataFrame, folder: str, answers: AnswerStore, settings: RunSettings
+) -> tuple[Triage, DataFrame]:
+    """Train on ``model_inputs`` and index documents, and save both in ``folder`` for ``Triage.open``.
 
-    Returns the tickets with their split, stored, so that later steps need not read and clean them again.
+    Returns the deployment as loaded from there, and the channel's tickets with their answers. No answer depends on a
+    priority, so they are drafted while the forest grows.
     """
+    spark, k, approximate = tickets.sparkSession, settings.neighbours, settings.approximate
 
-    def index() -> None:
+    def train() -> PriorityModel:
+        _train(tickets, folder, settings)
+        return PriorityModel.load(spark, f"{folder}/{MODEL_FOLDER}")
+
+    def draft() -> tuple[KnowledgeIndex, DataFrame]:
         KnowledgeIndex.build(documents, f"{folder}/{INDEX_FOLDER}", settings.encoder, settings.chunking)
+        index = KnowledgeIndex.open(spark, f"{folder}/{INDEX_FOLDER}", settings.encoder)
+        if approximate:
+            Postings(index).calibrate(tickets, "short_description", k)
+        asked = in_channel(tickets, settings.channel)
+        return index, draft_answers(asked, "row_id", index, answers, k, approximate=approximate)
 
-    return side_by_side(tickets.sparkSession, lambda: _train(tickets, folder, settings), index)[0]
+    classifier, (index, drafted) = side_by_side(spark, train, draft)
+    return Triage(classifier, index, answers, k, approximate), drafted
 
 
 def deploy_missing(spark: SparkSession, folder: str, out_dir: str, settings: RunSettings) -> None:
@@ -73,7 +91,7 @@ def deploy_missing(spark: SparkSession, folder: str, out_dir: str, settings: Run
 
     def train() -> None:
         if not Table(spark, f"{out_dir}/{MODEL_FOLDER}").exists():
-            _train(clean_tickets(spread(read_table(spark, folder, "raw_tickets"))), out_dir, settings)
+            _train(model_inputs(clean_tickets(spread(read_table(spark, folder, "raw_tickets")))), out_dir, settings)
 
     def index() -> None:
         stored_index(spark, folder, f"{out_dir}/{INDEX_FOLDER}", settings.encoder, settings.chunking)
@@ -81,22 +99,25 @@ def deploy_missing(spark: SparkSession, folder: str, out_dir: str, settings: Run
     side_by_side(spark, train, index)
 
 
-def _train(tickets: DataFrame, folder: str, settings: RunSettings) -> DataFrame:
-    stored = materialize(with_split(tickets).select("number", *MODEL_COLUMNS, "side"), "model-inputs")
-    model = PriorityModel.fit(stored.where(is_training()), settings.forest)
-    model.save(stored.sparkSession, f"{folder}/{MODEL_FOLDER}")
-    return stored
+def model_inputs(tickets: DataFrame) -> DataFrame:
+    """Store clean tickets with their split, so that no later step has to read and clean them again."""
+    return materialize(with_split(tickets).select("number", *MODEL_COLUMNS, "side"), "model-inputs")
+
+
+def _train(tickets: DataFrame, folder: str, settings: RunSettings) -> None:
+    model = PriorityModel.fit(tickets.where(is_training()), settings.forest)
+    model.save(tickets.sparkSession, f"{folder}/{MODEL_FOLDER}")
 
 
-def triaged(tickets: DataFrame, triage: Triage) -> DataFrame:
-    """The reported fields of clean tickets with their priority, answer and score, or why the answer failed."""
+def reported(triaged: DataFrame) -> DataFrame:
+    """The reported fields of triaged tickets with their priority, answer and score, or why the answer failed."""
     outcome = "predicted_priority", "answer", "overlap_score", "error_message"
-    return triage.run(tickets, "row_id").select("row_id", "number", *REPORTED_FIELDS, *outcome)
+    return triaged.select("row_id", "number", *REPORTED_FIELDS, *outcome)
 
 
-def triage_tickets(tickets: DataFrame, triage: Triage, folder: str) -> DataFrame:
-    """Triage clean tickets, and store the results in one folder per predicted priority."""
-    return TriageResults(tickets.sparkSession, f"{folder}/{RESULT_FOLDER}").replace(triaged(tickets, triage))
+def store_results(triaged: DataFrame, folder: str) -> DataFrame:
+    """Store triaged tickets in one folder per predicted priority."""
+    return TriageResults(triaged.sparkSession, f"{folder}/{RESULT_FOLDER}").replace(reported(triaged))
 
 
 def run_support(
@@ -109,22 +130,23 @@ def run_support(
     """
     spark, run_id = tickets.sparkSession, uuid.uuid4().hex
     artifacts = f"{out_dir}/runs/{run_id}"
-    tickets = deploy(tickets, documents, artifacts, settings)
-    triage = Triage.open(spark, artifacts, settings.encoder, k=settings.neighbours)
-    triage = replace(triage, answers=AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", settings.model))
+    tickets, answers = model_inputs(tickets), AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", settings.model)
+    triage, drafted = deploy_and_draft(tickets, documents, artifacts, answers, settings)
 
     def evaluate() -> Row:
         return triage.classifier.evaluate(tickets.where(~is_training())).first()
 
     def answer() -> Row:
-        results = triage_tickets(in_channel(tickets, settings.channel), triage, artifacts)
+        results = store_results(triage.prioritize(drafted), artifacts)
         return results.agg(F.count("*"), F.avg("overlap_score")).first()
 
     (answered, overlap), scores, *sizes = side_by_side(
         spark, answer, evaluate, tickets.count, documents.count, triage.index.chunks().count
     )
     triage.classifier.save(spark, f"{out_dir}/{MODEL_FOLDER}")
-    triage.index.copy_to(f"{out_dir}/{INDEX_FOLDER}")
+    served = triage.index.copy_to(f"{out_dir}/{INDEX_FOLDER}")
+    if settings.approximate:
+        Postings(triage.index).copy_to(served)
     record = run_id, *settings.parameters(), *sizes, answered, scores.accuracy, scores.f1_score, overlap
     records = Table(spark, f"{out_dir}/run_records")
     records.append(small_table(spark, [record], RUN_RECORD_TYPES))
@@ -162,8 +184,11 @@ def ticket_triage_batch(
     ``triage_results``, one folder per predicted priority, where such a ticket also has an ``error_message``.
     """
     out_dir = output_folder(spark, out_dir)
-    tickets = deploy(*desk_inputs(spark, data_dir), out_dir, RunSettings(encoder=encoder))
-    return triage_tickets(tickets, Triage.open(spark, out_dir, encoder, model), out_dir).drop("error_message")
+    tickets, documents = desk_inputs(spark, data_dir)
+    answers = AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model)
+    settings = RunSettings(encoder=encoder, channel=None)
+    triage, drafted = deploy_and_draft(model_inputs(tickets), documents, out_dir, answers, settings)
+    return store_results(triage.prioritize(drafted), out_dir).drop("error_message")
 
 
 def sample_ticket_triage(
@@ -178,7 +203,7 @@ def sample_ticket_triage(
     triage = Triage.open(spark, out_dir, settings.encoder, settings.model, settings.neighbours)
     tickets = in_channel(clean_tickets(read_table(spark, data_dir, "raw_tickets")), settings.channel)
     sample = first_ticket(tickets.select("number", *MODEL_COLUMNS))
-    return triaged(materialize(sample, "sample"), triage).drop("error_message")
+    return reported(triage.run(materialize(sample, "sample"), "row_id")).drop("error_message")
 
 
 def frequent_issue_answers(

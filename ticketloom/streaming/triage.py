@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.answers import overlap_score
 from ticketloom.operators.encoders import Encoder
 from ticketloom.operators.generation import LanguageModel
@@ -26,9 +27,17 @@ class RequestDesk:
     every later micro-batch until it can join the ``results``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, encoder: Encoder, model: LanguageModel, k: int = NEIGHBOURS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        encoder: Encoder,
+        model: LanguageModel,
+        k: int = NEIGHBOURS,
+        approximate: bool = False,
+    ):
         """Load the deployment in ``folder``. Raises without a saved classifier and an index of this encoder."""
-        self.triage = Triage.open(spark, folder, encoder, model, k)
+        self.triage = Triage.open(spark, folder, encoder, model, k, approximate)
         self.checkpoint = f"{folder}/checkpoints/requests"
         self.results = TriageResults(spark, f"{folder}/request_results")
         self.quarantine = Table(spark, f"{folder}/refused_requests")
@@ -44,9 +53,12 @@ class RequestDesk:
             self._retry(self._waiting())
 
     def _serve(self, requests: DataFrame, batch: int) -> None:
-        checked, waiting = validate_requests(requests), self._waiting()
-        self.quarantine.append(checked.where(~F.col("accepted")).drop("accepted"), f"batch{batch}")
-        self._answer(complete_requests(checked.where("accepted")), f"batch{batch}")
+        checked, waiting, tag = validate_requests(requests), self._waiting(), f"batch{batch}"
+        side_by_side(
+            requests.sparkSession,
+            lambda: self.quarantine.append(checked.where(~F.col("accepted")).drop("accepted"), tag),
+            lambda: self._answer(complete_requests(checked.where("accepted")), tag),
+        )
         self._retry(waiting)
         self.quarantine.compact()
         self.results.compact()
