@@ -63,6 +63,12 @@ def test_filter_rejects_mixed_and_unwanted_texts(spark, tagger):
     assert by_id(tagger.keep_identified(docs, wanted=["late"]), "text").keys() == {2}
 
 
+def test_filter_keeps_a_text_that_is_too_short_to_be_sure_of(spark, tagger):
+    docs = table(spark, {1: "q"})
+    assert by_id(tagger.identify(docs), "score")[1] < 0.99
+    assert by_id(tagger.keep_identified(docs, min_score=0.99), "text") == {1: "q"}
+
+
 def test_odd_rows(tagger, odd_docs, odd_texts):
     found = by_id(tagger.identify(odd_docs), "lang_pred", "score")
     has_letter = {doc_id: any(map(str.isalpha, text)) for doc_id, text in odd_texts.items()}

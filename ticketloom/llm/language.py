@@ -16,7 +16,7 @@ from ticketloom.sources.tables import spread
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = (30, 500)
-VERDICT_TYPE = "lang_pred string, score double"
+VERDICT_TYPE = "lang_pred string, score double, labelled double"
 WORD_LABEL_TYPE = "doc_id bigint, position bigint, word string, lang string, probability double"
 
 
@@ -48,19 +48,21 @@ class LanguageTagger:
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id, lang_pred, score``: the language with the largest expected share of the words, and that share."""
-        return texts(docs).withColumn("verdict", self._verdict(docs.sparkSession)).select("doc_id", "verdict.*")
+        judged = texts(docs).withColumn("verdict", self._verdict(docs.sparkSession))
+        return judged.select("doc_id", "verdict.lang_pred", "verdict.score")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.65, wanted: list[str] | None = None) -> DataFrame:
         """All columns of the documents in which one wanted language has ``min_score`` of the words. No shuffle.
 
-        A tagger that learned nothing has no grounds to reject more than the texts without letters.
+        Every word counts for its likeliest language. So a text goes because it mixes languages, and not because it
+        is too short to be sure of. A tagger that learned nothing rejects only the texts without letters.
         """
         rows = spread(one_row_per_id(docs))
         if not self.languages:
             return rows.where(whole_text().rlike(r"\p{L}"))
         rows = rows.select(F.struct("*").alias("row"), self._verdict(docs.sparkSession).alias("verdict"))
         is_wanted = F.col("verdict.lang_pred").isin(list(self.languages) if wanted is None else wanted)
-        return rows.where(is_wanted & (F.col("verdict.score") >= min_score)).select("row.*")
+        return rows.where(is_wanted & (F.col("verdict.labelled") >= min_score)).select("row.*")
 
     def label_words(self, docs: DataFrame) -> DataFrame:
         """``doc_id, position, word, lang, probability`` for every word, with positions from 0."""
@@ -94,9 +96,11 @@ class LanguageTagger:
             posteriors = ChainModel(*shared.value).posteriors(words)
             totals = np.column_stack([np.bincount(owners, column, len(batch)) for column in posteriors.T])
             is_known = (words.per_text > 0) & (len(names) > 1)
-            best = pa.array(names).take(np.where(is_known, totals.argmax(axis=1), len(names) - 1))
-            share = is_known * totals.max(axis=1) / np.maximum(totals.sum(axis=1), 0.5)
-            return pa.StructArray.from_arrays([best, pa.array(share.round(4))], ["lang_pred", "score"])
+            best = np.where(is_known, totals.argmax(axis=1), len(names) - 1)
+            expected = is_known * totals.max(axis=1) / np.maximum(totals.sum(axis=1), 0.5)
+            agreeing = np.bincount(owners[posteriors.argmax(axis=1) == best[owners]], minlength=len(batch))
+            columns = [pa.array(names).take(best), expected.round(4), agreeing / np.maximum(words.per_text, 1)]
+            return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "labelled"])
 
         @F.arrow_udf(VERDICT_TYPE)
         def verdict(column: pa.Array) -> pa.Array:
