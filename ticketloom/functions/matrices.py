@@ -14,6 +14,13 @@ def blocks(rows: int, size: int = BLOCK_ROWS) -> list[slice]:
     return [slice(start, min(start + size, rows)) for start in range(0, rows, size)]
 
 
+def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` values occur among sorted ``keys``, which are never negative, and where."""
+    at = np.searchsorted(keys, wanted)
+    found = np.flatnonzero(np.append(keys, -1)[at] == wanted)
+    return found, at[found]
+
+
 def is_dense(vectors: pa.StructArray) -> bool:
     """Whether the vectors, which come from one space, list a weight for every slot."""
     return vectors.field("slots").null_count > 0
@@ -46,8 +53,11 @@ def vector_norms(vectors: pa.StructArray) -> np.ndarray:
     """The squared length of every vector."""
     if is_dense(vectors):
         return row_norms(to_matrix(vectors))
-    rows, _, weights = sparse_entries(vectors)
-    return np.bincount(rows, weights * weights, len(vectors)).astype(np.float64)
+    norms = np.zeros(len(vectors))
+    for block in blocks(len(vectors)):
+        rows, _, weights = sparse_entries(vectors[block])
+        norms[block] = np.bincount(rows, weights * weights, block.stop - block.start)
+    return norms
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

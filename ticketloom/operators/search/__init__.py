@@ -5,5 +5,6 @@
 vectors of the same space are compared. *Hits* are rows of ``query``, ``item``, ``distance`` and ``hit_rank``.
 
 ``neighbours`` holds the two joins. ``cell_index`` (dense vectors) and ``slot_index`` (sparse vectors) decide which
-queries and items meet in a cell, ``tiles`` cuts cells into bounded pieces, and ``kernel`` searches one piece.
+queries and items meet in a cell, ``tiles`` cuts cells into bounded pieces, and ``kernel`` searches one piece,
+in which ``bound_tree`` rules out most sparse items.
 """

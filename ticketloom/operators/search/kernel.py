@@ -2,16 +2,28 @@
 
 Fast single-precision products shortlist every item that could be a hit, given their worst-case error. Only the
 shortlist is then measured in double precision. Sparse vectors may have any width: the slots that most of a tile's
-items use go into a matrix, and all others into posting lists of item and weight.
+items use go into a matrix, and all others into posting lists of item and weight. The vectors of the word encoders
+need few products, because ``bound_tree`` rules out most items beforehand.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-
-from ticketloom.functions.matrices import blocks, is_dense, row_norms, sparse_entries, to_matrix, vector_norms
+import pyarrow.compute as pc
+
+from ticketloom.functions.matrices import (
+    blocks,
+    find_sorted,
+    is_dense,
+    row_norms,
+    sparse_entries,
+    to_matrix,
+    vector_norms,
+)
+from ticketloom.operators.search.bound_tree import BoundTree, can_be_bounded
 
 DISTANCE_DECIMALS = 9
 # Distances that differ by less than this may be equal at that many decimals.
@@ -23,6 +35,7 @@ DENSE_QUERIES, SPARSE_QUERIES, PRODUCT_ITEMS = 128, 16, 1024
 GROUPS = 256
 PAIRS_PER_MEASURE = 4096
 MATRIX_SLOTS = 1024
+ORDERED_SLOTS = 24
 # Squared lengths from which on single precision could overflow.
 TOO_LARGE = 1e30
 
@@ -30,46 +43,60 @@ TOO_LARGE = 1e30
 def search_tile(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
     """``query``, ``item`` and ``distance`` of every query's ``k`` nearest items.
 
-    If the queries have a ``time``, each sees only the items with ``since <= time < until``.
+    If the queries have a ``time``, each sees only the items with ``since <= time < until``. A query whose ``within``
+    is not null has no hits at a greater distance than that.
     """
     if not len(queries) or not len(items):
         return pa.table({})
-    items = items.sort_by([(f".item.{field.name}", "ascending") for field in items["item"].type])
-    items = items.filter(_copy_numbers(items) <= k)
-    queries = queries.take(_similar_together(queries["vector"].combine_chunks()))
-    tile = _Tile(queries, items, min(k, len(items)))
+    hits = _search(queries, items, k)
+    # A worker outlives its task, and would keep the memory of its largest tile.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+    return hits
+
+
+def _search(queries: pa.Table, items: pa.Table, k: int) -> pa.Table:
+    items, queries = _possible_hits(items, k), queries.take(_similar_together(_vectors(queries)))
+    pa.default_memory_pool().release_unused()
+    is_bounded = can_be_bounded(_vectors(queries)) and can_be_bounded(_vectors(items))
+    tile = (_BoundedTile if is_bounded else _MatrixTile)(queries, items, min(k, len(items)))
     rows, hits, distances = map(np.concatenate, zip(*map(tile.nearest, blocks(len(queries)))))
     return pa.table({"query": queries["query"].take(rows), "item": items["item"].take(hits), "distance": distances})
 
 
-def _copy_numbers(items: pa.Table) -> np.ndarray:
-    """For every item, how many items up to it are equal in vector and lifetime. Later copies lose every tie."""
-    vectors = items["vector"].combine_chunks()
-    lists = [vectors.field(name) for name in (["weights"] if is_dense(vectors) else ["slots", "weights"])]
-    parts = [map(np.ndarray.tobytes, column.to_numpy(zero_copy_only=False)) for column in lists]
-    parts += [items[name].to_pylist() for name in ("since", "until") if name in items.column_names]
+def _vectors(side: pa.Table) -> pa.StructArray:
+    """The vectors as one array, which is copied only if they are in several."""
+    column = side["vector"]
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()
+
+
+def _possible_hits(items: pa.Table, k: int) -> pa.Table:
+    """The items in the order that breaks ties. Of those equal in vector and lifetime, only the first ``k`` can win."""
+    order = pc.sort_indices(items, [(f".item.{field.name}", "ascending") for field in items["item"].type]).to_numpy()
+    slots, weights = (pc.struct_field(items["vector"], name) for name in ("slots", "weights"))
+    lists = [weights] if slots.null_count else [slots, weights]
+    parts = [map(np.ndarray.tobytes, column.to_numpy()[order]) for column in lists]
+    parts += [items[name].take(order).to_pylist() for name in ("since", "until") if name in items.column_names]
     seen, numbers = Counter(), []
     for key in zip(*parts):
         seen[key] += 1
         numbers.append(seen[key])
-    return np.array(numbers)
+    return items.take(order[np.array(numbers) <= k])
 
 
 def _similar_together(vectors: pa.StructArray) -> np.ndarray:
-    """An order in which sparse vectors that share their most common slots follow each other."""
+    """An order in which sparse vectors that share their most common slots follow each other. Long ones come last."""
     if is_dense(vectors):
         return np.arange(len(vectors))
     rows, slots, _ = sparse_entries(vectors)
     _, which, counts = np.unique(slots, return_inverse=True, return_counts=True)
-    rarity = np.argsort(np.argsort(-counts))
-    return np.argsort(np.bincount(rows, 0.8 ** rarity[which], len(vectors)))
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``wanted`` values occur among sorted ``keys``, which are never negative, and where."""
-    at = np.searchsorted(keys, wanted)
-    found = np.flatnonzero(np.append(keys, -1)[at] == wanted)
-    return found, at[found]
+    rarity = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), np.iinfo(np.uint16).max)
+    ascending = np.sort((rows << 16) + rarity[which]).astype(np.uint16)
+    lengths = np.bincount(rows, minlength=len(vectors))
+    places = np.arange(len(rows)) - (lengths.cumsum() - lengths)[rows]
+    leading, keys = places < ORDERED_SLOTS, np.zeros((ORDERED_SLOTS, len(vectors)), np.uint16)
+    keys[places[leading], rows[leading]] = ascending[leading]
+    return np.lexsort([*keys[::-1], (lengths // (2 * ORDERED_SLOTS)).astype(np.uint16)])
 
 
 class _SparseLayout:
@@ -86,7 +113,7 @@ class _SparseLayout:
     def matrix(self, vectors: pa.StructArray, dtype: type = np.float64, order: str = "C") -> np.ndarray:
         """The weights that vectors have in the matrix columns."""
         rows, slots, weights = sparse_entries(vectors)
-        found, columns = _find(self.columns, slots)
+        found, columns = find_sorted(self.columns, slots)
         matrix = np.zeros((len(vectors), len(self.columns)), dtype, order)
         matrix[rows[found], columns] = weights[found]
         return matrix
@@ -101,15 +128,76 @@ class _SparseLayout:
         np.subtract.at(scores, (rows[own], self.rows[listed]), 2 * weights[own] * self.weights[listed])
 
 
-class _Tile:
-    """The vectors of a tile, with the items laid out for matrix products."""
+class _Tile(ABC):
+    """The vectors of a tile. A subclass shortlists pairs, which are then measured and ranked here."""
 
     def __init__(self, asked: pa.Table, stored: pa.Table, k: int):
-        queries, items = asked["vector"].combine_chunks(), stored["vector"].combine_chunks()
-        self.queries, self.items, self.k, self.times = queries, items, k, None
+        self.queries, self.items, self.k, self.times = _vectors(asked), _vectors(stored), k, None
         if "time" in asked.column_names:
             self.times, self.since, self.until = map(np.asarray, (asked["time"], stored["since"], stored["until"]))
-        self.query_norms, self.item_norms = vector_norms(queries), vector_norms(items)
+        has_radii = "within" in asked.column_names
+        self.radii = np.asarray(asked["within"].fill_null(np.inf)) if has_radii else np.full(len(asked), np.inf)
+        self.query_norms, self.item_norms = vector_norms(self.queries), vector_norms(self.items)
+
+    def nearest(self, block: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query row, item row and distance of the hits of a block of queries. Ties go to the earlier item."""
+        rows, hits = self._candidates(block)
+        parts = blocks(len(rows), PAIRS_PER_MEASURE)
+        exact = np.concatenate([[], *(self._measure(block, rows[part], hits[part]) for part in parts)])
+        # Halves go up, as in Spark SQL. NumPy's own rounding would send them to the even digit.
+        distances = np.floor(exact * 10**DISTANCE_DECIMALS + 0.5) / 10**DISTANCE_DECIMALS
+        best = np.lexsort((hits, distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
+        best = best[distances[best] <= self.radii[block][rows[best]]]
+        return block.start + rows[best], hits[best], distances[best]
+
+    @abstractmethod
+    def _candidates(self, block: slice) -> tuple[np.ndarray, np.ndarray]:
+        """Query rows, ascending, and item rows of the pairs that could be hits."""
+
+    def _measure(self, block: slice, rows: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        chosen = self.items.take(hits)
+        if is_dense(chosen):
+            return row_norms(to_matrix(self.queries[block].take(rows)) - to_matrix(chosen))
+        pairs, slots, weights = sparse_entries(chosen)
+        own_pairs, own_slots, own_weights = sparse_entries(self.queries[block].take(rows))
+        own, shared = find_sorted((pairs << 32) + slots, (own_pairs << 32) + own_slots)
+        products = np.bincount(pairs[shared], weights[shared] * own_weights[own], len(rows))
+        return self.query_norms[block][rows] + self.item_norms[hits] - 2 * products
+
+
+class _BoundedTile(_Tile):
+    """A tile of sparse vectors of length 1 or 0, most of whose pairs a ``BoundTree`` rules out unseen."""
+
+    def __init__(self, asked: pa.Table, stored: pa.Table, k: int):
+        super().__init__(asked, stored, k)
+        self.tree = BoundTree(self.queries, self.items, k, () if self.times is None else (self.since, self.until))
+        self.zero_items, self.unit_items = np.flatnonzero(self.item_norms == 0), np.flatnonzero(self.item_norms)
+
+    def _candidates(self, block: slice) -> tuple[np.ndarray, np.ndarray]:
+        """The items that share no slot with a query all tie, as do the zero vectors, so only the first can be hits."""
+        least = (self.query_norms[block] + 1 - self.radii[block]) / 2
+        times = None if self.times is None else self.times[block]
+        *sharing, unmatched = self.tree.shortlist(self.queries[block], least, TIE_MARGIN, times)
+        zeros = self._first(self.zero_items, np.arange(len(least)), times)
+        rows, hits = np.hstack([sharing, zeros, self._first(self.unit_items, unmatched, times)])
+        pairs = np.sort(rows * len(self.items) + hits)
+        return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.items))
+
+    def _first(self, items: np.ndarray, rows: np.ndarray, times: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+        """Pair every query row with the first ``k`` of these items that it sees."""
+        if times is None or not len(items) or not len(rows):
+            return np.repeat(rows, len(items[: self.k])), np.tile(items[: self.k], len(rows))
+        since, until = self.since[items], self.until[items]
+        seen = [items[np.flatnonzero((since <= time) & (time < until))[: self.k]] for time in times[rows]]
+        return np.repeat(rows, list(map(len, seen))), np.concatenate(seen)
+
+
+class _MatrixTile(_Tile):
+    """A tile of any vectors, with the items laid out for matrix products."""
+
+    def __init__(self, asked: pa.Table, stored: pa.Table, k: int):
+        super().__init__(asked, stored, k)
+        queries, items = self.queries, self.items
         precision = np.float32 if max(self.query_norms.max(), self.item_norms.max()) < TOO_LARGE else np.float64
         self.sparse = None if is_dense(items) else _SparseLayout(items)
         self.matrix = self.sparse.matrix if self.sparse else to_matrix
@@ -122,16 +210,9 @@ class _Tile:
         self.group_norms = np.pad(self.item_norms, (0, padded - len(items))).reshape(-1, self.groups).max(axis=0)
         self.scores = np.full((DENSE_QUERIES if is_dense(items) else SPARSE_QUERIES, padded), np.inf, precision)
 
-    def nearest(self, block: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query row, item row and distance of the hits of a block of queries. Ties go to the earlier item."""
+    def _candidates(self, block: slice) -> tuple[np.ndarray, np.ndarray]:
         matrix = self.matrix(self.queries[block])
-        rows, hits = np.hstack([self._shortlist(block, matrix, few) for few in blocks(len(matrix), len(self.scores))])
-        parts = blocks(len(rows), PAIRS_PER_MEASURE)
-        exact = np.concatenate([[], *(self._measure(block, matrix, rows[part], hits[part]) for part in parts)])
-        # Halves go up, as in Spark SQL. NumPy's own rounding would send them to the even digit.
-        distances = np.floor(exact * 10**DISTANCE_DECIMALS + 0.5) / 10**DISTANCE_DECIMALS
-        best = np.lexsort((hits, distances, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) < self.k]
-        return block.start + rows[best], hits[best], distances[best]
+        return np.hstack([self._shortlist(block, matrix, few) for few in blocks(len(matrix), len(self.scores))])
 
     def _shortlist(self, block: slice, matrix: np.ndarray, few: slice) -> tuple[np.ndarray, np.ndarray]:
         """Query rows, ascending, and item rows of the pairs that could be hits.
@@ -157,13 +238,3 @@ class _Tile:
         rows, groups = np.nonzero(best <= limits)
         opened, places = np.nonzero(grouped[rows, :, groups] <= limits[rows])
         return few.start + rows[opened], places * self.groups + groups[opened]
-
-    def _measure(self, block: slice, matrix: np.ndarray, rows: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        chosen = self.items.take(hits)
-        if is_dense(chosen):
-            return row_norms(matrix[rows] - to_matrix(chosen))
-        pairs, slots, weights = sparse_entries(chosen)
-        own_rows, own_slots, own_weights = sparse_entries(self.queries[block])
-        shared, own = _find((own_rows << 32) + own_slots, (rows[pairs] << 32) + slots)
-        products = np.bincount(pairs[shared], weights[shared] * own_weights[own], len(rows))
-        return self.query_norms[block][rows] + self.item_norms[hits] - 2 * products
