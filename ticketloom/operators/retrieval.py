@@ -43,7 +43,7 @@ class Postings:
     def calibrate(self, typical: DataFrame, text: str, k: int = NEIGHBOURS, tolerance: float = TOLERANCE) -> None:
         """Store the lists with the depth at which most hits of texts like the ``typical`` ones are good."""
         version, chunks = self.index.snapshot()
-        queries = _queries(typical, text, self.index.encoder)
+        queries = text_queries(typical, text, self.index.encoder)
         self._save(calibrate(_inverted(chunks, k), queries, k, tolerance=tolerance), version)
 
     def copy_to(self, copy: KnowledgeIndex) -> None:
@@ -73,12 +73,12 @@ def nearest_chunks(
     rows: DataFrame, text: str, row_key: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS
 ) -> DataFrame:
     """Every row once per exact hit of its text, with ``hit_rank``, ``source``, ``chunk_no`` and ``distance``."""
-    return _with_hits(rows, text, row_key, nearest(_queries(rows, text, encoder), _items(chunks), k))
+    return _with_hits(rows, text, row_key, nearest(text_queries(rows, text, encoder), _items(chunks), k))
 
 
 def near_chunks(rows: DataFrame, text: str, row_key: str, postings: Postings, k: int = NEIGHBOURS) -> DataFrame:
     """Like ``nearest_chunks``, but reads only the heads of calibrated ``postings``."""
-    queries = _queries(rows, text, postings.index.encoder)
+    queries = text_queries(rows, text, postings.index.encoder)
     return _with_hits(rows, text, row_key, nearest_approx(queries, postings.current()[1], k))
 
 
@@ -94,7 +94,7 @@ def contexts(
 
     The search is exact, unless it is given the chunks' ``lists``.
     """
-    queries = _queries(rows, text, encoder)
+    queries = text_queries(rows, text, encoder)
     hits = nearest_approx(queries, lists, k) if lists else nearest(queries, _items(chunks), k)
     hits = with_chunk_text(hits, chunks, CHUNK_KEY)
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
@@ -112,7 +112,7 @@ def changed_contexts(
     """
     key = [*CHUNK_KEY, "version"]
     items = chunks.select(F.col("version").alias("space"), F.struct(*key).alias("item"), "vector")
-    queries = _queries(rows, text, encoder).withColumn("space", F.explode(F.lit(["old", "new", "both"])))
+    queries = text_queries(rows, text, encoder).withColumn("space", F.explode(F.lit(["old", "new", "both"])))
     hits = nearest(queries.withColumn("query", F.struct(F.col("query").alias("text"), "space")), items, k)
 
     def context(version: str) -> Column:
@@ -136,7 +136,7 @@ def similar_tickets(requests: DataFrame, tickets: DataFrame, encoder: Encoder, k
     candidates = candidates.withColumn("item", F.struct(F.bitwise_not("row_id").alias("recency")))
     candidates = materialize(embed(candidates, text, encoder, "row_id").drop(text), "candidates")
     items = candidates.select(F.col("category").alias("space"), "item", "vector")
-    hits = nearest(_queries(requests, text, encoder, "category"), items, k)
+    hits = nearest(text_queries(requests, text, encoder, "category"), items, k)
     found = materialize(lookup(hits, candidates.drop("category", "vector"), ["item"], "query").drop("item"), "similar")
     keyed = requests.select("request_id", _query_key(text, "category").alias("query"))
     return lookup(keyed, found, ["query"], "request_id", "inner").drop("query")
@@ -146,7 +146,7 @@ def _query_key(text: str, space: str | None) -> Column:
     return F.concat(text_key(space), text_key(text)) if space else text_key(text)
 
 
-def _queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None = None) -> DataFrame:
+def text_queries(rows: DataFrame, text: str, encoder: Encoder, space: str | None = None) -> DataFrame:
     """Store the distinct non-null texts as search queries, in one space or in those that a column names."""
     texts = rows.select((F.col(space) if space else F.lit("")).alias("space"), F.col(text).alias("text")).dropna()
     keyed = texts.distinct().withColumn("query", _query_key("text", "space" if space else None))

@@ -19,7 +19,7 @@ from ticketloom.operators.search.kernel import MATRIX_SLOTS, search_tile
 from ticketloom.sources.tables import small_table
 
 CELL = ["space", "cell"]
-SEARCHED_COLUMNS = {*CELL, "query", "item", "vector", "time", "since", "until"}
+SEARCHED_COLUMNS = {*CELL, "query", "item", "vector", "time", "since", "until", "within"}
 # Either side of a tile has at most about this many rows, and this many values once it is made dense.
 TILE_ROWS = 2**15
 TILE_VALUES = 2**24

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketloom.functions.text import text_key
 from ticketloom.operators.chunking import chunk_documents
-from ticketloom.operators.encoders import embed
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import CHUNK_KEY, EDIT_VERSION, KnowledgeIndex, edit_effects, embed_chunks
 from ticketloom.operators.requests import accepted_requests
-from ticketloom.operators.retrieval import NEIGHBOURS, with_chunk_text
+from ticketloom.operators.retrieval import NEIGHBOURS, text_queries, with_chunk_text
 from ticketloom.operators.search.neighbours import nearest
 from ticketloom.sources.markdown import select_documents
 from ticketloom.sources.store import KeyedTable
@@ -17,7 +17,10 @@ from ticketloom.sources.workspace import materialize
 from ticketloom.streaming.runtime import start
 
 REQUEST_COLUMNS = ["request_id", "submitted_at", "short_description"]
+HIT_FIELDS = [*CHUNK_KEY, "chunk_text", "distance", "edit_id"]
 EARLIEST, LATEST = -(2**62), 2**62
+# A text's list of contenders holds this many for every hit that is asked for.
+CONTENDERS_PER_HIT = 16
 
 
 class LiveSearch:
@@ -69,17 +72,50 @@ class LiveSearch:
         self.versions.upsert(rows.select(*CHUNK_KEY, *EDIT_VERSION, "chunk_text", "vector"))
 
     def _search(self, requests: DataFrame) -> DataFrame:
-        """The requests, each with its array of ``hits``."""
-        chunks, key = self._chunks_with_lifetimes(), [*CHUNK_KEY, "since"]
-        asked = requests.select(F.col("request_id").alias("query"), _micros("submitted_at").alias("time"), "*")
-        asked = embed(asked, "short_description", self.index.encoder.for_questions(), "query")
-        queries = materialize(asked.select(F.lit("").alias("space"), "query", "time", "vector"), "queries")
-        item = F.struct(*key, "edit_id").alias("item")
-        items = chunks.select(F.lit("").alias("space"), item, "vector", "since", "until")
-        hits = with_chunk_text(nearest(queries, items, self.k), chunks, key)
-        hit = F.struct("hit_rank", *CHUNK_KEY, "chunk_text", "distance", "edit_id")
-        found = hits.groupBy(F.col("query").alias("request_id")).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
-        return requests.join(found, "request_id", "left")
+        """The requests, each with its array of ``hits``.
+
+        A request picks its hits from the contenders of its text. Only where these have been cut off, and too few of
+        them are in force at its time, is it searched by itself.
+        """
+        chunks = materialize(self._chunks_with_lifetimes(), "chunks")
+        texts = text_queries(requests, "short_description", self.index.encoder)
+        keyed = requests.withColumns({"query": text_key("short_description"), "time": _micros("submitted_at")})
+        contenders = self._contenders(texts, chunks)
+        in_force = F.expr("filter(contenders, hit -> hit.since <= time AND time < hit.until)")
+        cut_off = contenders.where(F.size("contenders") == CONTENDERS_PER_HIT * self.k).select(
+            "query", F.expr("transform(contenders, hit -> named_struct('since', hit.since, 'until', hit.until))")
+        )
+        unsettled = lookup(keyed, cut_off.toDF("query", "contenders"), ["query"], "request_id", "inner")
+        moments = materialize(unsettled.where(F.size(in_force) < self.k).select("query", "time").distinct(), "moments")
+        if moments.isEmpty():
+            found = lookup(keyed, contenders, ["query"], "request_id")
+        else:
+            own = self._hits_at(moments, texts, chunks).withColumnRenamed("contenders", "own")
+            found = lookup(lookup(keyed, own, ["query", "time"], "request_id"), contenders, ["query"], "request_id")
+            found = found.withColumn("contenders", F.coalesce("own", "contenders"))
+
+        def ranked(hit: Column, place: Column) -> Column:
+            return F.struct((place + 1).alias("hit_rank"), *(hit[name].alias(name) for name in HIT_FIELDS))
+
+        return found.select(*requests.columns, F.transform(F.slice(in_force, 1, self.k), ranked).alias("hits"))
+
+    def _contenders(self, texts: DataFrame, chunks: DataFrame) -> DataFrame:
+        """For every text, the chunks that could be its hits at any time, nearest first, up to a bounded number.
+
+        These are the ``k`` nearest of those that are always in force, and all others that are no farther than them.
+        """
+        most, lasts = CONTENDERS_PER_HIT * self.k, (F.col("since") == EARLIEST) & (F.col("until") == LATEST)
+        lasting = nearest(texts, _items(chunks.where(lasts)), self.k)
+        radii = lasting.where(F.col("hit_rank") == self.k).select("query", F.col("distance").alias("within"))
+        bounded = materialize(texts.drop("text").join(radii, "query", "left"), "queries")
+        passing = nearest(bounded, _items(chunks.where(~lasts)), most)
+        return materialize(_gathered(lasting.unionByName(passing), chunks, most), "contenders")
+
+    def _hits_at(self, moments: DataFrame, texts: DataFrame, chunks: DataFrame) -> DataFrame:
+        """For pairs of a text's ``query`` and a ``time``, the ``k`` nearest chunks in force as ``contenders``."""
+        asked = lookup(moments, texts.drop("text"), ["query"], "time").withColumn("query", F.struct("query", "time"))
+        hits = nearest(materialize(asked, "queries"), _items(chunks, "since", "until"), self.k)
+        return materialize(_gathered(hits, chunks, self.k).select("query.*", "contenders"), "timed-hits")
 
     def _chunks_with_lifetimes(self) -> DataFrame:
         """The unedited and the edited chunks, each with the times ``since`` and ``until`` which it is in force."""
@@ -92,6 +128,18 @@ class LiveSearch:
         return chunks.withColumn("until", F.coalesce("until", F.lit(LATEST))).where(F.col("since") < F.col("until"))
 
 
+def _items(chunks: DataFrame, *columns: str) -> DataFrame:
+    item = F.struct(*CHUNK_KEY, "since", "until", "edit_id").alias("item")
+    return chunks.select(F.lit("").alias("space"), item, "vector", *columns)
+
+
+def _gathered(hits: DataFrame, chunks: DataFrame, most: int) -> DataFrame:
+    """Every query's first hits with their texts and lifetimes, as an array of ``contenders``."""
+    hit = F.struct("distance", *CHUNK_KEY, "since", "until", "edit_id", "chunk_text")
+    by_query = with_chunk_text(hits, chunks, [*CHUNK_KEY, "since"]).groupBy("query")
+    return by_query.agg(F.slice(F.sort_array(F.collect_list(hit)), 1, most).alias("contenders"))
+
+
 def _lifetimes(edits: DataFrame) -> DataFrame:
     """Every edit's time as ``since``, and that of its file's next edit as ``until``.
 
