@@ -1,5 +1,6 @@
 """Keep the cluster busy: how many tasks a stage gets, and independent jobs run side by side."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -7,12 +8,19 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+TASK_BYTES = 64 * 2**20
+
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that computes much on few bytes, which adaptive execution would merge too far."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """Partitions for a stage that holds ``size`` bytes in memory, however few they are once compressed."""
+    return max(task_count(spark), math.ceil(size / TASK_BYTES))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object], limit: int = 3) -> list:
     """Call every job, at most ``limit`` at a time, and return their results in order.
 

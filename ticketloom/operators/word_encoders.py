@@ -8,9 +8,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.concurrency import tasks_for
 from ticketloom.functions.text import lower, or_empty, words
 from ticketloom.functions.vectors import unit_length
-from ticketloom.operators.joins import lookup
+from ticketloom.operators.joins import lookup, measured_bytes
 from ticketloom.operators.ranking import positions, top_rows
 from ticketloom.sources.store import Table
 from ticketloom.sources.workspace import materialize
@@ -19,6 +20,8 @@ from ticketloom.sources.workspace import materialize
 BARE_WORD = r"(?U)\w++(?:[-']\w++)*+"
 # Words that are at most this far apart occur together. A word lends this share of its weight to its best companions.
 CONTEXT_WORDS, COMPANIONS, COMPANION_WEIGHT = 5, 3, 0.3
+# While its words are summed up, a text takes about this many times its own size in memory.
+WORD_ROWS_FACTOR = 24
 
 
 @dataclass(frozen=True)
@@ -51,7 +54,12 @@ class WordEncoder:
         return replace(self, mode="question")
 
     def vectors(self, texts: DataFrame) -> DataFrame:
-        """``_text_key`` and ``vector`` for distinct rows of ``_text_key`` and ``text``."""
+        """``_text_key`` and ``vector`` for distinct rows of ``_text_key`` and ``text``.
+
+        The texts are dealt out by the room that their words will take, so that a task can sum them up in memory.
+        """
+        tasks = tasks_for(texts.sparkSession, WORD_ROWS_FACTOR * measured_bytes(texts))
+        texts = texts.repartition(tasks, "_text_key")
         found = texts.select("_text_key", F.explode_outer(_words("text", self.bare_words)).alias("word"))
         weighed = lookup(found, self.table.select("word", "slot", self.mode), ["word"], "_text_key")
         slots = weighed.groupBy("_text_key", "slot").agg(F.sum(self.mode).alias("weight"))
