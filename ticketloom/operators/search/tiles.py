@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,10 @@ SEARCHED_COLUMNS = {*CELL, "query", "item", "vector", "time", "since", "until",
 # Either side of a tile has at most about this many rows, and this many values once it is made dense.
 TILE_ROWS = 2**15
 TILE_VALUES = 2**24
+# A search never makes sparse vectors dense. Its tiles take this many times the rows, up to this many entries a side.
+SPARSE_QUERY_FACTOR, SPARSE_ITEM_FACTOR, TILE_ENTRIES = 8, 4, 6_000_000
+# Laying out this many sparse items takes as long as searching them with one query.
+ITEMS_PER_QUERY = 8
 # Work is counted in pairs, and handling a query costs as much as comparing it with this many items.
 QUERY_OVERHEAD = 2000
 # Cells are also cut to keep all cores busy, but not into less work than this.
@@ -72,16 +76,21 @@ def nearest_in_cells(probes: DataFrame, members: DataFrame, k: int) -> DataFrame
     def search(queries: pa.Table, items: pa.Table) -> pa.Table:
         return search_tile(queries, items, k)
 
-    return meet(_searched(probes), _searched(members), search, _hit_schema(probes, members))
+    return meet(_searched(probes), _searched(members), search, _hit_schema(probes, members), stays_sparse=True)
 
 
-def meet(probes: DataFrame, members: DataFrame, work: Callable[..., pa.Table], schema: StructType) -> DataFrame:
-    """Call ``work`` with the queries and the items of every tile that has both."""
+def meet(
+    probes: DataFrame, members: DataFrame, work: Callable[..., pa.Table], schema: StructType, stays_sparse: bool = False
+) -> DataFrame:
+    """Call ``work`` with the queries and the items of every tile that has both.
+
+    If the work ``stays_sparse``, sparse vectors get larger tiles, so that each is copied to far fewer of them.
+    """
 
     def on_tile(queries: pa.Table, items: pa.Table) -> pa.Table:
         return work(queries, items) if len(queries) and len(items) else pa.table({})
 
-    tiling = _Tiling.measure(probes, members)
+    tiling = _Tiling.measure(probes, members, stays_sparse)
     tiles = tiling.cut(probes, "query", "item").cogroup(tiling.cut(members, "item", "query"))
     return tiles.applyInArrow(on_tile, schema)
 
@@ -107,15 +116,15 @@ class _Tiling:
     tasks: int
 
     @classmethod
-    def measure(cls, probes: DataFrame, members: DataFrame) -> "_Tiling":
+    def measure(cls, probes: DataFrame, members: DataFrame, stays_sparse: bool) -> "_Tiling":
         """Count both sides of every cell, and plan the tiles from these counts."""
         spark = probes.sparkSession
-        largest = _cell_sizes(probes, members).orderBy(F.desc("parts"), *CELL).limit(MAX_PLANNED_CELLS)
+        largest = _cell_sizes(probes, members, stays_sparse).orderBy(F.desc("parts"), *CELL).limit(MAX_PLANNED_CELLS)
         cells = largest.toArrow().to_pandas()
         unplanned_parts = int(cells["parts"].min()) if len(cells) == MAX_PLANNED_CELLS else None
         work, slots = cells["work"].sum(), 2 * spark.sparkContext.defaultParallelism
         for_cores = cells["work"] / max(work / slots, MIN_TILE_WORK) // cells["item_parts"]
-        cells["query_parts"] = np.maximum(cells["query_parts"], for_cores.astype(int))
+        cells["query_parts"] = np.maximum(cells["query_parts"], np.minimum(for_cores, cells["paying_parts"]).astype(int))
         # Tiles are numbered from the largest down and dealt out in turn, which evens out the tasks.
         cells["tiles"] = cells["query_parts"] * cells["item_parts"]
         cells = cells.iloc[np.argsort(-cells["work"] / cells["tiles"], kind="stable")]
@@ -143,16 +152,32 @@ class _Tiling:
         return dealt.repartitionById(self.tasks, "task").groupBy("task", "tile", *CELL)
 
 
-def _cell_sizes(probes: DataFrame, members: DataFrame) -> DataFrame:
-    """The work in every cell that has both sides, and the fewest parts that keep its tiles within bounds."""
-    cell = [*CELL, f"if(vector.slots IS NULL, vector.dim, least(vector.dim, {MATRIX_SLOTS})) AS dim"]
+def _cell_sizes(probes: DataFrame, members: DataFrame, stays_sparse: bool) -> DataFrame:
+    """The work in every cell that has both sides, and the fewest parts that keep its tiles within bounds.
+
+    Sparse queries that were cut into more than ``paying_parts`` would spend most of their time on copies of the items.
+    """
+    dim = f"if(vector.slots IS NULL, vector.dim, least(vector.dim, {MATRIX_SLOTS})) AS dim"
+    cell = [*CELL, dim, "array_size(vector.slots) AS entries"]
     sides = probes.selectExpr(*cell, "true AS asks").union(members.selectExpr(*cell, "false"))
-    counts = sides.groupBy(*CELL, "dim").agg(F.expr("count_if(asks) AS queries"), F.expr("count_if(NOT asks) AS items"))
-    tile_rows = f"least({TILE_ROWS}, {TILE_VALUES} / dim)"
+    is_sparse = f"{stays_sparse} AND every(entries IS NOT NULL)"
+
+    def parts(side: str, factor: int) -> Column:
+        sparse = f"greatest(count_if({side}) / {factor * TILE_ROWS}, sum(if({side}, entries, 0)) / {TILE_ENTRIES})"
+        return F.expr(f"ceil(if({is_sparse}, {sparse}, count_if({side}) / least({TILE_ROWS}, {TILE_VALUES} / dim)))")
+
+    counts = sides.groupBy(*CELL, "dim").agg(
+        F.expr("count_if(asks) AS queries"),
+        F.expr("count_if(NOT asks) AS items"),
+        F.expr(f"{is_sparse} AS is_sparse"),
+        parts("asks", SPARSE_QUERY_FACTOR).alias("query_parts"),
+        parts("NOT asks", SPARSE_ITEM_FACTOR).alias("item_parts"),
+    )
     return counts.where("queries > 0 AND items > 0").selectExpr(
         *CELL,
-        f"ceil(queries / {tile_rows}) AS query_parts",
-        f"ceil(items / {tile_rows}) AS item_parts",
-        f"ceil(greatest(queries, items) / {tile_rows}) AS parts",
+        "query_parts",
+        "item_parts",
+        "greatest(query_parts, item_parts) AS parts",
+        f"if(is_sparse, queries / items * item_parts * {ITEMS_PER_QUERY}, queries) AS paying_parts",
         f"double(queries) * (items + {QUERY_OVERHEAD}) AS work",
     )
