@@ -13,7 +13,7 @@ from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.search.cell_index import CellIndex
 from ticketloom.operators.search.slot_index import SlotIndex
 from ticketloom.operators.search.tiles import nearest_in_cells, rank_hits, scan, scan_in_place
-from ticketloom.sources.workspace import materialize
+from ticketloom.sources.workspace import keeping_only_result, materialize
 
 # Every task that reads items handles all broadcast queries, which pays only while they are few.
 BROADCAST_QUERIES = 2**14
@@ -30,11 +30,14 @@ def searchable(items: DataFrame, k: int) -> DataFrame:
 def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """The exact ``k`` nearest items of every stored query, as stored hits.
 
-    Every query is compared with every item of its space, at any size. As in a join, only the way in which they meet
+    Every query is answered from all items of its space, at any size. As in a join, only the way in which they meet
     depends on a measurement: few queries are sent to where the items lie, and many meet them in shuffled tiles.
     """
     is_few = queries.agg((F.count("*") <= BROADCAST_QUERIES) & is_small(queries.drop("text"))).first()[0]
-    return materialize(scan_in_place(queries, items, k) if is_few else scan(queries, searchable(items, k), k), "hits")
+    if is_few:
+        return materialize(scan_in_place(queries, items, k), "hits")
+    # A tile drops surplus copies of an item by itself, so the items are shuffled to their tiles only.
+    return keeping_only_result(queries.sparkSession, lambda: scan(queries, materialize(items, "items"), k), "hits")
 
 
 def calibrate[Index: (CellIndex, SlotIndex)](
