@@ -33,6 +33,7 @@ QUERY_OVERHEAD = 2000
 MIN_TILE_WORK = 2**23
 # A task gets about this much work, a few seconds' worth.
 TASK_WORK = 2**29
+BLOCK_BYTES = 32 * 2**20
 MAX_TASKS = 200_000
 MAX_PLANNED_CELLS = 100_000
 PLAN_TYPES = {"space": "string", "cell": "int", "query_parts": "bigint", "item_parts": "bigint", "first_tile": "bigint"}
@@ -45,14 +46,17 @@ def scan(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
 
 def scan_in_place(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     """``scan`` for queries that the caller has measured to fit a broadcast. The items are read once and never moved."""
-    shared = queries.sparkSession.sparkContext.broadcast(_searched(queries).toArrow())
+    context = queries.sparkSession.sparkContext
+    shared = context.broadcast(_searched(queries).toArrow())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for space, block in space_blocks(batches, TILE_VALUES // MATRIX_SLOTS):
+        for space, block in space_blocks(_joined(batches), SPARSE_ITEM_FACTOR * TILE_ROWS):
             asked = shared.value.filter(pc.equal(shared.value["space"], space))
             yield from search_tile(asked, pa.table(block), k).to_batches()
 
-    return rank_hits(_searched(items).mapInArrow(search, _hit_schema(queries, items)), k)
+    # Every block yields k rows for every query, so blocks should be few and large.
+    merged = _searched(items).coalesce(2 * context.defaultParallelism)
+    return rank_hits(merged.mapInArrow(search, _hit_schema(queries, items)), k)
 
 
 def undivided(rows: DataFrame) -> DataFrame:
@@ -95,6 +99,19 @@ def meet(
     return tiles.applyInArrow(on_tile, schema)
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they hold ``BLOCK_BYTES``."""
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            block, waiting, size = pa.Table.from_batches(waiting).combine_chunks(), [], 0
+            yield from block.to_batches()
+    if waiting:
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
 def _searched(side: DataFrame) -> DataFrame:
     return side.select([name for name in side.columns if name in SEARCHED_COLUMNS])
 
