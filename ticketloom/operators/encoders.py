@@ -111,7 +111,8 @@ class VectorCache:
     def __init__(self, spark: SparkSession, folder: str, encoder: ModelEncoder):
         self.encoder = encoder
         setup = hashlib.sha256(f"{encoder.name}\n{encoder.dim}".encode()).hexdigest()[:16]
-        self.table = KeyedTable(spark, f"{folder}/{setup}", ["_text_key"], properties={"embedder": encoder.name})
+        row_bytes, properties = encoder.dim * (4 if encoder.precision == "float" else 8), {"embedder": encoder.name}
+        self.table = KeyedTable(spark, f"{folder}/{setup}", ["_text_key"], row_bytes, properties=properties)
 
     def vectors(self, texts: DataFrame) -> DataFrame:
         """``_text_key`` and ``vector`` for distinct rows of ``_text_key`` and ``text``. Raises if any text fails."""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
+from ticketloom.concurrency import tasks_for
 from ticketloom.sources.tables import literal_table
 
 BROADCAST_BYTES = 32 * 2**20
@@ -47,9 +48,10 @@ def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
     """Join ``rows`` to a stored table that has few rows per key: by broadcast if it fits, else salted."""
-    if fits_broadcast(table):
+    table_bytes = measured_bytes(table)
+    if table_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, spread_by, how)
+    return salted_join(rows, table, keys, spread_by, how, tasks=tasks_for(rows.sparkSession, table_bytes))
 
 
 def salted_join(
@@ -59,18 +61,26 @@ def salted_join(
     spread_by: Column | str,
     how: str = "left",
     size: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """A left or inner join in which the rows of a hot key, null included, are split by ``spread_by``.
 
     Only the table rows of hot keys are repeated, once per part. Finding those keys takes one more pass over the
     key columns of ``rows``, which runs at once, unless the table's column ``size`` already counts each key's rows.
+    Without ``tasks``, Spark chooses their number from the compressed size of the two sides.
     """
+
+    def joined(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, on, how)
+
     slot = F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS)).alias("_slot")
     sizes = table.withColumn("_size", F.col(size)) if size else rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     needed = F.least(F.ceil(F.max("_size") / ROWS_PER_PART), F.lit(MAX_PARTS))
     hot = sizes.where(F.col("_size") > ROWS_PER_PART).groupBy(slot).agg(needed).collect()
     if not hot:
-        return rows.join(table, list(keys), how)
+        return joined(rows, table, list(keys))
     hot_slots = F.broadcast(literal_table(rows.sparkSession, hot, {"_slot": "bigint", "_parts": "bigint"}))
     parts = F.coalesce("_parts", F.lit(1))
 
@@ -80,7 +90,7 @@ def salted_join(
 
     split = with_part(rows, F.pmod(F.xxhash64(spread_by), parts))
     repeated = with_part(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-    return split.join(repeated, [*keys, "_part"], how).drop("_part")
+    return joined(split, repeated, [*keys, "_part"]).drop("_part")
 
 
 def _bytes(value: str, kind: DataType) -> str:

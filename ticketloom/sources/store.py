@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketloom.operators.joins import broadcast_if_small
+from ticketloom.concurrency import tasks_for
+from ticketloom.operators.joins import fits_broadcast
 from ticketloom.sources.commits import COMMIT_COLUMN, PAGE_COMMITS, Commit, CommitLog
 
 
@@ -88,13 +89,16 @@ class KeyedTable(Table):
     An upsert writes only its own rows, so its cost does not depend on the size of the table; readers lay these
     changes over the base. Once there are more than ``MAX_CHANGES`` of them they are merged into one, and the
     base is rewritten only when they have grown to ``REWRITE_SHARE`` of its size.
+
+    Wide rows may compress so well that Spark gives a task far too many. With ``row_bytes``, the memory that a row
+    takes, the tasks that match keys are counted from that.
     """
 
     REWRITE_SHARE = 0.25
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], **options):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], row_bytes: int | None = None, **options):
         super().__init__(spark, path, **options)
-        self.keys = list(keys)
+        self.keys, self.row_bytes = list(keys), row_bytes
 
     def read(self) -> DataFrame:
         """For every key, the rows of the latest write that mentions it."""
@@ -105,7 +109,8 @@ class KeyedTable(Table):
 
         Each write is filtered before they are laid over each other, so for few keys the table is only scanned.
         """
-        return self._merged(self.log.live(), broadcast_if_small(rows.select(*self.keys).distinct()))
+        live = self.log.live()
+        return self._merged(live, self._sent_to(live, rows.select(*self.keys).distinct()))
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert the keys of ``rows`` that are new, and replace all rows of those that are known."""
@@ -119,11 +124,20 @@ class KeyedTable(Table):
         else:
             self._write(self._overlay(base, *changes), replaces=[base, *changes])
 
+    def _sent_to(self, commits: Sequence[Commit], keys: DataFrame) -> DataFrame:
+        """``keys``, laid out to be joined on all their columns with the rows of ``commits``."""
+        if fits_broadcast(keys):
+            return F.broadcast(keys)
+        if not self.row_bytes:
+            return keys
+        tasks = tasks_for(self.spark, self._scan(commits).count() * self.row_bytes)
+        return keys.repartition(tasks, *keys.columns).hint("shuffle_hash")
+
     def _overlay(self, base: Commit, *changes: Commit) -> DataFrame:
         rows = self._merged([base])
         if not changes:
             return rows
-        changed = broadcast_if_small(self._scan(changes).select(*self.keys).distinct())
+        changed = self._sent_to([base], self._scan(changes).select(*self.keys).distinct())
         untouched = rows.join(changed, self.keys, "anti")
         return untouched.unionByName(self._merged(changes)).select(*rows.columns)
 
@@ -136,5 +150,6 @@ class KeyedTable(Table):
             order = F.array_position(F.lit([commit.name for commit in commits]), F.col(COMMIT_COLUMN))
             rows = rows.withColumn(COMMIT_COLUMN, order)
             deciding = rows.groupBy(*self.keys).agg(F.max(COMMIT_COLUMN).alias(COMMIT_COLUMN))
+            deciding = self._sent_to(commits, deciding) if self.row_bytes else deciding
             rows = rows.join(deciding, [*self.keys, COMMIT_COLUMN], "semi")
         return rows.select(*columns)
