@@ -1,9 +1,10 @@
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import brute_force
-from ticketloom.operators.chunking import Chunking
+from ticketloom.operators.chunking import CHARS_PER_BATCH, Chunking, split_batches
 
 texts = st.lists(st.sampled_from(["a", "bb", "😀ccc", "d" * 11, " ", "\n", "\n\n", "\t"]), max_size=60).map("".join)
 
@@ -36,6 +37,13 @@ def test_chunks_equal_those_of_a_buffer_and_lose_nothing(text, size, overlap):
     assert "".join("".join(Chunking(size, 0).split(text)).split()) == "".join(text.split())
 
 
+def test_large_batch_of_documents_comes_back_in_small_ones():
+    documents = [None, "", *(f"{number} " * 500 for number in range(1000))]
+    batches = list(split_batches([pa.array(documents), pa.array([], pa.string())], Chunking()))
+    assert max(batch.nbytes for batch in batches) < 2 * CHARS_PER_BATCH < sum(batch.nbytes for batch in batches) / 3
+    assert pa.concat_arrays(batches).to_pylist() == [Chunking().split(text or "") for text in documents]
+
+
 def test_overlap_must_be_smaller_than_the_size():
     with pytest.raises(ValueError, match="overlap"):
         Chunking(50, 50)

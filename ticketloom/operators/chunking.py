@@ -1,17 +1,19 @@
 """Split documents at natural breaks into chunks that are small enough to embed."""
 
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 # The breaks to cut at, best first: between paragraphs, lines and words.
 SEPARATORS = ("\n\n", "\n", " ")
+# Chunks are handed back to Spark whenever the documents since the last time add up to this many characters.
+CHARS_PER_BATCH = 2**18
 
 
 @dataclass(frozen=True)
@@ -55,14 +57,27 @@ class Chunking:
         yield text[start:]
 
 
+def split_batches(batches: Iterable[pa.Array], chunking: Chunking) -> Iterator[pa.Array]:
+    """Every text's list of chunks, in batches that stay small however many texts arrive at once."""
+    for texts in batches:
+        lists, chars = [], 0
+        for number, value in enumerate(texts, 1):
+            text = value.as_py() or ""
+            lists.append(chunking.split(text))
+            chars += len(text)
+            if chars >= CHARS_PER_BATCH or number == len(texts):
+                yield pa.array(lists, pa.list_(pa.string()))
+                lists, chars = [], 0
+
+
 def chunk_documents(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per chunk of every ``text``: the other columns, ``chunk_no`` from 0, and ``chunk_text``.
 
     Where a chunk starts depends on where the one before ended, so this step is Python rather than an expression.
     """
 
-    @F.pandas_udf(ArrayType(StringType()))
-    def split(texts: pd.Series) -> pd.Series:
-        return texts.map(chunking.split, na_action="ignore")
+    @F.arrow_udf(ArrayType(StringType()))
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return split_batches(batches, chunking)
 
     return documents.select("*", F.posexplode(split("text")).alias("chunk_no", "chunk_text")).drop("text")
