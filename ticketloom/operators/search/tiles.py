@@ -141,7 +141,8 @@ class _Tiling:
         unplanned_parts = int(cells["parts"].min()) if len(cells) == MAX_PLANNED_CELLS else None
         work, slots = cells["work"].sum(), 2 * spark.sparkContext.defaultParallelism
         for_cores = cells["work"] / max(work / slots, MIN_TILE_WORK) // cells["item_parts"]
-        cells["query_parts"] = np.maximum(cells["query_parts"], np.minimum(for_cores, cells["paying_parts"]).astype(int))
+        for_cores = np.minimum(for_cores, cells["paying_parts"])
+        cells["query_parts"] = np.maximum(cells["query_parts"], for_cores.astype(int))
         # Tiles are numbered from the largest down and dealt out in turn, which evens out the tasks.
         cells["tiles"] = cells["query_parts"] * cells["item_parts"]
         cells = cells.iloc[np.argsort(-cells["work"] / cells["tiles"], kind="stable")]
