@@ -1,6 +1,8 @@
 """Stored answers that follow the knowledge base, at the cost of drafting only those that an edit affects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.answers import overlap_score
@@ -9,10 +11,12 @@ from ticketloom.operators.generation import AnswerStore
 from ticketloom.operators.joins import lookup
 from ticketloom.operators.knowledge import KnowledgeIndex
 from ticketloom.operators.retrieval import contexts
-from ticketloom.sources.store import KeyedTable
-from ticketloom.sources.workspace import materialize
+from ticketloom.operators.search.neighbours import nearest, nearest_again
+from ticketloom.sources.store import KeyedTable, Table
+from ticketloom.sources.workspace import discarding_intermediates, materialize
 
 TEXT = "short_description"
+HIT_FOLDER = "hits"
 DRAFT_TYPES = {"previous_answer": "string", "answer": "string", "context_key": "binary"}
 
 
@@ -20,12 +24,12 @@ class Drafts:
     """One answer per request, stored with a digest of the context that it was drafted from.
 
     An answer is due whenever the index gives its request another context. So nothing else has to remember what is
-    left to do: a run may stop, fail in part or be repeated.
+    left to do: a run may stop, fail in part or be repeated. The texts' hits are stored too, only to save searching.
     """
 
     def __init__(self, spark: SparkSession, path: str, index: KnowledgeIndex, answers: AnswerStore):
         self.index, self.answers = index, answers
-        self.table = KeyedTable(spark, path, ["request_id"])
+        self.table, self.hit_path = KeyedTable(spark, path, ["request_id"]), f"{path}/{HIT_FOLDER}"
 
     def read(self) -> DataFrame:
         """The stored answers. ``error_message`` tells why the latest try left an answer as it was."""
@@ -33,31 +37,54 @@ class Drafts:
 
     def add(self, requests: DataFrame) -> None:
         """Draft answers for the requests that are not stored yet."""
-        new = requests.join(self.table.matching(requests), "request_id", "anti") if self.table.exists() else requests
+        is_first = not self.table.exists()
+        new = requests if is_first else requests.join(self.table.matching(requests), "request_id", "anti")
         blanks = (F.lit(None).cast(kind).alias(name) for name, kind in DRAFT_TYPES.items())
-        self._draft(materialize(new.select("request_id", TEXT, *blanks), "new-requests"))
+        self._draft(materialize(new.select("request_id", TEXT, *blanks), "new-requests"), keep_hits=is_first)
 
     def redraft(self) -> None:
         """Replace the answers whose context has changed. Where the model fails, the earlier answer stays and is due."""
-        self._draft(self.table.read().select("request_id", TEXT, *DRAFT_TYPES))
-
-    def _draft(self, rows: DataFrame) -> None:
-        found = contexts(rows, TEXT, self.index.chunks(), self.index.encoder)
-        found = materialize(found.select(text_key("issue").alias("_issue_key"), "context"), "contexts")
-        current = lookup(rows.withColumn("_issue_key", text_key(TEXT)), found, ["_issue_key"], "request_id")
-        due = current.where(~text_key("context").eqNullSafe(F.col("context_key")))
-        due = materialize(due.withColumnsRenamed({TEXT: "issue", "answer": "earlier_answer"}), "due")
-
-        is_drafted, answer = F.isnotnull("answer"), F.coalesce("answer", "earlier_answer")
-        previous = F.when(is_drafted, F.col("earlier_answer")).otherwise(F.col("previous_answer"))
-        drafts = self.answers.answer(due, "request_id").select(
-            "request_id",
-            F.col("issue").alias(TEXT),
-            F.isnotnull(previous).alias("redrafted"),
-            previous.alias("previous_answer"),
-            answer.alias("answer"),
-            overlap_score("issue", answer).alias("overlap_score"),
-            "error_message",
-            F.when(is_drafted, text_key("context")).otherwise(F.col("context_key")).alias("context_key"),
-        )
-        self.table.upsert(drafts)
+        self._draft(self.table.read().select("request_id", TEXT, *DRAFT_TYPES), keep_hits=True)
+
+    def _search(self, version: list[str], keep_hits: bool, queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+        """Exact hits in this ``version`` of the index. A text with stored hits mostly meets the edited files only."""
+        stored, edited = Table(self.table.spark, self.hit_path, properties={"version": version}), None
+        if stored.exists():
+            edited = self.index.table.keys_since(stored.stored_properties()["version"])
+        hits = nearest(queries, items, k) if edited is None else nearest_again(queries, items, k, stored.read(), edited)
+        return stored.replace(hits) if keep_hits else hits
+
+    def _draft(self, rows: DataFrame, keep_hits: bool) -> None:
+        """Contexts, answers and scores are made once per distinct text, and meet its requests only at the end."""
+        with discarding_intermediates(self.table.spark):
+            version, chunks = self.index.snapshot()
+            found = contexts(rows, TEXT, chunks, self.index.encoder, search=partial(self._search, version, keep_hits))
+            keys = {"_issue_key": text_key("issue"), "_context_key": text_key("context")}
+            found = materialize(found.withColumns(keys), "contexts")
+            keyed = rows.withColumn("_issue_key", text_key(TEXT)).withColumnRenamed("answer", "earlier_answer")
+            drafted_from = keyed.select("_issue_key", "context_key").distinct()
+            is_due = ~F.col("_context_key").eqNullSafe(F.col("context_key"))
+            due = drafted_from.join(found.select(*keys), "_issue_key").where(is_due)
+            issues = materialize(found.join(due.select("_issue_key"), "_issue_key", "semi"), "due")
+            replies = self.answers.answer(issues, "_issue_key").withColumn("_score", overlap_score("issue", "answer"))
+            replies = materialize(replies.drop("issue", "context"), "drafts")
+            self.table.upsert(_merged(lookup(keyed, replies, ["_issue_key"], "request_id", "inner").where(is_due)))
+
+
+def _merged(due: DataFrame) -> DataFrame:
+    """The rows to store for requests with their replies. A failed reply changes nothing but the error."""
+
+    def if_drafted(new: str, old: Column) -> Column:
+        return F.when(F.isnotnull("answer"), F.col(new)).otherwise(old)
+
+    previous = if_drafted("earlier_answer", F.col("previous_answer"))
+    return due.select(
+        "request_id",
+        TEXT,
+        F.isnotnull(previous).alias("redrafted"),
+        previous.alias("previous_answer"),
+        F.coalesce("answer", "earlier_answer").alias("answer"),
+        if_drafted("_score", overlap_score(TEXT, "earlier_answer")).alias("overlap_score"),
+        "error_message",
+        if_drafted("_context_key", F.col("context_key")).alias("context_key"),
+    )

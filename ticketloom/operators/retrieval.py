@@ -3,6 +3,7 @@
 Every distinct text is embedded and searched once, however many rows repeat it, and the result is joined back.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -88,14 +89,20 @@ def joined_context(ranked: Column) -> Column:
 
 
 def contexts(
-    rows: DataFrame, text: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS, lists: SlotIndex | None = None
+    rows: DataFrame,
+    text: str,
+    chunks: DataFrame,
+    encoder: Encoder,
+    k: int = NEIGHBOURS,
+    lists: SlotIndex | None = None,
+    search: Callable[[DataFrame, DataFrame, int], DataFrame] = nearest,
 ) -> DataFrame:
     """Every distinct text as ``issue``, with the ``context`` that stored chunks give it; empty if there are none.
 
-    The search is exact, unless it is given the chunks' ``lists``.
+    The hits come from the exact ``search``, unless the chunks' ``lists`` are given.
     """
     queries = text_queries(rows, text, encoder)
-    hits = nearest_approx(queries, lists, k) if lists else nearest(queries, _items(chunks), k)
+    hits = nearest_approx(queries, lists, k) if lists else search(queries, _items(chunks), k)
     hits = with_chunk_text(hits, chunks, CHUNK_KEY)
     ranked = F.sort_array(F.collect_list(F.struct("hit_rank", "chunk_text")))
     found = hits.groupBy("query").agg(joined_context(ranked).alias("context"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.vectors import vector_key
-from ticketloom.operators.joins import is_small, lookup
+from ticketloom.operators.joins import broadcast_if_small, is_small, lookup
 from ticketloom.operators.ranking import top_rows
 from ticketloom.operators.search.cell_index import CellIndex
 from ticketloom.operators.search.slot_index import SlotIndex
@@ -40,6 +40,25 @@ def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
     return keeping_only_result(queries.sparkSession, lambda: scan(queries, materialize(items, "items"), k), "hits")
 
 
+def nearest_again(queries: DataFrame, items: DataFrame, k: int, earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """``nearest``, given the ``earlier`` hits of some queries and what has ``changed`` since.
+
+    ``changed`` has some fields of ``item``, and matches every item that was added, altered or removed. All others
+    are earlier hits or rank behind the last one. So a query meets only the changed items, unless that leaves it with
+    fewer than ``k`` hits up to its earlier last one.
+    """
+    changed = broadcast_if_small(changed)
+    is_changed = [F.col(f"item.{name}") == F.col(name) for name in changed.columns]
+    last = earlier.where(F.col("hit_rank") == k).selectExpr("query", "distance AS within", "item AS last_item")
+    known = materialize(queries.join(last, "query"), "known-queries")
+    new_hits = nearest(known.drop("last_item"), items.join(changed, is_changed, "semi"), k)
+    candidates = earlier.join(changed, is_changed, "anti").unionByName(new_hits)
+    certain = candidates.join(known.select(*last.columns), "query").where("distance < within OR item <= last_item")
+    hits = materialize(rank_hits(certain, k), "hits")
+    short = materialize(queries.join(hits.where(F.col("hit_rank") == k), "query", "anti"), "short-queries")
+    return hits.join(short, "query", "anti").unionByName(nearest(short, items, k))
+
+
 def calibrate[Index: (CellIndex, SlotIndex)](
     index: Index, typical: DataFrame, k: int, recall: float = 0.97, tolerance: float = 1.0
 ) -> Index:

@@ -112,6 +112,14 @@ class KeyedTable(Table):
         live = self.log.live()
         return self._merged(live, self._sent_to(live, rows.select(*self.keys).distinct()))
 
+    def keys_since(self, version: Sequence[str]) -> DataFrame | None:
+        """The keys written since the table consisted of the writes named in ``version``; None if it was rewritten."""
+        live = self.log.live()
+        if [commit.name for commit in live[: len(version)]] != list(version):
+            return None
+        later = live[len(version) :]
+        return (self._scan(later) if later else self._scan(live).limit(0)).select(*self.keys).distinct()
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert the keys of ``rows`` that are new, and replace all rows of those that are known."""
         self.append(rows)
