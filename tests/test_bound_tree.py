@@ -55,3 +55,11 @@ def test_sparse_vectors_of_any_sign_and_length_are_still_exact():
     random = np.random.default_rng(0)
     queries, items = (random.integers(-2, 3, (rows, 30)) * (random.random((rows, 30)) < 0.2) for rows in (60, 500))
     assert_tile_is_exact(queries.astype(float), items.astype(float), 3, sparse=True)
+
+
+def test_alike_items_are_spread_over_the_nodes_that_a_query_tries_first():
+    items = np.zeros((32 * bound_tree.TRIED_NODES * bound_tree.NODE_ITEMS, 2))
+    items[:, 0] = np.arange(len(items)) % 32 == 0
+    items[:, 1] = 1 - items[:, 0]
+    tree = bound_tree.BoundTree(vectors(items[:1], True), vectors(items, True), 2)
+    assert (items[tree.order, 0].reshape(bound_tree.TRIED_NODES, -1).sum(axis=1) == bound_tree.NODE_ITEMS).all()

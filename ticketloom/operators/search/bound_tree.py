@@ -55,6 +55,21 @@ def _alike_together(items: pa.StructArray, telling: np.ndarray) -> np.ndarray:
     return np.lexsort(keys[::-1])
 
 
+def _dealt_out(order: np.ndarray) -> np.ndarray:
+    """Deal whole nodes out in turn to the stretches from which one each is tried, so that all good ones get a turn."""
+    whole = len(order) // NODE_ITEMS * NODE_ITEMS
+    nodes = order[:whole].reshape(-1, NODE_ITEMS)
+    return np.concatenate([*(nodes[turn::TRIED_NODES].ravel() for turn in range(TRIED_NODES)), order[whole:]])
+
+
+def _few_true(flags: np.ndarray) -> np.ndarray:
+    """``flatnonzero`` of a multiple of eight flags that are nearly all false, which are skipped eight at a time."""
+    words = flags.reshape(-1).view(np.uint64)
+    used = np.flatnonzero(words != 0)
+    places = np.flatnonzero(words[used].view(bool))
+    return used[places >> 3] * 8 + (places & 7)
+
+
 class _Round(NamedTuple):
     """A few queries: a row of node ``columns`` and ``factors`` each, their products in posting lists, and times."""
 
@@ -121,7 +136,8 @@ class BoundTree:
         found, at = find_sorted(held, asked)
         self.k, self.shared, self.askers = k, asked[found], askers[found]
         by_pairs = self.shared[np.argsort(-self.askers * holders[at])]
-        self.order = _alike_together(items, self.shared[np.argsort(self.askers * (holders[at] - len(items)))])
+        telling = self.shared[np.argsort(self.askers * (holders[at] - len(items)))]
+        self.order = _dealt_out(_alike_together(items, telling))
         self.nodes = _Nodes(items, self.order, np.sort(by_pairs[:NODE_SLOTS]), np.sort(by_pairs[NODE_SLOTS:]))
         self.peaks, self._term = self.nodes.peaks(self.shared), lru_cache(CACHED_TERMS)(self.nodes.term)
         padded = (np.pad(times[self.order], (0, self.nodes.count * NODE_ITEMS - len(items))) for times in lifetimes)
@@ -203,8 +219,10 @@ class BoundTree:
         if self.k <= met.shape[1]:
             np.maximum(limits, np.sort(met)[:, -self.k] - slack, out=limits)
         needed = np.maximum(limits * scales, 1).astype(np.int64).tolist()
-        opened = [(own >= least).nonzero()[0] for own, least in zip(sums, needed)]
-        rows, nodes = queries.repeat(list(map(len, opened))), np.concatenate(opened)
+        opened = np.empty((len(sums), self.nodes.count), bool)
+        for own, least, flags in zip(sums, needed, opened):
+            np.greater_equal(own, least, out=flags)
+        rows, nodes = np.divmod(_few_true(opened), self.nodes.count)
         bounds = self._open(asking, rows, nodes).ravel()
         kept = np.flatnonzero(bounds >= limits[rows].repeat(NODE_ITEMS))
         pairs, places = np.divmod(kept, NODE_ITEMS)
