@@ -1,6 +1,5 @@
 """The priority classifier: a random forest over term counts, category indices and numbers."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -9,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketloom.functions.text import tokens
 from ticketloom.operators.features import (
     CATEGORY_FEATURES,
     LABEL,
@@ -18,15 +18,16 @@ from ticketloom.operators.features import (
     Vocabulary,
     index_column,
     with_features,
+    with_term_counts,
 )
+from ticketloom.operators.forest.binning import SAMPLE_ROWS, Bins, as_examples
+from ticketloom.operators.forest.growing import grow_forest
 from ticketloom.operators.metrics import confusion_counts, overall_metrics
 from ticketloom.sources.commits import CommitLog
 
 NUMERIC_BINS = 32
-# MLlib holds about 4 KB per training row, so a partition takes at most about 200 MB.
-ROWS_PER_PARTITION = 50_000
-# Partitions come in multiples of this, which divides evenly among the cores of most clusters.
-PARTITION_STEP = 8
+# MLlib's trainer holds about 4 KB per row, so each of its partitions takes at most about 200 MB. More rows stay sparse.
+DENSE_PARTITIONS, MAX_DENSE_ROWS = 8, 400_000
 
 
 @dataclass(frozen=True)
@@ -65,8 +66,9 @@ class PriorityModel:
     ) -> "PriorityModel":
         """Learn the indices and the forest from clean tickets.
 
-        The forest's bootstrap depends on how rows are laid out. They are therefore partitioned and sorted by
-        ``row_key`` alone, which gives the same model on any cluster and after any lost executor.
+        MLlib's bootstrap depends on how rows are laid out. They are therefore partitioned and sorted by
+        ``row_key`` alone, which gives the same model on any cluster and after any lost executor. Beyond
+        ``MAX_DENSE_ROWS``, ``grow_forest`` fits the same kind of forest, as repeatably but with draws of its own.
         """
         vocabulary = Vocabulary.fit(tickets, [LABEL, *CATEGORY_FEATURES])
         # Every node of the forest holds a count per class, so the list of classes is never its largest part.
@@ -77,16 +79,21 @@ class PriorityModel:
 
         used_rows = min(train_rows, settings.max_train_rows or train_rows)
         is_used = F.isnotnull(LABEL) & _is_scorable(settings) & (F.pmod(F.xxhash64(row_key), train_rows) < used_rows)
-        partitions = PARTITION_STEP * math.ceil(used_rows / ROWS_PER_PARTITION / PARTITION_STEP)
+        weights = [train_rows / (len(classes) * entry.rows) if settings.balanced else 1.0 for entry in labels]
+        label = _class_index(classes)
+        if used_rows > MAX_DENSE_ROWS:
+            inputs = [TEXT_FEATURE, *CATEGORY_FEATURES, *settings.numeric_features]
+            key = F.xxhash64(row_key, LABEL, *inputs).alias("key")
+            labeled = tickets.where(is_used).select(key, label.alias("label"), *inputs)
+            return cls(_sparse_forest(labeled, vocabulary, weights, settings), classes, vocabulary, train_rows, settings)
+
         indexed = vocabulary.apply(tickets.where(is_used), CATEGORY_FEATURES)
         # MLlib accepts no more categories than rows. If every row has a value of its own, the index for unseen values
         # is left undeclared; the trees still send it down one side.
         arities = {index_column(name): min(vocabulary.sizes[name] + 1, train_rows) for name in CATEGORY_FEATURES}
         nominal = (_nominal(F.col(name), name, arity) for name, arity in arities.items())
-        ordered = indexed.repartition(partitions, row_key).sortWithinPartitions(row_key)
+        ordered = indexed.repartition(DENSE_PARTITIONS, row_key).sortWithinPartitions(row_key)
         ordered = ordered.select(LABEL, TEXT_FEATURE, *settings.numeric_features, *nominal)
-        weights = [train_rows / (len(classes) * entry.rows) if settings.balanced else 1.0 for entry in labels]
-        label = _class_index(classes)
         examples = with_features(ordered, settings.numeric_features).select(
             "features", _nominal(label, "label", len(classes)), F.lit(weights)[label].alias("weight")
         )
@@ -177,6 +184,22 @@ class PriorityModel:
         return [text, *((name, 1, float(share)) for name, share in zip(others, shares[TERM_BUCKETS:], strict=True))]
 
 
+def _sparse_forest(
+    labeled: DataFrame, vocabulary: Vocabulary, weights: list[float], settings: ForestSettings
+) -> RandomForestClassificationModel:
+    """Grow the forest on tickets with a ``key`` and a ``label``, in the slots of ``with_features``."""
+    arities = {index_column(name): vocabulary.sizes[name] + 1 for name in CATEGORY_FEATURES}
+    numbers, size = settings.numeric_features, (settings.num_trees, settings.max_depth)
+
+    def examples(tickets: DataFrame) -> DataFrame:
+        counted = with_term_counts(vocabulary.apply(tickets, CATEGORY_FEATURES), tokens(F.col(TEXT_FEATURE)))
+        return as_examples(counted, "term_counts", [*arities, *numbers])
+
+    sample = examples(labeled.orderBy("key").limit(SAMPLE_ROWS))
+    bins = Bins.fit(sample, TERM_BUCKETS, arities, numbers, max(NUMERIC_BINS, *arities.values()))
+    return grow_forest(examples(labeled), bins, weights, *size, settings.features_per_node, settings.seed)
+
+
 def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")
 
