@@ -71,10 +71,16 @@ class Postings:
 
 
 def nearest_chunks(
-    rows: DataFrame, text: str, row_key: str, chunks: DataFrame, encoder: Encoder, k: int = NEIGHBOURS
+    rows: DataFrame,
+    text: str,
+    row_key: str,
+    chunks: DataFrame,
+    encoder: Encoder,
+    k: int = NEIGHBOURS,
+    search: Callable[[DataFrame, DataFrame, int], DataFrame] = nearest,
 ) -> DataFrame:
     """Every row once per exact hit of its text, with ``hit_rank``, ``source``, ``chunk_no`` and ``distance``."""
-    return _with_hits(rows, text, row_key, nearest(text_queries(rows, text, encoder), _items(chunks), k))
+    return _with_hits(rows, text, row_key, search(text_queries(rows, text, encoder), _items(chunks), k))
 
 
 def near_chunks(rows: DataFrame, text: str, row_key: str, postings: Postings, k: int = NEIGHBOURS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.concurrency import side_by_side
-from ticketloom.functions.text import is_blank
+from ticketloom.functions.text import is_blank, text_key
 from ticketloom.functions.vectors import nonzero_weights
 from ticketloom.operators.chunking import Chunking, chunk_documents
 from ticketloom.operators.encoders import Encoder, HashedWords, embed
@@ -24,6 +24,7 @@ from ticketloom.operators.retrieval import (
     nearest_chunks,
     similar_tickets,
 )
+from ticketloom.operators.search.farthest import nearest_of_farthest
 from ticketloom.operators.tickets import TICKET_VERSION, current_versions
 from ticketloom.operators.word_encoders import fit_associated_words, fit_rare_words
 from ticketloom.plans.knowledge import SWEEP, kb_chunking, listed_documents, stored_index
@@ -136,7 +137,9 @@ def kb_coverage_gaps(
     requests = described_requests(spark, data_dir, "category").where(~is_blank(TEXT)).fillna(UNKNOWN, ["category"])
     topics = materialize(requests.groupBy("category", TEXT).agg(F.count("*").alias("requests")), "request-texts")
     chunks = embed_chunks(kb_chunking(spark, data_dir), encoder)
-    matched = nearest_chunks(topics, TEXT, "category", chunks, encoder, k=1)
+    members = topics.select(F.col("category").alias("group"), text_key(TEXT).alias("query"))
+    search = partial(nearest_of_farthest, members, per_category)
+    matched = nearest_chunks(topics, TEXT, "category", chunks, encoder, k=1, search=search)
     gaps = top_rows(matched, ["category"], [F.desc("distance"), F.desc("requests"), TEXT], per_category, "gap_rank")
     return gaps.select("category", "gap_rank", TEXT, "requests", "distance", "source", "chunk_no")
 
