@@ -21,3 +21,9 @@ def many_tickets(monkeypatch):
 def test_every_fold_beats_the_majority(spark, data_dir):
     folds = records(models.priority_cross_validation(spark, data_dir))
     assert len(folds) == 5 and all(map(beats_majority, folds))
+
+
+def test_every_valid_request_is_served(spark, awkward_dir):
+    served = streams.request_triage_stream(spark, awkward_dir).dropna(subset=["predicted_priority"])
+    valid = accepted_requests(read_feed(spark, awkward_dir, "triage_requests"))
+    assert_rows(served.select("request_id"), tuples(valid.select("request_id")))
