@@ -27,3 +27,10 @@ def test_every_valid_request_is_served(spark, awkward_dir):
     served = streams.request_triage_stream(spark, awkward_dir).dropna(subset=["predicted_priority"])
     valid = accepted_requests(read_feed(spark, awkward_dir, "triage_requests"))
     assert_rows(served.select("request_id"), tuples(valid.select("request_id")))
+
+
+def test_chosen_forest_is_saved_at_its_full_size(spark, data_dir, tmp_path):
+    (best,) = records(models.forest_param_search(spark, data_dir, str(tmp_path)).where("chosen"))
+    trees = classifier.PriorityModel.load(spark, f"{tmp_path}/{MODEL_FOLDER}").forest.trees
+    assert (len(trees), max(tree.depth for tree in trees)) == (best["num_trees"], best["max_depth"])
+    assert beats_majority(best)
