@@ -34,3 +34,9 @@ def test_chosen_forest_is_saved_at_its_full_size(spark, data_dir, tmp_path):
     trees = classifier.PriorityModel.load(spark, f"{tmp_path}/{MODEL_FOLDER}").forest.trees
     assert (len(trees), max(tree.depth for tree in trees)) == (best["num_trees"], best["max_depth"])
     assert beats_majority(best)
+
+
+def test_whole_run_deploys_a_forest_over_all_features(spark, data_dir, tmp_path):
+    (run,) = records(triage.support_run_end_to_end(spark, data_dir, str(tmp_path)))
+    forest = classifier.PriorityModel.load(spark, f"{tmp_path}/{MODEL_FOLDER}").forest
+    assert (forest.getNumTrees, forest.numFeatures) == (50, 1008) and run["accuracy"] > 0.55 and run["answered"] > 0
