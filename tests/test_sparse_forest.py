@@ -69,3 +69,8 @@ def test_forest_depends_neither_on_partitions_nor_on_passes(spark, monkeypatch):
     monkeypatch.setattr(growing, "COUNTS_PER_PASS", 500)
     assert model.forest.toDebugString == fit_sparse(tickets.repartition(3), settings).forest.toDebugString
     assert len({tree.toDebugString.partition("\n")[2] for tree in model.forest.trees}) > 1
+
+
+def test_class_weights_act_as_in_mllib(spark, no_draws):
+    tickets, settings = noisy_tickets(spark), replace(ONE_TREE, balanced=True)
+    assert_same_scores(fit_sparse(tickets, settings), PriorityModel.fit(tickets, settings), tickets)
