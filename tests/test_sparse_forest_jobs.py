@@ -40,3 +40,8 @@ def test_whole_run_deploys_a_forest_over_all_features(spark, data_dir, tmp_path)
     (run,) = records(triage.support_run_end_to_end(spark, data_dir, str(tmp_path)))
     forest = classifier.PriorityModel.load(spark, f"{tmp_path}/{MODEL_FOLDER}").forest
     assert (forest.getNumTrees, forest.numFeatures) == (50, 1008) and run["accuracy"] > 0.55 and run["answered"] > 0
+
+
+def test_sample_ticket_gets_a_priority(spark, awkward_dir):
+    (ticket,) = records(triage.sample_ticket_triage(spark, awkward_dir))
+    assert ticket["predicted_priority"] in PRIORITIES
