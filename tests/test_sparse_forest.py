@@ -74,3 +74,9 @@ def test_forest_depends_neither_on_partitions_nor_on_passes(spark, monkeypatch):
 def test_class_weights_act_as_in_mllib(spark, no_draws):
     tickets, settings = noisy_tickets(spark), replace(ONE_TREE, balanced=True)
     assert_same_scores(fit_sparse(tickets, settings), PriorityModel.fit(tickets, settings), tickets)
+
+
+def test_importances_equal_mllibs(spark, no_draws):
+    tickets, settings = noisy_tickets(spark), replace(ONE_TREE, max_depth=3)
+    sparse, dense = (fit(tickets, settings).importances() for fit in (fit_sparse, PriorityModel.fit))
+    assert [share for *_, share in sparse] == pytest.approx([share for *_, share in dense])
