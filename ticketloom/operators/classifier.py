@@ -85,7 +85,8 @@ class PriorityModel:
             inputs = [TEXT_FEATURE, *CATEGORY_FEATURES, *settings.numeric_features]
             key = F.xxhash64(row_key, LABEL, *inputs).alias("key")
             labeled = tickets.where(is_used).select(key, label.alias("label"), *inputs)
-            return cls(_sparse_forest(labeled, vocabulary, weights, settings), classes, vocabulary, train_rows, settings)
+            forest = _sparse_forest(labeled, vocabulary, weights, settings)
+            return cls(forest, classes, vocabulary, train_rows, settings)
 
         indexed = vocabulary.apply(tickets.where(is_used), CATEGORY_FEATURES)
         # MLlib accepts no more categories than rows. If every row has a value of its own, the index for unseen values
