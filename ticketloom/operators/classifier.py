@@ -1,6 +1,7 @@
 """The priority classifier: a random forest over term counts, category indices and numbers."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -8,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.functions.text import tokens
 from ticketloom.operators.features import (
     CATEGORY_FEATURES,
     LABEL,
@@ -18,14 +18,12 @@ from ticketloom.operators.features import (
     Vocabulary,
     index_column,
     with_features,
-    with_term_counts,
 )
-from ticketloom.operators.forest.binning import SAMPLE_ROWS, Bins, as_examples
 from ticketloom.operators.forest.growing import grow_forest
 from ticketloom.operators.metrics import confusion_counts, overall_metrics
+from ticketloom.operators.training import NUMERIC_BINS, TrainingSet, class_index, is_scorable, prepared_sets
 from ticketloom.sources.commits import CommitLog
 
-NUMERIC_BINS = 32
 # MLlib's trainer holds about 4 KB per row, so each of its partitions takes at most about 200 MB. More rows stay sparse.
 DENSE_PARTITIONS, MAX_DENSE_ROWS = 8, 400_000
 
@@ -46,6 +44,16 @@ class ForestSettings:
     max_train_rows: int | None = None
 
 
+def training_sets(
+    tickets: DataFrame, parts: Sequence[Column], settings: ForestSettings = ForestSettings(), row_key: str = "row_id"
+) -> AbstractContextManager[list[TrainingSet]]:
+    """The tickets that meet each of the conditions ``parts``, ready for ``PriorityModel.fit`` inside a ``with`` block.
+
+    Fits may differ from ``settings`` in all but the ``numeric_features`` and ``max_train_rows``.
+    """
+    return prepared_sets(tickets, parts, MAX_DENSE_ROWS, row_key, settings.numeric_features, settings.max_train_rows)
+
+
 @dataclass(frozen=True)
 class PriorityModel:
     """A fitted forest with the names of its classes, in index order, and the indices of all its category values.
@@ -62,33 +70,32 @@ class PriorityModel:
 
     @classmethod
     def fit(
-        cls, tickets: DataFrame, settings: ForestSettings = ForestSettings(), row_key: str = "row_id"
+        cls, tickets: DataFrame | TrainingSet, settings: ForestSettings = ForestSettings(), row_key: str = "row_id"
     ) -> "PriorityModel":
-        """Learn the indices and the forest from clean tickets.
+        """Learn the indices and the forest from clean tickets, or the forest from one of their ``training_sets``.
 
         MLlib's bootstrap depends on how rows are laid out. They are therefore partitioned and sorted by
         ``row_key`` alone, which gives the same model on any cluster and after any lost executor. Beyond
         ``MAX_DENSE_ROWS``, ``grow_forest`` fits the same kind of forest, as repeatably but with draws of its own.
         """
-        vocabulary = Vocabulary.fit(tickets, [LABEL, *CATEGORY_FEATURES])
-        # Every node of the forest holds a count per class, so the list of classes is never its largest part.
-        labels = sorted(vocabulary.values(LABEL).collect(), key=lambda entry: entry.position)
-        classes, train_rows = [entry.value for entry in labels], sum(entry.rows for entry in labels)
+        if not isinstance(tickets, TrainingSet):
+            with training_sets(tickets, [F.lit(True)], settings, row_key) as (whole,):
+                return cls.fit(whole, settings)
+        if (list(tickets.numbers), tickets.max_rows) != (list(settings.numeric_features), settings.max_train_rows):
+            raise ValueError("the training set was prepared for other numeric features or another number of rows")
+        vocabulary, classes, train_rows = tickets.vocabulary, list(tickets.class_rows), tickets.rows
         if not train_rows:
             return cls(None, classes, vocabulary, train_rows, settings)
 
-        used_rows = min(train_rows, settings.max_train_rows or train_rows)
-        is_used = F.isnotnull(LABEL) & _is_scorable(settings) & (F.pmod(F.xxhash64(row_key), train_rows) < used_rows)
-        weights = [train_rows / (len(classes) * entry.rows) if settings.balanced else 1.0 for entry in labels]
-        label = _class_index(classes)
-        if used_rows > MAX_DENSE_ROWS:
-            inputs = [TEXT_FEATURE, *CATEGORY_FEATURES, *settings.numeric_features]
-            key = F.xxhash64(row_key, LABEL, *inputs).alias("key")
-            labeled = tickets.where(is_used).select(key, label.alias("label"), *inputs)
-            forest = _sparse_forest(labeled, vocabulary, weights, settings)
+        counts = tickets.class_rows.values()
+        weights = [train_rows / (len(classes) * rows) if settings.balanced else 1.0 for rows in counts]
+        if tickets.bins:
+            shape = settings.num_trees, settings.max_depth, settings.features_per_node
+            forest = grow_forest(tickets.blocks, tickets.bins, weights, *shape, settings.seed)
             return cls(forest, classes, vocabulary, train_rows, settings)
 
-        indexed = vocabulary.apply(tickets.where(is_used), CATEGORY_FEATURES)
+        label, row_key = class_index(classes), tickets.row_key
+        indexed = vocabulary.apply(tickets.tickets.where(tickets.is_used()), CATEGORY_FEATURES)
         # MLlib accepts no more categories than rows. If every row has a value of its own, the index for unseen values
         # is left undeclared; the trees still send it down one side.
         arities = {index_column(name): min(vocabulary.sizes[name] + 1, train_rows) for name in CATEGORY_FEATURES}
@@ -149,7 +156,7 @@ class PriorityModel:
         else:
             indexed = self.vocabulary.apply(tickets, CATEGORY_FEATURES)
             scored = self.forest.transform(with_features(indexed, self.settings.numeric_features))
-            probability = F.when(_is_scorable(self.settings), vector_to_array(F.col("probability")))
+            probability = F.when(is_scorable(self.settings.numeric_features), vector_to_array(F.col("probability")))
             prediction = F.array_position("probability", F.array_max("probability")) - 1
         return (
             scored.select(*tickets.columns, probability.cast("array<double>").alias("probability"))
@@ -159,7 +166,7 @@ class PriorityModel:
 
     def with_label(self, tickets: DataFrame) -> DataFrame:
         """Add ``label``, the class index of the true priority, or null if that is no training class."""
-        return tickets.withColumn("label", _class_index(self.classes))
+        return tickets.withColumn("label", class_index(self.classes))
 
     def evaluate(self, tickets: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
         """Row counts, ``majority_share``, ``accuracy`` and ``f1_score`` on labeled tickets, per group.
@@ -185,39 +192,10 @@ class PriorityModel:
         return [text, *((name, 1, float(share)) for name, share in zip(others, shares[TERM_BUCKETS:], strict=True))]
 
 
-def _sparse_forest(
-    labeled: DataFrame, vocabulary: Vocabulary, weights: list[float], settings: ForestSettings
-) -> RandomForestClassificationModel:
-    """Grow the forest on tickets with a ``key`` and a ``label``, in the slots of ``with_features``."""
-    arities = {index_column(name): vocabulary.sizes[name] + 1 for name in CATEGORY_FEATURES}
-    numbers, size = settings.numeric_features, (settings.num_trees, settings.max_depth)
-
-    def examples(tickets: DataFrame) -> DataFrame:
-        counted = with_term_counts(vocabulary.apply(tickets, CATEGORY_FEATURES), tokens(F.col(TEXT_FEATURE)))
-        return as_examples(counted, "term_counts", [*arities, *numbers])
-
-    sample = examples(labeled.orderBy("key").limit(SAMPLE_ROWS))
-    bins = Bins.fit(sample, TERM_BUCKETS, arities, numbers, max(NUMERIC_BINS, *arities.values()))
-    return grow_forest(examples(labeled), bins, weights, *size, settings.features_per_node, settings.seed)
-
-
 def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")
 
 
-def _class_index(classes: list[str]) -> Column:
-    """The position of a ticket's priority in ``classes``, or null."""
-    position = F.array_position(_texts(classes), F.col(LABEL))
-    return F.when(position > 0, position - 1).cast("int")
-
-
 def _nominal(index: Column, name: str, values: int) -> Column:
     """Mark an index as a category, so that trees split it by sets of values rather than by size."""
     return index.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": values}})
-
-
-def _is_scorable(settings: ForestSettings) -> Column:
-    scorable = F.isnotnull(TEXT_FEATURE)
-    for name in settings.numeric_features:
-        scorable &= F.isnotnull(name) & ~F.isnan(name)
-    return scorable

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.concurrency import side_by_side
 from ticketloom.functions.text import tokens
 from ticketloom.operators.joins import is_small, salted_join
 from ticketloom.operators.ranking import positions
@@ -44,10 +46,10 @@ def with_features(indexed: DataFrame, numeric_features: Sequence[str] = NUMERIC_
     return assembler.transform(counted).drop("term_counts")
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``column_name``, ``value`` and its number of ``rows`` for several text columns, in one pass."""
-    values = rows.unpivot([], list(columns), "column_name", "value").where(F.isnotnull("value"))
-    return values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+def value_counts(rows: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """``column_name``, ``value`` and its number of ``rows`` per group for several text columns, in one pass."""
+    values = rows.unpivot(list(groups), list(columns), "column_name", "value").where(F.isnotnull("value"))
+    return values.groupBy(*groups, "column_name", "value").agg(F.count("*").alias("rows"))
 
 
 def by_frequency(rows: str = "rows") -> list[Column]:
@@ -70,8 +72,29 @@ class Vocabulary:
     @classmethod
     def fit(cls, training_rows: DataFrame, columns: Sequence[str]) -> "Vocabulary":
         """Number each column's values from 0."""
-        numbered = positions(value_counts(training_rows, columns), ["column_name"], by_frequency(), "position")
-        table = materialize(numbered, "vocabulary")
+        return cls._numbered(value_counts(training_rows, columns), columns)
+
+    @classmethod
+    def fit_parts(
+        cls, rows: DataFrame, columns: Sequence[str], parts: Sequence[Column]
+    ) -> tuple["Vocabulary", list["Vocabulary"]]:
+        """In one pass, a vocabulary that covers all ``parts``, and that of the rows which meet each such condition."""
+        if len(parts) == 1:
+            only = cls.fit(rows.where(parts[0]), columns)
+            return only, [only]
+        flags = {f"_in_{at}": part for at, part in enumerate(parts)}
+        counts = materialize(value_counts(rows.withColumns(flags), columns, list(flags)), "value-counts")
+
+        def numbered(own: DataFrame) -> "Vocabulary":
+            return cls._numbered(own.groupBy("column_name", "value").agg(F.sum("rows").alias("rows")), columns)
+
+        tables = counts, *map(counts.where, flags)
+        whole, *each = side_by_side(rows.sparkSession, *(partial(numbered, own) for own in tables))
+        return whole, each
+
+    @classmethod
+    def _numbered(cls, counts: DataFrame, columns: Sequence[str]) -> "Vocabulary":
+        table = materialize(positions(counts, ["column_name"], by_frequency(), "position"), "vocabulary")
         measured = table.groupBy("column_name").agg(F.count("*"), is_small(table)).collect()
         sizes = dict.fromkeys(columns, 0) | {name: size for name, size, _ in measured}
         return cls(table, sizes, [name for name, _, fits in measured if not fits])

@@ -3,15 +3,17 @@
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.functions.matrices import sparse_entries
-from ticketloom.sources.workspace import intermediate_folder
+from ticketloom.functions.terms import term_counts
+from ticketloom.functions.text import lower
+from ticketloom.sources.workspace import intermediate_folder, materialize
 
 # The bounds of the bins are the quantiles of this many rows. The trees then count all rows.
 SAMPLE_ROWS = 10_000
@@ -32,7 +34,7 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Bins:
-    """The features are the slots of the sparse vector ``terms``, and then the ``columns``.
+    """The features are the term counts of ``text`` by slot, and then the ``columns``.
 
     A value's bin is the number of its feature's ``bounds`` below it, so every category has a bin of its own.
     """
@@ -42,12 +44,10 @@ class Bins:
     categorical: frozenset[int]
 
     @classmethod
-    def fit(
-        cls, sample: DataFrame, slots: int, arities: Mapping[str, int], numbers: Sequence[str], most: int
-    ) -> "Bins":
+    def fit(cls, table: pa.Table, slots: int, arities: Mapping[str, int], numbers: Sequence[str], most: int) -> "Bins":
         """From up to ``SAMPLE_ROWS`` examples, at most ``most`` evenly filled bins for all slots and ``numbers``."""
-        columns, table = [*arities, *numbers], sample.toArrow()
-        features = _by_feature(table, slots, columns)
+        columns = [*arities, *numbers]
+        features = by_feature(table, slots, columns)
         bounds = [_bounds(np.pad(values, (0, len(table) - len(values))), most) for _, values in features]
         bounds[slots : slots + len(arities)] = (np.arange(arity - 1) + 0.5 for arity in arities.values())
         return cls(columns, bounds, frozenset(range(slots, slots + len(arities))))
@@ -57,11 +57,15 @@ class Bins:
         """Every feature's number of bins."""
         return np.array([len(bounds) + 1 for bounds in self.bounds])
 
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One record per ``Block`` of a task's examples."""
-        for table in _rebatched(batches):
-            parts = zip(self._binned(table), self._types())
-            yield pa.record_batch([[part.astype(kind).tobytes()] for part, kind in parts], list(Block._fields))
+    def encode(self, table: pa.Table, terms: list[tuple], is_kept: np.ndarray) -> dict[str, bytes]:
+        """The stored ``Block`` of some of the examples in ``table``, whose ``terms`` are given by slot."""
+        holders, values = zip(*terms, *_by_column(table, self.columns))
+        rows, bins = np.concatenate(holders), np.concatenate(list(map(np.searchsorted, self.bounds, values)))
+        entries = np.flatnonzero((bins > 0) & is_kept.take(rows))
+        starts = np.searchsorted(entries, np.cumsum([0, *map(len, holders)]))
+        keys, labels = (table[name].to_numpy()[is_kept] for name in ("key", "label"))
+        block = Block(keys, labels, starts, (is_kept.cumsum() - 1).take(rows.take(entries)), bins.take(entries))
+        return {name: part.astype(kind).tobytes() for name, part, kind in zip(Block._fields, block, self._types())}
 
     def blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         """The blocks in a task's part of a stored table."""
@@ -73,41 +77,74 @@ class Bins:
     def _types(self) -> tuple:
         return np.uint64, np.int32, np.int64, np.uint16, np.min_scalar_type(self.sizes.max())
 
-    def _binned(self, table: pa.Table) -> Block:
-        features = _by_feature(table, len(self.bounds) - len(self.columns), self.columns)
-        rows, bins = [], []
-        for bounds, (holders, values) in zip(self.bounds, features):
-            found = np.searchsorted(bounds, values)
-            rows.append(holders[found > 0])
-            bins.append(found[found > 0])
-        keys, labels, starts = table["key"].to_numpy(), table["label"].to_numpy(), np.cumsum([0, *map(len, rows)])
-        return Block(keys, labels, starts, np.concatenate(rows), np.concatenate(bins))
-
-
-def as_examples(rows: DataFrame, vector: str, columns: Sequence[str]) -> DataFrame:
-    """What ``Bins`` reads of rows that have a random 64-bit ``key``, a ``label`` and a sparse MLlib ``vector``."""
-    stored = F.unwrap_udt(vector)
-    terms = F.struct(stored["indices"].alias("slots"), stored["values"].alias("weights"))
-    return rows.select("key", "label", terms.alias("terms"), *(F.col(name).cast("double") for name in columns))
-
-
-def store_blocks(examples: DataFrame, bins: Bins) -> DataFrame:
-    """An intermediate table with one record per ``Block`` of the examples."""
-    spark, schema = examples.sparkSession, ", ".join(f"`{name}` binary" for name in Block._fields)
-    path = intermediate_folder(spark, "binned-rows")
-    blocks = examples.mapInArrow(partial(Bins.encode, bins), schema)
+
+@dataclass(frozen=True)
+class Subset:
+    """The examples whose column ``flag`` is true. It numbers the values of some columns by ``indices`` of its own."""
+
+    flag: str
+    indices: dict[str, np.ndarray]
+
+    def renumbered(self, table: pa.Table) -> pa.Table:
+        """Examples with this subset's indices."""
+        own = {name: to[table[name].to_numpy().astype(np.intp)] for name, to in self.indices.items()}
+        return pa.table({name: own.get(name, table[name]) for name in table.column_names})
+
+    def sample(self, examples: DataFrame, low_end: DataFrame) -> pa.Table:
+        """Its ``SAMPLE_ROWS`` with the lowest keys. All examples are sorted only if their ``low_keys`` are too few."""
+        for rows in (low_end, examples):
+            table = rows.where(self.flag).orderBy("key").limit(SAMPLE_ROWS).toArrow()
+            if len(table) == SAMPLE_ROWS or rows is examples:
+                return self.renumbered(table)
+
+
+def forest_inputs(text: str, columns: Sequence[str]) -> list[Column]:
+    """What ``by_feature`` reads: the lower-cased ``text``, and the other columns as doubles."""
+    return [lower(text).alias("text"), *(F.col(name).cast("double") for name in columns)]
+
+
+def low_keys(examples: DataFrame, rows: int) -> DataFrame:
+    """The examples at the low end of the range of keys, which holds about two samples of any ``rows`` of them.
+
+    Examples have a random 64-bit ``key``, a ``label``, the ``forest_inputs`` and the flags of their subsets.
+    """
+    if rows <= 2 * SAMPLE_ROWS:
+        return examples
+    return materialize(examples.where(F.col("key") < 2**64 * 2 * SAMPLE_ROWS // rows - 2**63), "low-keys")
+
+
+def store_blocks(examples: DataFrame, subsets: Sequence[tuple[Subset, Bins]]) -> list[DataFrame]:
+    """For every subset, an intermediate table with one record per ``Block``. All share one pass over the examples."""
+    spark, flags = examples.sparkSession, [subset.flag for subset, _ in subsets]
+    block = ", ".join(f"`{name}`: binary" for name in Block._fields)
+    path, schema = intermediate_folder(spark, "binned-rows"), ", ".join(f"{flag} struct<{block}>" for flag in flags)
+    blocks = examples.mapInArrow(partial(_encode, subsets), schema)
     blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.schema(schema).parquet(path)
+    return [stored.select(f"{flag}.*") for flag in flags]
 
 
-def _by_feature(table: pa.Table, slots: int, columns: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def by_feature(table: pa.Table, slots: int, columns: Sequence[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every feature's rows and values. Rows that are not listed have the value 0, and no slot is negative."""
-    rows, features, values = sparse_entries(table["terms"].combine_chunks())
-    order = np.argsort(features.astype(np.min_scalar_type(slots)), kind="stable")
-    for entries in np.split(order, np.bincount(features, minlength=slots).cumsum()[:-1]):
-        yield rows[entries], values[entries]
-    for name in columns:
-        yield np.arange(len(table)), table[name].to_numpy()
+    rows, features, values = term_counts(table["text"].cast(pa.large_string()).combine_chunks(), slots)
+    for start, stop in pairwise(np.searchsorted(features, np.arange(slots + 1)).tolist()):
+        yield rows[start:stop], values[start:stop]
+    yield from _by_column(table, columns)
+
+
+def _by_column(table: pa.Table, columns: Sequence[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    rows = np.arange(len(table))
+    return [(rows, table[name].to_numpy()) for name in columns]
+
+
+def _encode(subsets: Sequence[tuple[Subset, Bins]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    slots = len(subsets[0][1].bounds) - len(subsets[0][1].columns)
+    block = pa.struct([(name, pa.binary()) for name in Block._fields])
+    for table in _rebatched(batches):
+        terms, record = list(by_feature(table, slots, ())), {}
+        for subset, bins in subsets:
+            record[subset.flag] = bins.encode(subset.renumbered(table), terms, table[subset.flag].to_numpy())
+        yield pa.RecordBatch.from_pylist([record], pa.schema(dict.fromkeys(record, block)))
 
 
 def _bounds(sample: np.ndarray, most: int) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketloom.operators.forest.binning import Bins, Block, store_blocks
+from ticketloom.operators.forest.binning import Bins, Block
 from ticketloom.operators.forest.splits import Split, best_split
 from ticketloom.operators.forest.trees import Node, to_model
 from ticketloom.sources.workspace import discarding_intermediates
@@ -34,17 +34,17 @@ SPLIT_SCHEMA = (
 
 
 def grow_forest(
-    examples: DataFrame, bins: Bins, class_weights: Sequence[float], trees: int, depth: int, strategy: str, seed: int
+    blocks: DataFrame, bins: Bins, class_weights: Sequence[float], trees: int, depth: int, strategy: str, seed: int
 ) -> RandomForestClassificationModel:
-    """Fit a forest by Gini impurity on all examples. ``strategy`` is MLlib's ``featureSubsetStrategy``."""
+    """Fit a forest by Gini impurity on all stored rows. ``strategy`` is MLlib's ``featureSubsetStrategy``."""
     if trees < 1 or depth < 0:
         raise ValueError(f"a forest cannot have {trees} trees of depth {depth}")
-    spark, weights, sizes = examples.sparkSession, np.array(class_weights), bins.sizes
+    spark, weights, sizes = blocks.sparkSession, np.array(class_weights), bins.sizes
     random, tried = np.random.default_rng(seed % 2**64), features_per_node(strategy, len(sizes), trees)
     salts = random.integers(2**64, size=trees, dtype=np.uint64) | 1
     nodes = [Node(tree, tree) for tree in range(trees)]
     with discarding_intermediates(spark):
-        blocks, level = store_blocks(examples, bins), list(nodes)
+        level = list(nodes)
         for _ in range(max(depth, 1)):
             features = [np.sort(random.choice(len(sizes), tried if depth else 0, replace=False)) for _ in level]
             passes = np.cumsum([(sizes[own] - 1).sum() + 1 for own in features]) * len(weights) // COUNTS_PER_PASS

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import tokens
 from ticketloom.functions.vectors import nonzero_features
-from ticketloom.operators.classifier import NUMERIC_BINS
 from ticketloom.operators.features import (
     CATEGORY_FEATURES,
     LABEL,
@@ -26,6 +25,7 @@ from ticketloom.operators.profiling import (
 )
 from ticketloom.operators.ranking import positions
 from ticketloom.operators.tickets import clean_tickets, is_training
+from ticketloom.operators.training import NUMERIC_BINS
 from ticketloom.plans.requests import request_completion
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.sources.store import Table

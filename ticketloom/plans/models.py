@@ -10,7 +10,7 @@ from ticketloom.concurrency import side_by_side
 from ticketloom.functions.form import CHOICES
 from ticketloom.functions.parsing import month_of
 from ticketloom.functions.text import is_blank, text_key
-from ticketloom.operators.classifier import ForestSettings, PriorityModel
+from ticketloom.operators.classifier import ForestSettings, PriorityModel, training_sets
 from ticketloom.operators.clustering import kmeans
 from ticketloom.operators.encoders import Encoder, HashedWords, embed
 from ticketloom.operators.features import CATEGORY_FEATURES, INTAKE_NUMBERS, LABEL, NUMERIC_FEATURES, TEXT_FEATURE
@@ -19,6 +19,7 @@ from ticketloom.operators.metrics import class_counts, confusion_counts
 from ticketloom.operators.requests import complete_requests
 from ticketloom.operators.text_classifier import TextClassifier
 from ticketloom.operators.tickets import clean_tickets, current_versions, has_number, is_training, with_split
+from ticketloom.operators.training import TrainingSet
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.schemas import PRIORITIES, UNKNOWN
 from ticketloom.sources.layout import MODEL_FOLDER
@@ -120,13 +121,14 @@ def priority_cross_validation(spark: SparkSession, data_dir: str, folds: int = 5
     Folds are ranges of the split's buckets, so a ticket's versions stay together.
     """
     tickets = _inputs(spark, data_dir)
+    inside = [F.floor(F.col("bucket") * folds / 100) == fold for fold in range(folds)]
 
-    def hold_out(fold: int) -> tuple:
-        inside = F.floor(F.col("bucket") * folds / 100) == fold
-        scores = PriorityModel.fit(tickets.where(~inside)).evaluate(tickets.where(inside))
+    def hold_out(fold: int, others: TrainingSet) -> tuple:
+        scores = PriorityModel.fit(others).evaluate(tickets.where(inside[fold]))
         return fold, *scores.drop("skipped_rows").first()
 
-    rows = side_by_side(spark, *(partial(hold_out, fold) for fold in range(folds)))
+    with training_sets(tickets, [~own for own in inside]) as sets:
+        rows = side_by_side(spark, *(partial(hold_out, *entry) for entry in enumerate(sets)))
     return small_table(spark, rows, {"fold": "int", "train_rows": "bigint", "test_rows": "bigint"} | SCORE_TYPES)
 
 
