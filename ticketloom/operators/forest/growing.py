@@ -6,7 +6,7 @@ on how the rows are laid out, and they are neither shuffled nor cached.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 
 import numpy as np
@@ -18,14 +18,20 @@ from pyspark.sql.types import StructType
 
 from ticketloom.operators.forest.binning import Bins, Block
 from ticketloom.operators.forest.splits import Split, best_split
+from ticketloom.operators.forest.tally import Askers, Tally
 from ticketloom.operators.forest.trees import Node, to_model
 from ticketloom.sources.workspace import discarding_intermediates
 
 # A task holds about this many counts at most. A level that needs more takes several passes.
 COUNTS_PER_PASS = 2**24
-# A row's node and the number of times that it was drawn share one integer.
-DRAW_BITS = 4
+MOST_DRAWS = 15
 CHANCE_BITS = 16
+# In a block, features with up to this many pairs of node and row are counted all at once, and those that this share
+# of the rows has are counted node by node.
+FEW_PAIRS, DENSE_SHARE = 6000, 1 / 4
+CACHED_TESTS, CACHED_FEATURES = 4096, 256
+# Up to this many categories that go left are tested one by one.
+FEW_BINS = 64
 COUNT_SCHEMA = "tree bigint, cells array<bigint>, counts array<bigint>"
 SPLIT_SCHEMA = (
     "node int, counts array<bigint>,"
@@ -88,7 +94,7 @@ def _splits(blocks: DataFrame, plan: "_Pass") -> list[dict]:
 
 def _draw_table() -> np.ndarray:
     """Equally likely numbers of draws, as in a sample with replacement."""
-    chances = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(2**DRAW_BITS - 1)])
+    chances = np.cumsum([math.exp(-1) / math.factorial(draws) for draws in range(MOST_DRAWS)])
     draws = np.searchsorted(chances, (np.arange(2**CHANCE_BITS) + 0.5) / 2**CHANCE_BITS)
     return draws.astype(np.uint8)
 
@@ -111,42 +117,36 @@ class _Pass:
         own = {tree: self.trees == tree for tree in np.unique(self.trees).tolist()}
         self.spans = {tree: slice(self.starts[at].min(), self.stops[at].max()) for tree, at in own.items()}
 
-        # A row goes on to the entry of ``routes`` that its bin picks from those of its node. Leaves lead to themselves.
-        routes, tested, depths = [], np.zeros(len(nodes), int), np.zeros(len(nodes), int)
+        # The root has the place 1 in its tree, and the children of place p have the places 2p and 2p + 1.
+        places, self.tests = [1] * len(nodes), [{} for _ in salts]
+        needed = set(asked)
         for node in nodes:
-            route = np.full(1, node.number)
-            if node.children:
-                left, right = (child.number for child in node.children)
-                route = np.full(self.sizes[node.split.feature], right)
-                route[node.split.left_bins] = left
-                tested[node.number], depths[[left, right]] = node.split.feature + 1, depths[node.number] + 1
-            routes.append(route)
-        self.routes, self.first_routes = np.concatenate(routes), np.cumsum([0, *map(len, routes)])
-        self.depth, (self.tested, self.tests) = depths.max(), np.unique(tested, return_inverse=True)
+            for side, child in enumerate(node.children):
+                places[child.number] = 2 * places[node.number] + side
+        for node in reversed(nodes):
+            if any(child.number in needed for child in node.children):
+                needed.add(node.number)
+                self.tests[node.tree][places[node.number]] = node.split.feature, tuple(node.split.left_bins)
+        last = max(places[number] for number in asked)
+        self.places = np.array([places[number] for number in asked], np.min_scalar_type(last))
+        self.depth = last.bit_length() - 1
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The non-zero counts of a task's blocks, as one record per tree."""
-        counts, askers = np.zeros(self.stops.max(), np.int64), self._askers()
-        first_cells = np.full((len(self.tests), 2**DRAW_BITS), -1, np.int32)
+        counts, askers, classes = np.zeros(self.stops.max(), np.int64), self._askers(), len(self.class_weights)
+        tries = np.bincount(self.features.ravel(), minlength=len(self.sizes))
         for block in self.bins.blocks(batches):
-            reached = self._reached(block)
-            for feature, trees, nodes, starts in askers:
-                if feature is None:
-                    rows, places = np.arange(len(block.keys)), block.labels
-                else:
-                    own = slice(block.starts[feature], block.starts[feature + 1])
-                    rows = block.rows[own].astype(np.intp)
-                    places = (block.bins[own].astype(np.intp) - 1) * len(self.class_weights) + block.labels.take(rows)
-                first_cells[nodes, 1:] = starts
-                step = len(block.keys) // max(len(rows), 1)
-                for at in range(0, len(trees), step):
-                    states = reached.take((trees[at : at + step] * len(block.keys) + rows).ravel())
-                    cells = first_cells.take(states)
-                    hit = (cells >= 0).nonzero()[0]
-                    entries = hit - hit // max(len(rows), 1) * len(rows)
-                    draws = np.bitwise_and(states.take(hit), 2**DRAW_BITS - 1, dtype=np.int64)
-                    np.add.at(counts, cells.take(hit) + places.take(entries), draws)
-                first_cells[nodes] = -1
+            draws, labels, lengths = self._drawn(block), block.labels.astype(np.intp), np.diff(block.starts)
+            tally = Tally(counts, classes, block, draws, self._reached(block, draws))
+            if not self.depth:
+                for tree, start in zip(self.trees, self.starts[:, 0]):
+                    counts[start : start + classes] += np.bincount(labels, draws[tree], classes).astype(np.int64)
+            is_rare = lengths * tries <= FEW_PAIRS
+            at, turn = (is_rare & (lengths > 0))[self.features].nonzero()
+            tally.add_rare(self.features[at, turn], Askers(self.trees[at], self.places[at], self.starts[at, turn + 1]))
+            for feature in np.flatnonzero(~is_rare).tolist():
+                add = tally.add_dense if lengths[feature] >= len(labels) * DENSE_SHARE else tally.add_common
+                add(feature, askers[feature])
         for tree, span in self.spans.items():
             cells = span.start + np.flatnonzero(counts[span])
             lists = (pa.ListArray.from_arrays([0, len(cells)], values) for values in (cells, counts[cells]))
@@ -166,30 +166,62 @@ class _Pass:
             split = best_split(by_bin, self.bins.categorical, self.class_weights)
             yield {"node": int(self.asked[at]), "counts": total.tolist(), "split": split and split._asdict()}
 
-    def _askers(self) -> list[tuple]:
-        """Every tried feature with its trees, its nodes and their first cells. None stands for the roots' totals."""
+    def _askers(self) -> dict[int, Askers]:
+        """The nodes that try each feature."""
         order = np.argsort(self.features, axis=None, kind="stable")
         features, firsts = np.unique(self.features.take(order), return_index=True)
-        askers = [] if self.depth else [(None, self.trees[:, None], self.asked, self.starts[:, :1])]
+        askers = {}
         for feature, own in zip(features.tolist(), np.split(order, firsts[1:])):
-            at, place = np.divmod(own, self.features.shape[1])
-            starts = self.starts[at, place + 1, None]
-            askers.append((feature, np.unique(self.trees[at])[:, None], self.asked[at], starts))
+            at, turn = np.divmod(own, self.features.shape[1])
+            askers[feature] = Askers(self.trees[at], self.places[at], self.starts[at, turn + 1])
         return askers
 
-    def _reached(self, block: Block) -> np.ndarray:
-        """For every tree and row, the node that the row has reached and its number of draws; 0 if it has none."""
+    def _drawn(self, block: Block) -> np.ndarray:
+        """How often every tree draws every row."""
+        draws, chances = np.zeros((len(self.salts), len(block.keys)), np.uint8), np.empty_like(block.keys)
+        for tree in self.spans:
+            np.multiply(block.keys, self.salts[tree], out=chances)
+            chances >>= 64 - CHANCE_BITS
+            draws[tree] = self.draws.take(chances.view(np.int64))
+        return draws
+
+    def _reached(self, block: Block, draws: np.ndarray) -> np.ndarray:
+        """For every tree and row, the place that the row has reached; 0 if it was not drawn.
+
+        A node's rows are a set of bits, so that a split moves many at once. Below the last test, rows keep left.
+        """
         size = len(block.keys)
-        bins, offsets = np.zeros((len(self.tested), size), block.bins.dtype), self.tests * size
-        for line, feature in zip(bins[1:], self.tested[1:] - 1):
-            own = slice(block.starts[feature], block.starts[feature + 1])
-            line[block.rows[own]] = block.bins[own]
-        reached = np.zeros((len(self.salts), size), np.int32)
+
+        @lru_cache(CACHED_FEATURES)
+        def bins_of(feature: int) -> np.ndarray:
+            bins, own = np.zeros(size, block.bins.dtype), slice(block.starts[feature], block.starts[feature + 1])
+            bins[block.rows[own].astype(np.intp)] = block.bins[own]
+            return bins
+
+        @lru_cache(CACHED_TESTS)
+        def outside(feature: int, left_bin: int) -> np.ndarray:
+            return np.packbits(bins_of(feature) != left_bin)
+
+        @lru_cache(CACHED_TESTS)
+        def goes_right(feature: int, left_bins: tuple[int, ...]) -> np.ndarray:
+            if left_bins[-1] == len(left_bins) - 1:
+                return np.packbits(bins_of(feature) > left_bins[-1])
+            if len(left_bins) <= FEW_BINS:
+                return reduce(np.bitwise_and, (outside(feature, left_bin) for left_bin in left_bins))
+            return np.packbits(np.isin(bins_of(feature), left_bins, invert=True))
+
+        reached = np.zeros(draws.shape, self.places.dtype)
         for tree in self.spans:
-            draws = self.draws.take((block.keys * self.salts[tree] >> 64 - CHANCE_BITS).view(np.int64))
-            rows = (draws > 0).nonzero()[0]
-            nodes = np.full(1, tree)
-            for _ in range(self.depth):
-                nodes = self.routes.take(self.first_routes.take(nodes) + bins.take(offsets.take(nodes) + rows))
-            reached[tree][rows] = (nodes << DRAW_BITS) + draws.take(rows)
+            places, tests, is_drawn = reached[tree], self.tests[tree], draws[tree] > 0
+            waiting, turns = [(1, np.packbits(is_drawn))], np.zeros((self.depth, math.ceil(size / 8)), np.uint8)
+            while waiting:
+                place, members = waiting.pop()
+                if place in tests:
+                    right = members & goes_right(*tests[place])
+                    turns[place.bit_length() - 1] |= right
+                    waiting += (2 * place, members ^ right), (2 * place + 1, right)
+            places[:] = is_drawn
+            for turn in turns:
+                places += places
+                places += np.unpackbits(turn, count=size)
         return reached
