@@ -63,3 +63,8 @@ def test_a_shared_set_learns_nothing_from_other_tickets_and_leaves_no_blocks(spa
     assert (shared.classes, shared.forest.toDebugString) == (alone.classes, alone.forest.toDebugString)
     assert sorted(shared.vocabulary.table.collect()) == sorted(alone.vocabulary.table.collect())
     assert not list(Path(shared_root(spark)).glob("*/binned-rows-*"))
+
+
+def test_all_trials_of_a_search_share_their_blocks(spark, awkward_dir, passes):
+    trials = models.forest_param_search(spark, awkward_dir, tree_counts=(2,), depths=(1, 2))
+    assert trials.count() == 2 and passes == [1]

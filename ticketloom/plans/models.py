@@ -101,12 +101,13 @@ def forest_param_search(
     training = _inputs(spark, data_dir).where(is_training())
     validates = F.col("bucket") >= FIRST_VALIDATION_BUCKET
 
-    def trial(num_trees: int, max_depth: int) -> tuple[PriorityModel, Row]:
-        model = PriorityModel.fit(training.where(~validates), ForestSettings(num_trees, max_depth))
+    def trial(fit_rows: TrainingSet, num_trees: int, max_depth: int) -> tuple[PriorityModel, Row]:
+        model = PriorityModel.fit(fit_rows, ForestSettings(num_trees, max_depth))
         return model, model.evaluate(training.where(validates)).drop("skipped_rows").first()
 
     sizes = sorted(product(tree_counts, depths))
-    trials = dict(zip(sizes, side_by_side(spark, *(partial(trial, *size) for size in sizes))))
+    with training_sets(training, [~validates]) as (fit_rows,):
+        trials = dict(zip(sizes, side_by_side(spark, *(partial(trial, fit_rows, *size) for size in sizes))))
     best = max(sizes, key=lambda size: trials[size][1].f1_score or 0)
     trials[best][0].save(spark, f"{out_dir}/{MODEL_FOLDER}")
     types = {"num_trees": "int", "max_depth": "int", "fit_rows": "bigint", "validation_rows": "bigint"}
