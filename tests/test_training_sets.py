@@ -68,3 +68,11 @@ def test_a_shared_set_learns_nothing_from_other_tickets_and_leaves_no_blocks(spa
 def test_all_trials_of_a_search_share_their_blocks(spark, awkward_dir, passes):
     trials = models.forest_param_search(spark, awkward_dir, tree_counts=(2,), depths=(1, 2))
     assert trials.count() == 2 and passes == [1]
+
+
+def test_classes_are_weighed_by_the_rows_of_their_own_set(spark):
+    tickets, part = noisy_tickets(spark), (F.col("priority") != "Medium") | (F.col("row_id") % 4 == 0)
+    settings = replace(SHALLOW, balanced=True)
+    with training_sets(tickets, [part, ~part], settings) as (own, _):
+        shared = PriorityModel.fit(own, settings)
+    assert shared.importances() == PriorityModel.fit(tickets.where(part), settings).importances()
