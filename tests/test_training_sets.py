@@ -76,3 +76,10 @@ def test_classes_are_weighed_by_the_rows_of_their_own_set(spark):
     with training_sets(tickets, [part, ~part], settings) as (own, _):
         shared = PriorityModel.fit(own, settings)
     assert shared.importances() == PriorityModel.fit(tickets.where(part), settings).importances()
+
+
+def test_the_sample_is_whole_however_the_keys_are_spread(spark):
+    for key in ("xxhash64(id)", "id"):
+        examples = spark.range(1000).selectExpr(f"{key} AS key", "id % 2 = 0 AS even")
+        sample = binning.Subset("even", {}).sample(examples, binning.low_keys(examples, 500))
+        assert sample["key"].to_pylist() == sorted(row.key for row in examples.where("even").collect())[:100]
