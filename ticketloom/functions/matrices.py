@@ -16,7 +16,10 @@ def blocks(rows: int, size: int = BLOCK_ROWS) -> list[slice]:
 
 def find_sorted(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``wanted`` values occur among sorted ``keys``, which are never negative, and where."""
-    at = np.searchsorted(keys, wanted)
+    if len(keys) and keys[-1] < len(wanted) // 4:
+        at = np.searchsorted(keys, np.arange(keys[-1] + 2)).take(wanted, mode="clip")
+    else:
+        at = np.searchsorted(keys, wanted)
     found = np.flatnonzero(np.append(keys, -1)[at] == wanted)
     return found, at[found]
 

@@ -5,6 +5,7 @@ Every distinct text is embedded and searched once, however many rows repeat it,
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def contexts(
     encoder: Encoder,
     k: int = NEIGHBOURS,
     lists: SlotIndex | None = None,
-    search: Callable[[DataFrame, DataFrame, int], DataFrame] = nearest,
+    search: Callable[[DataFrame, DataFrame, int], DataFrame] = partial(nearest, stored_items=True),
 ) -> DataFrame:
     """Every distinct text as ``issue``, with the ``context`` that stored chunks give it; empty if there are none.
 

@@ -7,6 +7,8 @@ query has already met.
 
 A query's products with all nodes are sums of small integers, added slot by slot from the commonest on. The queries thus
 form a tree, in which those that begin with the same slots share that part of the sum.
+
+Long texts, such as pasted logs, reach nearly every node. They are multiplied with all items in one matrix product.
 """
 
 from functools import lru_cache, partial
@@ -18,19 +20,22 @@ import pyarrow as pa
 
 from ticketloom.functions.matrices import blocks, find_sorted, is_dense, sparse_entries, vector_norms
 
-# The bytes that a node's items have in one slot are read as one word.
-NODE_ITEMS, NODE_WORD = 4, np.uint32
+# The bytes that a node's items have in one slot are read at once. A query opens its nodes in bundles of this many.
+NODE_ITEMS, BUNDLE_NODES = 8, 8
 # An item's weights are rounded up to parts of 1, and a query's to parts of its first weight.
 ITEM_STEPS, QUERY_STEPS = 254, 16
 SHORT_SUM = 2**16 - 1
 # The slots that most pairs share are kept for every node, and all others in posting lists.
 NODE_SLOTS = 1024
 # This many queries open their nodes together. Each first tries this many promising ones, to meet good items early.
-QUERIES_PER_ROUND, TRIED_NODES = 32, 32
+QUERIES_PER_ROUND, TRIED_NODES = 64, 16
 SHARED_TERMS, CACHED_TERMS = 48, 768
-WORDS_PER_READ = 2**15
-# Items are ordered by this many keys, each of which says for this many slots whether an item has them.
-ORDER_KEYS, SLOTS_PER_KEY = 4, 50
+WEIGHTS_PER_READ = 2**17
+# Queries with more slots than this on average are long. They meet this many items at a time.
+LONG_QUERY, ITEMS_PER_PRODUCT = 48, 512
+# Items are ordered by this many of their outstanding slots, and then by this many keys, each of which says for this
+# many slots whether an item has them.
+OUTSTANDING_SLOTS, ORDER_KEYS, SLOTS_PER_KEY = 2, 4, 50
 UNIT_TOLERANCE = 1e-12
 LEAST_PRODUCT = float(np.finfo(np.float32).tiny)
 
@@ -43,8 +48,27 @@ def can_be_bounded(vectors: pa.StructArray) -> bool:
     return bool(((norms == 0) | (abs(norms - 1) < UNIT_TOLERANCE)).all())
 
 
-def _alike_together(items: pa.StructArray, telling: np.ndarray) -> np.ndarray:
-    """An order in which items that agree on having the first ``telling`` slots follow each other."""
+def _outstanding(items: pa.StructArray, asked: np.ndarray, askers: np.ndarray) -> np.ndarray:
+    """For every item, which of the ``asked`` slots exceed their mean weight most. These loosen a node's bound most."""
+    means, stress = np.zeros(len(asked)), (askers / askers.max(initial=1)) ** 0.25
+    for block in blocks(len(items)):
+        _, slots, weights = sparse_entries(items[block])
+        found, at = find_sorted(asked, slots)
+        np.add.at(means, at, weights[found] / len(items))
+    best = np.full((OUTSTANDING_SLOTS, len(items)), -1)
+    for block in blocks(len(items)):
+        rows, slots, weights = sparse_entries(items[block])
+        found, at = find_sorted(asked, slots)
+        rows, excess = rows[found], (weights[found] - means[at]) * stress[at]
+        ranked = ((excess * 2**30).astype(np.int64) << 32) + at
+        for own in best[:, block]:
+            np.maximum.at(own, rows, ranked)
+            ranked[ranked == own[rows]] = -1
+    return best.astype(np.int32)
+
+
+def _alike_together(items: pa.StructArray, outstanding: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    """An order that joins items which agree on their ``outstanding`` slots and on having the first ``telling`` ones."""
     telling = telling[: ORDER_KEYS * SLOTS_PER_KEY]
     ranks, keys = np.argsort(telling), np.zeros((ORDER_KEYS, len(items)))
     for block in blocks(len(items)):
@@ -52,7 +76,7 @@ def _alike_together(items: pa.StructArray, telling: np.ndarray) -> np.ndarray:
         found, at = find_sorted(telling[ranks], slots)
         key, bit = np.divmod(ranks[at], SLOTS_PER_KEY)
         np.add.at(keys.reshape(-1), key * len(items) + block.start + rows[found], np.ldexp(1.0, -bit))
-    return np.lexsort(keys[::-1])
+    return np.lexsort([*keys[::-1], *outstanding[::-1]])
 
 
 def _dealt_out(order: np.ndarray) -> np.ndarray:
@@ -70,6 +94,27 @@ def _few_true(flags: np.ndarray) -> np.ndarray:
     return used[places >> 3] * 8 + (places & 7)
 
 
+def _bundled(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From flags by query and node: the query of every bundle, the nodes of all bundles, and which were flagged.
+
+    A query's last bundle is filled up with the last node, so its nodes stay in ascending order.
+    """
+    queries, count = flags.shape
+    flagged, firsts = _few_true(flags), np.arange(queries + 1) * count
+    own = np.diff(flagged.searchsorted(firsts))
+    bundles = -(-own // BUNDLE_NODES)
+    spare = bundles * BUNDLE_NODES - own
+    is_flagged = np.tile([True, False], queries).repeat(np.column_stack([own, spare]).ravel())
+    nodes = np.full(len(is_flagged), count - 1)
+    nodes[is_flagged] = flagged - firsts[:-1].repeat(own)
+    return np.arange(queries).repeat(bundles), nodes, is_flagged
+
+
+def _rounded_down(limits: np.ndarray) -> np.ndarray:
+    """Limits in single precision that are no higher, and still positive."""
+    return np.maximum(limits * (1 - np.finfo(np.float32).eps), LEAST_PRODUCT).astype(np.float32)
+
+
 class _Round(NamedTuple):
     """A few queries: a row of node ``columns`` and ``factors`` each, their products in posting lists, and times."""
 
@@ -84,18 +129,18 @@ class _Nodes:
 
     def __init__(self, items: pa.StructArray, order: np.ndarray, columns: np.ndarray, rare: np.ndarray):
         self.columns, self.count = columns, -(-len(items) // (NODE_ITEMS * TRIED_NODES)) * TRIED_NODES
-        cells, postings = np.zeros((self.count, len(columns), NODE_ITEMS), np.uint8), []
+        cells, postings = np.zeros((len(columns), self.count * NODE_ITEMS), np.uint8), []
         self.greatest = np.zeros((len(columns), self.count), np.uint8)
         for block in blocks(len(items)):
             rows, slots, weights = sparse_entries(items.take(order[block]))
             rows, steps = rows + block.start, np.ceil(weights.astype(np.float64) * ITEM_STEPS).astype(np.uint8)
             found, at = find_sorted(columns, slots)
-            nodes, places = np.divmod(rows[found], NODE_ITEMS)
-            cells[nodes, at, places] = steps[found]
-            np.maximum.at(self.greatest.reshape(-1), at * self.count + nodes, steps[found])
+            places, kept = at * cells.shape[1] + rows.take(found), steps.take(found)
+            cells.reshape(-1)[places] = kept
+            np.maximum.at(self.greatest.reshape(-1), places // NODE_ITEMS, kept)
             listed = find_sorted(rare, slots)[0]
             postings.append((slots[listed], rows[listed], steps[listed]))
-        self.words = cells.reshape(-1).view(NODE_WORD)
+        self.cells = cells.reshape(-1, NODE_ITEMS)
         postings = list(map(np.concatenate, zip(*postings)))
         by_slot = np.argsort(postings[0])
         self.slots, self.rows, self.steps = (part[by_slot] for part in postings)
@@ -137,7 +182,7 @@ class BoundTree:
         self.k, self.shared, self.askers = k, asked[found], askers[found]
         by_pairs = self.shared[np.argsort(-self.askers * holders[at])]
         telling = self.shared[np.argsort(self.askers * (holders[at] - len(items)))]
-        self.order = _dealt_out(_alike_together(items, telling))
+        self.order = _dealt_out(_alike_together(items, _outstanding(items, self.shared, self.askers), telling))
         self.nodes = _Nodes(items, self.order, np.sort(by_pairs[:NODE_SLOTS]), np.sort(by_pairs[NODE_SLOTS:]))
         self.peaks, self._term = self.nodes.peaks(self.shared), lru_cache(CACHED_TERMS)(self.nodes.term)
         padded = (np.pad(times[self.order], (0, self.nodes.count * NODE_ITEMS - len(items))) for times in lifetimes)
@@ -167,8 +212,11 @@ class BoundTree:
             own, used = slice(*np.searchsorted(rows, (few.start, few.stop))), slice(widths[few].max())
             listed = self.nodes.listed(rows[own] - few.start, slots[own], weights[own])
             asking = _Round(columns[few, used], factors[few, used], listed, None if times is None else times[few])
-            sums = list(map(partial(self._sums, path), terms[few], is_short[few]))
-            askers, items = self._reached(asking, sums, scales[few], limits[few], slack[few])
+            if widths[few].mean() > LONG_QUERY:
+                askers, items = self._multiplied(asking, limits[few], slack[few])
+            else:
+                sums = list(map(partial(self._sums, path), terms[few], is_short[few]))
+                askers, items = self._reached(asking, sums, scales[few], limits[few], slack[few])
             pairs.append((few.start + askers, self.order[items]))
         return *np.hstack(pairs), np.flatnonzero(limits <= LEAST_PRODUCT)
 
@@ -215,36 +263,52 @@ class BoundTree:
         queries = np.arange(len(sums))
         tried = np.array([own.reshape(TRIED_NODES, -1).argmax(axis=1) for own in sums])
         tried += np.arange(0, self.nodes.count, self.nodes.count // TRIED_NODES)
-        met = self._open(asking, queries.repeat(TRIED_NODES), tried.ravel()).reshape(len(sums), -1)
+        met = self._open(asking, queries.repeat(TRIED_NODES // BUNDLE_NODES), tried.ravel()).reshape(len(sums), -1)
         if self.k <= met.shape[1]:
-            np.maximum(limits, np.sort(met)[:, -self.k] - slack, out=limits)
+            np.maximum(limits, np.partition(met, -self.k)[:, -self.k] - slack, out=limits)
         needed = np.maximum(limits * scales, 1).astype(np.int64).tolist()
         opened = np.empty((len(sums), self.nodes.count), bool)
         for own, least, flags in zip(sums, needed, opened):
             np.greater_equal(own, least, out=flags)
-        rows, nodes = np.divmod(_few_true(opened), self.nodes.count)
-        bounds = self._open(asking, rows, nodes).ravel()
-        kept = np.flatnonzero(bounds >= limits[rows].repeat(NODE_ITEMS))
+        rows, nodes, is_flagged = _bundled(opened)
+        bounds = self._open(asking, rows, nodes)
+        kept = np.flatnonzero(bounds >= _rounded_down(limits)[rows, None])
+        kept = kept[is_flagged[kept // NODE_ITEMS]]
         pairs, places = np.divmod(kept, NODE_ITEMS)
-        rows, items, bounds = rows[pairs], nodes[pairs] * NODE_ITEMS + places, bounds[kept]
+        rows, items, bounds = rows[pairs // BUNDLE_NODES], nodes[pairs] * NODE_ITEMS + places, bounds.take(kept)
         last = np.lexsort((-bounds, rows))[np.arange(len(rows)) - np.searchsorted(rows, rows) == self.k - 1]
         np.maximum.at(limits, rows[last], bounds[last] - slack[rows[last]])
         kept = bounds >= limits[rows]
         return rows[kept], items[kept]
 
+    def _multiplied(self, asking: _Round, limits: np.ndarray, slack: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``_reached`` from the bounds of all items."""
+        cells = self.nodes.cells.reshape(len(self.nodes.columns), self.nodes.count * NODE_ITEMS)
+        factors, bounds = (np.zeros((len(limits), size), np.float32) for size in cells.shape)
+        np.add.at(factors, (np.arange(len(limits))[:, None], asking.columns), asking.factors)
+        for part in blocks(cells.shape[1], ITEMS_PER_PRODUCT):
+            bounds[:, part] = factors @ cells[:, part].astype(np.float32)
+        np.add.at(bounds, asking.listed[:2], asking.listed[2])
+        if asking.times is not None:
+            (since, until), times = map(np.ravel, self.lifetimes), asking.times[:, None]
+            bounds *= (since <= times) & (times < until)
+        np.maximum(limits, [np.partition(own, -self.k)[-self.k] for own in bounds] - slack, out=limits)
+        return np.divmod(_few_true(bounds >= _rounded_down(limits)[:, None]), cells.shape[1])
+
     def _open(self, asking: _Round, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """For ascending pairs of query row and node, a bound on the product with each item; 0 if it is not in force."""
-        bounds = np.empty((len(rows), 1, NODE_ITEMS), np.float32)
-        for pairs in blocks(len(rows), WORDS_PER_READ // (1 + asking.columns.shape[1])):
-            columns, factors = (part.take(rows[pairs], axis=0) for part in (asking.columns, asking.factors))
-            words = self.nodes.words.take(columns + nodes[pairs, None] * len(self.nodes.columns))
-            cells = words.view(np.uint8).astype(np.float32).reshape(*words.shape, NODE_ITEMS)
-            np.matmul(factors[:, None], cells, out=bounds[pairs])
+        """For bundles of nodes by ascending query row, a bound on the product with each item; 0 if not in force."""
+        bundles = nodes.reshape(-1, 1, BUNDLE_NODES)
+        bounds = np.empty((len(rows), 1, BUNDLE_NODES * NODE_ITEMS), np.float32)
+        columns, factors = (asking.columns * self.nodes.count)[rows, :, None], asking.factors[rows, None]
+        for few in blocks(len(rows), 1 + WEIGHTS_PER_READ // (bounds.shape[2] * (1 + columns.shape[1]))):
+            cells = self.nodes.cells.take(columns[few] + bundles[few], axis=0).astype(np.float32)
+            np.matmul(factors[few], cells.reshape(*cells.shape[:2], bounds.shape[2]), out=bounds[few])
         askers, items, products = asking.listed
         if len(askers):
-            found, at = find_sorted((rows << 32) + nodes, (askers << 32) + items // NODE_ITEMS)
+            found, at = find_sorted((rows.repeat(BUNDLE_NODES) << 32) + nodes, (askers << 32) + items // NODE_ITEMS)
             np.add.at(bounds.reshape(-1), at * NODE_ITEMS + items[found] % NODE_ITEMS, products[found])
         if asking.times is not None:
-            (since, until), times = self.lifetimes, asking.times[rows, None]
-            bounds[:, 0] *= (since[nodes] <= times) & (times < until[nodes])
+            since, until = (times[nodes].reshape(bounds.shape) for times in self.lifetimes)
+            times = asking.times[rows, None, None]
+            bounds *= (since <= times) & (times < until)
         return bounds[:, 0]

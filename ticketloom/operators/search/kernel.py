@@ -73,15 +73,29 @@ def _vectors(side: pa.Table) -> pa.StructArray:
 def _possible_hits(items: pa.Table, k: int) -> pa.Table:
     """The items in the order that breaks ties. Of those equal in vector and lifetime, only the first ``k`` can win."""
     order = pc.sort_indices(items, [(f".item.{field.name}", "ascending") for field in items["item"].type]).to_numpy()
-    slots, weights = (pc.struct_field(items["vector"], name) for name in ("slots", "weights"))
+    is_kept, crowded = np.ones(len(items), bool), np.flatnonzero(_most_copies(items["vector"])[order] > k)
+    alike = items.take(order[crowded])
+    slots, weights = (pc.struct_field(alike["vector"], name) for name in ("slots", "weights"))
     lists = [weights] if slots.null_count else [slots, weights]
-    parts = [map(np.ndarray.tobytes, column.to_numpy()[order]) for column in lists]
-    parts += [items[name].take(order).to_pylist() for name in ("since", "until") if name in items.column_names]
-    seen, numbers = Counter(), []
-    for key in zip(*parts):
+    parts = [map(np.ndarray.tobytes, column.to_numpy()) for column in lists]
+    parts += [alike[name].to_pylist() for name in ("since", "until") if name in items.column_names]
+    seen = Counter()
+    for place, key in zip(crowded.tolist(), zip(*parts)):
         seen[key] += 1
-        numbers.append(seen[key])
-    return items.take(order[np.array(numbers) <= k])
+        is_kept[place] = seen[key] <= k
+    return items.take(order[is_kept])
+
+
+def _most_copies(vectors: pa.ChunkedArray) -> np.ndarray:
+    """For every vector, how many have its checksum. All its copies are among them."""
+    sums = []
+    for part in (chunk[block] for chunk in vectors.chunks for block in blocks(len(chunk))):
+        weights = part.field("weights")
+        factors = 1 if is_dense(part) else np.sqrt(part.field("slots").flatten().to_numpy() + 2.0)
+        rows = np.repeat(np.arange(len(part)), weights.value_lengths().to_numpy())
+        sums.append(np.bincount(rows, factors * weights.flatten().to_numpy(), len(part)))
+    _, which, counts = np.unique(np.concatenate(sums), return_inverse=True, return_counts=True)
+    return counts[which]
 
 
 def _similar_together(vectors: pa.StructArray) -> np.ndarray:
@@ -155,13 +169,13 @@ class _Tile(ABC):
         """Query rows, ascending, and item rows of the pairs that could be hits."""
 
     def _measure(self, block: slice, rows: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        chosen = self.items.take(hits)
-        if is_dense(chosen):
-            return row_norms(to_matrix(self.queries[block].take(rows)) - to_matrix(chosen))
-        pairs, slots, weights = sparse_entries(chosen)
-        own_pairs, own_slots, own_weights = sparse_entries(self.queries[block].take(rows))
-        own, shared = find_sorted((pairs << 32) + slots, (own_pairs << 32) + own_slots)
-        products = np.bincount(pairs[shared], weights[shared] * own_weights[own], len(rows))
+        if is_dense(self.items):
+            return row_norms(to_matrix(self.queries[block].take(rows)) - to_matrix(self.items.take(hits)))
+        chosen, which = np.unique(hits, return_inverse=True)
+        holders, slots, weights = sparse_entries(self.items.take(chosen))
+        pairs, own_slots, own_weights = sparse_entries(self.queries[block].take(rows))
+        own, shared = find_sorted((holders << 32) + slots, (which[pairs] << 32) + own_slots)
+        products = np.bincount(pairs[own], weights[shared] * own_weights[own], len(rows))
         return self.query_norms[block][rows] + self.item_norms[hits] - 2 * products
 
 

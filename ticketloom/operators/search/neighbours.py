@@ -27,16 +27,19 @@ def searchable(items: DataFrame, k: int) -> DataFrame:
     return materialize(top_rows(items, [alike], ["item"], k, "_copy").drop("_copy"), "items")
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int) -> DataFrame:
+def nearest(queries: DataFrame, items: DataFrame, k: int, stored_items: bool = False) -> DataFrame:
     """The exact ``k`` nearest items of every stored query, as stored hits.
 
     Every query is answered from all items of its space, at any size. As in a join, only the way in which they meet
     depends on a measurement: few queries are sent to where the items lie, and many meet them in shuffled tiles.
+    That reads the items twice, so they are copied first unless they are ``stored_items`` already.
     """
     is_few = queries.agg((F.count("*") <= BROADCAST_QUERIES) & is_small(queries.drop("text"))).first()[0]
     if is_few:
         return materialize(scan_in_place(queries, items, k), "hits")
     # A tile drops surplus copies of an item by itself, so the items are shuffled to their tiles only.
+    if stored_items:
+        return materialize(scan(queries, items, k), "hits")
     return keeping_only_result(queries.sparkSession, lambda: scan(queries, materialize(items, "items"), k), "hits")
 
 

@@ -240,7 +240,7 @@ def triage_hosted_answers(
     index = stored_index(spark, data_dir, f"{out_dir}/{INDEX_FOLDER}", encoder)
     answers = model and AnswerStore(spark, f"{out_dir}/{REPLY_FOLDER}", model)
     requests = accepted_requests(read_feed(spark, data_dir, "triage_requests"))
-    issues = requests.select("request_id", "short_description")
+    issues = materialize(requests.select("request_id", "short_description"), "issues")
     replies = draft_answers(issues, "request_id", index, answers, with_prompts=True)
     named = replies.withColumn("model", F.lit(model and model.name).cast("string"))
     return Table(spark, f"{out_dir}/request_replies").replace(named)
