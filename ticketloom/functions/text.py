@@ -14,6 +14,13 @@ def lower(text: Column | str) -> Column:
     return F.lower(F.collate(text, "UNICODE")).cast("string")
 
 
+def lower_unless_ascii(text: Column | str) -> Column:
+    """``lower`` for a text on its way to Arrow, whose ``ascii_lower`` finishes plain ASCII texts far faster."""
+    text = F.col(text) if isinstance(text, str) else text
+    is_ascii = (F.length(text) == F.octet_length(text)) & F.is_valid_utf8(text)
+    return F.when(is_ascii, text).otherwise(lower(text))
+
+
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty text."""
     return F.coalesce(text, F.lit(""))

@@ -6,11 +6,18 @@ ascending order. A dense vector has null ``slots`` and one weight per dimension.
 
 import math
 from collections.abc import Callable
+from hashlib import md5
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketloom.functions.text import md5_bucket, or_empty, words
+from ticketloom.functions.matrices import blocks, to_lists
+from ticketloom.functions.text import lower_unless_ascii, or_empty
+
+SPARSE_VECTOR = "dim int, slots array<int>, weights array<double>"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,25 +35,32 @@ def unit_length(weights: Column) -> Column:
     return _let(norm(weights), lambda length: F.transform(weights, lambda x: x / length))
 
 
-def _run_lengths(ascending: Column) -> Column:
-    """How often each distinct value of a sorted array occurs."""
-    ends = F.transform(ascending, lambda x, at: F.when(~x.eqNullSafe(F.get(ascending, at + 1)), at + 1))
-    return _let(
-        F.array_compact(ends),
-        lambda stops: F.transform(stops, lambda stop, at: stop - F.coalesce(F.get(stops, at - 1), F.lit(0))),
-    )
-
-
 def hashed_word_vector(text: Column | str, dim: int) -> Column:
-    """A text's word counts in ``dim`` hash slots, scaled to length 1; the zero vector if it has no words."""
-    return _let(
-        F.sort_array(F.transform(words(or_empty(text)), lambda word: md5_bucket(word, dim))),
-        lambda slots: F.struct(
-            F.lit(dim).alias("dim"),
-            F.array_distinct(slots).alias("slots"),
-            _let(_run_lengths(slots), unit_length).alias("weights"),
-        ),
-    )
+    """A text's word counts in ``dim`` hash slots, scaled to length 1; the zero vector if it has no words.
+
+    The words are those of ``text.words``, and their slots those of ``text.md5_bucket``. An expression would take the
+    digest of every occurrence of a word, whereas a block of texts needs it only once.
+    """
+
+    @F.arrow_udf(SPARSE_VECTOR)
+    def vectors(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_word_vectors(texts[block], dim) for block in blocks(len(texts))])
+
+    return vectors(lower_unless_ascii(or_empty(text)))
+
+
+def _word_vectors(texts: pa.Array, dim: int) -> pa.StructArray:
+    pieces = pc.utf8_split_whitespace(pc.ascii_lower(texts))
+    words = pieces.flatten().dictionary_encode()
+    distinct = words.dictionary.cast(pa.large_binary()).to_pylist()
+    slots = [int.from_bytes(md5(word, usedforsecurity=False).digest()[:4]) % dim if word else -1 for word in distinct]
+    slots = np.array(slots, np.int64).take(words.indices.to_numpy())
+    entries = (pieces.value_parent_indices().to_numpy() << 32) + slots
+    entries, counts = np.unique(entries[slots >= 0], return_counts=True)
+    rows = entries >> 32
+    lengths, weights = np.bincount(rows, minlength=len(texts)), counts / np.sqrt(np.bincount(rows, counts**2))[rows]
+    parts = np.full(len(texts), dim, np.int32), to_lists(entries.astype(np.int32), lengths), to_lists(weights, lengths)
+    return pa.StructArray.from_arrays(parts, ["dim", "slots", "weights"])
 
 
 def dense_vector(embedding: Column, dim: Column) -> Column:

@@ -41,7 +41,7 @@ class HashedWords:
     max_tasks: int | None = None
 
     def vector(self, text: Column | str) -> Column:
-        """The text's sparse vector, computed in the JVM."""
+        """The text's sparse vector."""
         return hashed_word_vector(text, self.dim)
 
     def for_questions(self) -> "HashedWords":
