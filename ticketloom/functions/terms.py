@@ -10,8 +10,8 @@ HASH_SEED = 42
 
 
 def term_counts(lowered: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, bucket and count of the terms of lower-cased texts, by bucket and then row. Null has no terms."""
-    lowered = lowered.cast(pa.large_string())
+    """The row, bucket and count of all terms after ``lower_unless_ascii``, by bucket and then row. Null has none."""
+    lowered = pc.ascii_lower(lowered.cast(pa.large_string()))
     trimmed = pc.ascii_rtrim(lowered, TOKEN_SEPARATORS)
     only_separators = pc.and_(pc.equal(trimmed, ""), pc.not_equal(lowered, ""))
     spaced = pc.replace_substring_regex(trimmed, f"[{TOKEN_SEPARATORS.replace(' ', '')}]", " ")

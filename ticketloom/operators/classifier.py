@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
@@ -20,6 +21,7 @@ from ticketloom.operators.features import (
     with_features,
 )
 from ticketloom.operators.forest.growing import grow_forest
+from ticketloom.operators.forest.scoring import BatchScorer, saved_nodes
 from ticketloom.operators.metrics import confusion_counts, overall_metrics
 from ticketloom.operators.training import NUMERIC_BINS, TrainingSet, class_index, is_scorable, prepared_sets
 from ticketloom.sources.commits import CommitLog
@@ -154,9 +156,8 @@ class PriorityModel:
         if self.forest is None:
             scored, probability, prediction = tickets, F.lit(None), F.lit(None)
         else:
-            indexed = self.vocabulary.apply(tickets, CATEGORY_FEATURES)
-            scored = self.forest.transform(with_features(indexed, self.settings.numeric_features))
-            probability = F.when(is_scorable(self.settings.numeric_features), vector_to_array(F.col("probability")))
+            scored = self._with_probability(self.vocabulary.apply(tickets, CATEGORY_FEATURES))
+            probability = F.when(is_scorable(self.settings.numeric_features), F.col("probability"))
             prediction = F.array_position("probability", F.array_max("probability")) - 1
         return (
             scored.select(*tickets.columns, probability.cast("array<double>").alias("probability"))
@@ -191,6 +192,19 @@ class PriorityModel:
         text = TEXT_FEATURE, TERM_BUCKETS, float(sum(shares[:TERM_BUCKETS]))
         return [text, *((name, 1, float(share)) for name, share in zip(others, shares[TERM_BUCKETS:], strict=True))]
 
+    def _with_probability(self, indexed: DataFrame) -> DataFrame:
+        """Reading the trees for scoring in batches takes a few jobs, which pays only where tickets are many."""
+        numbers = self.settings.numeric_features
+        if self.train_rows > MAX_DENSE_ROWS:
+            columns = [*map(index_column, CATEGORY_FEATURES), *numbers]
+            return indexed.withColumn("probability", self._scorer.probability(TEXT_FEATURE, columns))
+        scored = self.forest.transform(with_features(indexed, numbers))
+        return scored.withColumn("probability", vector_to_array(F.col("probability")))
+
+    @cached_property
+    def _scorer(self) -> BatchScorer:
+        return BatchScorer(saved_nodes(self.vocabulary.table.sparkSession, self.forest), TERM_BUCKETS)
+
 
 def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")

@@ -3,4 +3,5 @@
 MLlib's trainer caches four bytes for every row and feature, zero or not. Here ``binning`` stores only the entries that
 rows have, ``growing`` sums class counts over them with one Spark job per level, ``splits`` picks a node's split from
 its counts, and ``trees`` turns the result into an MLlib model, which scores and is saved like any other.
+``scoring`` gives that model's probabilities for whole batches of rows.
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.functions.terms import term_counts
-from ticketloom.functions.text import lower
+from ticketloom.functions.text import lower_unless_ascii
 from ticketloom.sources.workspace import intermediate_folder, materialize
 
 # The bounds of the bins are the quantiles of this many rows. The trees then count all rows.
@@ -99,8 +99,8 @@ class Subset:
 
 
 def forest_inputs(text: str, columns: Sequence[str]) -> list[Column]:
-    """What ``by_feature`` reads: the lower-cased ``text``, and the other columns as doubles."""
-    return [lower(text).alias("text"), *(F.col(name).cast("double") for name in columns)]
+    """What ``by_feature`` reads: the ``text``, and the other columns as doubles."""
+    return [lower_unless_ascii(text).alias("text"), *(F.col(name).cast("double") for name in columns)]
 
 
 def low_keys(examples: DataFrame, rows: int) -> DataFrame:
