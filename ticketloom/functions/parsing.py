@@ -13,13 +13,14 @@ MONTH_FIRST_TIME = r"\A(\d\d)/(\d\d)/((?!0000)\d{4})( \d\d:\d\d|)\z"
 
 def parse_number(cell: Column) -> Column:
     """A finite decimal or exponent numeral as a double. Zero has no sign."""
-    value = F.when(cell.rlike(NUMERAL), cell.try_cast("double"))
-    return F.when(F.abs(value) < math.inf, value + 0.0)
+    value = F.when(cell.rlike(NUMERAL), cell.try_cast("double") + 0.0)
+    # Unlike a condition on the value, ``nullif`` reads the cell only once.
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_money(cell: Column) -> Column:
     """The numeral that is left without dollar signs and commas."""
-    return parse_number(F.translate(cell, "$,", ""))
+    return parse_number(F.replace(F.replace(cell, F.lit("$")), F.lit(",")))
 
 
 def parse_count(cell: Column) -> Column:

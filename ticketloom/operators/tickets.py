@@ -57,8 +57,12 @@ def with_split(tickets: DataFrame, seed: int = SPLIT_SEED, train_percent: int =
     All versions of a ticket fall on one side, and partitioning plays no role, unlike in ``randomSplit``.
     """
     bucket = md5_bucket(F.concat(F.lit(f"{seed}:"), F.coalesce("number", F.lit(UNKNOWN))), 100)
-    side = F.when(F.col("bucket") < train_percent, "train").otherwise("test")
-    return tickets.withColumn("bucket", bucket).withColumn("side", side)
+    return tickets.withColumn("bucket", bucket).withColumn("side", side(F.col("bucket") < train_percent))
+
+
+def side(trains: Column) -> Column:
+    """The name of a row's side, given whether it is the training side."""
+    return F.when(trains, "train").otherwise("test")
 
 
 def is_training() -> Column:

@@ -1,5 +1,6 @@
 """Train, tune and examine the priority classifier, and the two models that read descriptions alone."""
 
+from collections.abc import Sequence
 from functools import partial
 from itertools import product
 
@@ -18,7 +19,7 @@ from ticketloom.operators.joins import lookup
 from ticketloom.operators.metrics import class_counts, confusion_counts
 from ticketloom.operators.requests import complete_requests
 from ticketloom.operators.text_classifier import TextClassifier
-from ticketloom.operators.tickets import clean_tickets, current_versions, has_number, is_training, with_split
+from ticketloom.operators.tickets import clean_tickets, current_versions, has_number, is_training, side, with_split
 from ticketloom.operators.training import TrainingSet
 from ticketloom.plans.tickets import split_tickets
 from ticketloom.schemas import PRIORITIES, UNKNOWN
@@ -31,11 +32,23 @@ MODEL_COLUMNS = ("row_id", LABEL, TEXT_FEATURE, *CATEGORY_FEATURES, *NUMERIC_FEA
 SCORE_TYPES = {"majority_share": "double", "accuracy": "double", "f1_score": "double"}
 # In a parameter search, the training buckets from this one on validate instead.
 FIRST_VALIDATION_BUCKET = 64
+# Stored tickets cost much work per byte. In small files, they divide evenly among any number of cores.
+TICKETS_PER_FILE = 2**17
 
 
-def model_inputs(tickets: DataFrame) -> DataFrame:
-    """Store the columns of split tickets that a model reads, so that training and testing clean them only once."""
-    return materialize(tickets.select(*MODEL_COLUMNS, "bucket", "side"), "model-inputs")
+def model_inputs(tickets: DataFrame, columns: Sequence[str] = (*MODEL_COLUMNS, "bucket")) -> DataFrame:
+    """Store some columns of split tickets and their ``side``, so that training and testing clean them only once."""
+    stored = _stored(tickets.select(*columns, is_training().alias("trains")))
+    return stored.select(*columns, side(F.col("trains")).alias("side"))
+
+
+def training_inputs(raw: DataFrame) -> DataFrame:
+    """For a job that tests nothing: clean and store only the training side of a scan of raw tickets."""
+    return _stored(split_tickets(raw).where(is_training()).select(*MODEL_COLUMNS))
+
+
+def _stored(tickets: DataFrame) -> DataFrame:
+    return materialize(tickets, "model-inputs", maxRecordsPerFile=TICKETS_PER_FILE)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ from ticketloom.operators.requests import accepted_requests
 from ticketloom.operators.retrieval import NEIGHBOURS, Postings
 from ticketloom.operators.tickets import clean_tickets, first_ticket, in_channel, is_training, with_split
 from ticketloom.operators.triage import Triage, TriageResults, draft_answers
+from ticketloom.plans import models
 from ticketloom.plans.features import frequent_issues_approx
 from ticketloom.plans.knowledge import listed_documents, stored_index
-from ticketloom.plans.models import MODEL_COLUMNS
+from ticketloom.plans.models import MODEL_COLUMNS, training_inputs
 from ticketloom.plans.retrieval import described_requests
 from ticketloom.plans.tickets import ALERT_CHANNEL
 from ticketloom.schemas import REPORTED_FIELDS
@@ -71,7 +72,7 @@ def deploy_and_draft(
     spark, k, approximate = tickets.sparkSession, settings.neighbours, settings.approximate
 
     def train() -> PriorityModel:
-        _train(tickets, folder, settings)
+        _train(tickets.where(is_training()), folder, settings)
         return PriorityModel.load(spark, f"{folder}/{MODEL_FOLDER}")
 
     def draft() -> tuple[KnowledgeIndex, DataFrame]:
@@ -91,7 +92,7 @@ def deploy_missing(spark: SparkSession, folder: str, out_dir: str, settings: Run
 
     def train() -> None:
         if not Table(spark, f"{out_dir}/{MODEL_FOLDER}").exists():
-            _train(model_inputs(clean_tickets(spread(read_table(spark, folder, "raw_tickets")))), out_dir, settings)
+            _train(training_inputs(read_table(spark, folder, "raw_tickets")), out_dir, settings)
 
     def index() -> None:
         stored_index(spark, folder, f"{out_dir}/{INDEX_FOLDER}", settings.encoder, settings.chunking)
@@ -101,12 +102,11 @@ def deploy_missing(spark: SparkSession, folder: str, out_dir: str, settings: Run
 
 def model_inputs(tickets: DataFrame) -> DataFrame:
     """Store clean tickets with their split, so that no later step has to read and clean them again."""
-    return materialize(with_split(tickets).select("number", *MODEL_COLUMNS, "side"), "model-inputs")
+    return models.model_inputs(with_split(tickets), ["number", *MODEL_COLUMNS])
 
 
-def _train(tickets: DataFrame, folder: str, settings: RunSettings) -> None:
-    model = PriorityModel.fit(tickets.where(is_training()), settings.forest)
-    model.save(tickets.sparkSession, f"{folder}/{MODEL_FOLDER}")
+def _train(training: DataFrame, folder: str, settings: RunSettings) -> None:
+    PriorityModel.fit(training, settings.forest).save(training.sparkSession, f"{folder}/{MODEL_FOLDER}")
 
 
 def reported(triaged: DataFrame) -> DataFrame:

@@ -58,13 +58,14 @@ def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObj
     return files, files.makeQualified(location)
 
 
-def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None, **options: int | str) -> DataFrame:
     """Write ``rows`` to the shared folder as an intermediate table, and read them back, by default in their session.
 
-    This cuts the lineage: neither a second use nor a lost executor computes the rows again.
+    This cuts the lineage: neither a second use nor a lost executor computes the rows again. ``options`` go to the
+    Parquet writer.
     """
     path = intermediate_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.options(**options).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
