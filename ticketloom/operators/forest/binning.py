@@ -118,7 +118,10 @@ def store_blocks(examples: DataFrame, subsets: Sequence[tuple[Subset, Bins]]) ->
     spark, flags = examples.sparkSession, [subset.flag for subset, _ in subsets]
     block = ", ".join(f"`{name}`: binary" for name in Block._fields)
     path, schema = intermediate_folder(spark, "binned-rows"), ", ".join(f"{flag} struct<{block}>" for flag in flags)
-    blocks = examples.mapInArrow(partial(_encode, subsets), schema)
+    # Spark measures every column of an Arrow batch after every row, so all small values travel as one array.
+    values = ["label", *flags, *subsets[0][1].columns]
+    packed = examples.select("key", "text", F.array(*(F.col(name).cast("double") for name in values)).alias("values"))
+    blocks = packed.mapInArrow(partial(_encode, subsets, values), schema)
     blocks.write.option("maxRecordsPerFile", BLOCKS_PER_FILE).parquet(path)
     stored = spark.read.schema(schema).parquet(path)
     return [stored.select(f"{flag}.*") for flag in flags]
@@ -137,13 +140,17 @@ def _by_column(table: pa.Table, columns: Sequence[str]) -> list[tuple[np.ndarray
     return [(rows, table[name].to_numpy()) for name in columns]
 
 
-def _encode(subsets: Sequence[tuple[Subset, Bins]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encode(
+    subsets: Sequence[tuple[Subset, Bins]], values: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     slots = len(subsets[0][1].bounds) - len(subsets[0][1].columns)
     block = pa.struct([(name, pa.binary()) for name in Block._fields])
-    for table in _rebatched(batches):
+    for packed in _rebatched(batches):
+        columns = packed["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(values)).T
+        table = pa.table({"key": packed["key"], "text": packed["text"], **dict(zip(values, columns))})
         terms, record = list(by_feature(table, slots, ())), {}
         for subset, bins in subsets:
-            record[subset.flag] = bins.encode(subset.renumbered(table), terms, table[subset.flag].to_numpy())
+            record[subset.flag] = bins.encode(subset.renumbered(table), terms, table[subset.flag].to_numpy() > 0)
         yield pa.RecordBatch.from_pylist([record], pa.schema(dict.fromkeys(record, block)))
 
 

@@ -151,7 +151,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The 1,000 text slots count together as ``short_description``. The shares sum to 1 unless no tree splits.
     """
-    model = PriorityModel.fit(_inputs(spark, data_dir).where(is_training()))
+    model = PriorityModel.fit(training_inputs(read_table(spark, data_dir, "raw_tickets")))
     ranked = sorted(model.importances(), key=lambda entry: (-entry[2], entry[0]))
     types = {"feature": "string", "slots": "int", "importance": "double", "importance_rank": "int"}
     return small_table(spark, [(*entry, rank) for rank, entry in enumerate(ranked, 1)], types)
